@@ -1,0 +1,39 @@
+"""Reconcile what a media buyer, a creative studio and an ad server each counted of the same ad delivery."""
+
+import sys
+
+from pyspark import cloudpickle
+
+from gapledger.operators.alignment import Alignment
+from gapledger.operators.hierarchy import Hierarchy
+from gapledger.operators.report import Reports
+from gapledger.publishing.reconciliation import Delivery, compare_runs, list_outputs, read_group, reconcile
+from gapledger.publishing.workbooks import reconcile_workbooks
+from gapledger.session import build_session
+from gapledger.sources.tables import InputError, Inputs
+from gapledger.spec import BUYER, SERVER, STUDIO
+from gapledger.storage.runs import Run, RunError, finished_runs
+
+__all__ = [
+    "BUYER",
+    "SERVER",
+    "STUDIO",
+    "Alignment",
+    "Delivery",
+    "Hierarchy",
+    "InputError",
+    "Inputs",
+    "Reports",
+    "Run",
+    "RunError",
+    "build_session",
+    "compare_runs",
+    "finished_runs",
+    "list_outputs",
+    "read_group",
+    "reconcile",
+    "reconcile_workbooks",
+]
+
+# The few functions that run inside tasks travel there as code, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

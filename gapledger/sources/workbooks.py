@@ -7,13 +7,11 @@ columns are plain expressions and need no shuffle.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,10 +36,6 @@ _PIECE_SCHEMA = """
 _ROWS_PER_PIECE = 2_000
 _PIECES_PER_BATCH = 64
 
-# Unpacking travels to the executors as code, so they need no installed copy of this package.
-cloudpickle.register_pickle_by_value(xlsx)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def read_uploads(spark: SparkSession, source: str) -> DataFrame:
     """The folder's `workbook_files` table or, if it has none, its .xlsx files."""
