@@ -63,7 +63,8 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 default = parameter.default
-                kind = {"action": argparse.BooleanOptionalAction} if isinstance(default, bool) else {"type": type(default)}
+                is_switch = isinstance(default, bool)
+                kind = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": type(default)}
                 command.add_argument(
                     "--" + parameter.name.replace("_", "-"), default=default, help="default: %(default)s", **kind
                 )

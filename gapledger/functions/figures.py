@@ -11,12 +11,14 @@ from gapledger.spec import FEEDS, GAPS, SUM_TOLERANCE, Feed, Gap
 
 
 def gap_pct(base: str, other: str, *, rounded: bool = False) -> Column:
-    """By how many percent of `base` the other side falls short; null if `base` is 0 or a side is null.
-
-    Totals are shown `rounded`: to two decimals, with ties to even and never as negative zero.
-    """
+    """By how many percent of `base` the other side falls short; null if `base` is 0 or a side is null."""
     gap = f"try_divide({base} - {other}, {base}) * 100"
-    return F.expr(f"rint({gap} * 100) / 100 + 0D" if rounded else gap)
+    return F.expr(rounded_pct(gap) if rounded else gap)
+
+
+def rounded_pct(gap: str) -> str:
+    """SQL for a gap as totals show it: to two decimals, with ties to even and never as negative zero."""
+    return f"rint({gap} * 100) / 100 + 0D"
 
 
 def gap_columns(gaps: Iterable[Gap] = GAPS, *, rounded: bool = False) -> dict[str, Column]:

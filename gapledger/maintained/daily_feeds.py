@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gapledger.functions.figures import gross_columns, sums
 from gapledger.functions.periods import PERIOD_START
-from gapledger.operators.feeds import summed, unusable_rows, usable_rows
+from gapledger.operators.corrections import SERVER_DAY_SCHEMA, corrected_days, feed_days, restated
+from gapledger.operators.feeds import unusable_rows, usable_rows
 from gapledger.spec import DAY, SERVER, Feed, typed
 from gapledger.storage.location import Location
 from gapledger.storage.stored_table import Load, StoredTable
@@ -36,6 +37,9 @@ class FeedDaily:
         days = self._added(rows).withColumn("n_loads", F.lit(1))
         self._table.merge(days, self._added, Load(name))
 
+    def finished_loads(self) -> list[str]:
+        return self._table.load_names()
+
     def read(self) -> DataFrame:
         return self._table.read()
 
@@ -49,35 +53,18 @@ class CorrectedServerDaily:
     """One row per server ID and day: the server's latest restatement, or else the sums of its feed rows."""
 
     def __init__(self, folder: Location):
-        self._table = StoredTable(
-            folder,
-            f"""server_id STRING, {DAY} DATE, issued_at TIMESTAMP_NTZ, correction_id BIGINT,
-                n_corrections BIGINT, feed_impressions DOUBLE, {typed(SERVER.counts, "DOUBLE")}""",
-            partition=PERIOD_START["week"],
-        )
+        self._table = StoredTable(folder, SERVER_DAY_SCHEMA, partition=PERIOD_START["week"])
 
     def add_feed_load(self, name: str, raw: DataFrame) -> None:
         """Add raw feed rows, unless a load of this name is already in the table. Corrections stay in force."""
-        days = summed(raw, SERVER).selectExpr(
-            *("server_id", DAY, *SERVER.counts),
-            "CAST(NULL AS TIMESTAMP_NTZ) AS issued_at",
-            "bigint(NULL) AS correction_id",
-            "0L AS n_corrections",
-            "server_impressions AS feed_impressions",
-        )
-        self._table.merge(days, _restated, Load(name))
+        self._table.merge(feed_days(raw), restated, Load(name))
 
     def apply_corrections(self, raw: DataFrame) -> None:
         """Upsert corrections, in any order. One that was delivered before is skipped."""
         known = self._table.log("delivered", "correction_id BIGINT")
         fresh = checkpointed(raw.distinct().join(known, "correction_id", "anti"))
-        days = usable_rows(fresh, SERVER).selectExpr(
-            *("server_id", DAY, "issued_at", "correction_id", *SERVER.counts),
-            "1L AS n_corrections",
-            "double(NULL) AS feed_impressions",
-        )
         logs = {"delivered": fresh.select("correction_id"), "set_aside": unusable_rows(fresh, SERVER)}
-        self._table.merge(days, _restated, logs=logs)
+        self._table.merge(corrected_days(fresh), restated, logs=logs)
 
     def set_aside(self) -> DataFrame:
         """The corrections that lack an ID or a day, with the reason."""
@@ -91,18 +78,3 @@ class CorrectedServerDaily:
             .selectExpr("server_id", DAY, origin, "correction_id", "n_corrections", "feed_impressions", *SERVER.counts)
             .withColumns(gross_columns([SERVER]))
         )
-
-
-def _restated(rows: DataFrame) -> DataFrame:
-    correction = f"struct(issued_at, correction_id, {', '.join(SERVER.counts)})"
-    return (
-        rows.groupBy("server_id", DAY)
-        .agg(
-            F.expr(f"max(if(correction_id IS NULL, NULL, {correction})) AS latest"),
-            *sums(["n_corrections", "feed_impressions", *SERVER.counts]),
-        )
-        .selectExpr(
-            *("server_id", DAY, "latest.issued_at", "latest.correction_id", "n_corrections", "feed_impressions"),
-            *(f"coalesce(latest.{count}, {count}) AS {count}" for count in SERVER.counts),
-        )
-    )

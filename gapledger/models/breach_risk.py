@@ -39,7 +39,7 @@ def _cases(group_days: DataFrame, limit_pct: float) -> DataFrame:
         .where("gap IS NOT NULL")
         .withColumn("breached", breaches(MAIN_GAP.base, MAIN_GAP.other, limit_pct))
         .selectExpr(
-            *(*GROUP, DAY, "breached"),
+            *GROUP, DAY, "breached",
             "double(breached) AS label",
             f"least(abs(gap) / {2 * limit_pct}, 1) AS closeness",
             "double(NOT server_reported) AS server_silent",
@@ -55,7 +55,7 @@ def _cases(group_days: DataFrame, limit_pct: float) -> DataFrame:
         recent("smallness", 3),
     )
     return days.select(
-        *(*GROUP, DAY, "breached", "label"),
+        *GROUP, DAY, "breached", "label",
         F.lag("breached").over(by_day).alias("breached_before"),
         F.datediff(DAY, F.lag(DAY).over(by_day)).alias("days_since"),
         rate_so_far.alias("rate_so_far"),

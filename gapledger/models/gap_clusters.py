@@ -111,7 +111,9 @@ def _refined(points: DataFrame, centres: np.ndarray, n_clusters: int) -> tuple[n
 
 def _squared_distances(centres: np.ndarray) -> str:
     """SQL for the array of a point's squared distances to the centres."""
-    sums = (" + ".join(f"pow({gap} - {value!r}D, 2)" for gap, value in zip(PROFILE, centre)) for centre in centres.tolist())
+    sums = (
+        " + ".join(f"pow({gap} - {value!r}D, 2)" for gap, value in zip(PROFILE, centre)) for centre in centres.tolist()
+    )
     return f"array({', '.join(sums)})"
 
 

@@ -70,9 +70,10 @@ def _candidates(group_days: DataFrame) -> DataFrame:
     """The buyer curves of the groups that the server never reports. Of curves of one shape, one stands for all."""
     unreported = group_days.withColumn("served", F.bool_or("server_reported").over(Window.partitionBy(*GROUP)))
     curves = as_curves(unreported.where("NOT served AND buyer_requested <> 0"), GROUP, "buyer_requested")
+    scaled = "transform(curve, point -> struct(point.day, point.value / peak AS value))"
     return (
         curves.withColumn("peak", F.expr("greatest(array_max(curve.value), -array_min(curve.value))"))
-        .groupBy(F.expr("sort_array(transform(curve, point -> struct(point.day, point.value / peak AS value))) AS curve"))
+        .groupBy(F.expr(f"sort_array({scaled}) AS curve"))
         .agg(F.expr("min(struct(group_level AS level, group_key AS key)) AS owner"))
         .selectExpr("false AS is_seeker", "owner.*", "curve")
     )
@@ -87,7 +88,8 @@ def _in_buckets(curves: DataFrame, n_bits: int, n_bands: int) -> DataFrame:
     def add_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             calendar, matrix = matrix_of(batch["curve"])
-            planes = [np.random.default_rng(day).standard_normal(n_bands * n_bits) for day in calendar.astype(np.uint32)]
+            seeds = calendar.astype(np.uint32)
+            planes = [np.random.default_rng(seed).standard_normal(n_bands * n_bits) for seed in seeds]
             sides = (matrix @ np.array(planes) > 0).reshape(-1, n_bands, n_bits)
             buckets = sides @ (1 << np.arange(n_bits)) + (np.arange(n_bands) << n_bits)
             yield batch.append_column("buckets", pa.array(list(buckets)))

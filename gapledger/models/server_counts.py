@@ -28,7 +28,7 @@ def predict_impressions(group_days: DataFrame, hold_out_every: int = 5, nearby_d
     cases = checkpointed(
         group_days.where("buyer_requested > 0 AND server_block")
         .selectExpr(
-            *(*GROUP, DAY, case_kind, "buyer_requested"),
+            *GROUP, DAY, case_kind, "buyer_requested",
             "if(server_reported, server_impressions, NULL) AS server_impressions",
         )
         .withColumn("ratio", F.expr("if(case_kind = 'training', server_impressions / buyer_requested, NULL)"))
@@ -46,7 +46,7 @@ def predict_impressions(group_days: DataFrame, hold_out_every: int = 5, nearby_d
         .withColumn("nearby", F.sort_array("nearby"))
         .withColumn("estimate", F.greatest(ratio, F.lit(0)) * F.col("buyer_requested"))
         .selectExpr(
-            *(*GROUP, DAY, "case_kind", "buyer_requested", "server_impressions"),
+            *GROUP, DAY, "case_kind", "buyer_requested", "server_impressions",
             "if(estimate < double('infinity'), estimate, buyer_requested) AS predicted_impressions",
         )
     )

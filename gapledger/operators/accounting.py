@@ -7,19 +7,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapledger.functions.figures import gap_pct
+from gapledger.functions.figures import gap_columns, gap_pct
 from gapledger.operators.alignment import Alignment
 from gapledger.operators.feeds import lead_rows, summed
 from gapledger.operators.frames import stacked
 from gapledger.operators.hierarchy import Hierarchy
 from gapledger.operators.mapping import links, mentions
 from gapledger.operators.mapping_audit import FEED_ID, pool_uses
-from gapledger.operators.skew import HotKeys, bridge_join
+from gapledger.operators.skew import HotKeys, balanced_join, bridge_join
 from gapledger.operators.trends import HAS_BOTH_SIDES
-from gapledger.spec import BUYER, DAY, GROUP, SERVER, STUDIO, Feed
+from gapledger.spec import BUYER, DAY, GROUP, SERVER, STUDIO, Feed, gaps_between
 from gapledger.storage.workspace import checkpointed, written
 
 _FEED_PAIRS = ((BUYER, SERVER), (BUYER, STUDIO), (STUDIO, SERVER))
+_PLACEMENT_COUNTS = ("buyer_requested", "buyer_clicks", "studio_loaded", "studio_clicks")
 
 # Each step from the raw feed to the reports, with what one ID's dated or undated volume adds to it.
 _WATERFALL = {
@@ -49,6 +50,24 @@ def gap_breakdown(group_days: DataFrame) -> DataFrame:
     )
 
 
+def placement_gaps(slice_totals: DataFrame) -> DataFrame:
+    """Each studio placement's totals and gaps against the buyer, and its share of its group's disagreement.
+
+    `disputed_share` is the placement's absolute difference over the sum of those in its group, null if that is 0.
+    """
+    placements = checkpointed(
+        slice_totals.where("buyer_block AND studio_block").selectExpr(
+            *GROUP, "studio_id", *_PLACEMENT_COUNTS, "abs(buyer_requested - studio_loaded) AS disputed"
+        )
+    )
+    groups = placements.groupBy(*GROUP).agg(F.expr("sum(disputed) AS group_disputed"))
+    return (
+        balanced_join(placements, groups, "group_key", also_on=["group_level"])
+        .selectExpr(*placements.columns, "try_divide(disputed, group_disputed) AS disputed_share")
+        .withColumns(gap_columns(gaps_between(_PLACEMENT_COUNTS), rounded=True))
+    )
+
+
 def network_gaps(mapping: DataFrame, feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Each pair of feeds per day, over all IDs that a mapping row links to the other side, each taken once."""
     sides = ", ".join(

@@ -13,7 +13,7 @@ select is never read or parsed.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from gapledger.operators.feeds import summed
 from gapledger.operators.frames import stacked
 from gapledger.operators.hierarchy import POOL, Hierarchy
 from gapledger.sources.tables import Inputs
-from gapledger.spec import BUYER, COUNTS, DAY, FEEDS, SERVER, STUDIO, Feed
+from gapledger.spec import BUYER, COUNTS, DAY, FEEDS, SERVER, Feed
 
 _SERVER_ONCE = "feed <> 'server' OR first_slice"
 
@@ -70,13 +70,27 @@ class Alignment:
         }
         return cls(hierarchy, id_sums, tuple(by))
 
+    def with_sums(self, feed: Feed, id_sums: DataFrame) -> Alignment:
+        """The same alignment with other sums for one feed."""
+        return replace(self, id_sums={**self.id_sums, feed: id_sums})
+
     def per_slice(self) -> DataFrame:
-        """One row per slice and day that a feed reports. Every slice carries the whole server figure."""
-        return self._aligned(self._routes(), self.hierarchy.slice_columns)
+        """One row per slice and day that a feed reports. Every slice carries the whole server figure.
+
+        That fan-out can multiply a few server rows by a great many slices. Behind a broadcast no shuffle would
+        spread them, so they are spread beforehand. A slice day then has at most one row per feed, which leaves
+        nothing to combine before the shuffle; it goes by slice, so that a slice's days are stored together.
+        """
+        spread, server = self, self.id_sums.get(SERVER)
+        if server is not None and (self.hierarchy.small or self.hierarchy.hot_ids.lanes):
+            cores = server.sparkSession.sparkContext.defaultParallelism
+            spread = self.with_sums(SERVER, server.repartition(cores, SERVER.id_column, *self.by))
+        routed = spread._routed(self._routes())
+        return self._summed(routed.repartition(*self.hierarchy.group_key, "pool_id"), self.hierarchy.slice_columns)
 
     def per_group(self) -> DataFrame:
         """One row per group and day that a feed reports, with the server figure taken once."""
-        return self._aligned(self._routes().where(_SERVER_ONCE), self.hierarchy.group_columns)
+        return self._summed(self._routed(self._routes().where(_SERVER_ONCE)), self.hierarchy.group_columns)
 
     def all_group_totals(self) -> DataFrame:
         """One row per group, also one without data. For this, `by` must be empty."""
@@ -90,7 +104,7 @@ class Alignment:
         hierarchy = self.hierarchy
         sizes = hierarchy.slices.groupBy(hierarchy.group_key).agg(F.expr("count(*) AS n_all"))
         return (
-            self._aligned(self._routes().where(_SERVER_ONCE), [*hierarchy.group_columns, "pool_id"])
+            self._summed(self._routed(self._routes().where(_SERVER_ONCE)), [*hierarchy.group_columns, "pool_id"])
             .groupBy(*hierarchy.group_columns, *self.by)
             .agg(F.expr("count(*) AS n_active"), *added_up())
             .join(sizes, hierarchy.group_key)
@@ -111,12 +125,13 @@ class Alignment:
             rows = pooled.groupBy(*shared, *POOL).agg(*sums(counts))
         return rows.selectExpr(*shared, *_series_key(feed), *counts)
 
-    def _aligned(self, routes: DataFrame, columns: Sequence[str]) -> DataFrame:
-        if self.id_sums:
-            series = stacked(self._series(feed) for feed in self.id_sums)
-            routed = self.hierarchy.route(routes, series, "series_id", also_on=["feed", "series_level"])
-        else:
-            routed = routes.where("false").selectExpr("*", f"date(NULL) AS {DAY}")
+    def _routed(self, routes: DataFrame) -> DataFrame:
+        if not self.id_sums:
+            return routes.where("false").selectExpr("*", f"date(NULL) AS {DAY}")
+        series = stacked(self._series(feed) for feed in self.id_sums)
+        return self.hierarchy.route(routes, series, "series_id", also_on=["feed", "series_level"])
+
+    def _summed(self, routed: DataFrame, columns: Sequence[str]) -> DataFrame:
         aligned = routed.groupBy(*columns, *self.by).agg(
             *(F.expr(f"bool_or(feed = '{feed.name}') AS {feed.reported}") for feed in FEEDS),
             *sums(_counts_in(routed)),

@@ -77,7 +77,7 @@ def likeliest_causes(
         .withColumns(shares)
         .withColumn("best", F.expr(f"array_max(array({ranked}))"))
         .selectExpr(
-            *(*GROUP, "buyer_requested", "server_impressions", "disputed"),
+            *GROUP, "buyer_requested", "server_impressions", "disputed",
             "disputed / volume * 100 AS disputed_pct",
             f"if(best.share < {min_share}, 'unexplained', best.cause) AS cause",
             *shares,
@@ -110,8 +110,8 @@ def _evidence(hierarchy: Hierarchy, feeds: Mapping[Feed, DataFrame]) -> DataFram
     )
     days = Alignment(hierarchy, id_sums).per_group().where(HAS_BOTH_SIDES)
     days = days.selectExpr(
-        *(*hierarchy.group_columns, DAY, "buyer_reported", "server_reported"),
-        *("buyer_requested", "server_impressions", "server_invalid_impressions"),
+        *hierarchy.group_columns, DAY, "buyer_reported", "server_reported",
+        "buyer_requested", "server_impressions", "server_invalid_impressions",
         "buyer_requested - server_impressions AS difference",
         "buyer_requested - buyer_shown + coalesce(studio_requested - studio_loaded, 0) AS never_loaded",
     )

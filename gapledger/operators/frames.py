@@ -15,11 +15,11 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like `withColumns`, for costly expressions that are filtered or joined on later.
+    """Like `withColumns`, for costly values that are filtered on, joined on or read by several branches.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, and every join
-    adds such a filter for nulls. It does not do so through a generator, so the values come from a
-    generator of one row.
+    Spark pushes a filter below a projection by copying the projected expression into it, and every join adds
+    such a filter for nulls. It also prunes each branch of a plan differently, after which they can no longer
+    share a shuffle. It does neither through a generator, so the values come from a generator of one row.
     """
     values = F.struct(*(value.alias(f"_{name}") for name, value in columns.items()))
     names = dict.fromkeys([*frame.columns, *columns])

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapledger.functions.labels import id_count, id_list
+from gapledger.operators.frames import with_computed_once
 from gapledger.operators.mapping import FIRST_ROW, clean_mapping, mentions
 from gapledger.operators.skew import HotKeys, fits_broadcast
-from gapledger.spec import BLOCKS, FEEDS, GROUP, ID_COLUMNS, Feed
+from gapledger.spec import BLOCKS, FEEDS, GROUP, Feed
 from gapledger.storage.workspace import side_by_side, written
 
 POOL = ("pool_level", "pool_id")
@@ -39,8 +40,8 @@ class Hierarchy:
             which is true for one slice of each group.
         pools: One row per creative of each pool that a slice points to.
         scope: Columns that separate independent reconciliations, such as a workbook's ID.
-        small: Whether the mapping was measured to fit a broadcast. The three tables above have at most
-            three rows per mapping row.
+        small: Whether the mapping, with each row once per ID on it, was measured to fit a broadcast. None of
+            the three tables above is larger than that.
         hot_ids: In a mapping that is not small, the IDs that stand on very many rows.
     """
 
@@ -63,15 +64,16 @@ class Hierarchy:
 
         The mapping is measured at once, to choose how feeds are joined to it. All else stays lazy.
         """
-        small = fits_broadcast(mapping.select(*scope, *ID_COLUMNS))
-        hot_ids = HotKeys({}) if small else HotKeys.find(mentions(mapping), "mapped_id")
-        groups = _groups(mapping, scope)
+        cells = mentions(mapping)
+        small = fits_broadcast(cells)
+        hot_ids = HotKeys({}) if small else HotKeys.find(cells, "mapped_id")
+        groups = _groups(cells, scope)
         attach_group = partial(hot_ids.join, few=groups, key="group_key", also_on=[*scope, "group_level"])
         slices = (
             attach_group(_placements(mapping, scope))
             .where(f"placement_id IS NOT NULL OR NOT {_SLICED}")
             .selectExpr(
-                *(*scope, *GROUP, "server_id", *BLOCKS),
+                *scope, *GROUP, "server_id", *BLOCKS,
                 "coalesce(placement_id, studio_id) AS studio_id",
                 "if(placement_id IS NULL, group_level, 'studio') AS pool_level",
                 "coalesce(placement_id, group_key) AS pool_id",
@@ -79,7 +81,7 @@ class Hierarchy:
             )
         )
         pools = (
-            attach_group(_creatives_by_id(mapping, scope), how="left")
+            attach_group(_creatives_by_id(cells, scope), how="left")
             .where(f"group_level = 'studio' OR (studio_block IS NOT NULL AND NOT {_SLICED})")
             .selectExpr(*scope, "group_level AS pool_level", "group_key AS pool_id", "creative_id")
         )
@@ -133,7 +135,7 @@ class Hierarchy:
         return self._by_pool(slices, self._creative_lists().withColumnsRenamed(dict(zip(GROUP, POOL))))
 
     def _creative_lists(self) -> DataFrame:
-        by_id = _creatives_by_id(self.mapping, self.scope).groupBy(self.group_key)
+        by_id = _creatives_by_id(mentions(self.mapping), self.scope).groupBy(self.group_key)
         return by_id.agg(id_list("creative_id").alias("creative_ids"))
 
     def _by_pool(self, rows: DataFrame, of_pools: DataFrame) -> DataFrame:
@@ -146,30 +148,27 @@ def with_supplied(mapping: DataFrame, supplied: Iterable[Feed]) -> DataFrame:
     return mapping.selectExpr("*", *(f"{feed in supplied} AS {feed.supplied}" for feed in FEEDS))
 
 
-def _groups(mapping: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _groups(cells: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Studio and creative groups inherit their parents from the first row of their key."""
-    ids = (
-        mentions(mapping)
-        .groupBy(*scope, *(feed.supplied for feed in FEEDS), "id_level", "mapped_id")
-        .agg(
-            F.expr("bool_or(id_level = group_level) AS names_group"),
-            F.expr("bool_or(creative_id IS NOT NULL) AS any_creative"),
-            F.expr("min(studio_id) AS lowest_studio_id"),
-            F.expr(f"{FIRST_ROW} AS first_row"),
-        )
+    ids = cells.groupBy(*scope, *(feed.supplied for feed in FEEDS), "id_level", "mapped_id").agg(
+        F.expr("bool_or(id_level = group_level) AS names_group"),
+        F.expr("bool_or(creative_id IS NOT NULL) AS any_creative"),
+        F.expr("min(studio_id) AS lowest_studio_id"),
+        F.expr(f"{FIRST_ROW} AS first_row"),
     )
     any_studio = "if(id_level = 'server', lowest_studio_id, first_row.studio_id) IS NOT NULL"
-    return ids.where("names_group").selectExpr(
-        *scope,
-        "id_level AS group_level",
-        "mapped_id AS group_key",
-        "first_row.server_id",
-        "if(id_level = 'server', NULL, first_row.studio_id) AS studio_id",
-        "lowest_studio_id",
-        "buyer_supplied AND any_creative AS buyer_block",
-        "server_supplied AND first_row.server_id IS NOT NULL AS server_block",
-        f"studio_supplied AND {any_studio} AS studio_block",
-    )
+    columns = {
+        "group_level": "id_level",
+        "group_key": "mapped_id",
+        "server_id": "first_row.server_id",
+        "studio_id": "if(id_level = 'server', NULL, first_row.studio_id)",
+        "lowest_studio_id": "lowest_studio_id",
+        "buyer_block": "buyer_supplied AND any_creative",
+        "server_block": "server_supplied AND first_row.server_id IS NOT NULL",
+        "studio_block": f"studio_supplied AND {any_studio}",
+    }
+    groups = with_computed_once(ids.where("names_group"), {name: F.expr(value) for name, value in columns.items()})
+    return groups.selectExpr(*scope, *columns)
 
 
 def _placements(mapping: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -178,10 +177,10 @@ def _placements(mapping: DataFrame, scope: Sequence[str]) -> DataFrame:
     return mapping.selectExpr(*scope, *GROUP, placement).distinct()
 
 
-def _creatives_by_id(mapping: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _creatives_by_id(cells: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each ID of any level, in the columns of a group's key, with the creatives on its rows."""
     return (
-        mentions(mapping.where("creative_id IS NOT NULL"))
+        cells.where("creative_id IS NOT NULL")
         .selectExpr(*scope, "id_level AS group_level", "mapped_id AS group_key", "creative_id")
         .distinct()
     )

@@ -7,6 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapledger.operators.skew import balanced_join
+
 
 def similar_ids(unmatched: DataFrame) -> DataFrame:
     """Every pair of a mapped and an unmapped ID of one feed that differ in case, by `.0` or by one edit.
@@ -46,7 +48,7 @@ def _near_in_length(ids: DataFrame, text: str, others: DataFrame, other_text: st
     lengths = others.selectExpr(
         "feed", f"explode(sequence(length({other_text}) - 2, length({other_text}) + 2)) AS length"
     ).distinct()
-    return ids.withColumn("length", F.length(text)).join(lengths, ["feed", "length"], "semi")
+    return balanced_join(ids.withColumn("length", F.length(text)), lengths, "length", also_on=["feed"], how="semi")
 
 
 def _keys(ids: DataFrame, text: str, side: int) -> DataFrame:

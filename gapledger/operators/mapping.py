@@ -12,7 +12,7 @@ from gapledger.functions.labels import id_count, id_list
 from gapledger.operators.frames import with_computed_once
 from gapledger.spec import FEEDS, ID_COLUMNS
 
-# The parents on an ID's first row. The parents themselves decide between rows of equal position.
+# Aggregate: the position and the parents of an ID's first row.
 FIRST_ROW = "min(struct(row_ord, server_id, studio_id))"
 
 

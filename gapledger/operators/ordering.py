@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gapledger.storage.workspace import checkpointed
 
-_RANGE = "_range"
+RANGE = "_range"
 
 
 def numbered(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -21,14 +21,14 @@ def numbered(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """
     ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     ranges = checkpointed(
-        ranges.withColumns({_RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+        ranges.withColumns({RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    extents = sorted(ranges.groupBy(_RANGE).agg(F.min(name), F.count("*")).collect())
-    shifts = [0] * (extents[-1][_RANGE] + 1 if extents else 1)
+    extents = sorted(ranges.groupBy(RANGE).agg(F.min(name), F.count("*")).collect())
+    shifts = [0] * (extents[-1][RANGE] + 1 if extents else 1)
     for (index, first, _), start in zip(extents, accumulate((size for *_, size in extents), initial=1)):
         shifts[index] = start - first
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[{_RANGE}]"
-    return ranges.withColumn(name, F.expr(f"{name} + {shift}")).drop(_RANGE)
+    shift = f"array({', '.join(f'{value}L' for value in shifts)})[{RANGE}]"
+    return ranges.withColumn(name, F.expr(f"{name} + {shift}")).drop(RANGE)
 
 
 @dataclass(frozen=True)
@@ -38,26 +38,29 @@ class Sequences:
     The rows are cut into ranges of about equal size by group and order, so a large group spans many
     ranges. Each function runs as a window inside one group's part of one range and then takes over a
     carry from the group's other ranges. A carry exists only where a range boundary cuts a group: there
-    are fewer of them than shuffle partitions, which is what makes them safe to broadcast.
+    are fewer of them than ranges, which is what makes them safe to broadcast.
+
+    Attributes:
+        rows: The rows, each with the number of its range in the column `RANGE`.
     """
 
-    _rows: DataFrame
-    _group: tuple[str, ...]
-    _order: str
+    rows: DataFrame
+    group: tuple[str, ...]
+    order: str
 
     @classmethod
-    def of(cls, frame: DataFrame, group: Sequence[str], order: str) -> Sequences:
-        """Cut `frame` into ranges and store it. `order` must be unique within a group and never null."""
-        ranges = frame.repartitionByRange(*group, order).withColumn(_RANGE, F.spark_partition_id())
-        return cls(checkpointed(ranges), tuple(group), order)
+    def of(cls, frame: DataFrame, group: Sequence[str], order: str, n_ranges: int | None = None) -> Sequences:
+        """Cut `frame` into ranges and store it. `order` must be unique within a group and never null.
 
-    @property
-    def rows(self) -> DataFrame:
-        return self._rows.drop(_RANGE)
+        Without `n_ranges`, Spark picks their number by the size of the data.
+        """
+        keys = [*group, order]
+        ranges = frame.repartitionByRange(n_ranges, *keys) if n_ranges else frame.repartitionByRange(*keys)
+        return cls(checkpointed(ranges.withColumn(RANGE, F.spark_partition_id())), tuple(group), order)
 
     def where(self, condition: Column) -> Sequences:
         """Keep some rows. Later functions see only these, which are stored so that all share the work."""
-        return replace(self, _rows=checkpointed(self._rows.where(condition)))
+        return replace(self, rows=checkpointed(self.rows.where(condition)))
 
     def with_sum_before(self, name: str, column: str) -> Sequences:
         """Add the sum of `column` over the group's earlier rows, 0 on its first."""
@@ -68,22 +71,22 @@ class Sequences:
 
     def with_previous(self, name: str, column: str) -> Sequences:
         """Add the value of the non-null `column` on the group's previous row, null on its first."""
-        carry = F.lag(F.max_by(column, self._order)).over(self._across())
+        carry = F.lag(F.max_by(column, self.order)).over(self._across())
         return self._with(name, F.lag(column).over(self._within()), carry, "coalesce(_local, _carry)")
 
     def with_next(self, name: str, column: str) -> Sequences:
         """Add the value of the non-null `column` on the group's next row, null on its last."""
-        carry = F.lead(F.min_by(column, self._order)).over(self._across())
+        carry = F.lead(F.min_by(column, self.order)).over(self._across())
         return self._with(name, F.lead(column).over(self._within()), carry, "coalesce(_local, _carry)")
 
     def _within(self) -> WindowSpec:
-        return Window.partitionBy(*self._group, _RANGE).orderBy(self._order)
+        return Window.partitionBy(*self.group, RANGE).orderBy(self.order)
 
     def _across(self) -> WindowSpec:
-        return Window.partitionBy(*self._group).orderBy(_RANGE)
+        return Window.partitionBy(*self.group).orderBy(RANGE)
 
     def _with(self, name: str, local: Column, carry: Column, combined: str) -> Sequences:
-        part = [*self._group, _RANGE]
-        carries = self._rows.groupBy(*part).agg(carry.alias("_carry")).where("_carry IS NOT NULL")
-        rows = self._rows.withColumn("_local", local).join(F.broadcast(carries), part, "left")
-        return replace(self, _rows=rows.withColumn(name, F.expr(combined)).drop("_local", "_carry"))
+        part = [*self.group, RANGE]
+        carries = self.rows.groupBy(*part).agg(carry.alias("_carry")).where("_carry IS NOT NULL")
+        rows = self.rows.withColumn("_local", local).join(F.broadcast(carries), part, "left")
+        return replace(self, rows=rows.withColumn(name, F.expr(combined)).drop("_local", "_carry"))

@@ -8,15 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapledger.functions.figures import gap_columns
+from gapledger.functions.figures import gap_columns, rounded_pct
 from gapledger.operators.alignment import added_up, for_all_groups
+from gapledger.operators.frames import stacked
 from gapledger.operators.hierarchy import Hierarchy
-from gapledger.operators.ordering import Sequences, numbered
+from gapledger.operators.ordering import RANGE, Sequences, numbered
+from gapledger.operators.skew import task_count
 from gapledger.spec import (
     BUYER,
     DAY,
     FEED_OF_METRIC,
     FEEDS,
+    GAP_NAMES,
     GAPS,
     GROUP,
     METRICS,
@@ -27,7 +30,7 @@ from gapledger.spec import (
 )
 
 # A slice day is listed unless all of its metrics are 0 or null.
-IS_LISTED = f"coalesce({' OR '.join(f'{metric} <> 0' for metric in METRICS)}, false)"
+_IS_LISTED = f"coalesce({' OR '.join(f'{metric} <> 0' for metric in METRICS)}, false)"
 
 # The columns of a group's report in their order, each with the feeds whose blocks it needs.
 _NEEDS: dict[str, tuple[Feed, ...]] = {
@@ -60,60 +63,82 @@ _SUMMARY_GAPS = tuple(gap for gap in GAPS if gap.base in BUYER.metrics)
 
 @dataclass(frozen=True)
 class Reports:
-    """The reports of all groups, made from their aligned slice days."""
+    """The reports of all groups, made from their aligned slice days.
+
+    Attributes:
+        slice_totals: One row per slice with any day, cut into `n_ranges` ranges in report order.
+    """
 
     hierarchy: Hierarchy
     slice_days: DataFrame
     slice_totals: Sequences
+    n_ranges: int
 
     @classmethod
     def of(cls, hierarchy: Hierarchy, slice_days: DataFrame) -> Reports:
         """Sum up each slice at once. `slice_days` is read again later, so it should be a stored table."""
         totals = slice_days.groupBy(hierarchy.slice_columns).agg(
-            F.expr(f"count_if({IS_LISTED}) AS n_listed"), *added_up()
+            F.expr(f"count_if({_IS_LISTED}) AS n_listed"), *added_up()
         )
-        return cls(hierarchy, slice_days, Sequences.of(totals, hierarchy.group_key, "pool_id"))
+        n_ranges = task_count(slice_days)
+        return cls(hierarchy, slice_days, Sequences.of(totals, hierarchy.group_key, "pool_id", n_ranges), n_ranges)
 
     def group_totals(self) -> DataFrame:
         """One row per group with any slice day: its figures, and `n_listed`, its number of detail rows."""
         studio_id = F.expr("if(group_level = 'server', NULL, studio_id) AS studio_id")
         return self.slice_totals.rows.groupBy(*self.hierarchy.group_columns, studio_id).agg(
-            F.expr("sum(n_listed) AS n_listed"), *added_up(across_slices=True)
+            F.expr("sum(n_listed) AS n_listed"), F.max(RANGE).alias(RANGE), *added_up(across_slices=True)
         )
 
     def summary(self) -> DataFrame:
         return summary(for_all_groups(self.hierarchy, self.group_totals()), self.hierarchy.scope)
 
-    def rows(self, *, list_creatives: bool = True) -> DataFrame:
-        """The detail rows and the total row of every group, numbered in `row_pos`.
+    def rows(self, *, list_creatives: bool = True, absent_counts: DataFrame | None = None) -> DataFrame:
+        """The detail rows and the total row of every group, numbered in `row_pos` and in that order.
 
         A row's number is its place among its slice's days plus the rows of all earlier slices, so no task
-        ever sorts a whole group. Without `list_creatives`, `creative_ids` stays null: that is for mappings
-        in which one placement has more creatives than a cell should hold.
+        ever holds a whole group. Each row goes to the range of its slice, and the one sort that numbers the
+        days there also puts the whole report in order.
+
+        Args:
+            list_creatives: Without it `creative_ids` stays null, for mappings in which one placement has
+                more creatives than a cell should hold.
+            absent_counts: For each scope, an array `absent_counts` of optional counts to show as null.
         """
         hierarchy = self.hierarchy
-        slices = self.slice_totals.with_sum_before("rows_before", "n_listed").rows
-        groups = self.group_totals()
+        slices, groups = self.slice_totals.with_sum_before("rows_before", "n_listed").rows, self.group_totals()
         if list_creatives:
             slices, groups = hierarchy.with_slice_creative_ids(slices), hierarchy.with_group_creative_ids(groups)
         else:
             slices, groups = (rows.selectExpr("*", "string(NULL) AS creative_ids") for rows in (slices, groups))
+        if absent_counts is None:
+            slices, groups = (rows.selectExpr("*", "array() AS absent_counts") for rows in (slices, groups))
+        else:
+            slices, groups = (rows.join(absent_counts, list(hierarchy.scope)) for rows in (slices, groups))
 
         slice_key = [*hierarchy.group_key, "pool_id"]
-        details = (
-            self.slice_days.where(IS_LISTED)
-            .withColumn("day_pos", F.row_number().over(Window.partitionBy(slice_key).orderBy(DAY)))
-            .join(slices.select(*slice_key, "rows_before", "creative_ids"), slice_key)
-            .selectExpr("*", "rows_before + day_pos AS row_pos", "'detail' AS row_type")
+        details = self.slice_days.where(_IS_LISTED).join(
+            slices.selectExpr(*slice_key, RANGE, "rows_before", "creative_ids", "absent_counts"), slice_key
+        )
+        rows = stacked(
+            [
+                details.selectExpr("*", "'detail' AS row_type"),
+                groups.selectExpr("*", "'total' AS row_type", "n_listed AS rows_before"),
+            ]
+        )
+        section = [RANGE, *hierarchy.group_key, "row_type", "pool_id"]
+        rounded_on_totals = {gap: F.expr(f"if(row_type = 'total', {rounded_pct(gap)}, {gap})") for gap in GAP_NAMES}
+        return (
+            rows.repartitionById(self.n_ranges, RANGE)
+            .withColumn("row_pos", F.col("rows_before") + F.row_number().over(Window.partitionBy(section).orderBy(DAY)))
+            .sortWithinPartitions(*section, DAY)
             .withColumns(gap_columns())
+            .withColumns(rounded_on_totals)
+            .selectExpr(
+                *hierarchy.group_key, "row_pos", "row_type",
+                *(f"if({_is_shown(column)}, {column}, NULL) AS {column}" for column in _NEEDS),
+            )
         )
-        totals = groups.selectExpr(
-            "*", "n_listed + 1 AS row_pos", "'total' AS row_type", f"date(NULL) AS {DAY}"
-        ).withColumns(gap_columns(rounded=True))
-
-        shown = [f"if({_has_blocks(column)}, {column}, NULL) AS {column}" for column in _NEEDS]
-        columns = [*hierarchy.group_key, "row_pos", "row_type", *shown]
-        return details.selectExpr(*columns).unionByName(totals.selectExpr(*columns))
 
 
 def summary(group_totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -153,18 +178,9 @@ def blank_unused_studio(summaries: DataFrame, hierarchy: Hierarchy) -> DataFrame
     return summaries.join(in_use, scope).selectExpr(*columns)
 
 
-def blank_absent_counts(report: DataFrame) -> DataFrame:
-    """Blank each optional count that is named in the row's `absent_counts` array, and drop that array."""
-    shown = {count: F.expr(f"if({_is_absent(count)}, NULL, {count})") for count in OPTIONAL_COUNTS}
-    return report.withColumns(shown).drop("absent_counts")
-
-
 def own_columns() -> Column:
     """The names of the columns that a group's blocks and its `absent_counts` leave to its report."""
-    names = [
-        f"if({_has_blocks(name)} AND NOT {_is_absent(name) if name in OPTIONAL_COUNTS else 'false'}, '{name}', NULL)"
-        for name in _NEEDS
-    ]
+    names = (f"if({_is_shown(column)}, '{column}', NULL)" for column in _NEEDS)
     return F.expr(f"array_compact(array({', '.join(names)}))")
 
 
@@ -189,9 +205,8 @@ def group_report(
     return rows.orderBy("row_pos").select(layout[0])
 
 
-def _has_blocks(column: str) -> str:
-    return " AND ".join(feed.block for feed in _NEEDS[column]) or "true"
-
-
-def _is_absent(count: str) -> str:
-    return f"array_contains(absent_counts, '{count}')"
+def _is_shown(column: str) -> str:
+    conditions = [feed.block for feed in _NEEDS[column]]
+    if column in OPTIONAL_COUNTS:
+        conditions.append(f"NOT array_contains(absent_counts, '{column}')")
+    return " AND ".join(conditions) or "true"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_LANE_SETTING = "spark.gapledger.skew.rowsPerLane"
 _ROWS_PER_LANE = 10_000
+_MAX_ROWS_PER_TASK = 1_000_000
 _BYTES_PER_FIELD = 8
 
 # Only the largest keys are salted. Any other one holds under a 500th of the rows and is joined as usual.
@@ -32,7 +33,7 @@ class HotKeys:
     @classmethod
     def find(cls, frame: DataFrame, key: str) -> HotKeys:
         """Count the rows of each key. This runs a job and fetches a bounded number of keys."""
-        rows_per_lane = int(frame.sparkSession.conf.get(ROWS_PER_LANE_SETTING, str(_ROWS_PER_LANE)))
+        rows_per_lane = _rows_per_lane(frame)
         sizes = frame.groupBy(key).count().where(f"{key} IS NOT NULL AND count > {rows_per_lane}")
         largest = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
         return cls({value: math.ceil(size / rows_per_lane) for value, size in largest})
@@ -65,6 +66,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return limit > 0 and frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
+def task_count(frame: DataFrame) -> int:
+    """Into how many tasks to cut the table: enough to bound each, and one per core if that leaves each a lane."""
+    n_rows, cores = frame.count(), frame.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(n_rows / _MAX_ROWS_PER_TASK), min(n_rows // _rows_per_lane(frame), cores), 1)
+
+
 def balanced_join(
     many: DataFrame, few: DataFrame, key: str, *, also_on: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
@@ -77,3 +84,7 @@ def bridge_join(bridge: DataFrame, figures: DataFrame, key: str, *, also_on: Seq
     if fits_broadcast(bridge):
         return figures.join(F.broadcast(bridge), [key, *also_on])
     return balanced_join(bridge, figures, key, also_on=also_on)
+
+
+def _rows_per_lane(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(ROWS_PER_LANE_SETTING, str(_ROWS_PER_LANE)))

@@ -10,7 +10,7 @@ from gapledger.operators.alignment import Alignment
 from gapledger.operators.feeds import summed
 from gapledger.operators.hierarchy import Hierarchy
 from gapledger.sources.tables import Inputs
-from gapledger.spec import COUNTS, DAY, GAPS, GROUP, SERVER
+from gapledger.spec import COUNTS, DAY, GAP_NAMES, GAPS, GROUP, SERVER
 from gapledger.storage.workspace import checkpointed
 
 _COMPARED_COUNTS = [count for count in COUNTS if any(count in (gap.base, gap.other) for gap in GAPS)]
@@ -31,7 +31,7 @@ def summaries(inputs: Inputs, trackers: DataFrame) -> DataFrame:
     return (
         hierarchy.hot_ids.join(group_totals.drop(*SERVER.metrics), counted, "server_id")
         .withColumns(gap_columns(rounded=True))
-        .selectExpr("tracker", *GROUP, *_COMPARED_COUNTS, *(gap.name for gap in GAPS))
+        .selectExpr("tracker", *GROUP, *_COMPARED_COUNTS, *GAP_NAMES)
     )
 
 
@@ -54,7 +54,7 @@ def agreement(server: DataFrame, trackers: DataFrame) -> DataFrame:
         )
         .join(main_days, "server_id", "left")
         .select(
-            *("tracker", "server_id", "n_both"),
+            "tracker", "server_id", "n_both",
             F.expr("n_tracker - n_both AS n_tracker_only"),
             F.expr("coalesce(n_server, 0) - n_both AS n_server_only"),
             *counts,

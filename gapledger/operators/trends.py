@@ -48,9 +48,9 @@ def rolling_gaps(group_days: DataFrame) -> DataFrame:
             }
         )
         .select(
-            *(*GROUP, DAY, "n_days_7d", "requested_7d", "server_7d"),
+            *GROUP, DAY, "n_days_7d", "requested_7d", "server_7d",
             gap_pct("requested_7d", "server_7d").alias("gap_7d_pct"),
-            *("requested_to_date", "server_to_date"),
+            "requested_to_date", "server_to_date",
             gap_pct("requested_to_date", "server_to_date").alias("gap_to_date_pct"),
         )
     )

@@ -4,5 +4,6 @@ delays AS (
         count(*) AS n_rows, sum(lead) AS lead_sum
     FROM feed_rows GROUP BY ALL
 )
-SELECT *, sum(n_rows) OVER (PARTITION BY feed ORDER BY delay_days) / sum(n_rows) OVER (PARTITION BY feed) AS arrived_share
+SELECT *,
+    sum(n_rows) OVER (PARTITION BY feed ORDER BY delay_days) / sum(n_rows) OVER (PARTITION BY feed) AS arrived_share
 FROM delays

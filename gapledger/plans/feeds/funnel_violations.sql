@@ -1,5 +1,6 @@
 WITH {{feeds}}
-SELECT metric, feed_id, report_date, split_part(metric, '_', 1) AS feed, sum(value) AS metric_sum, sum(bound) AS bound_sum
+SELECT metric, feed_id, report_date, split_part(metric, '_', 1) AS feed,
+    sum(value) AS metric_sum, sum(bound) AS bound_sum
 FROM (
     SELECT 'buyer_shown', creative_id, report_date, buyer_shown, buyer_requested FROM buyer_rows
     UNION ALL SELECT 'buyer_clicks', creative_id, report_date, buyer_clicks, buyer_raw_clicks FROM buyer_rows

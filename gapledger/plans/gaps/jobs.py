@@ -11,7 +11,7 @@ from gapledger.operators.hierarchy import Hierarchy
 from gapledger.operators.mapping import clean_mapping
 from gapledger.plans.group_days import buyer_server_days, group_days
 from gapledger.sources.tables import Inputs, read_feed, read_feeds, read_mapping, read_table, read_trackers
-from gapledger.spec import BUYER, DAY, GROUP, METRICS, SERVER
+from gapledger.spec import BUYER, DAY, GROUP, METRICS, SERVER, STUDIO
 
 
 def group_daily_gaps(spark: SparkSession, source: str) -> DataFrame:
@@ -80,6 +80,12 @@ def gap_breakdown(spark: SparkSession, source: str) -> DataFrame:
     return accounting.gap_breakdown(group_days(spark, source))
 
 
+def studio_placement_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """Show which studio placements a group's gap between buyer and studio comes from, which its total hides."""
+    inputs = Inputs.read(spark, source, (BUYER, STUDIO))
+    return accounting.placement_gaps(Alignment.of_inputs(inputs, by=()).per_slice())
+
+
 def gap_cause_diagnosis(spark: SparkSession, source: str) -> DataFrame:
     """Name the likeliest cause of each group's large gap, with the share that each possible cause explains."""
     return diagnosis.likeliest_causes(Hierarchy.of(read_mapping(spark, source)), read_feeds(spark, source))

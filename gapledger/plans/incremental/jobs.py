@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gapledger.functions.figures import sums
 from gapledger.maintained.daily_feeds import CorrectedServerDaily, FeedDaily
 from gapledger.maintained.mapping import StoredMapping, StoredSummary
-from gapledger.operators import edits
+from gapledger.operators import corrections, edits
+from gapledger.operators.alignment import Alignment
+from gapledger.operators.hierarchy import Hierarchy
 from gapledger.operators.mapping import clean_mapping, with_group
-from gapledger.sources.loads import by_equal_shares, by_month, loads_of
-from gapledger.sources.tables import read_feed, read_feeds, read_mapping, read_table
-from gapledger.spec import BUYER, SERVER
+from gapledger.operators.report import summary
+from gapledger.sources.loads import equal_loads, monthly_loads
+from gapledger.sources.tables import Inputs, read_feed, read_feeds, read_mapping, read_table
+from gapledger.spec import BUYER, SERVER, STUDIO
 from gapledger.storage.workspace import output_folder, written
 
 
@@ -20,7 +24,8 @@ def incremental_daily_load(spark: SparkSession, source: str, output: str | None
     A month that the table in `output` has taken is skipped, so a month must be complete when it is loaded.
     """
     table = FeedDaily(output_folder(spark, output), BUYER)
-    for name, load in loads_of(read_feed(spark, source, BUYER).drop("row_ord"), by_month("received_at")).items():
+    rows = read_feed(spark, source, BUYER).drop("row_ord")
+    for name, load in monthly_loads(rows, "received_at", skip=table.finished_loads()).items():
         table.add_load(name, load)
     return table.read()
 
@@ -31,17 +36,26 @@ def server_corrections_upsert(
     """Store the server's daily table and upsert its restated figures; the latest restatement of a day wins."""
     table = CorrectedServerDaily(output_folder(spark, output))
     table.add_feed_load("server_feed", read_feed(spark, source, SERVER))
-    corrections = read_table(spark, source, "server_corrections")
-    for load in loads_of(corrections, by_equal_shares(corrections, "issued_at", n_loads)).values():
+    for load in equal_loads(read_table(spark, source, "server_corrections"), "issued_at", n_loads).values():
         table.apply_corrections(load)
     return table.read()
 
 
+def reconcile_with_corrections(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write the summary that holds once the server's restated figures replace what it first reported."""
+    inputs = Inputs.read(spark, source, (BUYER, STUDIO))
+    days = corrections.feed_days(read_feed(spark, source, SERVER)).unionByName(
+        corrections.corrected_days(read_table(spark, source, "server_corrections"))
+    )
+    server = corrections.restated(days).groupBy("server_id").agg(*sums(SERVER.counts))
+    alignment = Alignment.of(Hierarchy.of(inputs.mapping, [*inputs.feeds, SERVER]), inputs.feeds, by=())
+    return written(summary(alignment.with_sums(SERVER, server).all_group_totals()), output)
+
+
 def mapping_edits_merge(spark: SparkSession, source: str, output: str | None = None, *, n_loads: int = 2) -> DataFrame:
     """Store the mapping and merge its inserts, changes and deletions to get its current state."""
     table = StoredMapping(output_folder(spark, output), read_mapping(spark, source))
-    raw_edits = read_table(spark, source, "mapping_edits")
-    for load in loads_of(raw_edits, by_equal_shares(raw_edits, "edited_at", n_loads)).values():
+    for load in equal_loads(read_table(spark, source, "mapping_edits"), "edited_at", n_loads).values():
         table.merge(edits.edited_states(load))
     return table.read()
 

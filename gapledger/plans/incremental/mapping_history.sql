@@ -4,7 +4,8 @@ instants AS (
     QUALIFY row_number() OVER (PARTITION BY row_ord, edited_at ORDER BY edit_id DESC) = 1
 ),
 changes AS (
-    SELECT * FROM instants QUALIFY ids IS DISTINCT FROM lag(ids) OVER (PARTITION BY row_ord ORDER BY edited_at NULLS FIRST)
+    SELECT * FROM instants
+    QUALIFY ids IS DISTINCT FROM lag(ids) OVER (PARTITION BY row_ord ORDER BY edited_at NULLS FIRST)
 ),
 stretches AS (
     SELECT *, lead(edited_at) OVER (PARTITION BY row_ord ORDER BY edited_at NULLS FIRST) AS valid_to FROM changes

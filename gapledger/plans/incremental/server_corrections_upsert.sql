@@ -1,7 +1,8 @@
 WITH {{server_rows}}, {{corrections}},
 feed_days AS (SELECT server_id, report_date, sum({{metrics}}) FROM server_rows GROUP BY ALL),
 latest AS (
-    SELECT server_id, report_date, correction_id, count(DISTINCT correction_id) OVER same_day AS n_corrections, {{metrics}}
+    SELECT server_id, report_date, correction_id, count(DISTINCT correction_id) OVER same_day AS n_corrections,
+        {{metrics}}
     FROM corrections WHERE server_id IS NOT NULL AND report_date IS NOT NULL
     WINDOW same_day AS (PARTITION BY server_id, report_date)
     QUALIFY row_number() OVER (same_day ORDER BY issued_at DESC, correction_id DESC) = 1

@@ -10,5 +10,6 @@ counted AS (
 )
 SELECT creative_id, if(n_slices = 0, 'left_out', 'counted_again') AS fault, n_slices, n_groups,
     coalesce(total, 0) AS buyer_requested, coalesce(total, 0) * (n_slices - 1) + 0 AS excess_requested
-FROM counted LEFT JOIN (SELECT creative_id, sum(buyer_requested) AS total FROM buyer_rows GROUP BY ALL) USING (creative_id)
+FROM counted
+LEFT JOIN (SELECT creative_id, sum(buyer_requested) AS total FROM buyer_rows GROUP BY ALL) USING (creative_id)
 WHERE n_slices <> 1

@@ -11,13 +11,22 @@ from gapledger.operators.alignment import Alignment
 from gapledger.operators.report import columns_of
 from gapledger.publishing.reconciliation import Delivery, compare_runs, list_outputs, reconcile
 from gapledger.sources.tables import Inputs, export_csv, read_trackers
-from gapledger.spec import BUYER, DAY, FEEDS, GAPS, GROUP, METRICS, SERVER, STUDIO
+from gapledger.spec import BUYER, DAY, FEEDS, GAP_NAMES, GROUP, METRICS, SERVER, STUDIO
 from gapledger.storage.workspace import output_folder, written
 
 
-def reconcile_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def reconcile_report(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    file_format: str = "parquet",
+    list_creatives: bool = True,
+    folder_per_group: bool = False,
+) -> DataFrame:
     """Publish a whole reconciliation and return its report: each group's daily rows and grand total."""
-    return reconcile(spark, source, output).read("report")
+    delivery = Delivery(file_format, list_creatives, folder_per_group)
+    return reconcile(spark, source, output, delivery=delivery).read("report")
 
 
 def reconcile_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -59,7 +68,7 @@ def reconcile_csv_exports(spark: SparkSession, source: str, output: str | None =
     export_csv(spark, source, folder / "exports")
     run = reconcile(spark, (folder / "exports").path, (folder / "runs").path, delivery=Delivery("csv"))
     totals = run.read("report").where("row_type = 'total'")
-    return totals.selectExpr(*GROUP, "server_id", *METRICS, *(gap.name for gap in GAPS))
+    return totals.selectExpr(*GROUP, "server_id", *METRICS, *GAP_NAMES)
 
 
 def publish_report_run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

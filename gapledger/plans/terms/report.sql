@@ -5,7 +5,8 @@ report_rows AS (
         CASE WHEN buyer_block THEN creative_ids END AS creative_ids, server_id, studio_id, {{metrics}}, {{ten_gaps}}
     FROM listed_days
     LEFT JOIN (
-        SELECT slice, string_agg(creative_id, ',' ORDER BY creative_id) AS creative_ids FROM slice_creatives GROUP BY ALL
+        SELECT slice, string_agg(creative_id, ',' ORDER BY creative_id) AS creative_ids
+        FROM slice_creatives GROUP BY ALL
     ) USING (slice)
     UNION ALL
     SELECT group_level, group_key, 'total', NULL,

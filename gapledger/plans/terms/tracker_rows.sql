@@ -1,6 +1,7 @@
 -- The usable rows of the third-party ad servers.
 tracker_rows AS (
-    SELECT tracker, CAST(TRY_CAST(server_id AS HUGEINT) AS VARCHAR) AS server_id, CAST(counted_at AS DATE) AS report_date,
+    SELECT tracker, CAST(TRY_CAST(server_id AS HUGEINT) AS VARCHAR) AS server_id,
+        CAST(counted_at AS DATE) AS report_date,
         CAST(coalesce(server_impressions, 0) AS DOUBLE) AS impressions,
         CAST(coalesce(server_clicks, 0) AS DOUBLE) AS clicks
     FROM tracker_feed t

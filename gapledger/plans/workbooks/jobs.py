@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gapledger.maintained.workbook_figures import LatestFigures, WorkbookDaily
 from gapledger.operators import report, sheets
 from gapledger.publishing.workbooks import reconcile_workbooks
-from gapledger.sources.loads import by_equal_shares, loads_of
+from gapledger.sources.loads import equal_loads
 from gapledger.sources.workbooks import read_uploads, unpack
 from gapledger.storage.workspace import output_folder, written
 
@@ -73,9 +73,8 @@ def workbook_latest_figures(
     spark: SparkSession, source: str, output: str | None = None, *, n_loads: int = 2
 ) -> DataFrame:
     """Merge overlapping uploads into one daily table in which a later workbook replaces an earlier one's day."""
-    uploads = read_uploads(spark, source)
     table = LatestFigures(output_folder(spark, output))
-    for load in loads_of(uploads, by_equal_shares(uploads, "uploaded_at", n_loads)).values():
+    for load in equal_loads(read_uploads(spark, source), "uploaded_at", n_loads).values():
         table.upsert(load)
     return table.read()
 

@@ -74,7 +74,7 @@ def reconcile(
 
     Args:
         feeds: The feeds to look for. Each is optional.
-        delivery: None stores the aligned figures alone, which is enough to compare runs.
+        delivery: None stores only `mapping` and `group_days`, which is enough to compare runs.
         received_before: Use only the feed rows loaded before this time, as a run at that time would have.
         stamp: Begin or continue the run with this stamp, instead of the next free one.
         resume: Continue the newest run if it stopped early and was started with the same arguments.
@@ -93,9 +93,11 @@ def reconcile(
 
     mapping = run.write("mapping", lambda: with_supplied(clean_mapping(inputs.mapping), inputs.feeds))
     hierarchy = Hierarchy.resolve(mapping)
-    slice_days = run.write("slice_days", lambda: Alignment.of(hierarchy, inputs.feeds).per_slice())
-    if delivery:
-        reports = Reports.of(hierarchy, slice_days)
+    alignment = Alignment.of(hierarchy, inputs.feeds)
+    if delivery is None:
+        run.write("group_days", alignment.per_group)
+    else:
+        reports = Reports.of(hierarchy, run.write("slice_days", alignment.per_slice))
         steps = (_write_report, _write_summary, _write_warnings)
         side_by_side(spark, *(partial(step, run, reports, delivery) for step in steps))
     run.finish()
@@ -128,7 +130,10 @@ def compare_runs(old: Run, new: Run) -> DataFrame:
 
 
 def _group_days(run: Run) -> DataFrame:
-    days = run.read("slice_days").groupBy(*GROUP, DAY).agg(*added_up(across_slices=True))
+    if "group_days" in run.outputs:
+        days = run.read("group_days")
+    else:
+        days = run.read("slice_days").groupBy(*GROUP, DAY).agg(*added_up(across_slices=True))
     return days.withColumns(gap_columns([MAIN_GAP]))
 
 
@@ -137,9 +142,10 @@ def _write_report(run: Run, reports: Reports, delivery: Delivery) -> None:
 
     def build() -> DataFrame:
         rows = reports.rows(list_creatives=delivery.list_creatives)
-        if delivery.folder_per_group:
-            rows = rows.withColumn("group_folder", folder_name("group_level || ' ' || group_key"))
-        return rows.orderBy(*folders, *GROUP, "row_pos")
+        if not delivery.folder_per_group:
+            return rows
+        rows = rows.withColumn("group_folder", folder_name("group_level || ' ' || group_key"))
+        return rows.sortWithinPartitions("group_folder", "row_pos")
 
     run.write("report", build, delivery.file_format, partition_by=folders)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gapledger.operators import sheets
 from gapledger.operators.frames import stacked
 from gapledger.operators.mapping import conflicts
-from gapledger.operators.report import Reports, blank_absent_counts, blank_unused_studio, group_report
+from gapledger.operators.report import Reports, blank_unused_studio, group_report
 from gapledger.sources.workbooks import read_uploads, unpack
 from gapledger.storage.location import Location
 from gapledger.storage.runs import Run, read_output, write_output
@@ -88,10 +88,6 @@ def _write_batch(uploads: DataFrame, batch: Location) -> None:
     def write_if_any(name: str, rows: DataFrame) -> DataFrame:
         return rows.limit(0) if rows.isEmpty() else write(name, rows)
 
-    def write_report() -> DataFrame:
-        rows = blank_absent_counts(reports.rows().join(sheets.absent_counts(records), "workbook_id"))
-        return write("report", rows.orderBy(*hierarchy.group_key, "row_pos"))
-
     reports, warnings, _ = side_by_side(
         batch.spark,
         lambda: Reports.of(hierarchy, written(alignment.per_slice())),
@@ -99,7 +95,9 @@ def _write_batch(uploads: DataFrame, batch: Location) -> None:
         lambda: write_if_any("rejected", verdicts.where("verdict <> 'ok'")),
     )
     report, summary = side_by_side(
-        batch.spark, write_report, lambda: write("summary", blank_unused_studio(reports.summary(), hierarchy))
+        batch.spark,
+        lambda: write("report", reports.rows(absent_counts=sheets.absent_counts(records))),
+        lambda: write("summary", blank_unused_studio(reports.summary(), hierarchy)),
     )
     write("ledger", _ledger(verdicts, report, summary, warnings))
 

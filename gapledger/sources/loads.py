@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,15 @@ from gapledger.storage.workspace import output_folder
 _LOAD = "load"
 
 
-def by_month(time_column: str) -> Column:
-    """Load names such as `2026-01`."""
-    return F.expr(f"left(string({time_column}), 7)")
+def monthly_loads(rows: DataFrame, time_column: str, skip: Collection[str] = ()) -> dict[str, DataFrame]:
+    """The rows of each calendar month that is not in `skip`, by names such as `2026-01`, oldest first."""
+    month = F.expr(f"left(string({time_column}), 7)")
+    return _loads(rows.where(~month.isin(*skip)) if skip else rows, month)
+
+
+def equal_loads(rows: DataFrame, time_column: str, n_loads: int) -> dict[str, DataFrame]:
+    """The rows in up to `n_loads` stretches of time that are about equally filled, by name, oldest first."""
+    return _loads(rows, by_equal_shares(rows, time_column, n_loads))
 
 
 def by_equal_shares(rows: DataFrame, time_column: str, n_loads: int) -> Column:
@@ -32,8 +40,8 @@ def land(rows: DataFrame, load_name: Column, folder: Location) -> None:
     rows.withColumn(_LOAD, load_name).write.partitionBy(_LOAD).parquet(folder.path)
 
 
-def loads_of(rows: DataFrame, load_name: Column) -> dict[str, DataFrame]:
-    """The rows of each load by name, oldest first. Reading one load does not touch the others."""
+def _loads(rows: DataFrame, load_name: Column) -> dict[str, DataFrame]:
+    """The loads are landed in scratch space, so that reading one does not touch the others."""
     folder = output_folder(rows.sparkSession, None)
     land(rows, load_name, folder)
     reader = rows.sparkSession.read.schema(rows.schema)

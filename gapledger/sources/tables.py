@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from gapledger.sources.aliases import Aliases
 from gapledger.sources.csv_files import read_csv, write_csv
 from gapledger.spec import DATE_HEADER, DAY, FEEDS, FEEDS_BOTTOM_UP, SERVER, Feed
 from gapledger.storage.location import Location
@@ -69,16 +70,17 @@ class Inputs:
 
 def find_table(spark: SparkSession, source: str, *names: str) -> DataFrame | None:
     """The Parquet or CSV table of the folder that has the first of `names`, in any letter case."""
-    folder = Location(spark, str(source))
+    folder, aliases = Location(spark, str(source)), Aliases.of(spark)
     entries = folder.names()
-    for name in names:
+    for name in (*names, *(own for own, standard in aliases.tables.items() if standard in names)):
         matches = [entry for entry in entries if entry.lower() in {name + end for end in _EXTENSIONS}]
         if len(matches) > 1:
             raise InputError(f"{source} holds table '{name}' more than once: {', '.join(matches)}")
         if matches:
-            table = folder / matches[0]
-            is_csv = matches[0].lower().endswith(".csv") or table.holds("*.[cC][sS][vV]*")
-            return read_csv(spark, table.path) if is_csv else spark.read.parquet(table.path)
+            found = folder / matches[0]
+            is_csv = matches[0].lower().endswith(".csv") or found.holds("*.[cC][sS][vV]*")
+            table = read_csv(spark, found.path) if is_csv else spark.read.parquet(found.path)
+            return table.toDF(*(aliases.headers.get(column, column) for column in table.columns))
     return None
 
 
@@ -108,12 +110,13 @@ def read_feeds(spark: SparkSession, source: str, feeds: Sequence[Feed] = FEEDS)
 
 def read_trackers(spark: SparkSession, source: str) -> DataFrame:
     """The reports of third-party ad servers in the form of the server feed, told apart by `tracker`."""
-    return conform_feed(read_table(spark, source, "tracker_feed"), SERVER, columns={DAY: "counted_at"}, keep=["tracker"])
+    table = read_table(spark, source, "tracker_feed")
+    return conform_feed(table, SERVER, columns={DAY: "counted_at"}, keep=["tracker"])
 
 
 def conform_mapping(table: DataFrame) -> DataFrame:
-    """The mapping's position and three ID columns. Without `row_ord`, all rows have the same position."""
-    position = "bigint(row_ord)" if "row_ord" in table.columns else "0L"
+    """The mapping's position and three ID columns. Without `row_ord`, the order in the file serves."""
+    position = "bigint(row_ord)" if "row_ord" in table.columns else "monotonically_increasing_id()"
     ids = [_id_cell(table.columns, feed, "the mapping") for feed in FEEDS_BOTTOM_UP]
     return table.selectExpr(f"{position} AS row_ord", *ids)
 

@@ -8,6 +8,7 @@ columns are plain expressions and need no shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from itertools import islice
 from typing import Any
 
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gapledger.sources import xlsx
+from gapledger.sources.aliases import Aliases
 from gapledger.sources.tables import find_table
 from gapledger.spec import FEEDS
 
@@ -57,10 +59,13 @@ def unpack(uploads: DataFrame, *, headers_only: bool = False) -> DataFrame:
     """
     schema = T.StructType.fromDDL(_PIECE_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
+    aliases = Aliases.of(uploads.sparkSession)
+    sheet_names = dict(zip(_SHEETS, _SHEETS)) | {own: name for own, name in aliases.tables.items() if name in _SHEETS}
+    pieces_of = partial(_pieces, sheet_names=sheet_names, header_names=aliases.headers, headers_only=headers_only)
 
     def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (upload for batch in batches for upload in batch.to_pylist())
-        pieces = (piece for upload in files for piece in _pieces(upload, headers_only))
+        pieces = (piece for upload in files for piece in pieces_of(upload))
         while batch := list(islice(pieces, _PIECES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(batch, arrow_schema)
 
@@ -81,13 +86,16 @@ def _as_uploads(files: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(upload: Mapping[str, Any], headers_only: bool) -> Iterator[dict[str, Any]]:
+def _pieces(
+    upload: Mapping[str, Any], sheet_names: Mapping[str, str], header_names: Mapping[str, str], headers_only: bool
+) -> Iterator[dict[str, Any]]:
     outline = {name: upload[name] for name in ("workbook_id", "file_name", "uploaded_at")}
-    sheets = xlsx.read_sheets(upload["file_bytes"], _SHEETS)
-    if sheets is None:
+    found = xlsx.read_sheets(upload["file_bytes"], sheet_names)
+    if found is None:
         yield outline
         return
-    outline["headers"] = [(name, _in_column_order(rows.pop(1, {}))) for name, rows in sheets.items()]
+    sheets = {sheet_names[name]: rows for name, rows in found.items()}
+    outline["headers"] = [(name, _header_row(rows.pop(1, {}), header_names)) for name, rows in sheets.items()]
     yield outline
     if headers_only:
         return
@@ -97,5 +105,6 @@ def _pieces(upload: Mapping[str, Any], headers_only: bool) -> Iterator[dict[str,
             yield {**outline, "sheet_name": name, "sheet_rows": sheet_rows}
 
 
-def _in_column_order(cells: Mapping[int, str]) -> list[str | None]:
-    return [cells.get(number) for number in range(1, max(cells, default=0) + 1)]
+def _header_row(cells: Mapping[int, str], header_names: Mapping[str, str]) -> list[str | None]:
+    headers = (cells.get(number) for number in range(1, max(cells, default=0) + 1))
+    return [header_names.get(header, header) for header in headers]

@@ -15,7 +15,6 @@ import zlib
 from collections.abc import Collection, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from functools import reduce
 from xml.etree import ElementTree
 
 Rows = dict[int, dict[int, str]]
@@ -57,7 +56,7 @@ class _Book:
         main = {kind: part for _, kind, part in self._relations("")}["officeDocument"]
         relations = list(self._relations(main))
         by_id = {relation_id: part for relation_id, _, part in relations}
-        by_kind = {kind: part for _, kind, part in relations}
+        by_kind = {kind: part for _, kind, part in relations if part in archive.namelist()}
         book = self._tree(main)
 
         self.sheets = {}
@@ -112,12 +111,16 @@ class _Book:
 
 
 def _column_number(address: str) -> int:
-    return reduce(lambda number, letter: number * 26 + ord(letter) - 64, address.rstrip("0123456789").upper(), 0)
+    number = 0
+    for letter in address.rstrip("0123456789").upper():
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
 
 
 def _rich_text(item: ElementTree.Element) -> str:
     """Plain text or formatted runs, without the phonetic hints that may follow them."""
-    text = "".join(node.text or "" for node in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
+    namespace = item.tag[: item.tag.find("}") + 1]
+    text = "".join(run.findtext(namespace + "t", "") for run in (item, *item.findall(namespace + "r")))
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 

@@ -143,6 +143,7 @@ GAPS = (
     Gap("studio_loaded_vs_server_pct", "studio_loaded", "server_impressions"),
     Gap("studio_clicks_vs_server_pct", "studio_clicks", "server_clicks"),
 )
+GAP_NAMES = tuple(gap.name for gap in GAPS)
 
 # The gap that billing disputes are about.
 MAIN_GAP = GAPS[0]

@@ -63,6 +63,10 @@ class StoredTable:
         """The few numbers, such as a clock, that the loads so far have left for later ones."""
         return self._current().notes
 
+    def load_names(self) -> list[str]:
+        """The names of the loads that have taken effect."""
+        return list(self._current().loads)
+
     def has(self, load: Load | None) -> bool:
         """Whether the load has taken effect."""
         return load is not None and self._current().loads.get(load.name, -1) >= load.number
@@ -116,6 +120,8 @@ class StoredTable:
 
         kept = {value: folder for value, folder in version.partitions.items() if value not in touched}
         new = {name.partition("=")[2]: f"{home}/rows/{name}" for name in (self.folder / home / "rows").names()}
+        if kept.keys() & new.keys():
+            raise ValueError("the revision has rows in a partition that it was not given")
         self._commit(
             _Version(
                 version.number + 1,

@@ -92,7 +92,8 @@ class StreamJob(ABC):
         times = stacked(rows.select(time_column) for rows in tables.values())
         delivery = by_equal_shares(times, time_column, n_batches)
         steps = (
-            partial(land, _conformed(rows, self.schemas[name]), delivery, folder / name) for name, rows in tables.items()
+            partial(land, _conformed(rows, self.schemas[name]), delivery, folder / name)
+            for name, rows in tables.items()
         )
         side_by_side(folder.spark, *steps)
 

@@ -26,6 +26,7 @@ class DedupedDailyStream(StreamJob):
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
 
     def __init__(self, folder: Location, feed: Feed):

@@ -14,6 +14,8 @@ from gapledger.storage.stored_table import Load, StoredTable
 from gapledger.storage.workspace import checkpointed
 from gapledger.streaming.base import StreamJob
 
+_WARNING_SCHEMA = "creative_id STRING, n_studio_ids BIGINT, n_server_ids BIGINT"
+
 
 class MappingWarningStream(StreamJob):
     """Each batch audits again only the creatives that stand, or stood, on a row that it edits."""
@@ -23,7 +25,7 @@ class MappingWarningStream(StreamJob):
     def __init__(self, folder: Location, raw_mapping: DataFrame):
         super().__init__(folder)
         self._mapping = StoredMapping(folder / "mapping", raw_mapping)
-        self._warnings = StoredTable(folder / "warnings", "creative_id STRING, n_studio_ids BIGINT, n_server_ids BIGINT")
+        self._warnings = StoredTable(folder / "warnings", _WARNING_SCHEMA)
         self._warnings.rewrite(lambda _: conflicts(self._mapping.states()), load=Load("original"))
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,7 +38,9 @@ class MappingWarningStream(StreamJob):
         concerned = links(edited_rows, "creative_id")
         after = before.join(edits, "row_ord", "anti").unionByName(latest_states(edited_rows))
         raised = conflicts(after.join(concerned, "creative_id", "semi"))
-        self._warnings.rewrite(lambda stored: stored.join(concerned, "creative_id", "anti").unionByName(raised), load=load)
+        self._warnings.rewrite(
+            lambda stored: stored.join(concerned, "creative_id", "anti").unionByName(raised), load=load
+        )
         self._mapping.merge(edits, load)
 
     def read(self) -> DataFrame:

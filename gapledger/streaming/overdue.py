@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapledger.functions.figures import sums
 from gapledger.operators.feeds import lead_rows
 from gapledger.operators.frames import stacked
 from gapledger.operators.mapping import clean_mapping, links
@@ -52,12 +53,12 @@ class OverdueStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        arrivals = checkpointed(batch.groupBy(_OPEN_KEY).agg(F.expr("sum(lead) AS lead"), F.expr("max(clock) AS clock")))
+        arrivals = checkpointed(batch.groupBy(_OPEN_KEY).agg(*sums(["lead"]), F.expr("max(clock) AS clock")))
         clocks = self._clocks()
         for feed, clock in arrivals.groupBy("feed").max("clock").collect():
             clocks[feed] = max(clock, clocks.get(feed, clock))
         today = min(clocks.values()) if len(clocks) == len(_FEEDS) else None
-        self._advance(today, arrivals.drop("clock").dropna(), clocks, load)
+        self._advance(today, clocks, arrivals.drop("clock").dropna(), load)
 
     def settle(self) -> None:
         """Close days by the clock of the faster feed. Call this once all that has arrived has been read.
@@ -65,7 +66,7 @@ class OverdueStream(StreamJob):
         It is what raises the alerts when the server feed has fallen silent altogether.
         """
         if clocks := self._clocks():
-            self._advance(max(clocks.values()), None, clocks, None)
+            self._advance(max(clocks.values()), clocks)
 
     def read(self) -> DataFrame:
         return self._open.log("alerts", _ALERT_SCHEMA)
@@ -73,7 +74,10 @@ class OverdueStream(StreamJob):
     def _clocks(self) -> dict[str, int]:
         return {name: value for name, value in self._open.notes().items() if name != _CLOSED}
 
-    def _advance(self, today: int | None, arrivals: DataFrame | None, clocks: dict[str, int], load: Load | None) -> None:
+    def _advance(
+        self, today: int | None, clocks: dict[str, int], arrivals: DataFrame | None = None, load: Load | None = None
+    ) -> None:
+        """Take in the arrivals for days that are still open, and close the days that are due by `today`."""
         rows, notes, logs = self._open.read(), dict(clocks), {}
         closed = self._open.notes().get(_CLOSED)
         if arrivals is not None:
@@ -82,12 +86,12 @@ class OverdueStream(StreamJob):
             notes[_CLOSED] = today - self._days_allowed
             is_due = F.unix_date(DAY) <= notes[_CLOSED]
             rows, logs = rows.where(~is_due), {"alerts": self._alerts(rows.where(is_due))}
-        still_open = rows.groupBy(_OPEN_KEY).agg(F.expr("sum(lead) AS lead"))
+        still_open = rows.groupBy(_OPEN_KEY).agg(*sums(["lead"]))
         self._open.rewrite(lambda _: still_open, load=load, logs=logs, notes=notes)
 
     def _alerts(self, due: DataFrame) -> DataFrame:
         creatives = due.where("feed = 'buyer'").groupBy(F.col("feed_id").alias("creative_id"), DAY)
-        ran = bridge_join(self._members, creatives.agg(F.expr("sum(lead) AS lead")), "creative_id")
+        ran = bridge_join(self._members, creatives.agg(*sums(["lead"])), "creative_id")
         counted = due.where("feed = 'server'").selectExpr("feed_id AS server_id", DAY)
         return (
             stacked([ran, counted])

@@ -89,7 +89,7 @@ def write_awkward_tables(folder: Path) -> str:
 def _id_cell(chance: random.Random, name: str | None) -> str | None:
     if name is None:
         return chance.choice(_BLANKS)
-    return chance.choice([name, name, name, f" {name}\t", f"　{name[0]},{name[1:]} ,", f"{name}\n"])
+    return chance.choice([name, name, name, f" {name}\t", f"\u3000{name[0]},{name[1:]} ,", f"{name}\n"])
 
 
 def _day_cell(chance: random.Random, day: date) -> str | None:
@@ -154,5 +154,6 @@ def _edits(chance: random.Random, mapping: list[tuple]) -> list[tuple]:
         row_ord = -20 if number % 3 == 0 else 3 * chance.randrange(len(mapping) + 10) - 20
         ids = chance.choice(mapping[:3] if row_ord == -20 else mapping)
         kind = chance.choice(["set", "set", "set", "set", "delete", "SET", None])
-        rows.append((number, row_ord, kind, *(_id_cell(chance, name) for name in ids), _moment(chance, chance.choice(_DAYS))))
+        cells = [_id_cell(chance, name) for name in ids]
+        rows.append((number, row_ord, kind, *cells, _moment(chance, chance.choice(_DAYS))))
     return chance.sample(rows + rows[:30], 180)

@@ -21,7 +21,8 @@ def as_id(cell: str | None) -> str | None:
 
 def as_day(cell: str | None) -> date | None:
     written = re.split("[ T]", (cell or "").strip(_SPACES))[0]
-    for pattern in (r"(?P<year>\d{4})-(?P<month>\d\d?)-(?P<day>\d\d?)", r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d{4})"):
+    year, month, day = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
+    for pattern in (f"{year}-{month}-{day}", f"{month}/{day}/{year}"):
         if match := re.fullmatch(pattern, written, re.ASCII):
             try:
                 return date(**{part: int(digits) for part, digits in match.groupdict().items()})

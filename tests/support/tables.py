@@ -38,7 +38,12 @@ SCHEMAS = {
     "server_corrections": [("correction_id", _LONG), *_texts(*SERVER.cells), ("issued_at", _TIME)],
     "mapping_edits": [("edit_id", _LONG), ("row_ord", _LONG), *_texts("edit_kind", *ID_COLUMNS), ("edited_at", _TIME)],
     "gap_rules": [("rule_id", _LONG), *_texts("base_metric", "other_metric"), ("limit_pct", pa.float64())],
-    "workbook_files": [("workbook_id", _LONG), ("file_name", _TEXT), ("uploaded_at", _TIME), ("file_bytes", pa.binary())],
+    "workbook_files": [
+        ("workbook_id", _LONG),
+        ("file_name", _TEXT),
+        ("uploaded_at", _TIME),
+        ("file_bytes", pa.binary()),
+    ],
 }
 
 

@@ -34,7 +34,8 @@ def workbook(
     """A file with these sheets, each given as rows of texts, numbers and `Stored` cells, or as raw XML."""
     parts = {f"worksheets/part{len(sheets) - index}.xml": rows for index, rows in enumerate(sheets.values())}
     names = "".join(f'<sheet name="{name}" r:id="r{index}"/>' for index, name in enumerate(sheets))
-    targets = [*(("worksheet", part) for part in parts), ("styles", "/xl/styles.xml"), ("sharedStrings", "sharedStrings.xml")]
+    targets = [("worksheet", part) for part in parts]
+    targets += [("styles", "/xl/styles.xml"), ("sharedStrings", "sharedStrings.xml")]
     files = {
         "_rels/.rels": _relations([("officeDocument", "xl/workbook.xml")]),
         "xl/_rels/workbook.xml.rels": _relations(targets),

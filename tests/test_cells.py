@@ -15,7 +15,7 @@ from gapledger.functions.figures import breaches, gap_pct
 from tests.support import by_hand
 from tests.support.tables import rows_of
 
-_FRAGMENTS = [*"0129+-./,eET:d \t\n\x1f\x85\xa0 ​٣", "2026-", "02-", "29", "/2024", "12/", "nan", "NaN", "0000-"]
+_FRAGMENTS = [*"0129+-./,eET:d \t\n\x1f\x85\xa0\u2003\u200b٣", "2026-", "02-", "29", "/2024", "12/", "nan", "NaN", "0000-"]
 
 
 def _assert_converts(spark, convert, expected: dict) -> None:
@@ -25,7 +25,7 @@ def _assert_converts(spark, convert, expected: dict) -> None:
 
 
 def test_ids_lose_commas_and_padding_but_nothing_else(spark):
-    kept = {text: text for text in ["007", "12e45678", "451.0", "nana", "​x"]}
+    kept = {text: text for text in ["007", "12e45678", "451.0", "nana", "\u200bx"]}
     blank = dict.fromkeys(["", " , ", "NaN", "n,an\xa0", None])
     _assert_converts(spark, to_id, {"7,000,018": "7000018", "\t aB 1 ": "aB 1", "abcd\n": "abcd", **kept, **blank})
 
@@ -70,6 +70,7 @@ def test_gaps_their_rounding_and_breaches(spark):
         (40.0, None): (None, None),
     }
     sides = spark.createDataFrame(list(expected), "base DOUBLE, other DOUBLE")
-    gaps = dict(zip(expected, rows_of(sides.select(gap_pct("base", "other", rounded=True), breaches("base", "other", 10)))))
+    judged = sides.select(gap_pct("base", "other", rounded=True), breaches("base", "other", 10))
+    gaps = dict(zip(expected, rows_of(judged)))
     assert gaps == expected
     assert math.copysign(1, gaps[100000.0, 100001.0][0]) == 1

@@ -15,7 +15,10 @@ def _buyer(name, shown_share=1.0):
 
 
 def _server(name, share=0.99, invalid_share=0.0, shift=0):
-    return [(date(2026, 1, day + shift), name, volume * share, 0, 0, volume * invalid_share) for day, volume in _VOLUMES.items()]
+    return [
+        (date(2026, 1, day + shift), name, volume * share, 0, 0, volume * invalid_share)
+        for day, volume in _VOLUMES.items()
+    ]
 
 
 def test_planted_faults_are_named(spark, tmp_path):
@@ -32,8 +35,8 @@ def test_planted_faults_are_named(spark, tmp_path):
     }
     source = write_tables(
         tmp_path,
-        id_mapping=[*((position, name, None, name) for position, name in enumerate(faults)), (99, "healthy", None, "claims")],
-        buyer_feed=feed_rows(*(row for rows, _, _ in faults.values() for row in rows), ("Grand Total", None, 1, 1, 1, 1, 1)),
+        id_mapping=[*((row, name, None, name) for row, name in enumerate(faults)), (99, "healthy", None, "claims")],
+        buyer_feed=feed_rows(*(row for rows, _, _ in faults.values() for row in rows)),
         server_feed=feed_rows(*(row for _, rows, _ in faults.values() for row in rows)),
     )
     causes = dict(rows_of(gap_cause_diagnosis(spark, source), "group_key", "cause"))

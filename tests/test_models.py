@@ -17,7 +17,7 @@ from gapledger.models.server_counts import predict_impressions
 from gapledger.plans.feeds.jobs import approx_active_ids
 from gapledger.plans.gaps.jobs import approx_gap_quantiles
 from gapledger.plans.models import jobs
-from gapledger.spec import DAY, GAPS, GROUP, METRICS
+from gapledger.spec import DAY, GAPS, METRICS
 from tests.support.tables import assert_same_rows, defined, rows_of
 
 _START = date(2026, 1, 1)
@@ -58,7 +58,8 @@ def test_active_ids_are_within_five_percent(session, source):
 
 def test_gap_quantiles_are_values_of_about_the_right_rank(session, source):
     gaps = f"group_days UNPIVOT (value FOR gap IN ({', '.join(gap.name for gap in GAPS)}))"
-    exact = defined(source, f"SELECT gap, CAST(date_trunc('month', report_date) AS DATE), list(value) FROM {gaps} GROUP BY ALL")
+    month = "CAST(date_trunc('month', report_date) AS DATE)"
+    exact = defined(source, f"SELECT gap, {month}, list(value) FROM {gaps} GROUP BY ALL")
     values = {(gap, month): np.array(found) for gap, month, found in exact.fetchall()}
     rows = rows_of(approx_gap_quantiles(session, source))
     assert {row[:2]: row[2] for row in rows} == {key: len(found) for key, found in values.items()}
@@ -105,14 +106,16 @@ def test_server_counts_cover_all_cases_and_beat_one_ratio_for_all(session, sourc
     assert_same_rows([row[:-1] for row in rows], expected.fetchall())
     assert all(0 <= row[-1] < np.inf for row in rows)
     if source == campaign:
-        [(ratio,)] = defined(source, f"SELECT sum(server_impressions) / sum(buyer_requested) {cases} AND {training}").fetchall()
+        overall = defined(source, f"SELECT sum(server_impressions) / sum(buyer_requested) {cases} AND {training}")
+        [(ratio,)] = overall.fetchall()
         requested, counted, predicted = np.array([row[4:] for row in rows if row[3] == "held_out"]).T
         assert np.median(abs(predicted - counted) / requested) <= 0.5 * np.median(abs(ratio - counted / requested))
 
 
 def test_server_counts_never_look_at_held_out_days(campaign_days):
     distorted = campaign_days.withColumn("server_impressions", F.expr(f"if(day({DAY}) % 5 = 0, 1, server_impressions)"))
-    assert_same_rows(*(rows_of(predict_impressions(days).drop("server_impressions")) for days in (campaign_days, distorted)))
+    first, second = (predict_impressions(days).drop("server_impressions") for days in (campaign_days, distorted))
+    assert_same_rows(rows_of(first), rows_of(second))
 
 
 def test_breach_risk_covers_all_cases_and_beats_yesterday_alone(session, source, campaign):
@@ -140,7 +143,7 @@ def test_breach_risk_never_looks_at_the_day_it_predicts(campaign_days):
     day = "DATE '2026-03-10'"
     distorted = campaign_days.withColumn("server_impressions", F.expr(f"if({DAY} >= {day}, 0, server_impressions)"))
     first, second = (
-        {row[:3]: row[3] for row in rows_of(predict_breaches(days, "2026-03-01").where(f"{DAY} <= {day}"), *GROUP, DAY, "risk")}
+        {row[:3]: row[-1] for row in rows_of(predict_breaches(days, "2026-03-01").where(f"{DAY} <= {day}"))}
         for days in (campaign_days, distorted)
     )
     assert first and first == pytest.approx(second, abs=1e-9)
@@ -168,7 +171,8 @@ def test_clusters_are_settled_and_near_the_best_split(session, source):
     clipped = ", ".join(f"greatest(-100, least(100, {gap}))" for gap in PROFILE)
     sides = {gap.name: f"({gap.base} - {gap.other}) / nullif({gap.base}, 0) * 100 AS {gap.name}" for gap in GAPS}
     profiles = f"SELECT group_level, group_key, {', '.join(map(sides.get, PROFILE))} FROM group_total_metrics"
-    expected = defined(source, f"SELECT group_level, group_key, {clipped} FROM ({profiles}) WHERE COLUMNS(*) IS NOT NULL")
+    complete = f"SELECT * FROM ({profiles}) WHERE COLUMNS(*) IS NOT NULL"
+    expected = defined(source, f"SELECT group_level, group_key, {clipped} FROM ({complete})")
     rows = rows_of(jobs.gap_profile_clusters(session, source))
     assert_same_rows([row[:-2] for row in rows], expected.fetchall())
     if rows:
@@ -200,7 +204,8 @@ def _assert_finds_best_links(links: list[tuple], seekers: list[tuple], candidate
         for name, day, value in rows:
             if value:
                 found.setdefault(name, {})[day] = value
-        return {name: pd.Series(days) / np.hypot.reduce(list(days.values())) for name, days in found.items() if len(days) >= 7}
+        series = {name: pd.Series(days) for name, days in found.items() if len(days) >= 7}
+        return {name: curve / np.linalg.norm(curve) for name, curve in series.items()}
 
     left, right = pd.DataFrame(curves(seekers)).align(pd.DataFrame(curves(candidates)), axis=0)
     cosines = pd.DataFrame(np.nan_to_num(left).T @ np.nan_to_num(right), left.columns, right.columns)
@@ -213,7 +218,8 @@ def _assert_finds_best_links(links: list[tuple], seekers: list[tuple], candidate
 
 
 def test_link_search_against_all_pairs(session, source):
-    seekers = "SELECT server_id, report_date, sum(server_impressions) FROM server_rows ANTI JOIN mapping USING (server_id)"
+    seekers = """
+        SELECT server_id, report_date, sum(server_impressions) FROM server_rows ANTI JOIN mapping USING (server_id)"""
     candidates = """
         SELECT group_level || group_key, report_date, buyer_requested FROM group_days
         ANTI JOIN server_rows USING (server_id) WHERE buyer_block"""

@@ -16,7 +16,8 @@ from tests.support.tables import feed_rows, rows_of, write_tables
 @pytest.fixture
 def tables(spark, tmp_path):
     source = write_tables(tmp_path, **TABLES)
-    return dict(zip(["mapping", "buyer", "server", "studio"], (spark.read.parquet(f"{source}/{name}.parquet") for name in TABLES)))
+    roles = ["mapping", "buyer", "server", "studio"]
+    return {role: spark.read.parquet(f"{source}/{name}.parquet") for role, name in zip(roles, TABLES)}
 
 
 def _summary(inputs: Inputs) -> dict:
@@ -51,7 +52,9 @@ def test_a_day_is_hidden_only_if_every_metric_is_zero(spark, tmp_path):
     source = write_tables(
         tmp_path,
         id_mapping=[(1, "cancels", None, None), (2, "zero", None, None)],
-        buyer_feed=feed_rows((FIRST, "cancels", 5, -5, 0, 0, 0), (FIRST, "zero", 5, 0, 0, 0, 0), (FIRST, "zero", -5, 0, 0, 0, 0)),
+        buyer_feed=feed_rows(
+            (FIRST, "cancels", 5, -5, 0, 0, 0), (FIRST, "zero", 5, 0, 0, 0, 0), (FIRST, "zero", -5, 0, 0, 0, 0)
+        ),
     )
     assert rows_of(_report(Inputs.read(spark, source)), "group_key", "row_pos", "row_type") == [
         ("cancels", 1, "detail"),
@@ -83,11 +86,11 @@ def test_a_mapping_alone_gives_its_groups_and_no_report(tables):
 @pytest.mark.parametrize(
     ("row", "group", "requested", "impressions", "warnings"),
     [
-        pytest.param((10, "1002", "sb", "D1"), ("server", "D1"), 420, 310, [("1002", 2, 1)], id="two slices count twice"),
+        pytest.param((10, "1002", "sb", "D1"), ("server", "D1"), 420, 310, [("1002", 2, 1)], id="counted twice"),
         pytest.param((10, "1009", "sa", "D4"), ("server", "D4"), 200, 0, [], id="a shared studio brings its creatives"),
         pytest.param((10, None, "sa", "D4"), ("server", "D4"), None, 0, [], id="but only to a group with the block"),
         pytest.param((0, "1007", None, "D2"), ("creative", "1007"), 10, 60, [("1007", 1, 2)], id="first row wins"),
-        pytest.param((10, "1004", "aa", "D2"), ("server", "D2"), 999, 60, [("1004", 2, 2)], id="a slice replaces the rest"),
+        pytest.param((10, "1004", "aa", "D2"), ("server", "D2"), 999, 60, [("1004", 2, 2)], id="only slices count"),
         pytest.param((10, "D2", None, None), ("creative", "D2"), 0, None, [], id="levels are separate name spaces"),
         pytest.param((10, " ", "nan", None), ("server", "D1"), 320, 310, [], id="a blank row is ignored"),
     ],
@@ -100,14 +103,18 @@ def test_one_more_mapping_row(spark, tmp_path, row, group, requested, impression
 
 
 def test_absent_counts_are_zero_and_the_first_column_serves_as_date(tables):
-    server = tables["server"].selectExpr("row_ord", "report_date AS `Day.of`", "server_id AS `Server ID`", "server_impressions")
-    inputs = Inputs.of(tables["mapping"].drop("row_ord"), tables["buyer"], server, tables["studio"].drop("studio_clicks"))
+    server = tables["server"].selectExpr(
+        "row_ord", "report_date AS `Day.of`", "server_id AS `Server ID`", "server_impressions"
+    )
+    inputs = Inputs.of(tables["mapping"], tables["buyer"], server, tables["studio"].drop("studio_clicks"))
     group = _summary(inputs)["server", "D1"]
     assert (group.server_total_impressions, group.server_clicks, group.clicks_vs_studio_pct) == (310, 0, 100)
-    assert inputs.absent_counts == ("server_clicks", "server_invalid_clicks", "server_invalid_impressions", "studio_clicks")
+    assert inputs.absent_counts == (*SERVER.counts[1:], "studio_clicks")
 
 
-@pytest.mark.parametrize(("table", "column"), [("mapping", "studio_id"), ("buyer", "creative_id"), ("server", "server_id")])
+@pytest.mark.parametrize(
+    ("table", "column"), [("mapping", "studio_id"), ("buyer", "creative_id"), ("server", "server_id")]
+)
 def test_a_missing_id_column_is_named(tables, table, column):
     with pytest.raises(InputError, match=f"{table}.*{column}"):
         Inputs.of(**tables | {table: tables[table].drop(column)})

@@ -8,14 +8,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from gapledger import BUYER, SERVER, Delivery, InputError, Run, RunError, finished_runs, read_group, reconcile
-from gapledger.plans.mapping.jobs import mapping_warnings
+from gapledger import Delivery, InputError, Run, RunError, compare_runs, finished_runs, read_group, reconcile
+from gapledger.plans.feeds.jobs import buyer_daily
+from gapledger.plans.mapping.jobs import first_parents, mapping_warnings
 from gapledger.plans.reconciliation.jobs import publish_report_run
+from gapledger.plans.workbooks.jobs import workbook_feed_load
+from gapledger.sources.aliases import ALIASES_SETTING
 from gapledger.sources.csv_files import read_csv, write_csv
-from gapledger.spec import GROUP
+from gapledger.spec import BUYER, GROUP, SERVER
 from tests.support.example import FIRST, TABLES
 from tests.support.faults import stopping_before
 from tests.support.tables import assert_meets_definition, rows_of, write_tables
+from tests.support.workbooks import workbook
 
 
 @pytest.fixture
@@ -47,11 +51,33 @@ def test_hand_made_exports_in_any_letter_case(spark, tmp_path, folder):
     report = read_group(run, "server", "1e5")
     assert {"server_invalid_clicks", "buyer_wins", "server_total_impressions"} <= set(report.columns)
     assert not {"server_invalid_impressions", "studio_id", "clicks_vs_studio_pct"} & set(report.columns)
-    assert rows_of(report, "report_date", "creative_ids", "requested_vs_server_pct") == [(FIRST, "007", 20), (None, "007", 20)]
+    rows = rows_of(report, "report_date", "creative_ids", "requested_vs_server_pct")
+    assert rows == [(FIRST, "007", 20), (None, "007", 20)]
     with pytest.raises(KeyError):
         read_group(run, "studio", "1e5")
 
 
+def test_exports_and_workbooks_may_use_their_own_names(spark, tmp_path):
+    session = spark.newSession()
+    aliases = '{"tables": {"Media": "Buyer"}, "headers": {"Ad": "Creative ID", "Asks": "Requested"}}'
+    session.conf.set(ALIASES_SETTING, aliases)
+    sheet = [["Date", "Ad", "Asks"], ["2025-10-01", "c", "5"]]
+    (tmp_path / "MEDIA.csv").write_text("\n".join(map(",".join, sheet)))
+    (tmp_path / "book.xlsx").write_bytes(workbook({"Mapping": [["Ad", "Studio ID", "Server ID"]], "media": sheet}))
+    assert rows_of(buyer_daily(session, str(tmp_path)), "creative_id", "buyer_requested") == [("c", 5)]
+    assert rows_of(workbook_feed_load(session, str(tmp_path)), "feed_id", "buyer_requested") == [("c", 5)]
+
+
+def test_a_mapping_without_positions_is_taken_in_file_order(spark, tmp_path):
+    (tmp_path / "mapping.csv").write_text("Creative ID,Studio ID,Server ID\nc,,9\nc,,1\n")
+    assert rows_of(first_parents(spark, str(tmp_path)), "child_id", "server_id") == [("c", "9")]
+
+
+def test_a_full_run_can_be_compared_with_a_light_one(spark, example, folder):
+    full = reconcile(spark, example, folder.path)
+    assert compare_runs(full, reconcile(spark, example, folder.path, delivery=None)).isEmpty()
+
+
 def test_bad_inputs_fail_before_anything_is_written(spark, tmp_path, folder):
     with pytest.raises(InputError, match="id_mapping"):
         reconcile(spark, str(tmp_path), folder.path)
@@ -105,7 +131,8 @@ def test_no_warnings_write_nothing(spark, example, folder):
 
 
 def test_csv_keeps_every_cell(spark, folder):
-    texts = ["a,b", '"', '""', 'x"y\\', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", " x ", "#", "007", "ü😀", "﻿x", None]
+    texts = ["a,b", '"', '""', 'x"y\\', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n"]
+    texts += [" x ", "#", "007", "ü😀", "\N{BYTE ORDER MARK}x", "a\0b", '\0"', None]
     cells = pa.table({"first": texts, "last": texts[::-1]})
     write_csv(spark.createDataFrame(cells).repartition(3), folder.path)
     assert set(rows_of(read_csv(spark, folder.path))) == set(zip(texts, texts[::-1]))

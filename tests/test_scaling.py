@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gapledger.operators.components import lowest_connected
-from gapledger.operators.ordering import Sequences, numbered
+from gapledger.operators.ordering import RANGE, Sequences, numbered
 from gapledger.operators.skew import HotKeys, balanced_join, fits_broadcast
 from gapledger.plans.gaps.jobs import breach_streaks, group_daily_gaps
 from tests.support.tables import assert_same_rows, rows_of
@@ -22,7 +22,8 @@ _JIT_METHOD_LIMIT = 8000
 @pytest.fixture
 def skewed(spread_spark):
     """Key 0 holds two thirds of the rows."""
-    return spread_spark.range(600).selectExpr("if(id % 3 = 0, id % 40, 0) AS key", "id * 7 % 601 AS place", "id % 5 AS size")
+    columns = ["if(id % 3 = 0, id % 40, 0) AS key", "id * 7 % 601 AS place", "id % 5 AS size"]
+    return spread_spark.range(600).selectExpr(*columns)
 
 
 def _plan(frame, capsys, mode: str = "formatted") -> str:
@@ -56,7 +57,7 @@ def test_sequences_equal_windows_over_whole_groups(skewed):
     expected = skewed.where("place NOT BETWEEN 100 AND 400").select(
         "*", F.sum("size").over(in_order) - F.col("size"), F.lag("size").over(in_order), F.lead("size").over(in_order)
     )
-    assert_same_rows(rows_of(sequences.rows), rows_of(expected))
+    assert_same_rows(rows_of(sequences.rows.drop(RANGE)), rows_of(expected))
 
 
 def test_numbering_runs_through_all_ranges(skewed):

@@ -229,7 +229,8 @@ def test_summary(session, source):
             row |= {f"{feed.name}_present": feed in group.blocks for feed in FEEDS}
             row |= {"server_present": any(feed == SERVER for feed, *_ in entries)}
             row |= group.figures(entries, rounded=True)
-            expected.append(tuple(row[name] if studio_in_use or "studio" not in name else None for name in summary.columns))
+            shown = {name: value for name, value in row.items() if studio_in_use or "studio" not in name}
+            expected.append(tuple(map(shown.get, summary.columns)))
     assert_same_rows(rows_of(summary), expected)
 
 
