@@ -15,7 +15,8 @@ from gapledger.functions.figures import breaches, gap_pct
 from tests.support import by_hand
 from tests.support.tables import rows_of
 
-_FRAGMENTS = [*"0129+-./,eET:d \t\n\x1f\x85\xa0\u2003\u200b٣", "2026-", "02-", "29", "/2024", "12/", "nan", "NaN", "0000-"]
+_CHARACTERS = "0129+-./,eET:d \t\n\x1f\x85\xa0\u2003\u200b٣"
+_FRAGMENTS = [*_CHARACTERS, "2026-", "02-", "29", "/2024", "12/", "nan", "NaN", "0000-"]
 
 
 def _assert_converts(spark, convert, expected: dict) -> None:

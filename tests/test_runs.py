@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -131,8 +132,8 @@ def test_no_warnings_write_nothing(spark, example, folder):
 
 
 def test_csv_keeps_every_cell(spark, folder):
-    texts = ["a,b", '"', '""', 'x"y\\', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n"]
-    texts += [" x ", "#", "007", "ü😀", "\N{BYTE ORDER MARK}x", "a\0b", '\0"', None]
+    texts = ["".join(text) for length in (1, 2, 3) for text in product('a"\\\0\n\r, #', repeat=length)]
+    texts += ["007", "ü😀", "\N{BYTE ORDER MARK}x", None]
     cells = pa.table({"first": texts, "last": texts[::-1]})
     write_csv(spark.createDataFrame(cells).repartition(3), folder.path)
     assert set(rows_of(read_csv(spark, folder.path))) == set(zip(texts, texts[::-1]))
