@@ -40,13 +40,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. One that has no outputs of its own gets its result written to `output` as Parquet."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
-    job, source, output = all_jobs()[options.pop("job")], options.pop("source"), options.pop("output")
-    spark = build_session()
+    job, result_folder = all_jobs()[options.pop("job")], options.pop("result")
     try:
-        if "output" in inspect.signature(job).parameters:
-            job(spark, source, output, **options)
-        else:
-            written(job(spark, source, **options), output)
+        result = job(build_session(), **options)
+        if result_folder:
+            written(result, result_folder)
     except (InputError, RunError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
@@ -59,8 +57,13 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("source", help="the folder with the inputs")
-        command.add_argument("output", help="the folder for the results")
-        for parameter in inspect.signature(job).parameters.values():
+        parameters = inspect.signature(job).parameters
+        if "output" in parameters:
+            command.add_argument("output", help="the folder for what the job writes")
+            command.add_argument("--result", help="a new folder for the table that the job returns")
+        else:
+            command.add_argument("result", metavar="output", help="a new folder for the result")
+        for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 default = parameter.default
                 is_switch = isinstance(default, bool)

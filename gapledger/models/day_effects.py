@@ -2,7 +2,7 @@
 
 The log ratio of server to buyer impressions is fitted by least squares as a group effect plus a day effect.
 A group's effect is just the mean of what the day effects leave over, so the group effects drop out and leave
-one linear equation per calendar day. Those are solved by conjugate gradients.
+one linear equation per calendar day. Of their solutions, the one of least norm averages 0 on each connected set.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from gapledger.models.curves import as_curves, points_of
 from gapledger.spec import DAY, GROUP
 from gapledger.storage.workspace import checkpointed
 
-_TOLERANCE = 1e-10
+_NEGLIGIBLE = 1e-11
+_TOLERANCE = 1e-9
 _CURVES_PER_BLOCK = 2_000
 
 
@@ -30,7 +31,7 @@ def day_factors(group_days: DataFrame, max_dense_days: int = 1_500) -> DataFrame
 
     Args:
         max_dense_days: Up to this many days, one pass over the data gathers the whole matrix of the
-            equations. For a longer calendar, each step of the solver is a pass instead.
+            equations. A longer calendar is solved by conjugate gradients, with one pass per step.
     """
     observed = group_days.where("buyer_requested > 0 AND server_impressions > 0")
     curves = checkpointed(as_curves(observed, GROUP, "ln(server_impressions) - ln(buyer_requested)").select("curve"))
@@ -42,12 +43,11 @@ def day_factors(group_days: DataFrame, max_dense_days: int = 1_500) -> DataFrame
         .toArrow()
         .sort_by("day")
     )
-    calendar = days["day"].to_numpy()
+    calendar, n_groups, excess = (column.to_numpy() for column in days.columns)
     if len(calendar) <= max_dense_days:
-        multiply = _equation_matrix(curves, calendar).dot
+        effects = np.linalg.lstsq(_equation_matrix(curves, calendar), excess, rcond=_NEGLIGIBLE)[0]
     else:
-        multiply = partial(_multiply_on_cluster, curves, calendar)
-    effects = _conjugate_gradients(multiply, days["excess"].to_numpy(), scale=np.linalg.norm(days["n_groups"]))
+        effects = _conjugate_gradients(partial(_multiply_on_cluster, curves, calendar), excess, _TOLERANCE * n_groups)
     factors = group_days.sparkSession.createDataFrame(days.append_column("day_factor", [np.exp(effects)]))
     return factors.selectExpr(f"date_from_unix_date(day) AS {DAY}", "n_groups", "day_factor")
 
@@ -95,13 +95,15 @@ def _sum_of_blocks(
     return matrix
 
 
-def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: float) -> np.ndarray:
-    """Starting from 0 gives the solution of least norm, which is the one that averages 0 on each connected set."""
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, allowed: np.ndarray
+) -> np.ndarray:
+    """Solve until no equation is off by more than `allowed`. Starting from 0 leads to the least norm."""
     solution, residual, direction = np.zeros(len(target)), target, target
     for _ in range(10 * len(target) + 10):
-        error = residual @ residual
-        if error <= (_TOLERANCE * scale) ** 2:
+        if (abs(residual) <= allowed).all():
             return solution
+        error = residual @ residual
         image = multiply(direction)
         step = error / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image

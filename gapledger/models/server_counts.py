@@ -33,7 +33,9 @@ def predict_impressions(group_days: DataFrame, hold_out_every: int = 5, nearby_d
         )
         .withColumn("ratio", F.expr("if(case_kind = 'training', server_impressions / buyer_requested, NULL)"))
     )
-    (overall,) = cases.selectExpr("coalesce(percentile_approx(ratio, 0.5, 1000), 1)").first()
+    # On a grid of 10,001 values an exact median needs little state and, unlike a sketch, is the same in every run.
+    on_grid = "rint(least(greatest(ratio, 0), 10) * 1000) / 1000"
+    (overall,) = cases.where("ratio IS NOT NULL").selectExpr(f"coalesce(median({on_grid}), 1)").first()
 
     always = Window.partitionBy(*GROUP)
     nearby = always.orderBy("day_number").rangeBetween(-nearby_days, nearby_days)

@@ -97,7 +97,7 @@ def volume_waterfall(hierarchy: Hierarchy, feeds: Mapping[Feed, DataFrame]) -> D
     `reported_sum` is not derived from the other columns. It takes the way through the hierarchy that the
     reports take, so the row is a real proof. Each feed is still read only once.
     """
-    hierarchy = hierarchy.stored()
+    hierarchy = hierarchy.stored_for_routing()
     volumes = written(
         lead_rows(feeds, usable_only=False)
         .groupBy(*FEED_ID, F.expr(f"{DAY} IS NOT NULL AS dated"))

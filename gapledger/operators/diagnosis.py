@@ -41,27 +41,16 @@ def likeliest_causes(
     Each `<cause>_share` is the part of the disputed volume that the cause explains on its own; they may
     overlap. `cause` is the largest, or `unexplained` if that is below `min_share`.
 
-    - `mapping_fault`: one side never reports the group, or counting each creative once, under the server
-      ID of its first row, fits better.
-    - `outage`: days that only one side reports.
+    - `mapping_fault`: one side never reports the group; or counting each creative once, under the server ID
+      of its first row, fits better; or studio and server both saw more than the buyer on most days, as they do
+      when a creative is not mapped.
+    - `outage`: days that only one side reports, and single days on which studio and server both saw more.
     - `day_shift`: moving the server's series by a day or two fits better.
     - `resent_rows`: counting identical feed rows once fits better.
     - `invalid_traffic`: the server saw the impressions and rejected them.
     - `slow_loading`: impressions were requested but not shown, or asked of the studio but not loaded.
     """
     days = written(_evidence(hierarchy, feeds))
-    both = "buyer_reported AND server_reported"
-    groups = days.groupBy(*GROUP).agg(
-        *sums(["buyer_requested", "server_impressions"]),
-        F.expr("sum(abs(difference)) AS disputed"),
-        F.expr("greatest(sum(abs(buyer_requested)), sum(abs(server_impressions))) AS volume"),
-        F.expr("NOT (bool_or(buyer_reported) AND bool_or(server_reported)) AS one_sided"),
-        F.expr(f"sum(if({both}, 0, abs(difference))) AS outage"),
-        *(
-            F.expr(f"sum(if({both}, abs(difference) - abs({rest}), 0)) AS {cause}")
-            for cause, rest in _DAILY_REPAIRS.items()
-        ),
-    )
     shifts = day_shifts(days).selectExpr(*GROUP, "mismatch_unshifted - mismatch_best AS day_shift")
     shares = {
         f"{cause}_share": F.expr(f"if(one_sided, {int(cause == 'mapping_fault')}, greatest({cause}, 0) / disputed)")
@@ -72,7 +61,8 @@ def likeliest_causes(
         for position, cause in enumerate(CAUSES)
     )
     return (
-        groups.where(F.col("disputed") * 100 > F.col("volume") * limit_pct)
+        _explained_volumes(days)
+        .where(F.col("disputed") * 100 > F.col("volume") * limit_pct)
         .join(shifts, list(GROUP), "left")
         .withColumns(shares)
         .withColumn("best", F.expr(f"array_max(array({ranked}))"))
@@ -85,12 +75,36 @@ def likeliest_causes(
     )
 
 
+def _explained_volumes(days: DataFrame) -> DataFrame:
+    """Each group's disputed volume, and how much of it each cause but the day shift explains."""
+    both = "buyer_reported AND server_reported"
+    groups = days.groupBy(*GROUP).agg(
+        *sums(["buyer_requested", "server_impressions"]),
+        F.expr("sum(abs(difference)) AS disputed"),
+        F.expr("greatest(sum(abs(buyer_requested)), sum(abs(server_impressions))) AS volume"),
+        F.expr("NOT (bool_or(buyer_reported) AND bool_or(server_reported)) AS one_sided"),
+        F.expr(f"sum(if({both}, 0, abs(difference))) AS outage"),
+        F.expr(f"sum(if({both}, buyer_short, 0)) AS buyer_short"),
+        F.expr(f"2 * count_if({both} AND buyer_short > 0) > count_if({both}) AS mostly_short"),
+        *(
+            F.expr(f"sum(if({both}, abs(difference) - abs({rest}), 0)) AS {cause}")
+            for cause, rest in _DAILY_REPAIRS.items()
+        ),
+    )
+    return groups.withColumns(
+        {
+            "mapping_fault": F.expr("greatest(mapping_fault, if(mostly_short, buyer_short, 0))"),
+            "outage": F.expr("outage + if(mostly_short, 0, buyer_short)"),
+        }
+    )
+
+
 def _evidence(hierarchy: Hierarchy, feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """The group days of groups with both sides, with what each daily repair needs."""
     id_sums = {feed: summed(raw, feed) for feed, raw in feeds.items()}
     hierarchy, id_sums[BUYER] = side_by_side(
         hierarchy.mapping.sparkSession,
-        hierarchy.stored,
+        hierarchy.stored_for_routing,
         partial(written, id_sums[BUYER].select("creative_id", DAY, "buyer_requested", "buyer_shown")),
     )
     excess = {
@@ -113,7 +127,8 @@ def _evidence(hierarchy: Hierarchy, feeds: Mapping[Feed, DataFrame]) -> DataFram
         *hierarchy.group_columns, DAY, "buyer_reported", "server_reported",
         "buyer_requested", "server_impressions", "server_invalid_impressions",
         "buyer_requested - server_impressions AS difference",
-        "buyer_requested - buyer_shown + coalesce(studio_requested - studio_loaded, 0) AS never_loaded",
+        "greatest(buyer_requested - buyer_shown, studio_requested - studio_loaded) AS never_loaded",
+        "greatest(least(coalesce(studio_requested - buyer_requested, 0), -difference), 0) AS buyer_short",
     )
     return (
         hierarchy.hot_ids.join(days, own, "server_id", also_on=[DAY], how="left")

@@ -39,9 +39,10 @@ class Hierarchy:
         slices: One row per slice, with its group's columns, its studio ID, its pool and `first_slice`,
             which is true for one slice of each group.
         pools: One row per creative of each pool that a slice points to.
+        creative_lists: For each ID of any level, the list of the creatives on its rows.
         scope: Columns that separate independent reconciliations, such as a workbook's ID.
         small: Whether the mapping, with each row once per ID on it, was measured to fit a broadcast. None of
-            the three tables above is larger than that.
+            the tables above is larger than that.
         hot_ids: In a mapping that is not small, the IDs that stand on very many rows.
     """
 
@@ -49,6 +50,7 @@ class Hierarchy:
     groups: DataFrame
     slices: DataFrame
     pools: DataFrame
+    creative_lists: DataFrame
     scope: tuple[str, ...]
     small: bool
     hot_ids: HotKeys
@@ -80,12 +82,14 @@ class Hierarchy:
                 "coalesce(placement_id = lowest_studio_id, true) AS first_slice",
             )
         )
+        creatives = _creatives_by_id(cells, scope)
         pools = (
-            attach_group(_creatives_by_id(cells, scope), how="left")
+            attach_group(creatives, how="left")
             .where(f"group_level = 'studio' OR (studio_block IS NOT NULL AND NOT {_SLICED})")
             .selectExpr(*scope, "group_level AS pool_level", "group_key AS pool_id", "creative_id")
         )
-        return cls(mapping, groups, slices, pools, tuple(scope), small, hot_ids)
+        lists = creatives.groupBy(*scope, *GROUP).agg(id_list("creative_id").alias("creative_ids"))
+        return cls(mapping, groups, slices, pools, lists, tuple(scope), small, hot_ids)
 
     @property
     def group_key(self) -> list[str]:
@@ -99,11 +103,13 @@ class Hierarchy:
     def slice_columns(self) -> list[str]:
         return [*self.group_columns, "studio_id", *POOL]
 
-    def stored(self) -> Hierarchy:
-        """Resolve the slices and pools now, for a job that routes feeds through them again and again."""
-        steps = (partial(written, self.slices), partial(written, self.pools))
-        slices, pools = side_by_side(self.mapping.sparkSession, *steps)
-        return replace(self, slices=slices, pools=pools)
+    def stored_for_routing(self) -> Hierarchy:
+        """Compute the slices and pools now, for a job that reads them again and again."""
+        return self._stored("slices", "pools")
+
+    def stored_for_reports(self, list_creatives: bool = True) -> Hierarchy:
+        """Compute now what reports need besides their figures, which can happen while the feeds are read."""
+        return self._stored("groups", "creative_lists") if list_creatives else self._stored("groups")
 
     def route(self, bridge: DataFrame, figures: DataFrame, key: str, also_on: Sequence[str] = ()) -> DataFrame:
         """Join figures to a table of a few rows per mapping row, on a column of mapped IDs.
@@ -128,15 +134,15 @@ class Hierarchy:
 
     def with_group_creative_ids(self, groups: DataFrame) -> DataFrame:
         """Add `creative_ids` to a table of one row per group: the creatives on the rows that have its key."""
-        return groups.join(self._creative_lists(), self.group_key, "left")
+        return groups.join(self.creative_lists, self.group_key, "left")
 
     def with_slice_creative_ids(self, slices: DataFrame) -> DataFrame:
         """Add `creative_ids` to a table of one row per slice: the creatives of its pool."""
-        return self._by_pool(slices, self._creative_lists().withColumnsRenamed(dict(zip(GROUP, POOL))))
+        return self._by_pool(slices, self.creative_lists.withColumnsRenamed(dict(zip(GROUP, POOL))))
 
-    def _creative_lists(self) -> DataFrame:
-        by_id = _creatives_by_id(mentions(self.mapping), self.scope).groupBy(self.group_key)
-        return by_id.agg(id_list("creative_id").alias("creative_ids"))
+    def _stored(self, *tables: str) -> Hierarchy:
+        steps = (partial(written, getattr(self, table)) for table in tables)
+        return replace(self, **dict(zip(tables, side_by_side(self.mapping.sparkSession, *steps))))
 
     def _by_pool(self, rows: DataFrame, of_pools: DataFrame) -> DataFrame:
         return self.hot_ids.join(rows, of_pools, "pool_id", also_on=[*self.scope, "pool_level"], how="left")

@@ -111,7 +111,7 @@ def pool_uses(hierarchy: Hierarchy) -> DataFrame:
 
 def miscounted_creatives(hierarchy: Hierarchy, buyer: DataFrame) -> DataFrame:
     """The mapped creatives that count in no slice or in several, and the volume lost or added."""
-    hierarchy = hierarchy.stored()
+    hierarchy = hierarchy.stored_for_routing()
     uses = pool_uses(hierarchy)
     unused = links(hierarchy.mapping, "creative_id").withColumn("n_slices", F.lit(0))
     miscounted = checkpointed(

@@ -117,9 +117,8 @@ class Reports:
             slices, groups = (rows.join(absent_counts, list(hierarchy.scope)) for rows in (slices, groups))
 
         slice_key = [*hierarchy.group_key, "pool_id"]
-        details = self.slice_days.where(_IS_LISTED).join(
-            slices.selectExpr(*slice_key, RANGE, "rows_before", "creative_ids", "absent_counts"), slice_key
-        )
+        heads = slices.selectExpr(*slice_key, RANGE, "rows_before", "creative_ids", "absent_counts")
+        details = self.slice_days.where(_IS_LISTED).join(heads.hint("shuffle_hash"), slice_key)
         rows = stacked(
             [
                 details.selectExpr("*", "'detail' AS row_type"),

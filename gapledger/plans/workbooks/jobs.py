@@ -50,10 +50,12 @@ def workbook_cells(spark: SparkSession, source: str) -> DataFrame:
 
 
 def workbook_validation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Give every workbook its verdict, and write the rejected ones, files included, to a quarantine."""
-    uploads = read_uploads(spark, source)
-    verdicts = written(sheets.verdicts(sheets.records(unpack(uploads, headers_only=True))))
-    written(uploads.join(verdicts.where("verdict <> 'ok'").drop("file_name"), "workbook_id"), output)
+    """Write every workbook's verdict to `verdicts`, and the rejected ones, files included, to `quarantine`."""
+    uploads, folder = read_uploads(spark, source), output_folder(spark, output)
+    verdicts = sheets.verdicts(sheets.records(unpack(uploads, headers_only=True)))
+    verdicts = written(verdicts, (folder / "verdicts").path)
+    rejected = verdicts.where("verdict <> 'ok'").drop("file_name")
+    written(uploads.join(rejected, "workbook_id"), (folder / "quarantine").path)
     return verdicts
 
 

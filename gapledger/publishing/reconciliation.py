@@ -30,7 +30,9 @@ from gapledger.operators.report import Reports, columns_of, group_report, in_gro
 from gapledger.sources.tables import Inputs
 from gapledger.spec import DAY, FEEDS, GROUP, MAIN_GAP, STUDIO, Feed
 from gapledger.storage.runs import Run
-from gapledger.storage.workspace import output_folder, side_by_side
+from gapledger.storage.workspace import checkpointed, output_folder, side_by_side
+
+_GROUP_FOLDER = "group_folder"
 
 # The names under which a listing shows the outputs that belong to no group.
 _RUN_LEVEL_OUTPUTS = {"summary": "Summary", "warnings": "Mapping_Warnings"}
@@ -97,9 +99,7 @@ def reconcile(
     if delivery is None:
         run.write("group_days", alignment.per_group)
     else:
-        reports = Reports.of(hierarchy, run.write("slice_days", alignment.per_slice))
-        steps = (_write_report, _write_summary, _write_warnings)
-        side_by_side(spark, *(partial(step, run, reports, delivery) for step in steps))
+        _deliver(run, alignment, delivery)
     run.finish()
     return run
 
@@ -137,28 +137,38 @@ def _group_days(run: Run) -> DataFrame:
     return days.withColumns(gap_columns([MAIN_GAP]))
 
 
-def _write_report(run: Run, reports: Reports, delivery: Delivery) -> None:
-    folders = ["group_folder"] if delivery.folder_per_group else []
-
-    def build() -> DataFrame:
-        rows = reports.rows(list_creatives=delivery.list_creatives)
-        if not delivery.folder_per_group:
-            return rows
-        rows = rows.withColumn("group_folder", folder_name("group_level || ' ' || group_key"))
-        return rows.sortWithinPartitions("group_folder", "row_pos")
+def _deliver(run: Run, alignment: Alignment, delivery: Delivery) -> None:
+    spark = run.folder.spark
+    slice_days, hierarchy, _ = side_by_side(
+        spark,
+        partial(run.write, "slice_days", alignment.per_slice),
+        partial(alignment.hierarchy.stored_for_reports, delivery.list_creatives),
+        partial(_write_warnings, run, alignment.hierarchy.mapping, delivery),
+    )
+    reports = Reports.of(hierarchy, slice_days)
+    folders = [_GROUP_FOLDER] if delivery.folder_per_group else []
+    side_by_side(
+        spark,
+        partial(run.write, "report", partial(_report, reports, delivery), delivery.file_format, folders),
+        partial(run.write, "summary", partial(_summary, reports), delivery.file_format),
+    )
 
-    run.write("report", build, delivery.file_format, partition_by=folders)
 
+def _report(reports: Reports, delivery: Delivery) -> DataFrame:
+    rows = reports.rows(list_creatives=delivery.list_creatives)
+    if not delivery.folder_per_group:
+        return rows
+    rows = rows.withColumn(_GROUP_FOLDER, folder_name("group_level || ' ' || group_key"))
+    return rows.sortWithinPartitions(_GROUP_FOLDER, "row_pos")
 
-def _write_summary(run: Run, reports: Reports, delivery: Delivery) -> None:
-    def build() -> DataFrame:
-        summary = in_group_order(reports.summary())
-        return summary.drop(*columns_of(STUDIO)) if summary.where("studio_present").isEmpty() else summary
 
-    run.write("summary", build, delivery.file_format)
+def _summary(reports: Reports) -> DataFrame:
+    """The summary loses its studio columns if no group has that block."""
+    summary = in_group_order(reports.summary())
+    return summary.drop(*columns_of(STUDIO)) if summary.where("studio_present").isEmpty() else summary
 
 
-def _write_warnings(run: Run, reports: Reports, delivery: Delivery) -> None:
-    warnings = conflicts(reports.hierarchy.mapping)
+def _write_warnings(run: Run, mapping: DataFrame, delivery: Delivery) -> None:
+    warnings = checkpointed(conflicts(mapping))
     if not warnings.isEmpty():
         run.write("warnings", lambda: warnings, delivery.file_format)

@@ -78,7 +78,6 @@ def reconcile_workbooks(
 def _write_batch(uploads: DataFrame, batch: Location) -> None:
     records = written(sheets.records(unpack(uploads)))
     alignment = sheets.alignment(records)
-    hierarchy = alignment.hierarchy
     verdicts = sheets.verdicts(records)
 
     def write(name: str, rows: DataFrame) -> DataFrame:
@@ -88,12 +87,14 @@ def _write_batch(uploads: DataFrame, batch: Location) -> None:
     def write_if_any(name: str, rows: DataFrame) -> DataFrame:
         return rows.limit(0) if rows.isEmpty() else write(name, rows)
 
-    reports, warnings, _ = side_by_side(
+    slice_days, hierarchy, warnings, _ = side_by_side(
         batch.spark,
-        lambda: Reports.of(hierarchy, written(alignment.per_slice())),
-        lambda: write_if_any("warnings", conflicts(hierarchy.mapping, hierarchy.scope)),
+        lambda: written(alignment.per_slice()),
+        alignment.hierarchy.stored_for_reports,
+        lambda: write_if_any("warnings", conflicts(alignment.hierarchy.mapping, sheets.WORKBOOK)),
         lambda: write_if_any("rejected", verdicts.where("verdict <> 'ok'")),
     )
+    reports = Reports.of(hierarchy, slice_days)
     report, summary = side_by_side(
         batch.spark,
         lambda: write("report", reports.rows(absent_counts=sheets.absent_counts(records))),

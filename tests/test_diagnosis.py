@@ -26,6 +26,7 @@ def test_planted_faults_are_named(spark, tmp_path):
         "healthy": (_buyer("healthy"), _server("healthy"), None),
         "typo": (_buyer("typo"), _server("tpyo"), "mapping_fault"),
         "claims": (_buyer("claims"), _server("claims"), "mapping_fault"),
+        "partial": (_buyer("partial"), _server("partial", 1.5), "mapping_fault"),
         "down": (_buyer("down"), _server("down")[:9], "outage"),
         "late": (_buyer("late"), _server("late", shift=1), "day_shift"),
         "twice": (_buyer("twice") + _buyer("twice")[:6], _server("twice"), "resent_rows"),
@@ -33,11 +34,13 @@ def test_planted_faults_are_named(spark, tmp_path):
         "heavy": (_buyer("heavy", shown_share=0.7), _server("heavy", 0.69), "slow_loading"),
         "riddle": (_buyer("riddle"), _server("riddle", 0.7), "unexplained"),
     }
+    studio = [(date(2026, 1, day), "partial", volume * 1.52, volume * 1.5, 0, 0) for day, volume in _VOLUMES.items()]
     source = write_tables(
         tmp_path,
-        id_mapping=[*((row, name, None, name) for row, name in enumerate(faults)), (99, "healthy", None, "claims")],
+        id_mapping=[*((row, name, name, name) for row, name in enumerate(faults)), (99, "healthy", "claims", "claims")],
         buyer_feed=feed_rows(*(row for rows, _, _ in faults.values() for row in rows)),
         server_feed=feed_rows(*(row for _, rows, _ in faults.values() for row in rows)),
+        studio_feed=feed_rows(*studio),
     )
     causes = dict(rows_of(gap_cause_diagnosis(spark, source), "group_key", "cause"))
     assert causes == {name: cause for name, (_, _, cause) in faults.items() if cause}

@@ -175,7 +175,7 @@ def test_validation_and_quarantine(session, source, folder):
     expected = [(upload.id, upload.name, *upload.finding) for upload in _uploads(source)]
     verdicts = jobs.workbook_validation(session, source, folder.path)
     assert_same_rows(rows_of(verdicts), expected)
-    quarantined = rows_of(session.read.parquet(folder.path), *verdicts.columns)
+    quarantined = rows_of(session.read.parquet((folder / "quarantine").path), *verdicts.columns)
     assert_same_rows(quarantined, [row for row in expected if row[2] != "ok"])
 
 
