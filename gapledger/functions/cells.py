@@ -10,35 +10,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The code points that have Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
-_PADDING = r"\p{IsWhite_Space}*+"
+# White space is Unicode's, so it includes tabs and no-break spaces. Digits are ASCII only.
+_PADDING = r"(?U:\s*+)"
+_VISIBLE = r"(?U:\S)"
 _PLAIN_ID = r"\A\w{4,}+\z"
+_ID = rf"(?s)\A{_PADDING}(?!(?i:nan){_PADDING}\z)(.*{_VISIBLE})"
 _PLAIN_NUMBER = r"\A\d{1,15}+\z"
-_NUMBER = rf"\A{_PADDING}[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+{_PADDING}\z"
-_END_OF_DAY = r"(?=[ T]|\z)"
+_NUMBER = rf"\A{_PADDING}([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+){_PADDING}\z"
+_END_OF_DAY = rf"(?=[ T]|{_PADDING}\z)"
 _PLAIN_DAY = rf"\A[12]\d\d\d-\d\d-\d\d{_END_OF_DAY}"
-_YEAR_FIRST = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}" + _END_OF_DAY
-_MONTH_FIRST = r"\A(\d{1,2})/(\d{1,2})/(\d{4})" + _END_OF_DAY
+_YEAR_FIRST = rf"\A{_PADDING}(?!0000)(\d\d\d\d-\d\d?-\d\d?){_END_OF_DAY}"
+_MONTH_FIRST = rf"\A{_PADDING}(\d\d?)/(\d\d?)/(\d\d\d\d){_END_OF_DAY}"
 
 _TEXT = T.StringType()
 
 
-def _trimmed(text: str) -> str:
-    return f"btrim({text}, '{WHITE_SPACE}')"
-
-
-def _is_finite(number: str) -> str:
-    return f"abs({number}) < double('infinity')"
-
-
 def is_blank(column: str) -> Column:
     """Whether the cell is null or holds nothing but white space."""
-    return F.expr(f"{column} IS NULL OR {_trimmed(f'string({column})')} = ''")
+    return F.expr(f"{column} IS NULL OR string({column}) NOT RLIKE r'{_VISIBLE}'")
 
 
 def to_id(column: str, data_type: T.DataType = _TEXT) -> Column:
@@ -53,10 +42,9 @@ def to_id(column: str, data_type: T.DataType = _TEXT) -> Column:
         digits = f"coalesce(string(try_cast({column} AS BIGINT)), format_string('%.0f', {column}))"
         return F.expr(f"if({column} % 1 = 0, {digits}, NULL)")
     text = f"string({column})"
-    bare = _trimmed(f"replace({text}, ',')")
-    return F.expr(rf"""
+    return F.expr(f"""
         CASE WHEN {text} RLIKE r'{_PLAIN_ID}' THEN {text}
-             WHEN {bare} NOT RLIKE r'\A(?i:nan)?\z' THEN {bare} END""")
+             ELSE nullif(regexp_extract(replace({text}, ','), r'{_ID}'), '') END""")
 
 
 def to_day(column: str, data_type: T.DataType = _TEXT) -> Column:
@@ -67,10 +55,10 @@ def to_day(column: str, data_type: T.DataType = _TEXT) -> Column:
     if isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return F.expr(f"date({column})")
     text = f"string({column})"
-    year_first = f"regexp_replace({_trimmed(text)}, r'{_MONTH_FIRST}', '$3-$1-$2')"
+    year_first = f"regexp_replace({text}, r'{_MONTH_FIRST}', '$3-$1-$2')"
     return F.expr(f"""
         try_cast(CASE WHEN {text} RLIKE r'{_PLAIN_DAY}' THEN substring({text}, 1, 10)
-                      ELSE regexp_substr({year_first}, r'{_YEAR_FIRST}') END AS DATE)""")
+                      ELSE nullif(regexp_extract({year_first}, r'{_YEAR_FIRST}'), '') END AS DATE)""")
 
 
 def to_number(column: str, data_type: T.DataType = _TEXT) -> Column:
@@ -85,9 +73,13 @@ def to_count(column: str, data_type: T.DataType = _TEXT) -> Column:
 
 def _number(column: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.NumericType):
-        return f"if({_is_finite(f'double({column})')}, double({column}), NULL)"
+        return _finite(column)
     text = f"string({column})"
-    value = f"try_cast({_trimmed(text)} AS DOUBLE)"
     return f"""
         CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN double(bigint({text}))
-             WHEN {text} RLIKE r'{_NUMBER}' AND {_is_finite(value)} THEN {value} END"""
+             WHEN {text} RLIKE r'{_NUMBER}' THEN {_finite(f"regexp_extract({text}, r'{_NUMBER}')")} END"""
+
+
+def _finite(value: str) -> str:
+    """Null unless finite, with the value computed only once: modulo infinity, a finite number is itself."""
+    return f"nanvl(try_cast({value} AS DOUBLE) % double('infinity'), NULL)"

@@ -104,7 +104,7 @@ def _in_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
         F.expr(f"ceil(count_if(is_seeker) / {tile_size}) AS n_seeker_tiles"),
         F.expr(f"ceil(count_if(NOT is_seeker) / {tile_size}) AS n_candidate_tiles"),
     )
-    tiles = balanced_join(entries, grids.where("n_seeker_tiles > 0 AND n_candidate_tiles > 0"), "bucket")
+    tiles = balanced_join(entries, grids.where("n_seeker_tiles > 0 AND n_candidate_tiles > 0"), ["bucket"])
     for side, is_own_side in (("seeker", "is_seeker"), ("candidate", "NOT is_seeker")):
         own, every = f"array(pmod(xxhash64(key), n_{side}_tiles))", f"sequence(0L, n_{side}_tiles - 1)"
         tiles = tiles.withColumn(f"{side}_tile", F.explode(F.expr(f"if({is_own_side}, {own}, {every})")))

@@ -62,7 +62,7 @@ def placement_gaps(slice_totals: DataFrame) -> DataFrame:
     )
     groups = placements.groupBy(*GROUP).agg(F.expr("sum(disputed) AS group_disputed"))
     return (
-        balanced_join(placements, groups, "group_key", also_on=["group_level"])
+        balanced_join(placements, groups, ["group_level", "group_key"])
         .selectExpr(*placements.columns, "try_divide(disputed, group_disputed) AS disputed_share")
         .withColumns(gap_columns(gaps_between(_PLACEMENT_COUNTS), rounded=True))
     )
@@ -79,7 +79,7 @@ def network_gaps(mapping: DataFrame, feeds: Mapping[Feed, DataFrame]) -> DataFra
     linked = checkpointed(mapping.selectExpr(f"inline(array({sides}))").dropna().drop("partner_id").distinct())
     days = lead_rows(feeds).groupBy(*FEED_ID, DAY).agg(F.expr("sum(lead) AS lead"))
     return (
-        bridge_join(linked, days, "feed_id", also_on=["feed"])
+        bridge_join(linked, days, ["feed", "feed_id"])
         .groupBy("base_feed", "other_feed", DAY)
         .agg(
             F.expr("count_if(feed = base_feed) AS n_base_ids"),
@@ -124,7 +124,7 @@ def server_shares(mapping: DataFrame, buyer: DataFrame, server: DataFrame) -> Da
     """
     members = links(mapping, "server_id", "creative_id")
     requested = summed(buyer, BUYER).select("creative_id", DAY, "buyer_requested").where("buyer_requested > 0")
-    takers = written(bridge_join(members, requested, "creative_id"))
+    takers = written(bridge_join(members, requested, ["creative_id"]))
     all_requested = takers.groupBy("server_id", DAY).agg(F.expr("sum(buyer_requested) AS all_requested"))
     days = written(
         summed(server, SERVER)
@@ -132,7 +132,7 @@ def server_shares(mapping: DataFrame, buyer: DataFrame, server: DataFrame) -> Da
         .join(links(mapping, "server_id"), "server_id")
         .join(all_requested, ["server_id", DAY], "left")
     )
-    shared = HotKeys.find(members, "server_id").join(takers, days, "server_id", also_on=[DAY])
+    shared = HotKeys.find(members, ["server_id"]).join(takers, days, ["server_id"], also_on=[DAY])
     share = "server_impressions * buyer_requested / all_requested AS allocated_impressions"
     unshared = days.where("all_requested IS NULL")
     return stacked(

@@ -30,7 +30,7 @@ def id_components(mapping: DataFrame) -> DataFrame:
         F.expr("count(*) AS n_ids"),
         F.expr("count_if(id_level = 'server') AS n_servers"),
     )
-    return balanced_join(ids, sizes, "root").select("id_level", "mapped_id", "component_id", "n_ids", "n_servers")
+    return balanced_join(ids, sizes, ["root"]).select("id_level", "mapped_id", "component_id", "n_ids", "n_servers")
 
 
 def component_totals(mapping: DataFrame, feeds: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -69,9 +69,9 @@ def _ids_with_roots(mapping: DataFrame) -> DataFrame:
         )
     )
     shared = ids.where("shared").selectExpr("feed", "mapped_id", "node AS parent")
-    links = balanced_join(cells, shared, "mapped_id", also_on=["feed"]).where("node <> parent")
+    links = balanced_join(cells, shared, ["feed", "mapped_id"]).where("node <> parent")
     roots = lowest_connected(links.select("node", "parent").distinct())
-    return balanced_join(ids, roots, "node", how="left").selectExpr(
+    return balanced_join(ids, roots, ["node"], "left").selectExpr(
         "feed", "id_level", "mapped_id", "row_ord", "coalesce(parent, node) AS root"
     )
 
@@ -83,12 +83,12 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link on from its parent to that parent's own lowest parent."""
     above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return balanced_join(links, above, "parent", how="left").selectExpr("node", "coalesce(lowest, parent) AS parent")
+    return balanced_join(links, above, ["parent"], "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all of its other parents to its lowest parent."""
-    joined = balanced_join(links, _lowest_parents(links), "node")
+    joined = balanced_join(links, _lowest_parents(links), ["node"])
     return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 

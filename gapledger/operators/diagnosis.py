@@ -131,7 +131,7 @@ def _evidence(hierarchy: Hierarchy, feeds: Mapping[Feed, DataFrame]) -> DataFram
         "greatest(least(coalesce(studio_requested - buyer_requested, 0), -difference), 0) AS buyer_short",
     )
     return (
-        hierarchy.hot_ids.join(days, own, "server_id", also_on=[DAY], how="left")
+        hierarchy.join(days, own, "server_id", also_on=[DAY], how="left")
         .join(resent, [*GROUP, DAY], "left")
         .withColumns(zero_filled(["own_requested", "resent_difference"]))
     )

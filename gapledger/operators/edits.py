@@ -77,7 +77,7 @@ def gaps_as_mapped(mapping_versions: DataFrame, feeds: Mapping[Feed, DataFrame])
     days = lead_rows(feeds).groupBy("feed", "feed_id", DAY).agg(F.expr("sum(lead) AS lead"))
     spans = checkpointed(_link_spans(mapping_versions))
     return (
-        bridge_join(spans, days, "feed_id", also_on=["feed"])
+        bridge_join(spans, days, ["feed", "feed_id"])
         .where(f"coalesce({DAY} >= first_day, true) AND coalesce({DAY} < end_day, true)")
         .groupBy("server_id", DAY)
         .agg(

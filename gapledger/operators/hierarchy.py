@@ -26,6 +26,7 @@ from gapledger.storage.workspace import side_by_side, written
 
 POOL = ("pool_level", "pool_id")
 
+# The groups that have one slice per studio placement.
 _SLICED = "(group_level = 'server' AND studio_block)"
 
 
@@ -68,28 +69,19 @@ class Hierarchy:
         """
         cells = mentions(mapping)
         small = fits_broadcast(cells)
-        hot_ids = HotKeys({}) if small else HotKeys.find(cells, "mapped_id")
-        groups = _groups(cells, scope)
-        attach_group = partial(hot_ids.join, few=groups, key="group_key", also_on=[*scope, "group_level"])
-        slices = (
-            attach_group(_placements(mapping, scope))
-            .where(f"placement_id IS NOT NULL OR NOT {_SLICED}")
-            .selectExpr(
-                *scope, *GROUP, "server_id", *BLOCKS,
-                "coalesce(placement_id, studio_id) AS studio_id",
-                "if(placement_id IS NULL, group_level, 'studio') AS pool_level",
-                "coalesce(placement_id, group_key) AS pool_id",
-                "coalesce(placement_id = lowest_studio_id, true) AS first_slice",
-            )
+        hot_ids = HotKeys({}) if small else HotKeys.find(cells, [*scope, "mapped_id"])
+        groups, creatives = _groups(cells, scope), _creatives_by_id(cells, scope)
+        with_group = partial(hot_ids.join, few=groups, key=[*scope, "group_key"], also_on=["group_level"])
+        return cls(
+            mapping=mapping,
+            groups=groups,
+            slices=_slices(with_group(_placements(mapping, scope)), scope),
+            pools=_pools(with_group(creatives, how="left"), scope),
+            creative_lists=creatives.groupBy(*scope, *GROUP).agg(id_list("creative_id").alias("creative_ids")),
+            scope=tuple(scope),
+            small=small,
+            hot_ids=hot_ids,
         )
-        creatives = _creatives_by_id(cells, scope)
-        pools = (
-            attach_group(creatives, how="left")
-            .where(f"group_level = 'studio' OR (studio_block IS NOT NULL AND NOT {_SLICED})")
-            .selectExpr(*scope, "group_level AS pool_level", "group_key AS pool_id", "creative_id")
-        )
-        lists = creatives.groupBy(*scope, *GROUP).agg(id_list("creative_id").alias("creative_ids"))
-        return cls(mapping, groups, slices, pools, lists, tuple(scope), small, hot_ids)
 
     @property
     def group_key(self) -> list[str]:
@@ -111,18 +103,19 @@ class Hierarchy:
         """Compute now what reports need besides their figures, which can happen while the feeds are read."""
         return self._stored("groups", "creative_lists") if list_creatives else self._stored("groups")
 
-    def route(self, bridge: DataFrame, figures: DataFrame, key: str, also_on: Sequence[str] = ()) -> DataFrame:
-        """Join figures to a table of a few rows per mapping row, on a column of mapped IDs.
+    def join(
+        self, many: DataFrame, few: DataFrame, id_column: str, *, also_on: Sequence[str] = (), how: str = "inner"
+    ) -> DataFrame:
+        """Join within the scope on a column of mapped IDs, with salt for the hot ones."""
+        return self.hot_ids.join(many, few, [*self.scope, id_column], also_on=also_on, how=how)
 
-        The bridge is broadcast if the mapping is small; otherwise both sides are shuffled, with salt for
-        the hot IDs.
-        """
-        bridge = F.broadcast(bridge) if self.small else bridge
-        return self.hot_ids.join(bridge, figures, key, also_on=[*self.scope, *also_on])
+    def route(self, bridge: DataFrame, figures: DataFrame, id_column: str, *, also_on: Sequence[str] = ()) -> DataFrame:
+        """Join figures to a table of a few rows per mapping row, which is broadcast if the mapping is small."""
+        return self.join(F.broadcast(bridge) if self.small else bridge, figures, id_column, also_on=also_on)
 
     def members(self) -> DataFrame:
         """One row per slice and creative in it; a slice without creatives has one row with a null."""
-        members = self._by_pool(self.slices, self.pools)
+        members = self.join(self.slices, self.pools, "pool_id", also_on=["pool_level"], how="left")
         return members.select(*self.group_key, "studio_id", "creative_id", "server_id")
 
     def directory(self) -> DataFrame:
@@ -138,15 +131,13 @@ class Hierarchy:
 
     def with_slice_creative_ids(self, slices: DataFrame) -> DataFrame:
         """Add `creative_ids` to a table of one row per slice: the creatives of its pool."""
-        return self._by_pool(slices, self.creative_lists.withColumnsRenamed(dict(zip(GROUP, POOL))))
+        lists = self.creative_lists.withColumnsRenamed(dict(zip(GROUP, POOL)))
+        return self.join(slices, lists, "pool_id", also_on=["pool_level"], how="left")
 
     def _stored(self, *tables: str) -> Hierarchy:
         steps = (partial(written, getattr(self, table)) for table in tables)
         return replace(self, **dict(zip(tables, side_by_side(self.mapping.sparkSession, *steps))))
 
-    def _by_pool(self, rows: DataFrame, of_pools: DataFrame) -> DataFrame:
-        return self.hot_ids.join(rows, of_pools, "pool_id", also_on=[*self.scope, "pool_level"], how="left")
-
 
 def with_supplied(mapping: DataFrame, supplied: Iterable[Feed]) -> DataFrame:
     """Note on every mapping row which feeds its reconciliation has."""
@@ -183,6 +174,17 @@ def _placements(mapping: DataFrame, scope: Sequence[str]) -> DataFrame:
     return mapping.selectExpr(*scope, *GROUP, placement).distinct()
 
 
+def _slices(placements: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A sliced group's placements each pool their studio ID's creatives; any other group pools its own."""
+    return placements.where(f"placement_id IS NOT NULL OR NOT {_SLICED}").selectExpr(
+        *scope, *GROUP, "server_id", *BLOCKS,
+        "coalesce(placement_id, studio_id) AS studio_id",
+        "if(placement_id IS NULL, group_level, 'studio') AS pool_level",
+        "coalesce(placement_id, group_key) AS pool_id",
+        "coalesce(placement_id = lowest_studio_id, true) AS first_slice",
+    )
+
+
 def _creatives_by_id(cells: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each ID of any level, in the columns of a group's key, with the creatives on its rows."""
     return (
@@ -190,3 +192,11 @@ def _creatives_by_id(cells: DataFrame, scope: Sequence[str]) -> DataFrame:
         .selectExpr(*scope, "id_level AS group_level", "mapped_id AS group_key", "creative_id")
         .distinct()
     )
+
+
+def _pools(creatives: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Every studio ID is a pool, and so is the key of every group that is not sliced."""
+    is_group = "studio_block IS NOT NULL"
+    return creatives.where(f"group_level = 'studio' OR ({is_group} AND NOT {_SLICED})").selectExpr(
+        *scope, "group_level AS pool_level", "group_key AS pool_id", "creative_id"
+    )

@@ -48,7 +48,7 @@ def _near_in_length(ids: DataFrame, text: str, others: DataFrame, other_text: st
     lengths = others.selectExpr(
         "feed", f"explode(sequence(length({other_text}) - 2, length({other_text}) + 2)) AS length"
     ).distinct()
-    return balanced_join(ids.withColumn("length", F.length(text)), lengths, "length", also_on=["feed"], how="semi")
+    return balanced_join(ids.withColumn("length", F.length(text)), lengths, ["feed", "length"], "semi")
 
 
 def _keys(ids: DataFrame, text: str, side: int) -> DataFrame:

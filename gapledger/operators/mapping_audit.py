@@ -66,7 +66,7 @@ def silent_ids(mapping: DataFrame, feeds: Mapping[Feed, DataFrame]) -> DataFrame
     )
     cells = mentions(mapping).selectExpr("row_ord", "feed", "mapped_id AS feed_id")
     return (
-        balanced_join(cells, activity, "feed_id", also_on=["feed"], how="left")
+        balanced_join(cells, activity, ["feed", "feed_id"], "left")
         .fillna({"active": False, "n_undated_rows": 0})
         .withColumn("row_active", F.bool_or("active").over(Window.partitionBy("row_ord")))
         .where("NOT active")
@@ -91,7 +91,7 @@ def shared_placements(mapping: DataFrame, buyer: DataFrame, studio: DataFrame) -
     )
     members = links(mapping, "studio_id", "creative_id")
     creatives = (
-        balanced_join(members, summed(buyer, BUYER, by=()), "creative_id", how="left")
+        balanced_join(members, summed(buyer, BUYER, by=()), ["creative_id"], "left")
         .groupBy("studio_id")
         .agg(F.expr("count(*) AS n_creatives"), F.expr("sum(buyer_requested) AS buyer_requested"))
     )
@@ -106,7 +106,7 @@ def shared_placements(mapping: DataFrame, buyer: DataFrame, studio: DataFrame) -
 def pool_uses(hierarchy: Hierarchy) -> DataFrame:
     """One row per creative and pool, with `n_slices`: how many slices count that pool's figures."""
     uses = hierarchy.slices.where("buyer_block").groupBy(*POOL).agg(F.expr("count(*) AS n_slices"))
-    return hierarchy.hot_ids.join(hierarchy.pools, uses, "pool_id", also_on=["pool_level"])
+    return hierarchy.join(hierarchy.pools, uses, "pool_id", also_on=["pool_level"])
 
 
 def miscounted_creatives(hierarchy: Hierarchy, buyer: DataFrame) -> DataFrame:
@@ -141,13 +141,12 @@ def _further_groups(hierarchy: Hierarchy, creatives: DataFrame) -> DataFrame:
     The slices of one pool all lie in different groups, so that pool's groups need only be counted. This
     keeps a placement with very many servers and very many creatives from pairing them all.
     """
-    join = hierarchy.hot_ids.join
     slices = hierarchy.slices.where("buyer_block").select(*POOL, *hierarchy.group_key)
-    other_pools = join(hierarchy.pools, creatives.select("creative_id", "widest"), "creative_id").where(
+    other_pools = hierarchy.join(hierarchy.pools, creatives.select("creative_id", "widest"), "creative_id").where(
         "pool_level <> widest.pool_level OR pool_id <> widest.pool_id"
     )
     return (
-        join(other_pools, slices, "pool_id", also_on=["pool_level"])
+        hierarchy.join(other_pools, slices, "pool_id", also_on=["pool_level"])
         .select("creative_id", "widest.pool_level", "widest.pool_id", *hierarchy.group_key)
         .join(slices, slices.columns, "anti")
         .groupBy("creative_id")

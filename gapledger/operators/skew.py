@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,36 +26,53 @@ class HotKeys:
     Adaptive execution splits a join partition by its size in bytes. That misses a small partition that
     fans out, such as one placement's many slices joined to all of its days, and it does not apply where
     one side is an aggregate by the join key. Salting covers both, and copies rows for hot keys only.
+
+    Attributes:
+        lanes: The number of lanes by the hash of the key's columns.
     """
 
-    lanes: Mapping[Hashable, int]
+    lanes: Mapping[int, int]
 
     @classmethod
-    def find(cls, frame: DataFrame, key: str) -> HotKeys:
-        """Count the rows of each key. This runs a job and fetches a bounded number of keys."""
+    def find(cls, frame: DataFrame, key: Sequence[str]) -> HotKeys:
+        """Count the rows of each key. This runs a job and fetches a bounded number of hashes."""
         rows_per_lane = _rows_per_lane(frame)
-        sizes = frame.groupBy(key).count().where(f"{key} IS NOT NULL AND count > {rows_per_lane}")
+        sizes = frame.groupBy(F.xxhash64(*key)).count().where(F.col("count") > rows_per_lane)
         largest = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
-        return cls({value: math.ceil(size / rows_per_lane) for value, size in largest})
+        return cls({key_hash: math.ceil(size / rows_per_lane) for key_hash, size in largest})
 
     def join(
-        self, many: DataFrame, few: DataFrame, key: str, *, also_on: Sequence[str] = (), how: str = "inner"
+        self, many: DataFrame, few: DataFrame, key: Sequence[str], *, also_on: Sequence[str] = (), how: str = "inner"
     ) -> DataFrame:
-        """`many.join(few, [key, *also_on], how)`, for an inner, left, semi or anti join.
+        """`many.join(few, [*key, *also_on], how)`, for an inner, left, semi or anti join.
 
         Each row of `many` takes the lane that its content hashes to, so a retried task makes the same
         choice, and the rows of `few` are copied to every lane of their key.
         """
-        on = [key, *also_on]
+        on = [*key, *also_on]
         if not self.lanes:
             return many.join(few, on, how)
-        by_key = F.map_from_arrays(F.lit(list(self.lanes)), F.lit(list(self.lanes.values())))
-        lanes = F.when(F.col(key).isin(*self.lanes), by_key[F.col(key)]).otherwise(1)
+        key_hash = f"xxhash64({', '.join(key)})"
+        hot = ", ".join(f"{value}L" for value in self.lanes)
+        by_hash = f"map_from_arrays(array({hot}), array({', '.join(map(str, self.lanes.values()))}))"
+        lanes = F.expr(f"if({key_hash} IN ({hot}), {by_hash}[{key_hash}], 1)")
         spread = many.withColumn("_lane", F.pmod(F.xxhash64(*many.columns), lanes).cast("int"))
         copied = few.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         return spread.join(copied, [*on, "_lane"], how).drop("_lane")
 
 
+def balanced_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Find the hot keys of `many`, which is read twice for that, and join with salt for them."""
+    return HotKeys.find(many, on).join(many, few, on, how=how)
+
+
+def bridge_join(bridge: DataFrame, figures: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner-join figures to a table of links: by broadcast if it measures small, else with salt."""
+    if fits_broadcast(bridge):
+        return figures.join(F.broadcast(bridge), list(on))
+    return balanced_join(bridge, figures, on)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a flat table, which runs a job, and compare its size with the session's broadcast threshold."""
     threshold = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -72,19 +89,5 @@ def task_count(frame: DataFrame) -> int:
     return max(math.ceil(n_rows / _MAX_ROWS_PER_TASK), min(n_rows // _rows_per_lane(frame), cores), 1)
 
 
-def balanced_join(
-    many: DataFrame, few: DataFrame, key: str, *, also_on: Sequence[str] = (), how: str = "inner"
-) -> DataFrame:
-    """Find the hot keys of `many`, which is read twice for that, and join with salt for them."""
-    return HotKeys.find(many, key).join(many, few, key, also_on=also_on, how=how)
-
-
-def bridge_join(bridge: DataFrame, figures: DataFrame, key: str, *, also_on: Sequence[str] = ()) -> DataFrame:
-    """Inner-join figures to a table of links: by broadcast if it measures small, else with salt."""
-    if fits_broadcast(bridge):
-        return figures.join(F.broadcast(bridge), [key, *also_on])
-    return balanced_join(bridge, figures, key, also_on=also_on)
-
-
 def _rows_per_lane(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(ROWS_PER_LANE_SETTING, str(_ROWS_PER_LANE)))

@@ -29,7 +29,7 @@ def summaries(inputs: Inputs, trackers: DataFrame) -> DataFrame:
     group_totals = Alignment.of(hierarchy, inputs.feeds, by=()).all_group_totals()
     counted = summed(trackers, SERVER, by=["tracker"]).withColumns(gross_columns([SERVER]))
     return (
-        hierarchy.hot_ids.join(group_totals.drop(*SERVER.metrics), counted, "server_id")
+        hierarchy.join(group_totals.drop(*SERVER.metrics), counted, "server_id")
         .withColumns(gap_columns(rounded=True))
         .selectExpr("tracker", *GROUP, *_COMPARED_COUNTS, *GAP_NAMES)
     )

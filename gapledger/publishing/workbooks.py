@@ -54,8 +54,7 @@ class WorkbookResults:
         return group_report(self.read("report").where(F.col("workbook_id") == workbook_id), group_level, group_key)
 
     def _folders(self, name: str) -> list[Location]:
-        folders = (self.folder / batch / name for batch in self.folder.names())
-        return [folder for folder in folders if folder.exists()]
+        return self.folder.matching(f"[0-9]*/{name}")
 
 
 def reconcile_workbooks(

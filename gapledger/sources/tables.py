@@ -71,14 +71,15 @@ class Inputs:
 def find_table(spark: SparkSession, source: str, *names: str) -> DataFrame | None:
     """The Parquet or CSV table of the folder that has the first of `names`, in any letter case."""
     folder, aliases = Location(spark, str(source)), Aliases.of(spark)
-    entries = folder.names()
     for name in (*names, *(own for own, standard in aliases.tables.items() if standard in names)):
-        matches = [entry for entry in entries if entry.lower() in {name + end for end in _EXTENSIONS}]
+        any_case = "".join(f"[{letter}{letter.upper()}]" if letter.isalnum() else "?" for letter in name)
+        spellings = {name + extension for extension in _EXTENSIONS}
+        matches = [entry for entry in folder.matching(any_case + "*") if entry.name.lower() in spellings]
         if len(matches) > 1:
-            raise InputError(f"{source} holds table '{name}' more than once: {', '.join(matches)}")
+            raise InputError(f"{source} holds table '{name}' more than once: {[entry.name for entry in matches]}")
         if matches:
-            found = folder / matches[0]
-            is_csv = matches[0].lower().endswith(".csv") or found.holds("*.[cC][sS][vV]*")
+            (found,) = matches
+            is_csv = found.name.lower().endswith(".csv") or found.matching("*.[cC][sS][vV]*")
             table = read_csv(spark, found.path) if is_csv else spark.read.parquet(found.path)
             return table.toDF(*(aliases.headers.get(column, column) for column in table.columns))
     return None

@@ -20,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -47,10 +51,10 @@ class Location:
             free *= 2
         return bisect_left(range(1, free), True, lo=free // 2, key=is_free)
 
-    def holds(self, pattern: str) -> bool:
-        """Whether an entry of the folder matches the glob pattern."""
+    def matching(self, pattern: str) -> list[Location]:
+        """What a glob pattern matches below this folder. The rest of a large folder never reaches Python."""
         file_system, path = (self / pattern)._resolve()
-        return bool(file_system.globStatus(path))
+        return [Location(self.spark, status.getPath().toString()) for status in file_system.globStatus(path) or []]
 
     def make_folder(self) -> None:
         file_system, path = self._resolve()

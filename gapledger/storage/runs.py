@@ -64,7 +64,7 @@ class Run:
 
     @property
     def stamp(self) -> str:
-        return self.folder.path.rpartition("/")[2]
+        return self.folder.name
 
     @property
     def finished(self) -> bool:

@@ -29,14 +29,23 @@ class OverdueStream(StreamJob):
 
     Each feed must arrive in `received_at` order, but one may run ahead of the other: batches close days by
     the clock of the slower feed. Closing a day writes its alerts and drops its sums in one step, so the
-    state stays a few days large and no alert is lost or repeated. Clocks are kept as day numbers.
+    state stays a few days large and no alert is lost or repeated. Spark's watermark cannot do this, since it
+    must run on the column that forms the windows, and here the arrival time closes the written day.
+
+    Args:
+        days_allowed: A day is due this many days after it began.
+        days_of_patience: A feed that lags the other by more is taken for silent and no longer waited for. A
+            job that runs without end needs this; one that stops when it has caught up calls `settle` instead.
     """
 
     schemas = {feed.name: feed_schema(feed, lead_only=True) for feed in _FEEDS}
 
-    def __init__(self, folder: Location, raw_mapping: DataFrame, days_allowed: int = 3):
+    def __init__(
+        self, folder: Location, raw_mapping: DataFrame, days_allowed: int = 3, days_of_patience: int | None = None
+    ):
         super().__init__(folder)
         self._days_allowed = days_allowed
+        self._days_of_patience = days_of_patience
         self._due_day = f"date_add({DAY}, {days_allowed})"
         self._members = written(links(clean_mapping(raw_mapping), "server_id", "creative_id"))
         self._open = StoredTable(folder / "open_days", f"feed STRING, feed_id STRING, {DAY} DATE, lead DOUBLE")
@@ -57,8 +66,10 @@ class OverdueStream(StreamJob):
         clocks = self._clocks()
         for feed, clock in arrivals.groupBy("feed").max("clock").collect():
             clocks[feed] = max(clock, clocks.get(feed, clock))
-        today = min(clocks.values()) if len(clocks) == len(_FEEDS) else None
-        self._advance(today, clocks, arrivals.drop("clock").dropna(), load)
+        reached = [min(clocks.values())] if len(clocks) == len(_FEEDS) else []
+        if self._days_of_patience is not None:
+            reached += [clock - self._days_of_patience for clock in clocks.values()]
+        self._advance(max(reached, default=None), clocks, arrivals.drop("clock").dropna(), load)
 
     def settle(self) -> None:
         """Close days by the clock of the faster feed. Call this once all that has arrived has been read.
@@ -72,6 +83,7 @@ class OverdueStream(StreamJob):
         return self._open.log("alerts", _ALERT_SCHEMA)
 
     def _clocks(self) -> dict[str, int]:
+        """For each feed seen so far, the number of the day of its latest arrival."""
         return {name: value for name, value in self._open.notes().items() if name != _CLOSED}
 
     def _advance(
@@ -91,7 +103,7 @@ class OverdueStream(StreamJob):
 
     def _alerts(self, due: DataFrame) -> DataFrame:
         creatives = due.where("feed = 'buyer'").groupBy(F.col("feed_id").alias("creative_id"), DAY)
-        ran = bridge_join(self._members, creatives.agg(*sums(["lead"])), "creative_id")
+        ran = bridge_join(self._members, creatives.agg(*sums(["lead"])), ["creative_id"])
         counted = due.where("feed = 'server'").selectExpr("feed_id AS server_id", DAY)
         return (
             stacked([ran, counted])

@@ -34,15 +34,19 @@ def _plan(frame, capsys, mode: str = "formatted") -> str:
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spread_spark, skewed, how):
     few = spread_spark.range(30).selectExpr("id % 15 AS key", "id AS day")
-    assert_same_rows(rows_of(balanced_join(skewed, few, "key", how=how)), rows_of(skewed.join(few, "key", how)))
+    assert_same_rows(rows_of(balanced_join(skewed, few, ["key"], how)), rows_of(skewed.join(few, "key", how)))
 
 
 def test_salt_spreads_a_hot_key_over_all_tasks(spread_spark, skewed):
-    assert HotKeys.find(skewed, "key").lanes[0] > 100
-    joined = balanced_join(skewed, spread_spark.range(40).withColumnRenamed("id", "key"), "key")
+    assert max(HotKeys.find(skewed, ["key"]).lanes.values()) > 100
+    joined = balanced_join(skewed, spread_spark.range(40).withColumnRenamed("id", "key"), ["key"])
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 200
 
 
+def test_an_id_that_is_common_only_across_scopes_is_not_hot(skewed):
+    assert not HotKeys.find(skewed, ["place", "key"]).lanes
+
+
 def test_only_what_measures_small_may_be_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1KB")
