@@ -1,4 +1,4 @@
-"""Tell days on which the ad server was off for everyone from each placement's own steady bias.
+"""A two-way fixed-effects fit of how far the ad server's counts are off, by group and by day.
 
 The log ratio of server to buyer impressions is fitted by least squares as a group effect plus a day effect.
 A group's effect is just the mean of what the day effects leave over, so the group effects drop out and leave

@@ -1,4 +1,4 @@
-"""Sort groups into a few typical patterns of disagreement, by k-means on four of their overall gaps.
+"""Cluster the groups by k-means on four of their overall gaps.
 
 One run of k-means often stops in a poor local optimum, and restarts on all the data are costly. So the data
 is first reduced to a hundred weighted centres, the restarts run on those, and the best result is then refined

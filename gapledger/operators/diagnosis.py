@@ -1,4 +1,4 @@
-"""Name the likeliest cause of a large gap between buyer and server.
+"""Score the usual suspects for a large gap between buyer and server.
 
 A group's *disputed* volume is the sum of its absolute daily differences. Each cause is tried as a repair:
 it explains as much of that volume as would go away if the cause were undone.

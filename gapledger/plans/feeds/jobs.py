@@ -13,61 +13,94 @@ from gapledger.storage.workspace import written
 
 
 def buyer_rows_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the usable buyer rows typed and partitioned by day, so that later runs can read single days."""
+    """Store every usable buyer row with a real ID, date and numbers, partitioned by day.
+
+    A filter on a raw date cell cannot skip any file. On this table it can, and the largest feed is parsed only
+    once.
+    """
     rows = usable_rows(read_feed(spark, source, BUYER), BUYER)
     return written(rows.select("row_ord", "creative_id", DAY, *BUYER.counts, "received_at"), output, partition_by=DAY)
 
 
 def buyer_daily(spark: SparkSession, source: str) -> DataFrame:
-    """Roll the buyer feed up to one row per creative and day."""
+    """Sum the buyer's counts per creative and day.
+
+    Unmapped creatives and repeated rows are included, and `n_rows` tells how many rows went into each sum.
+    """
     return daily(read_feed(spark, source, BUYER), BUYER)
 
 
 def server_daily(spark: SparkSession, source: str) -> DataFrame:
-    """Roll the server feed up to placement and day, with gross counts that include invalid traffic."""
+    """Sum the ad server's counts per placement and day, both net and gross of invalid traffic.
+
+    The buyer does not filter invalid traffic, so the gross counts are the fairer match for its figures.
+    """
     return daily(read_feed(spark, source, SERVER), SERVER)
 
 
 def studio_daily(spark: SparkSession, source: str) -> DataFrame:
-    """Roll the studio feed up to one row per studio placement and day."""
+    """Sum the studio's counts per placement and day.
+
+    Unmapped placements and repeated rows are included, and `n_rows` tells how many rows went into each sum.
+    """
     return daily(read_feed(spark, source, STUDIO), STUDIO)
 
 
 def feed_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep the rows that lack an ID or a day, which every figure drops, with the reason and the volume lost.
+    """Set aside the rows without an ID or a day, which no figure includes.
 
-    The written table has all raw cells of each row, so that it can be repaired and loaded again.
+    Each comes with its reason and its lead count. The written table has all raw cells, so that a row can be
+    repaired and loaded again.
     """
     rows = stacked(feed_audit.quarantined(read_feed(spark, source, feed, with_remark=True), feed) for feed in FEEDS)
     return written(rows, output).select("feed", "row_ord", "reason", "raw_date", "raw_id", "lead_count")
 
 
 def feed_cell_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Show for each count column how many cells silently became 0, or are negative or fractional."""
+    """Count the blank, unreadable, negative and fractional cells of each of the 13 count columns.
+
+    Cleaning turns bad cells into 0 without a word. A jump here, such as in numbers with commas, means that an
+    export format has changed.
+    """
     return stacked(feed_audit.cell_profile(raw, feed) for feed, raw in read_feeds(spark, source).items())
 
 
 def repeated_feed_rows(spark: SparkSession, source: str) -> DataFrame:
-    """Find the rows that were loaded more than once and so inflate one side of a comparison."""
+    """List each set of usable rows with identical cells, and the volume that the extra copies add.
+
+    All sums take repeated rows at face value, so a file that was sent twice shows up as a gap.
+    """
     return stacked(feed_audit.repeated_rows(raw, feed) for feed, raw in read_feeds(spark, source).items())
 
 
 def funnel_violations(spark: SparkSession, source: str) -> DataFrame:
-    """Find the days on which a system contradicts itself, such as more impressions shown than requested."""
+    """List the IDs and days on which a later step of one feed's funnel outnumbers an earlier one.
+
+    A system that renders more than it loads is wrong on its own, and should not be held against another.
+    """
     return stacked(feed_audit.funnel_violations(raw, feed) for feed, raw in read_feeds(spark, source).items())
 
 
 def arrival_delay_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Show how many days each system takes to deliver, to judge when a day is ready to reconcile."""
+    """Give each feed's distribution of days between a row's date and its arrival.
+
+    `arrived_share` is cumulative, so it answers how long to wait before closing a day.
+    """
     return feed_audit.arrival_delays(read_feeds(spark, source))
 
 
 def approx_active_ids(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate how many IDs each feed reports per day, week and month, to spot incomplete exports."""
+    """Sketch the number of distinct IDs per feed and day, week and month, beside exact row counts.
+
+    A sudden drop is the cheapest sign that an export was cut short.
+    """
     return sketches.active_ids(read_feeds(spark, source))
 
 
 def approx_heavy_ids(spark: SparkSession, source: str) -> DataFrame:
-    """Find the IDs with at least 0.1% of a feed's monthly volume, where a mapping mistake costs most."""
+    """List the IDs that make up at least 0.1% of a feed's month.
+
+    Their mapping rows deserve a second look, since one error there outweighs thousands elsewhere.
+    """
     heavy = sketches.heavy_ids(read_feeds(spark, source))
     return heavy.select("feed", "month_start", "feed_id", "approx_weight", "month_weight")

@@ -15,93 +15,153 @@ from gapledger.spec import BUYER, DAY, GROUP, METRICS, SERVER, STUDIO
 
 
 def group_daily_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """Compare each day all of a placement's studio and buyer figures with its server figure, counted once."""
+    """Give all 15 metrics and ten gaps per group and day.
+
+    A detail row of the report holds one slice against the whole server figure. Here the slices are added first, so
+    the gaps against the server mean what they seem to.
+    """
     days = Alignment.of_inputs(Inputs.read(spark, source)).per_group_with_slice_counts()
     return days.selectExpr(*GROUP, DAY, "n_slices", *METRICS).withColumns(gap_columns())
 
 
 def period_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """Give each group's totals and gaps per week and per month, for billing periods."""
+    """Sum each group by calendar week and by calendar month, the units that invoices use.
+
+    The rounded gaps come from the period's sums and are not averages of daily gaps.
+    """
     return trends.period_gaps(group_days(spark, source))
 
 
 def rolling_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """Give the seven-day and campaign-to-date gaps between buyer and server, which smooth out daily noise."""
+    """Give each group day the buyer-to-server gap of its last seven calendar days and of all days so far.
+
+    Single days are noisy, and these two show whether a gap is opening or closing.
+    """
     return trends.rolling_gaps(group_days(spark, source))
 
 
 def network_daily_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """Give the overall daily gap of each pair of systems with every linked ID once, as group totals cannot."""
+    """Compare the systems as a whole, one row per pair of feeds and day.
+
+    Groups can overlap, so their sum overstates. Here each ID that is linked to the other side is taken once.
+    """
     return accounting.network_gaps(clean_mapping(read_mapping(spark, source)), read_feeds(spark, source))
 
 
 def gap_rule_breaches(spark: SparkSession, source: str) -> DataFrame:
-    """Apply the users' comparisons and limits in `gap_rules` to every group day, and list who breaks them."""
+    """Check the limits in `gap_rules` on every group day, and report per rule and group that broke one.
+
+    A rule may compare any two metrics, so teams can watch their own terms without a change to the code.
+    """
     return trends.rule_breaches(group_days(spark, source), read_table(spark, source, "gap_rules"))
 
 
 def breach_streaks(spark: SparkSession, source: str) -> DataFrame:
-    """Find lasting disagreements: three or more days in a row on which buyer and server differ by over 10%."""
+    """List the stretches of three or more consecutive days with buyer and server over 10% apart.
+
+    One bad day is often late data, while a stretch needs someone to act.
+    """
     return trends.breach_streaks(buyer_server_days(spark, source))
 
 
 def worst_groups_by_month(spark: SparkSession, source: str) -> DataFrame:
-    """List the 20 groups with the most disputed impressions in each month, as a work list."""
+    """Rank each month's top 20 groups by the absolute difference between buyer and server.
+
+    Percentages favour tiny placements. This order, with each group's share of the month's disputed volume, shows
+    where the money is.
+    """
     return trends.worst_by_month(buyer_server_days(spark, source))
 
 
 def missing_feed_spans(spark: SparkSession, source: str) -> DataFrame:
-    """Find the spells in which one system delivered nothing for a group, which the report fills with zeros."""
+    """List the stretches of days on which a group was live but one of its feeds had no row.
+
+    The report shows such days as 0 and a 100% gap, though the remedy is to ask for the export again.
+    """
     return trends.missing_spans(group_days(spark, source))
 
 
 def approx_gap_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Show the usual range of each of the ten daily gaps per month, to choose alert limits."""
+    """Sketch the 5th, 25th, 50th, 75th and 95th percentile of each daily gap per month.
+
+    They tell what is normal, and so where a limit in `gap_rules` would be useful.
+    """
     return sketches.gap_quantiles(group_days(spark, source))
 
 
 def day_shift_detection(spark: SparkSession, source: str) -> DataFrame:
-    """Find placements whose server books a day or two off, so that daily gaps are large though totals agree."""
+    """Find for each group the offset, of up to two days, at which server and buyer fit best.
+
+    A clear best offset other than 0 points to a time zone or a booking delay, not to lost impressions.
+    """
     return anomalies.day_shifts(buyer_server_days(spark, source))
 
 
 def gap_outlier_days(spark: SparkSession, source: str) -> DataFrame:
-    """Flag the days whose gap between buyer and server is far from what is normal for that group."""
+    """Pick out the days that stray far from their own group's median gap between buyer and server.
+
+    A fixed limit misses a bad day of a precise placement, and cries wolf on a noisy one.
+    """
     return anomalies.outlier_days(buyer_server_days(spark, source))
 
 
 def gap_level_shifts(spark: SparkSession, source: str) -> DataFrame:
-    """Find the day on which a group's usual gap jumped to a new level, as after a broken tag."""
+    """Date the point at which a group's gap between buyer and server changed for good.
+
+    The levels before and after come with it. The date tells which change to the campaign's set-up to suspect.
+    """
     return anomalies.level_shifts(buyer_server_days(spark, source))
 
 
 def gap_breakdown(spark: SparkSession, source: str) -> DataFrame:
-    """Split each group's difference into missing days, impressions never shown, invalid traffic and the rest."""
+    """Account for each group's requested minus counted impressions in five parts that add up.
+
+    They are days without the server, days without the buyer, ads not shown, invalid traffic and a remainder. Only
+    the last is open to dispute.
+    """
     return accounting.gap_breakdown(group_days(spark, source))
 
 
 def studio_placement_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """Show which studio placements a group's gap between buyer and studio comes from, which its total hides."""
+    """Break each group's gap between buyer and studio down by studio placement.
+
+    One broken placement hides in the total of a large group. Each gets its own gaps and its share of the group's
+    disagreement.
+    """
     inputs = Inputs.read(spark, source, (BUYER, STUDIO))
     return accounting.placement_gaps(Alignment.of_inputs(inputs, by=()).per_slice())
 
 
 def gap_cause_diagnosis(spark: SparkSession, source: str) -> DataFrame:
-    """Name the likeliest cause of each group's large gap, with the share that each possible cause explains."""
+    """Give a first diagnosis for each group in which buyer and server are over 10% apart.
+
+    Six causes are each scored by how much of the disagreement they would remove, so that a ticket goes to the right
+    team. `diagnosis.likeliest_causes` explains them.
+    """
     return diagnosis.likeliest_causes(Hierarchy.of(read_mapping(spark, source)), read_feeds(spark, source))
 
 
 def volume_waterfall(spark: SparkSession, source: str) -> DataFrame:
-    """Prove the reports against the raw feeds: account for all volume dropped, left out or counted again."""
+    """Bridge each feed's raw lead total to the total that the reports show, step by step.
+
+    The steps are undated, ID-less, unmapped, left-out and double-counted volume. An auditor can check that nothing
+    else went missing.
+    """
     return accounting.volume_waterfall(Hierarchy.of(read_mapping(spark, source)), read_feeds(spark, source))
 
 
 def server_share_by_creative(spark: SparkSession, source: str) -> DataFrame:
-    """Share each placement's server impressions among its creatives, so that they add up at creative level."""
+    """Allocate each server placement's daily impressions to its creatives, in proportion to their requests.
+
+    The server knows no creatives, yet its count is the billed one. The shares of a day add up to that count.
+    """
     feeds = read_feeds(spark, source, (BUYER, SERVER))
     return accounting.server_shares(clean_mapping(read_mapping(spark, source)), feeds[BUYER], feeds[SERVER])
 
 
 def tracker_agreement(spark: SparkSession, source: str) -> DataFrame:
-    """Get a second opinion: compare each third-party ad server with the main one on the days both report."""
+    """Hold each outside ad server against the main one, per placement, over the days that they share.
+
+    If two servers agree with each other and not with the buyer, the fault is hardly theirs.
+    """
     return trackers.agreement(read_feed(spark, source, SERVER), read_trackers(spark, source))

@@ -19,9 +19,10 @@ from gapledger.storage.workspace import output_folder, written
 
 
 def incremental_daily_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge the buyer feed into a stored daily table, one load per month of arrival, late rows included.
+    """Build the buyer's daily table load by load, one for each month of arrival.
 
-    A month that the table in `output` has taken is skipped, so a month must be complete when it is loaded.
+    A load adds to whichever days its rows belong to and rewrites only their weeks. A month that the table in
+    `output` has taken is skipped, so a month must be complete when it is loaded.
     """
     table = FeedDaily(output_folder(spark, output), BUYER)
     rows = read_feed(spark, source, BUYER).drop("row_ord")
@@ -33,7 +34,11 @@ def incremental_daily_load(spark: SparkSession, source: str, output: str | None
 def server_corrections_upsert(
     spark: SparkSession, source: str, output: str | None = None, *, n_loads: int = 2
 ) -> DataFrame:
-    """Store the server's daily table and upsert its restated figures; the latest restatement of a day wins."""
+    """Store the ad server's daily sums, then overwrite them with its restatements in `n_loads` loads.
+
+    The latest restatement of a day wins in whatever order they come. `origin` and `feed_impressions` keep the trail
+    of what was replaced.
+    """
     table = CorrectedServerDaily(output_folder(spark, output))
     table.add_feed_load("server_feed", read_feed(spark, source, SERVER))
     for load in equal_loads(read_table(spark, source, "server_corrections"), "issued_at", n_loads).values():
@@ -42,7 +47,10 @@ def server_corrections_upsert(
 
 
 def reconcile_with_corrections(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the summary that holds once the server's restated figures replace what it first reported."""
+    """Write the summary that holds once the ad server's restatements replace what it first reported.
+
+    Held against `reconcile_summary`, it shows which disputes the corrections have settled.
+    """
     inputs = Inputs.read(spark, source, (BUYER, STUDIO))
     days = corrections.feed_days(read_feed(spark, source, SERVER)).unionByName(
         corrections.corrected_days(read_table(spark, source, "server_corrections"))
@@ -53,7 +61,10 @@ def reconcile_with_corrections(spark: SparkSession, source: str, output: str | N
 
 
 def mapping_edits_merge(spark: SparkSession, source: str, output: str | None = None, *, n_loads: int = 2) -> DataFrame:
-    """Store the mapping and merge its inserts, changes and deletions to get its current state."""
+    """Store the mapping, apply its edits in `n_loads` loads and return what is now in force.
+
+    Each row names the edit that last decided it. Edits may come late or twice without harm.
+    """
     table = StoredMapping(output_folder(spark, output), read_mapping(spark, source))
     for load in equal_loads(read_table(spark, source, "mapping_edits"), "edited_at", n_loads).values():
         table.merge(edits.edited_states(load))
@@ -61,20 +72,27 @@ def mapping_edits_merge(spark: SparkSession, source: str, output: str | None = N
 
 
 def mapping_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write every version of each mapping row with the time it was in force, to explain old reports."""
+    """Store each mapping row's successive states, with `valid_from` and `valid_to`.
+
+    It answers why a past report grouped the way it did. An edit that changes no ID starts no new version.
+    """
     return written(edits.versions(_all_states(spark, source)), output)
 
 
 def gaps_by_mapping_of_day(spark: SparkSession, source: str) -> DataFrame:
-    """Compare buyer and server by the mapping as it stood each day, so moved creatives count where they ran."""
+    """Give the buyer-to-server gap per server ID and day, by the links in force at the end of that day.
+
+    Today's mapping would credit all of a moved creative's past to its new placement.
+    """
     versions = edits.versions(_all_states(spark, source))
     return edits.gaps_as_mapped(versions, read_feeds(spark, source, (BUYER, SERVER)))
 
 
 def summary_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Bring the stored summary up to date after mapping edits; show which groups came, went or changed.
+    """Update the stored group totals for the edited mapping, and return each group's old and new figures.
 
-    An `output` that holds no summary yet first gets that of the unedited mapping.
+    `change_kind` shows how far the edits reached. An `output` that holds no summary yet first gets that of the
+    unedited mapping.
     """
     summary = StoredSummary(output_folder(spark, output), read_feeds(spark, source))
     summary.start_from(clean_mapping(read_mapping(spark, source)))

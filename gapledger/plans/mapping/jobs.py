@@ -14,68 +14,108 @@ from gapledger.storage.workspace import checkpointed, written
 
 
 def mapping_clean(spark: SparkSession, source: str) -> DataFrame:
-    """Normalise the mapping's IDs and give each row the report group that it names."""
+    """Return the mapping as the reports see it: clean IDs, and the group that each row belongs to.
+
+    Rows without any ID are dropped, and repeated rows stay.
+    """
     return mapping.clean_mapping(read_mapping(spark, source))
 
 
 def mapping_warnings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Warn about creatives under more than one studio or server placement; nothing is written if none is."""
+    """List the creatives whose rows name different parents, with how many of each kind.
+
+    Such a creative may be counted in several reports. A blank parent counts as one, and nothing is written if the
+    list is empty.
+    """
     warnings = checkpointed(mapping.conflicts(mapping_clean(spark, source)))
     return warnings if warnings.isEmpty() else written(warnings, output)
 
 
 def child_sets(spark: SparkSession, source: str) -> DataFrame:
-    """List the studio placements and creatives under each server ID, and the creatives under each studio ID."""
+    """Show the mapping from the top down, as one sorted list of children per parent and kind of link.
+
+    Only IDs on the parent's own rows are listed, which makes it the view for checking what was entered.
+    """
     return mapping.children(mapping_clean(spark, source))
 
 
 def first_parents(spark: SparkSession, source: str) -> DataFrame:
-    """Give each creative and studio placement one set of parents: those on its first mapping row."""
+    """Resolve each creative and studio ID to the parents on its earliest mapping row.
+
+    This is the rule by which groups below server level inherit, and a lookup with exactly one row per ID.
+    """
     return mapping.first_rows(mapping_clean(spark, source))
 
 
 def group_directory(spark: SparkSession, source: str) -> DataFrame:
-    """List every report group in report order, with its server ID, studio placements and creatives."""
+    """Give the numbered index of all groups, each with the IDs that it covers.
+
+    It needs no feed, so the shape of a run can be checked before any figures arrive.
+    """
     return in_group_order(Hierarchy.of(read_mapping(spark, source)).directory())
 
 
 def slice_members(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the bridge table that says which creatives count in which series of which report."""
+    """Store one row for each slice and creative that counts in it.
+
+    Other tools can join their own creative-level data through this table and get the same groups as the reports.
+    """
     return written(Hierarchy.of(read_mapping(spark, source)).members(), output)
 
 
 def shared_studio_placements(spark: SparkSession, source: str) -> DataFrame:
-    """Find studio placements under several server IDs, which count fully in each report without a warning."""
+    """List the studio IDs that two or more servers claim, with the volume at stake.
+
+    Each of those servers' reports counts all of it, and the creative warnings need not show that.
+    """
     feeds = read_feeds(spark, source, (BUYER, STUDIO))
     return mapping_audit.shared_placements(mapping_clean(spark, source), feeds[BUYER], feeds[STUDIO])
 
 
 def miscounted_creatives(spark: SparkSession, source: str) -> DataFrame:
-    """Find the mapped creatives that the reports leave out or count more than once, and by how much."""
+    """List the mapped creatives that are not counted exactly once across all reports.
+
+    `excess_requested` is the volume by which each one inflates the buyer's side, or, if negative, shrinks it.
+    """
     hierarchy = Hierarchy.of(read_mapping(spark, source))
     return mapping_audit.miscounted_creatives(hierarchy, read_feed(spark, source, BUYER))
 
 
 def unmapped_feed_ids(spark: SparkSession, source: str) -> DataFrame:
-    """List the IDs that deliver in a feed but are missing from the mapping, and so from every report."""
+    """List the IDs that have usable rows but no mapping row, with their dates and volume.
+
+    No report includes them, so this is the to-do list for whoever keeps the mapping.
+    """
     return mapping_audit.unmapped_ids(mapping_clean(spark, source), read_feeds(spark, source))
 
 
 def silent_mapped_ids(spark: SparkSession, source: str) -> DataFrame:
-    """List the mapped IDs that their feed never reports: the usual cause of zero columns and 100% gaps."""
+    """List the IDs that have a mapping row but no usable feed row.
+
+    If `partner_active` is true, the campaign did run, and the ID is probably mistyped or its export is missing.
+    """
     return mapping_audit.silent_ids(mapping_clean(spark, source), read_feeds(spark, source))
 
 
 def id_repair_suggestions(spark: SparkSession, source: str) -> DataFrame:
-    """Suggest fixes for mistyped mapping IDs, by pairing them with nearly equal IDs that deliver unmapped."""
+    """Match silent mapped IDs to unmapped ones that differ only in case, by `.0` or by one character.
+
+    Each pair is a likely typo in the mapping, and `lead_sum` is the volume that fixing it would bring back.
+    """
     return similar_ids(written(mapping_audit.unmatched_ids(mapping_clean(spark, source), read_feeds(spark, source))))
 
 
 def mapping_components(spark: SparkSession, source: str) -> DataFrame:
-    """Find the tangles of a faulty mapping: all IDs tied together through shared creatives or placements."""
+    """Label every mapped ID with its component: all IDs that a chain of mapping rows connects to it.
+
+    In a sound mapping no component has more than one server ID.
+    """
     return components.id_components(mapping_clean(spark, source))
 
 
 def component_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Reconcile each set of linked IDs as one unit, so that totals add up even where the mapping conflicts."""
+    """Total the three lead metrics and their gaps per connected component of the mapping.
+
+    Every ID is in exactly one component, so unlike group totals these can be added up.
+    """
     return components.component_totals(mapping_clean(spark, source), read_feeds(spark, source))

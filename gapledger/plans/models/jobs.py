@@ -17,27 +17,44 @@ from gapledger.spec import SERVER, STUDIO
 
 
 def gap_day_effects(spark: SparkSession, source: str) -> DataFrame:
-    """Separate days on which the ad server was off for everyone from each placement's own steady bias."""
+    """Estimate for each day the factor by which the ad server's counts were off across all groups.
+
+    Each group's habitual loss is taken out first, so a factor far from 1 is an incident at the server.
+    """
     return day_factors(buyer_server_days(spark, source))
 
 
 def server_count_model(spark: SparkSession, source: str) -> DataFrame:
-    """Learn what the ad server usually counts for a group, to estimate the days that it did not report."""
+    """Fill in the server impressions of group days that the buyer reports and the server does not.
+
+    The estimates allow a provisional invoice. Every fifth day of the month is held out and returned too, to show
+    how good they are.
+    """
     return predict_impressions(buyer_server_days(spark, source))
 
 
 def breach_risk_model(spark: SparkSession, source: str, *, from_day: str = "2026-03-01") -> DataFrame:
-    """Predict for each day from `from_day` on which groups will show a buyer-to-server gap of over 10%."""
+    """Score each group day from `from_day` on by its chance of a buyer-to-server gap over 10%.
+
+    The score uses only earlier days, so it can direct checks before the figures come in.
+    """
     return predict_breaches(buyer_server_days(spark, source), from_day)
 
 
 def gap_profile_clusters(spark: SparkSession, source: str) -> DataFrame:
-    """Sort groups into five typical patterns of disagreement, so that similar faults are handled together."""
+    """Divide the groups into five clusters by four of their overall gaps.
+
+    Groups with the same fault disagree in the same way, so one look at a cluster can settle many of them.
+    """
     return cluster_groups(Alignment.of_inputs(Inputs.read(spark, source), by=()).per_group())
 
 
 def server_link_search(spark: SparkSession, source: str) -> DataFrame:
-    """Suggest which group an unmapped server ID belongs to, by the most similar daily delivery curve."""
+    """Match each unmapped server ID to the group without server data whose days rise and fall most like its own.
+
+    This finds missing links where the IDs look nothing alike. Only matches with a cosine of at least 0.9 are
+    returned.
+    """
     alignment = Alignment.of_inputs(Inputs.read(spark, source), skip=[STUDIO])
     unmapped = alignment.id_sums[SERVER].join(links(alignment.hierarchy.mapping, "server_id"), "server_id", "anti")
     return best_links(unmapped, alignment.per_group())

@@ -24,34 +24,58 @@ def reconcile_report(
     list_creatives: bool = True,
     folder_per_group: bool = False,
 ) -> DataFrame:
-    """Publish a whole reconciliation and return its report: each group's daily rows and grand total."""
+    """Run the full comparison, publish it as a stamped run and return the report.
+
+    The report has a detail row for each slice and day with a non-zero figure, then one total row per group. It is
+    the document that account teams take to a partner. `publishing.reconciliation` describes the run and its
+    options.
+    """
     delivery = Delivery(file_format, list_creatives, folder_per_group)
     return reconcile(spark, source, output, delivery=delivery).read("report")
 
 
 def reconcile_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write just the summary, in group order: each group's sources, totals and eight overall gaps."""
+    """Give the one-line-per-group overview without building the daily report.
+
+    Each group, with data or not, gets its position, its sources, its totals and eight rounded gaps. Days are summed
+    away before the first shuffle, so this is the cheap way to see where to look.
+    """
     totals = Alignment.of_inputs(Inputs.read(spark, source), by=()).all_group_totals()
     return written(report.in_group_order(report.summary(totals)), output)
 
 
 def reconcile_without_studio(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Reconcile buyer against server alone and return the summary, which then has no studio columns."""
+    """Publish a run for campaigns that use no studio, and return its summary.
+
+    A server group is then one series over all its creatives, and the summary has no studio columns.
+    """
     return reconcile(spark, source, output, feeds=(BUYER, SERVER)).read("summary").drop("group_pos")
 
 
 def reconcile_without_server(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Reconcile buyer against studio alone and return the report without the server's columns."""
+    """Publish a run before any ad server figures exist, and return its report.
+
+    Groups and slices stay as the mapping has them, so the rows line up with a later full run. The columns that need
+    the server are left out.
+    """
     return reconcile(spark, source, output, feeds=(BUYER, STUDIO)).read("report").drop(*columns_of(SERVER))
 
 
 def reconcile_without_buyer(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Reconcile studio against server alone and return the report without the buyer's columns."""
+    """Publish a run that holds only the studio against the ad server, and return its report.
+
+    This shows whether impressions go missing after the creative has loaded. The columns that need the buyer are
+    left out.
+    """
     return reconcile(spark, source, output, feeds=(SERVER, STUDIO)).read("report").drop(*columns_of(BUYER))
 
 
 def reconcile_with_trackers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write one summary per third-party ad server, each with that server in the server feed's place."""
+    """Summarise each group once per outside ad server, as if that one were the server feed.
+
+    Clients often bill by a tracker of their own. There is one row per tracker and group whose server ID it reports,
+    and each tracker's summary gets its own folder.
+    """
     inputs = Inputs.read(spark, source, (BUYER, STUDIO))
     summaries = trackers.summaries(inputs, read_trackers(spark, source))
     summaries = summaries.withColumn("tracker_folder", folder_name("tracker"))
@@ -59,10 +83,10 @@ def reconcile_with_trackers(spark: SparkSession, source: str, output: str | None
 
 
 def reconcile_csv_exports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Deliver a reconciliation wholly as CSV, inputs and outputs, and return the total rows as read back.
+    """Hand over inputs and results as CSV files, and return the total rows as read back from them.
 
-    The inputs are copied to `exports` under their export headers, and the run under `runs` is made from
-    those files, so a partner can check it against exactly what it was given.
+    The inputs are copied to `exports` under their export headers, and the run under `runs` is made from those
+    files, so a partner can check it against exactly what it was given.
     """
     folder = output_folder(spark, output)
     export_csv(spark, source, folder / "exports")
@@ -72,14 +96,22 @@ def reconcile_csv_exports(spark: SparkSession, source: str, output: str | None =
 
 
 def publish_report_run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish a run, or finish one that was stopped, and list its outputs with their sizes and dates."""
+    """Bring the newest run to completion, or start one, and return its table of contents.
+
+    This is the job for a scheduler, which may retry it blindly. It has one row per group report, for the summary
+    and for any warnings, with row counts and date ranges read from the files.
+    """
     return list_outputs(reconcile(spark, source, output, resume=True))
 
 
 def rerun_difference(
     spark: SparkSession, source: str, output: str | None = None, *, closing_day: str = "2026-03-01"
 ) -> DataFrame:
-    """Show which already reported days late rows have changed, by storing a run as of `closing_day` and a new one."""
+    """Tell which days before `closing_day` have moved since they were reported.
+
+    One run is stored as things stood when that day began, and one with all rows. Each group day that is new or has
+    other lead figures is returned with both versions, so that invoices can be put right.
+    """
     runs = output_folder(spark, output).path
     old = reconcile(spark, source, runs, delivery=None, received_before=closing_day)
     new = reconcile(spark, source, runs, delivery=None)
@@ -87,7 +119,11 @@ def rerun_difference(
 
 
 def aligned_slice_days(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write all three sources side by side per slice and day, with flags that tell a zero from no data."""
+    """Store the three feeds next to each other, one row per slice and day, partitioned by day.
+
+    It is the base table for dashboards. Unlike the report it keeps all-zero days, and a flag per feed tells whether
+    a 0 was delivered or filled in.
+    """
     days = Alignment.of_inputs(Inputs.read(spark, source)).per_slice()
     columns = [*GROUP, "studio_id", DAY, "server_id", *(feed.reported for feed in FEEDS), *METRICS]
     return written(days.selectExpr(*columns), output, partition_by=DAY)

@@ -14,20 +14,29 @@ from gapledger.storage.workspace import output_folder, written
 
 
 def workbook_reconcile_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Reconcile each valid workbook on its own, publish the results and return all group reports."""
+    """Treat every valid upload as a reconciliation of its own, publish them and return all their reports.
+
+    Rows carry their `workbook_id`. Rejected files are listed in the run and hold up nobody else's, and a run that
+    was stopped is continued.
+    """
     return reconcile_workbooks(spark, source, output).read("report")
 
 
 def workbook_reconcile_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the summaries of all valid workbooks as one table, whatever sheets and columns each has."""
+    """Put the group overviews of all valid uploads into one table.
+
+    There is one row per workbook and group. Sheets that a workbook lacks leave nulls, so uploads of any shape can
+    be scanned together.
+    """
     alignment = sheets.alignment(_stored_records(spark, source), by=())
     summaries = report.summary(alignment.all_group_totals(), sheets.WORKBOOK)
     return written(report.blank_unused_studio(summaries, alignment.hierarchy), output)
 
 
 def workbook_report_layout(spark: SparkSession, source: str) -> DataFrame:
-    """List the columns that each group's own report has, given its sources and the workbook's headers.
+    """Name the columns that are worth showing in each workbook group's report.
 
+    They follow from the group's blocks and from the optional headers that the file has.
     `WorkbookResults.read_group` returns a report in that layout.
     """
     records = _stored_records(spark, source)
@@ -45,12 +54,20 @@ def workbook_report_layout(spark: SparkSession, source: str) -> DataFrame:
 
 
 def workbook_cells(spark: SparkSession, source: str) -> DataFrame:
-    """Decode all readable workbooks into text cells that can be traced to file, sheet, row and column."""
+    """Flatten the known sheets of all readable uploads into one row per filled cell.
+
+    Each row has the cell's position and header, so that a doubtful figure can be followed back to where it was
+    typed.
+    """
     return sheets.cells(unpack(read_uploads(spark, source)))
 
 
 def workbook_validation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write every workbook's verdict to `verdicts`, and the rejected ones, files included, to `quarantine`."""
+    """Accept or reject each upload, naming the first sheet and header at fault.
+
+    All verdicts are written to `verdicts`. The rejected uploads go to `quarantine` with their bytes, to be sent
+    back.
+    """
     uploads, folder = read_uploads(spark, source), output_folder(spark, output)
     verdicts = sheets.verdicts(sheets.records(unpack(uploads, headers_only=True)))
     verdicts = written(verdicts, (folder / "verdicts").path)
@@ -60,12 +77,19 @@ def workbook_validation(spark: SparkSession, source: str, output: str | None = N
 
 
 def workbook_column_presence(spark: SparkSession, source: str) -> DataFrame:
-    """Record which feeds and counts each workbook supplied, before the missing ones silently become 0."""
+    """Tell for each readable upload and feed which sheet, date column and counts it has.
+
+    An absent count is read as 0 everywhere else, so this is the place to learn that a 100% gap is only a missing
+    header.
+    """
     return sheets.column_presence(unpack(read_uploads(spark, source), headers_only=True))
 
 
 def workbook_feed_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load the feed sheets of all valid workbooks into one typed daily table; a reload replaces a workbook."""
+    """Store the daily sums of every valid upload, one row per workbook, feed, ID and day.
+
+    Later analyses can then use the figures without opening a file. Loading an ID again replaces its rows.
+    """
     table = WorkbookDaily(output_folder(spark, output))
     table.load(read_uploads(spark, source))
     return table.read()
@@ -74,7 +98,11 @@ def workbook_feed_load(spark: SparkSession, source: str, output: str | None = No
 def workbook_latest_figures(
     spark: SparkSession, source: str, output: str | None = None, *, n_loads: int = 2
 ) -> DataFrame:
-    """Merge overlapping uploads into one daily table in which a later workbook replaces an earlier one's day."""
+    """Keep one figure per feed, ID and day: that of the newest upload which has it.
+
+    People upload the same weeks again with fixes, so adding workbooks up would count them several times. The
+    history is upserted in `n_loads` loads.
+    """
     table = LatestFigures(output_folder(spark, output))
     for load in equal_loads(read_uploads(spark, source), "uploaded_at", n_loads).values():
         table.upsert(load)
@@ -82,7 +110,10 @@ def workbook_latest_figures(
 
 
 def workbook_mapping_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Find the creatives that different workbooks put under different placements."""
+    """List the creatives on whose parents the uploads disagree, with what the newest one says.
+
+    Each team keeps its own copy of the mapping, and these are the rows where the copies have grown apart.
+    """
     return sheets.mapping_drift(sheets.records(unpack(read_uploads(spark, source))))
 
 

@@ -21,21 +21,30 @@ from gapledger.streaming.workbook_inbox import WorkbookInboxStream
 
 
 def stream_group_gaps(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep each group's daily lead metrics and gaps current while the three feeds stream in."""
+    """Maintain each group day's three lead metrics and their gaps from streams of the three feeds.
+
+    A broken placement then shows within one batch instead of at the next full run.
+    """
     job = GroupGapStream(output_folder(spark, output), read_mapping(spark, source))
     job.replay(_feeds_by_name(spark, source, FEEDS), "received_at")
     return job.read()
 
 
 def stream_deduped_daily(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep daily totals per creative in which a resent buyer row counts once, however late it comes again."""
+    """Maintain daily sums per creative from the buyer stream, counting identical rows only once.
+
+    This gives the buyer's figures free of resent files, however long after the original a copy comes.
+    """
     job = DedupedDailyStream(output_folder(spark, output), BUYER)
     job.replay(_feeds_by_name(spark, source, [BUYER]), "received_at")
     return job.read()
 
 
 def stream_server_overdue(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Alert once for each placement and day that ran but had no server figures within 72 hours of its start."""
+    """Raise one alert for each server ID and day that the buyer reported within 72 hours and the server did not.
+
+    The export can then be chased before the day is reconciled. A late row does not take an alert back.
+    """
     job = OverdueStream(output_folder(spark, output), read_mapping(spark, source))
     job.replay(_feeds_by_name(spark, source, [BUYER, SERVER]), "received_at")
     job.settle()
@@ -43,14 +52,21 @@ def stream_server_overdue(spark: SparkSession, source: str, output: str | None =
 
 
 def stream_mapping_warnings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep the list of creatives with conflicting parents current while mapping edits stream in."""
+    """Maintain the list of creatives with conflicting parents from the stream of mapping edits.
+
+    Whoever makes an edit sees at once whether it caused a conflict or resolved one.
+    """
     job = MappingWarningStream(output_folder(spark, output), read_mapping(spark, source))
     job.replay({"edits": read_table(spark, source, "mapping_edits")}, "edited_at")
     return job.read()
 
 
 def stream_workbook_inbox(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Reconcile each uploaded workbook once as it arrives, and keep a ledger of what each gave."""
+    """Publish the results of each upload as it streams in, and return the ledger.
+
+    The ledger has one row per workbook, with whether it was accepted and how many groups, reports, rows and
+    warnings it gave.
+    """
     job = WorkbookInboxStream(output_folder(spark, output))
     job.replay({"uploads": read_uploads(spark, source)}, "uploaded_at")
     return job.read()
