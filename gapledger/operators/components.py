@@ -1,6 +1,6 @@
 """Connected components of the mapping: all IDs that are tied together through shared rows.
 
-Every mapping row is first contracted to the group that it names. A sound mapping has no link left after
+Every mapping row is first reduced to the group that it names. A sound mapping has no link left after
 that, so only the tangles of a faulty one enter the loop. The loop is the alternating large-star and
 small-star method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), whose number
 of passes grows with the logarithm of a chain's length.

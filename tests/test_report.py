@@ -63,6 +63,11 @@ def test_a_day_is_hidden_only_if_every_metric_is_zero(spark, tmp_path):
     ]
 
 
+def test_a_report_may_consist_of_total_rows_alone(spark, tmp_path):
+    source = write_tables(tmp_path, id_mapping=MAPPING, server_feed=feed_rows((FIRST, "D1", 0, 0, 0, 0)))
+    assert rows_of(_report(Inputs.read(spark, source)), "group_key", "row_pos", "row_type") == [("D1", 1, "total")]
+
+
 def test_a_group_without_data_has_only_a_summary_row(tables):
     idle = _summary(Inputs.of(**tables))["server", "D3"]
     assert (idle.server_present, idle.studio_present, idle.buyer_present) == (False, True, True)

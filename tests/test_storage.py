@@ -45,6 +45,14 @@ def test_a_stopped_load_changes_nothing(table):
     assert table.log("seen", table.schema).count() == 2
 
 
+def test_a_revision_cannot_displace_a_partition_that_it_has_not_read(spark, table):
+    _add(table, Load("january"), {1: 5, 11: 7})
+    first, other = (spark.createDataFrame([(key, 1)], table.schema) for key in (2, 12))
+    with pytest.raises(ValueError, match="partition"):
+        table.rewrite(lambda stored: stored.union(other), touching=first)
+    assert dict(rows_of(table.read())) == {1: 5, 11: 7}
+
+
 def test_numbered_entries_are_counted_and_never_replaced(folder):
     for number in range(1, 11):
         assert folder.last_number() == number - 1
