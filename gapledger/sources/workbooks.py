@@ -8,7 +8,7 @@ columns are plain expressions and need no shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
-from functools import partial
+from dataclasses import dataclass
 from itertools import islice
 from typing import Any
 
@@ -58,22 +58,13 @@ def unpack(uploads: DataFrame, *, headers_only: bool = False) -> DataFrame:
     `headers` holds row 1 of each known sheet that the workbook has, and is null if the file is unreadable.
     """
     schema = T.StructType.fromDDL(_PIECE_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
-    aliases = Aliases.of(uploads.sparkSession)
-    sheet_names = dict(zip(_SHEETS, _SHEETS)) | {own: name for own, name in aliases.tables.items() if name in _SHEETS}
-    pieces_of = partial(_pieces, sheet_names=sheet_names, header_names=aliases.headers, headers_only=headers_only)
-
-    def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (upload for batch in batches for upload in batch.to_pylist())
-        pieces = (piece for upload in files for piece in pieces_of(upload))
-        while batch := list(islice(pieces, _PIECES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(batch, arrow_schema)
+    unpacker = _Unpacker(to_arrow_schema(schema), Aliases.of(uploads.sparkSession), headers_only)
 
     # Unpacking costs far more than moving the bytes, so a table of few files is spread over all cores.
     cores = uploads.sparkSession.sparkContext.defaultParallelism
     if len(uploads.inputFiles()) < cores:
         uploads = uploads.repartition(cores, F.col("workbook_id"))
-    return uploads.mapInArrow(unpack_batches, schema)
+    return uploads.mapInArrow(unpacker.batches, schema)
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:
@@ -86,25 +77,46 @@ def _as_uploads(files: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(
-    upload: Mapping[str, Any], sheet_names: Mapping[str, str], header_names: Mapping[str, str], headers_only: bool
-) -> Iterator[dict[str, Any]]:
-    outline = {name: upload[name] for name in ("workbook_id", "file_name", "uploaded_at")}
-    found = xlsx.read_sheets(upload["file_bytes"], sheet_names)
-    if found is None:
-        yield outline
-        return
-    sheets = {sheet_names[name]: rows for name, rows in found.items()}
-    outline["headers"] = [(name, _header_row(rows.pop(1, {}), header_names)) for name, rows in sheets.items()]
-    yield outline
-    if headers_only:
-        return
-    for name, rows in sheets.items():
-        remaining = ({"row_num": number, "cells": list(cells.items())} for number, cells in rows.items())
-        while sheet_rows := list(islice(remaining, _ROWS_PER_PIECE)):
-            yield {**outline, "sheet_name": name, "sheet_rows": sheet_rows}
-
-
-def _header_row(cells: Mapping[int, str], header_names: Mapping[str, str]) -> list[str | None]:
-    headers = (cells.get(number) for number in range(1, max(cells, default=0) + 1))
-    return [header_names.get(header, header) for header in headers]
+@dataclass(frozen=True)
+class _Unpacker:
+    """The part of `unpack` that runs inside a task."""
+
+    schema: pa.Schema
+    aliases: Aliases
+    headers_only: bool
+
+    def batches(self, uploads: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in uploads for upload in batch.to_pylist() for piece in self._pieces(upload))
+        position = self.schema.get_field_index("sheet_rows")
+        while batch := list(islice(pieces, _PIECES_PER_BATCH)):
+            outlines, sheet_rows = zip(*batch)
+            without_rows = pa.RecordBatch.from_pylist(list(outlines), self.schema)
+            yield without_rows.set_column(position, self.schema[position], pa.concat_arrays(sheet_rows))
+
+    def _pieces(self, upload: Mapping[str, Any]) -> Iterator[tuple[dict[str, Any], pa.Array]]:
+        """Each piece as its plain columns and its packed rows."""
+        names = dict(zip(_SHEETS, _SHEETS))
+        names |= {own: name for own, name in self.aliases.tables.items() if name in _SHEETS}
+        found = xlsx.read_sheets(upload["file_bytes"], names, self._sheet)
+        sheets = {names[own]: sheet for own, sheet in (found or {}).items()}
+
+        outline = {column: upload[column] for column in ("workbook_id", "file_name", "uploaded_at")}
+        outline["headers"] = None if found is None else [(name, headers) for name, (headers, _) in sheets.items()]
+        yield outline, self._packed({})
+        for name, (_, chunks) in sheets.items():
+            for chunk in chunks:
+                yield {**outline, "sheet_name": name}, chunk
+
+    def _sheet(self, rows: Iterator[xlsx.Row]) -> tuple[list[str | None], list[pa.Array]]:
+        """A sheet's headers, and its other rows packed as they are read, which takes a fraction of the memory."""
+        first_row, chunks = {}, []
+        while chunk := dict(islice(rows, _ROWS_PER_PIECE)):
+            first_row |= chunk.pop(1, {})
+            if chunk and not self.headers_only:
+                chunks.append(self._packed(chunk))
+        headers = (first_row.get(number) for number in range(1, max(first_row, default=0) + 1))
+        return [self.aliases.headers.get(header, header) for header in headers], chunks
+
+    def _packed(self, rows: Mapping[int, Mapping[int, str]]) -> pa.Array:
+        structs = [{"row_num": number, "cells": list(cells.items())} for number, cells in rows.items()]
+        return pa.array([structs], self.schema.field("sheet_rows").type)

@@ -12,12 +12,14 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from typing import TypeVar
 from xml.etree import ElementTree
 
-Rows = dict[int, dict[int, str]]
+Row = tuple[int, dict[int, str]]
+Sheet = TypeVar("Sheet")
 
 # What a file raises that is cut off, encrypted, of another format or damaged inside.
 _DAMAGE = (
@@ -38,12 +40,18 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-def read_sheets(content: bytes | None, wanted: Collection[str]) -> dict[str, Rows] | None:
-    """The non-empty cells of the `wanted` sheets, by lower-case name, row and column; None if unreadable."""
+def read_sheets(
+    content: bytes | None, wanted: Collection[str], gather: Callable[[Iterator[Row]], Sheet] = dict
+) -> dict[str, Sheet] | None:
+    """What `gather` makes of the rows of each `wanted` sheet, by lower-case name; None if the file is unreadable.
+
+    A row is its number and its non-empty cells by column. Damage can show up in the very last row, so nothing is
+    returned before all rows have been read.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
             book = _Book(archive)
-            return {name: dict(book.rows(part)) for name, part in book.sheets.items() if name in wanted}
+            return {name: gather(book.rows(part)) for name, part in book.sheets.items() if name in wanted}
     except _DAMAGE:
         return None
 
@@ -67,7 +75,7 @@ class _Book:
         self._strings = [_rich_text(item) for item in self._tree(by_kind.get("sharedStrings"))]
         self._date_styles = _date_styles(self._tree(by_kind.get("styles")))
 
-    def rows(self, part: str) -> Iterator[tuple[int, dict[int, str]]]:
+    def rows(self, part: str) -> Iterator[Row]:
         """A row or cell that does not state its position follows the one before it."""
         row_num = 0
         with self._archive.open(part) as stream:
