@@ -73,6 +73,13 @@ def bridge_join(bridge: DataFrame, figures: DataFrame, on: Sequence[str]) -> Dat
     return balanced_join(bridge, figures, on)
 
 
+def lookup_join(many: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join a table with one row per key: by broadcast if it measures small, else with salt."""
+    if fits_broadcast(few):
+        return many.join(F.broadcast(few), list(on), "left")
+    return balanced_join(many, few, on, "left")
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a flat table, which runs a job, and compare its size with the session's broadcast threshold."""
     threshold = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

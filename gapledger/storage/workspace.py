@@ -42,7 +42,12 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def output_folder(spark: SparkSession, output: str | None) -> Location:
     """The folder that the caller chose for a job's output, or else a new one in the shared folder."""
-    return Location(spark, str(output)) if output else shared_folder(spark) / f"gapledger-{uuid.uuid4().hex}"
+    return Location(spark, str(output)) if output else shared_folder(spark) / "gapledger-outputs" / uuid.uuid4().hex
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new folder for intermediate data. It is filed by application, and can expire once that has ended."""
+    return shared_folder(spark) / "gapledger-scratch" / spark.sparkContext.applicationId / uuid.uuid4().hex
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -66,6 +71,11 @@ def written(frame: DataFrame, output: str | None = None, *, partition_by: str |
     return spark.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once, into a scratch table."""
+    return written(frame, scratch_folder(frame.sparkSession).path)
+
+
 def read_folders(spark: SparkSession, schema: str, folders: Sequence[Location]) -> DataFrame:
     """The rows of some Parquet folders as one table, which is empty if there are none."""
     if not folders:
