@@ -10,7 +10,7 @@ from gapledger.operators.report import Reports
 from gapledger.publishing.reconciliation import Delivery, compare_runs, list_outputs, read_group, reconcile
 from gapledger.publishing.workbooks import reconcile_workbooks
 from gapledger.session import build_session
-from gapledger.sources.tables import InputError, Inputs
+from gapledger.sources.tables import Days, InputError, Inputs
 from gapledger.spec import BUYER, SERVER, STUDIO
 from gapledger.storage.runs import Run, RunError, finished_runs
 
@@ -19,6 +19,7 @@ __all__ = [
     "SERVER",
     "STUDIO",
     "Alignment",
+    "Days",
     "Delivery",
     "Hierarchy",
     "InputError",

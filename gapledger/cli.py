@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,9 @@ from gapledger.plans.models import jobs as models
 from gapledger.plans.reconciliation import jobs as reconciliation
 from gapledger.plans.workbooks import jobs as workbooks
 from gapledger.session import build_session
-from gapledger.sources.tables import InputError
+from gapledger.sources.aliases import ALIASES_SETTING
+from gapledger.sources.tables import Days, InputError
+from gapledger.storage.location import Location
 from gapledger.storage.runs import RunError
 from gapledger.storage.workspace import written
 from gapledger.streaming import jobs as streaming
@@ -26,34 +29,40 @@ Job = Callable[..., DataFrame]
 _JOB_MODULES = (reconciliation, workbooks, feeds, mapping, gaps, incremental, streaming, models)
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run one job. One that has no outputs of its own gets its result written to `output` as Parquet."""
-    parser = _parser()
+    jobs = all_jobs(modules)
+    parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
-    job, result_folder = all_jobs()[options.pop("job")], options.pop("result")
+    job, result_folder = jobs[options.pop("job")], options.pop("result")
+    parameters, spark = inspect.signature(job).parameters, build_session()
+    if "days" in parameters:
+        options["days"] = Days(*map(options.pop, ("first_day", "last_day", "date_format")))
+    if "alias_file" not in parameters and (alias_file := options.pop("alias_file")):
+        spark.conf.set(ALIASES_SETTING, Location(spark, alias_file).read_text())
     try:
-        result = job(build_session(), **options)
+        result = job(spark, **options)
         if result_folder:
             written(result, result_folder)
     except (InputError, RunError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One command per job, with an option for each of its keyword-only parameters."""
     parser = argparse.ArgumentParser(prog="gapledger")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("source", help="the folder with the inputs")
@@ -63,12 +72,18 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--result", help="a new folder for the table that the job returns")
         else:
             command.add_argument("result", metavar="output", help="a new folder for the result")
+        command.add_argument("--alias-file", help="a JSON file of other names for sheets, tables and headers")
         for parameter in parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                default = parameter.default
-                is_switch = isinstance(default, bool)
-                kind = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": type(default)}
-                command.add_argument(
-                    "--" + parameter.name.replace("_", "-"), default=default, help="default: %(default)s", **kind
-                )
+            if parameter.kind is parameter.KEYWORD_ONLY and parameter.name != "alias_file":
+                _add_option(command, parameter.name, parameter.default)
     return parser
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    if isinstance(default, Days):
+        command.add_argument("--first-day", help="leave out earlier days; yyyy-MM-dd")
+        command.add_argument("--last-day", help="leave out later days; yyyy-MM-dd")
+        command.add_argument("--date-format", action="append", default=[], help="a further spelling, as d-MMM-yyyy")
+    else:
+        kind = {"action": argparse.BooleanOptionalAction} if isinstance(default, bool) else {"type": type(default)}
+        command.add_argument("--" + name.replace("_", "-"), default=default, help="default: %(default)s", **kind)

@@ -6,6 +6,8 @@ one cheap test and leaves trimming and the full pattern to the few cells that fa
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,19 @@ _PLAIN_DAY = rf"\A[12]\d\d\d-\d\d-\d\d{_END_OF_DAY}"
 _YEAR_FIRST = rf"\A{_PADDING}(?!0000)(\d\d\d\d-\d\d?-\d\d?){_END_OF_DAY}"
 _MONTH_FIRST = rf"\A{_PADDING}(\d\d?)/(\d\d?)/(\d\d\d\d){_END_OF_DAY}"
 
+_MONTHS = "january february march april may june july august september october november december".split()
+_DATE_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "M": r"\d\d?",
+    "MM": r"\d\d",
+    "MMM": f"(?i:{'|'.join(month[:3] for month in _MONTHS)})",
+    "MMMM": f"(?i:{'|'.join(_MONTHS)})",
+    "d": r"\d\d?",
+    "dd": r"\d\d",
+}
+
+DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+
 _TEXT = T.StringType()
 
 
@@ -52,7 +67,7 @@ def to_day(column: str, data_type: T.DataType = _TEXT) -> Column:
 
     Whatever follows a space or a `T` is ignored, so a zone offset never moves a row to another day.
     """
-    if isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+    if isinstance(data_type, DATE_TYPES):
         return F.expr(f"date({column})")
     text = f"string({column})"
     year_first = f"regexp_replace({text}, r'{_MONTH_FIRST}', '$3-$1-$2')"
@@ -61,6 +76,26 @@ def to_day(column: str, data_type: T.DataType = _TEXT) -> Column:
                       ELSE nullif(regexp_extract({year_first}, r'{_YEAR_FIRST}'), '') END AS DATE)""")
 
 
+def to_day_as(column: str, date_format: str) -> Column:
+    """The day written in a cell in one further format, by the same rules as `to_day`; null if there is none.
+
+    A format has `yyyy`, a month and a day, with signs or spaces between them. `M` and `d` are one or two digits,
+    `MM` and `dd` exactly two, and `MMM` and `MMMM` an English month's short or full name in any letter case.
+    """
+    pieces = [match[0] for match in re.finditer(r"(?s)(.)\1*", date_format)]
+    fields = [piece for piece in pieces if piece.isalpha()]
+    if sorted(field[0] for field in fields) != ["M", "d", "y"] or not set(fields) <= set(_DATE_FIELDS):
+        raise ValueError(f"'{date_format}' must have a year, a month and a day out of {', '.join(_DATE_FIELDS)}")
+    pattern = "".join(f"({_DATE_FIELDS[piece]})" if piece in fields else re.escape(piece) for piece in pieces)
+    parts = {}
+    for group, field in enumerate(fields, 1):
+        part = F.regexp_extract(F.col(column).cast("string"), rf"\A{_PADDING}{pattern}{_END_OF_DAY}", group)
+        if field.startswith("MMM"):
+            part = F.array_position(F.lit([month[:3] for month in _MONTHS]), F.lower(part.substr(1, 3)))
+        parts[field[0]] = part
+    return F.concat_ws("-", parts["y"], parts["M"], parts["d"]).try_cast("date")
+
+
 def to_number(column: str, data_type: T.DataType = _TEXT) -> Column:
     """The cell as a double if it is a finite decimal number, else null."""
     return F.expr(_number(column, data_type))

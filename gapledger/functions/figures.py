@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,10 +35,15 @@ def gross_columns(feeds: Iterable[Feed] = FEEDS) -> dict[str, Column]:
 def breaches(base: str, other: str, limit_pct: Column | float) -> Column:
     """Whether the gap exceeds the limit in either direction; null where there is no gap.
 
-    The test multiplies instead of dividing, so a gap exactly at the limit is never taken for a breach.
+    The test multiplies instead of dividing, so whole counts exactly at the limit are never taken for a breach.
+    A fixed limit is first reduced to lowest terms: for 10%, ten times the difference must exceed the base.
     """
+    if isinstance(limit_pct, Column):
+        allowed, per = limit_pct, 100
+    else:
+        allowed, per = map(float, (Fraction(str(limit_pct)) / 100).as_integer_ratio())
     size = F.abs(base)
-    return F.when(size != 0, F.abs(F.col(base) - F.col(other)) * 100 > size * limit_pct)
+    return F.when(size != 0, F.abs(F.col(base) - F.col(other)) * per > size * allowed)
 
 
 def differs(first: str, second: str) -> Column:

@@ -9,43 +9,60 @@ from gapledger.functions.figures import gross_columns, sums
 from gapledger.functions.periods import PERIOD_START
 from gapledger.operators.corrections import SERVER_DAY_SCHEMA, corrected_days, feed_days, restated
 from gapledger.operators.feeds import unusable_rows, usable_rows
+from gapledger.sources.loads import RECEIPT_SCHEMA, not_yet_taken, receipt
 from gapledger.spec import DAY, SERVER, Feed, typed
 from gapledger.storage.location import Location
-from gapledger.storage.stored_table import Load, StoredTable
+from gapledger.storage.stored_table import StoredTable
 from gapledger.storage.workspace import checkpointed
 
 _CORRECTION_SCHEMA = f"correction_id BIGINT, {typed(SERVER.cells, 'STRING')}, issued_at TIMESTAMP_NTZ"
+_TAKEN = "taken"
 
 
 class FeedDaily:
-    """One row per ID and day of a feed. Each load adds to the days it has, however old they are."""
+    """One row per ID and day of a feed. Each load adds to the days it has, however old they are.
+
+    A load's `row_ord` values take effect together with its sums, so no row is ever added twice or passed over.
+    """
 
     def __init__(self, folder: Location, feed: Feed):
         self._feed = feed
         self._table = StoredTable(
             folder,
             f"""{feed.id_column} STRING, {DAY} DATE, n_rows BIGINT, {typed(feed.counts, "DOUBLE")},
-                n_loads BIGINT, last_received_at TIMESTAMP_NTZ""",
+                months ARRAY<DATE>, last_received_at TIMESTAMP_NTZ""",
             partition=PERIOD_START["week"],
         )
 
-    def add_load(self, name: str, raw: DataFrame) -> None:
-        """Add raw feed rows, unless a load of this name is already in the table."""
-        rows = usable_rows(raw, self._feed).selectExpr(
-            "*", "1L AS n_rows", "1L AS n_loads", "received_at AS last_received_at"
-        )
-        days = self._added(rows).withColumn("n_loads", F.lit(1))
-        self._table.merge(days, self._added, Load(name))
-
-    def finished_loads(self) -> list[str]:
-        return self._table.load_names()
+    def new_rows(self, raw: DataFrame) -> DataFrame:
+        """The raw feed rows that no load has brought yet."""
+        return _new_rows(self._table, raw)
+
+    def add_load(self, raw: DataFrame) -> None:
+        """Add those of the raw feed rows that are new."""
+        fresh = self.new_rows(raw)
+        if not fresh.isEmpty():
+            days = (
+                usable_rows(fresh, self._feed)
+                .groupBy(self._feed.id_column, DAY, F.expr("array(trunc(date(received_at), 'month')) AS months"))
+                .agg(
+                    F.expr("count(*) AS n_rows"),
+                    *sums(self._feed.counts),
+                    F.expr("max(received_at) AS last_received_at"),
+                )
+            )
+            self._table.merge(days, self._added, logs={_TAKEN: receipt(fresh, "row_ord")})
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """The days, with `n_loads`: in how many calendar months their rows arrived."""
+        days = self._table.read().withColumn("months", F.expr("bigint(size(months))"))
+        return days.withColumnRenamed("months", "n_loads")
 
     def _added(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self._feed.id_column, DAY).agg(
-            *sums(["n_rows", *self._feed.counts, "n_loads"]), F.expr("max(last_received_at) AS last_received_at")
+            *sums(["n_rows", *self._feed.counts]),
+            F.expr("array_distinct(flatten(collect_list(months))) AS months"),
+            F.expr("max(last_received_at) AS last_received_at"),
         )
 
 
@@ -55,16 +72,28 @@ class CorrectedServerDaily:
     def __init__(self, folder: Location):
         self._table = StoredTable(folder, SERVER_DAY_SCHEMA, partition=PERIOD_START["week"])
 
-    def add_feed_load(self, name: str, raw: DataFrame) -> None:
-        """Add raw feed rows, unless a load of this name is already in the table. Corrections stay in force."""
-        self._table.merge(feed_days(raw), restated, Load(name))
+    def add_feed_load(self, raw: DataFrame) -> None:
+        """Add the raw feed rows whose `row_ord` is new. Corrections stay in force."""
+        fresh = _new_rows(self._table, raw)
+        if not fresh.isEmpty():
+            self._table.merge(feed_days(fresh), restated, logs={_TAKEN: receipt(fresh, "row_ord")})
+
+    def replace_feed(self, raw: DataFrame) -> None:
+        """Sum a whole feed anew, if its rows have no `row_ord` to know them by. Corrections stay in force."""
+
+        def with_feed(days: DataFrame) -> DataFrame:
+            corrected = days.where("correction_id IS NOT NULL").withColumn("feed_impressions", F.expr("double(NULL)"))
+            return restated(corrected.unionByName(feed_days(raw)))
+
+        self._table.rewrite(with_feed)
 
     def apply_corrections(self, raw: DataFrame) -> None:
         """Upsert corrections, in any order. One that was delivered before is skipped."""
         known = self._table.log("delivered", "correction_id BIGINT")
         fresh = checkpointed(raw.distinct().join(known, "correction_id", "anti"))
         logs = {"delivered": fresh.select("correction_id"), "set_aside": unusable_rows(fresh, SERVER)}
-        self._table.merge(corrected_days(fresh), restated, logs=logs)
+        if not fresh.isEmpty():
+            self._table.merge(corrected_days(fresh), restated, logs=logs)
 
     def set_aside(self) -> DataFrame:
         """The corrections that lack an ID or a day, with the reason."""
@@ -78,3 +107,7 @@ class CorrectedServerDaily:
             .selectExpr("server_id", DAY, origin, "correction_id", "n_corrections", "feed_impressions", *SERVER.counts)
             .withColumns(gross_columns([SERVER]))
         )
+
+
+def _new_rows(table: StoredTable, raw: DataFrame) -> DataFrame:
+    return not_yet_taken(raw, "row_ord", table.log(_TAKEN, RECEIPT_SCHEMA))

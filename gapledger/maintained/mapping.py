@@ -17,7 +17,7 @@ from gapledger.operators.mapping import with_group
 from gapledger.spec import GROUP, ID_COLUMNS, MAIN_GAP, Feed, typed
 from gapledger.storage.location import Location
 from gapledger.storage.stored_table import Load, StoredTable
-from gapledger.storage.workspace import written
+from gapledger.storage.workspace import stored
 
 
 class StoredMapping:
@@ -32,9 +32,9 @@ class StoredMapping:
         """Merge edited states. They may come in any order and any number of times."""
         self._table.merge(latest_states(states), latest_states, load)
 
-    def states(self) -> DataFrame:
-        """Every row's last state, deletions included."""
-        return self._table.read()
+    def states(self, near: DataFrame | None = None) -> DataFrame:
+        """Every row's last state, deletions included; or only those that share a partition with a row of `near`."""
+        return self._table.read(near)
 
     def read(self) -> DataFrame:
         """The rows that have an ID, with their group and the edit that decided them."""
@@ -51,7 +51,7 @@ class StoredSummary:
     def __init__(self, folder: Location, feeds: Mapping[Feed, DataFrame]):
         self._table = StoredTable(folder, f"{typed(GROUP, 'STRING')}, {typed(COMPARED, 'DOUBLE')}")
         self._supplied = list(feeds)
-        self._id_totals = written(lead_rows(feeds).groupBy("feed", "feed_id").agg(F.expr("sum(lead) AS lead")))
+        self._id_totals = stored(lead_rows(feeds).groupBy("feed", "feed_id").agg(F.expr("sum(lead) AS lead")))
 
     def start_from(self, mapping: DataFrame) -> None:
         """Fill the table for a clean mapping, if that has not been done yet."""
@@ -59,13 +59,13 @@ class StoredSummary:
 
     def refresh(self, mapping: DataFrame) -> DataFrame:
         """Insert, update and delete groups to match a clean mapping, and return how each group fared."""
-        changes = written(lead_changes(self.read(), self._figures(mapping), GROUP))
+        changes = stored(lead_changes(self.read(), self._figures(mapping), GROUP))
         outdated = changes.where("change_kind <> 'same'")
         upserts = outdated.where("change_kind <> 'removed'").selectExpr(
             *GROUP, *(f"new_{name} AS {name}" for name in COMPARED)
         )
         if not outdated.isEmpty():
-            self._table.rewrite(lambda stored: stored.join(outdated, list(GROUP), "anti").unionByName(upserts))
+            self._table.rewrite(lambda rows: rows.join(outdated, list(GROUP), "anti").unionByName(upserts))
         return changes
 
     def read(self) -> DataFrame:

@@ -13,26 +13,36 @@ from gapledger.storage.location import Location
 from gapledger.storage.stored_table import StoredTable
 
 _FEED_DAY = f"feed STRING, feed_id STRING, {DAY} DATE"
+_WORKBOOKS_PER_SHELF = 10_000
 
 
 class WorkbookDaily:
-    """One row per valid workbook, feed, ID and day. Workbooks with neighbouring IDs share a partition."""
+    """One row per valid workbook, feed, ID and day.
+
+    Each load puts its workbooks on new *shelves* of some thousands each, which are the table's partitions. An
+    old shelf is rewritten only if a workbook on it is loaded again.
+    """
 
     def __init__(self, folder: Location):
-        self._table = StoredTable(
-            folder,
-            f"workbook_id BIGINT, {_FEED_DAY}, n_rows BIGINT, {typed(COUNTS, 'DOUBLE')}",
-            partition="pmod(workbook_id DIV 10000, 256)",
-        )
+        schema = f"workbook_id BIGINT, {_FEED_DAY}, n_rows BIGINT, {typed(COUNTS, 'DOUBLE')}, shelf BIGINT"
+        self._table = StoredTable(folder, schema, partition="shelf")
 
     def load(self, uploads: DataFrame) -> None:
         """Load workbooks. Whatever the table held for their IDs is replaced."""
-        loaded = uploads.select("workbook_id")
-        days = _daily_figures(uploads).drop("uploaded_at")
-        self._table.rewrite(lambda stored: stored.join(loaded, "workbook_id", "anti").unionByName(days), loaded)
+        loaded, n_old = uploads.select("workbook_id"), self._table.notes().get("n_shelves", 0)
+        n_new = loaded.count() // _WORKBOOKS_PER_SHELF + 1
+        shelf = F.expr(f"{n_old} + pmod(xxhash64(workbook_id), {n_new}) AS shelf")
+        days = _daily_figures(uploads).drop("uploaded_at").select("*", shelf)
+        earlier = self._table.log("shelved", "workbook_id BIGINT, shelf BIGINT").join(loaded, "workbook_id", "semi")
+        self._table.rewrite(
+            lambda stored: stored.join(loaded, "workbook_id", "anti").unionByName(days),
+            touching=earlier.groupBy("workbook_id").agg(F.expr("max(shelf) AS shelf")),
+            logs={"shelved": loaded.select("*", shelf)},
+            notes={"n_shelves": n_old + n_new},
+        )
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("shelf")
 
 
 class LatestFigures:

@@ -11,14 +11,12 @@ from gapledger.functions.figures import breaches, gap_pct
 from gapledger.spec import DAY, GROUP, MAIN_GAP
 from gapledger.storage.workspace import checkpointed
 
-_MIN_CASES_PER_OUTCOME = 20
-
 
 def predict_breaches(group_days: DataFrame, from_day: str, limit_pct: float = 10) -> DataFrame:
     """One row per case from `from_day` on, with its `risk` by a logistic regression on the cases before.
 
-    A case is a group day with a gap that follows a day with a gap. With too few training cases, the risk is
-    the group's own breach rate so far.
+    A case is a group day with a gap that follows a day with a gap. The regression is fitted on any
+    number of cases. Only without both outcomes is there no fit, and the risk is the group's breach rate so far.
     """
     cases = checkpointed(_cases(group_days, limit_pct))
     is_training = F.col(DAY) < F.lit(from_day).cast("date")
@@ -65,7 +63,7 @@ def _cases(group_days: DataFrame, limit_pct: float) -> DataFrame:
 
 def _fitted_risk(training: DataFrame) -> Column:
     outcomes = training.selectExpr("count_if(breached)", "count_if(NOT breached)").first()
-    if min(outcomes) < _MIN_CASES_PER_OUTCOME:
+    if not all(outcomes):
         return F.col("rate_so_far")
     learner = LogisticRegression(regParam=1 / sum(outcomes), maxIter=25, tol=1e-4)
     model = learner.fit(training.select("label", array_to_vector("features").alias("features")))

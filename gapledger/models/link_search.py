@@ -1,9 +1,10 @@
 """Find the group that an unmapped server ID belongs to, by the shape of their daily delivery.
 
-Curves are hashed with random hyperplanes (Charikar, "Similarity Estimation Techniques from Rounding
-Algorithms", 2002), and only those that share a bucket are compared. No pairs are ever written out: a task
-scores a bucket with one matrix product and keeps each seeker's best. A large bucket is cut into tiles of
-bounded size, all of which are scored, so no candidate is dropped for being in a crowd.
+The candidates' curves are sorted into cells around centres that k-means finds, about the square root of their
+number (the inverted file of Jégou et al., "Product Quantization for Nearest Neighbor Search", 2011). A seeker
+is scored exactly, but only in its few nearest cells; how many that takes is measured on a sample of seekers.
+No pairs are ever written out: a task scores a cell with one matrix product and keeps each seeker's best. A large
+cell is cut into tiles of bounded size, all of which are scored, so no candidate is dropped for being in a crowd.
 """
 
 from __future__ import annotations
@@ -25,9 +26,13 @@ from gapledger.storage.workspace import checkpointed
 _CURVE_SCHEMA = "is_seeker BOOLEAN, level STRING, key STRING, curve ARRAY<STRUCT<day: INT, value: DOUBLE>>"
 _MATCH_SCHEMA = "server_id STRING, group_level STRING, group_key STRING, curve_similarity DOUBLE"
 
-# A matrix product is far cheaper than a shuffle, so few large buckets beat many small ones.
-_CANDIDATES_PER_BUCKET = 64
-_MIN_BITS = 4
+# These bound all that is fetched or sent to every task: the centres, their training curves and the trial seekers.
+_MAX_CELLS, _CURVES_PER_CENTRE, _TRIAL_SEEKERS = 4096, 10, 500
+# For choosing cells, days that lie this far apart share a dimension.
+_DIMENSIONS = 366
+_ROWS_PER_PRODUCT = 1000
+# A match counts as found if it is this close to the seeker's best.
+_TOLERANCE = 0.005
 
 
 def best_links(
@@ -36,7 +41,7 @@ def best_links(
     *,
     min_similarity: float = 0.9,
     min_days: int = 7,
-    miss_chance: float = 0.005,
+    recall: float = 0.98,
     tile_size: int = 2_000,
 ) -> DataFrame:
     """For each unmapped server ID, the group without server data whose curve has the highest cosine with its own.
@@ -44,21 +49,15 @@ def best_links(
     Args:
         unmapped_days: `server_impressions` per unmapped `server_id` and day.
         min_days: Curves with fewer non-zero days take no part.
-        miss_chance: The chance of overlooking a pair at exactly `min_similarity`; for closer pairs it is less.
+        recall: The share of the trial seekers with a match for which the search must find it.
         tile_size: How many curves of each side one matrix product takes, on average.
     """
     seekers = as_curves(unmapped_days.where("server_impressions <> 0"), ["server_id"], "server_impressions")
     seekers = seekers.selectExpr("true AS is_seeker", "'server' AS level", "server_id AS key", "curve")
     curves = checkpointed(stacked([seekers, _candidates(group_days)]).where(F.size("curve") >= min_days))
-
-    n_buckets = max(curves.where("NOT is_seeker").count() / _CANDIDATES_PER_BUCKET, 1)
-    n_bits = max(math.ceil(math.log2(n_buckets)), _MIN_BITS)
-    same_bucket = (1 - math.acos(min_similarity) / math.pi) ** n_bits
-    n_bands = math.ceil(math.log(miss_chance) / math.log1p(-same_bucket))
-
     matches = (
-        _in_tiles(_in_buckets(curves, n_bits, n_bands), tile_size)
-        .groupBy("bucket", "seeker_tile", "candidate_tile")
+        _in_tiles(in_cells(curves, min_similarity, recall), tile_size)
+        .groupBy("cell", "seeker_tile", "candidate_tile")
         .applyInArrow(_best_in_tile, _MATCH_SCHEMA)
         .where(F.col("curve_similarity") >= min_similarity)
     )
@@ -66,6 +65,25 @@ def best_links(
     return best.select("server_id", "best.group_level", "best.group_key", "best.curve_similarity")
 
 
+def in_cells(curves: DataFrame, min_similarity: float, recall: float) -> DataFrame:
+    """Each candidate with its own `cell`, and each seeker once for every cell in which it is scored."""
+    candidates = curves.where("NOT is_seeker")
+    trials, n_candidates = _sample(curves.where("is_seeker"), _TRIAL_SEEKERS), candidates.count()
+    if not len(trials) or not n_candidates:
+        return curves.limit(0).withColumn("cell", F.lit(0))
+    n_cells = min(math.isqrt(4 * n_candidates), _MAX_CELLS)
+    centres = _k_means(_folded(_sample(candidates, _CURVES_PER_CENTRE * n_cells)), n_cells)
+    n_probes = _probes_needed(trials, candidates, centres, min_similarity, recall)
+
+    def add_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_pieces(batches):
+            nearest = zip(_nearest_first(batch["curve"], centres), batch["is_seeker"].to_pylist())
+            yield batch.append_column("cells", pa.array([row[: n_probes if seeks else 1] for row, seeks in nearest]))
+
+    placed = checkpointed(curves.mapInArrow(add_cells, f"{_CURVE_SCHEMA}, cells ARRAY<BIGINT>"))
+    return placed.withColumn("cell", F.explode("cells")).drop("cells")
+
+
 def _candidates(group_days: DataFrame) -> DataFrame:
     """The buyer curves of the groups that the server never reports. Of curves of one shape, one stands for all."""
     unreported = group_days.withColumn("served", F.bool_or("server_reported").over(Window.partitionBy(*GROUP)))
@@ -79,32 +97,73 @@ def _candidates(group_days: DataFrame) -> DataFrame:
     )
 
 
-def _in_buckets(curves: DataFrame, n_bits: int, n_bands: int) -> DataFrame:
-    """Each curve once per band, with its `bucket`: the band and the side of each of the band's hyperplanes.
+def _sample(curves: DataFrame, size: int) -> pa.Array:
+    return curves.orderBy(F.xxhash64("level", "key")).limit(size).toArrow()["curve"].combine_chunks()
 
-    A day's share of all hyperplanes is drawn with that day as the seed, so tasks agree without any shared state.
-    """
 
-    def add_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            calendar, matrix = matrix_of(batch["curve"])
-            seeds = calendar.astype(np.uint32)
-            planes = [np.random.default_rng(seed).standard_normal(n_bands * n_bits) for seed in seeds]
-            sides = (matrix @ np.array(planes) > 0).reshape(-1, n_bands, n_bits)
-            buckets = sides @ (1 << np.arange(n_bits)) + (np.arange(n_bands) << n_bits)
-            yield batch.append_column("buckets", pa.array(list(buckets)))
+def _k_means(points: np.ndarray, n_centres: int) -> np.ndarray:
+    centres = points[:n_centres].copy()
+    for _ in range(8):
+        pieces = np.array_split(points, len(points) // _ROWS_PER_PRODUCT + 1)
+        nearest = np.concatenate([(piece @ centres.T).argmax(axis=1) for piece in pieces])
+        centres *= 1e-6
+        np.add.at(centres, nearest, points)
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-30)
+    return centres
+
+
+def _probes_needed(
+    trials: pa.Array, candidates: DataFrame, centres: np.ndarray, min_similarity: float, recall: float
+) -> int:
+    """Score the trial seekers against all candidates, and see in how many cells each has to look for its match."""
+    ranks = _nearest_first(trials, centres).argsort(axis=1)
+
+    def best_by_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full(ranks.shape[::-1], -1.0)
+        for batch in _in_pieces(batches):
+            _, units = _unit_matrix(pa.concat_arrays([trials.cast(batch["curve"].type), batch["curve"]]))
+            cells = _nearest_first(batch["curve"], centres)[:, 0]
+            np.maximum.at(best, cells, units[len(trials) :] @ units[: len(trials)].T)
+        cell, trial = np.nonzero(best >= np.maximum(best.max(axis=0) - _TOLERANCE, min_similarity))
+        yield pa.record_batch({"trial": trial, "rank": ranks[trial, cell], "similarity": best[cell, trial]})
 
-    hashed = checkpointed(curves.mapInArrow(add_buckets, f"{_CURVE_SCHEMA}, buckets ARRAY<BIGINT>"))
-    return hashed.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    scores = candidates.select("curve").mapInArrow(best_by_cell, "trial BIGINT, rank BIGINT, similarity DOUBLE")
+    scores = scores.groupBy("trial", "rank").agg(F.expr("max(similarity) AS similarity"))
+    scores = scores.withColumn("best", F.max("similarity").over(Window.partitionBy("trial")))
+    needed = scores.where(f"similarity >= best - {_TOLERANCE}").groupBy("trial").agg(F.min("rank") + 1).collect()
+    return int(np.quantile([count for _, count in needed] or [1], recall, method="higher"))
+
+
+def _nearest_first(curves: pa.Array, centres: np.ndarray) -> np.ndarray:
+    return np.argsort(-_folded(curves) @ centres.T, axis=1, kind="stable")
+
+
+def _folded(curves: pa.Array) -> np.ndarray:
+    calendar, units = _unit_matrix(curves)
+    folded = np.zeros((_DIMENSIONS, len(curves)))
+    np.add.at(folded, calendar % _DIMENSIONS, units.T)
+    return folded.T
+
+
+def _unit_matrix(curves: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    calendar, matrix = matrix_of(curves)
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return calendar, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _in_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_PER_PRODUCT):
+            yield batch.slice(start, _ROWS_PER_PRODUCT)
 
 
 def _in_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Lay a grid over each bucket that has both sides, so that each of its pairs meets in exactly one tile."""
-    grids = entries.groupBy("bucket").agg(
+    """Lay a grid over each cell that has both sides, so that each of its pairs meets in exactly one tile."""
+    grids = entries.groupBy("cell").agg(
         F.expr(f"ceil(count_if(is_seeker) / {tile_size}) AS n_seeker_tiles"),
         F.expr(f"ceil(count_if(NOT is_seeker) / {tile_size}) AS n_candidate_tiles"),
     )
-    tiles = balanced_join(entries, grids.where("n_seeker_tiles > 0 AND n_candidate_tiles > 0"), ["bucket"])
+    tiles = balanced_join(entries, grids.where("n_seeker_tiles > 0 AND n_candidate_tiles > 0"), ["cell"])
     for side, is_own_side in (("seeker", "is_seeker"), ("candidate", "NOT is_seeker")):
         own, every = f"array(pmod(xxhash64(key), n_{side}_tiles))", f"sequence(0L, n_{side}_tiles - 1)"
         tiles = tiles.withColumn(f"{side}_tile", F.explode(F.expr(f"if({is_own_side}, {own}, {every})")))
@@ -114,9 +173,7 @@ def _in_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
 def _best_in_tile(tile: pa.Table) -> pa.Table:
     is_seeker = tile["is_seeker"].to_numpy()
     seekers, candidates = np.flatnonzero(is_seeker), np.flatnonzero(~is_seeker)
-    _, matrix = matrix_of(tile["curve"])
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    _, matrix = _unit_matrix(tile["curve"])
     if len(candidates):
         best = candidates[(matrix[seekers] @ matrix[candidates].T).argmax(axis=1)]
     else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapledger.operators.ordering import numbered
 from gapledger.spec import DAY, GROUP
 from gapledger.storage.workspace import checkpointed
 
@@ -33,9 +34,7 @@ def predict_impressions(group_days: DataFrame, hold_out_every: int = 5, nearby_d
         )
         .withColumn("ratio", F.expr("if(case_kind = 'training', server_impressions / buyer_requested, NULL)"))
     )
-    # On a grid of 10,001 values an exact median needs little state and, unlike a sketch, is the same in every run.
-    on_grid = "rint(least(greatest(ratio, 0), 10) * 1000) / 1000"
-    (overall,) = cases.where("ratio IS NOT NULL").selectExpr(f"coalesce(median({on_grid}), 1)").first()
+    overall = _median_ratio(cases.where("ratio IS NOT NULL").select("ratio", *GROUP, DAY))
 
     always = Window.partitionBy(*GROUP)
     nearby = always.orderBy("day_number").rangeBetween(-nearby_days, nearby_days)
@@ -52,3 +51,10 @@ def predict_impressions(group_days: DataFrame, hold_out_every: int = 5, nearby_d
             "if(estimate < double('infinity'), estimate, buyer_requested) AS predicted_impressions",
         )
     )
+
+
+def _median_ratio(training: DataFrame) -> float:
+    """The exact median, or 1 without any case. The ratios are ranked in ranges, so no task holds them all."""
+    middle = (training.count() + 1) / 2
+    ranked = numbered(training, training.columns, "place")
+    return ranked.where(F.abs(F.col("place") - middle) < 1).selectExpr("coalesce(avg(ratio), 1)").first()[0]

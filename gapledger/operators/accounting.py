@@ -17,7 +17,7 @@ from gapledger.operators.mapping_audit import FEED_ID, pool_uses
 from gapledger.operators.skew import HotKeys, balanced_join, bridge_join
 from gapledger.operators.trends import HAS_BOTH_SIDES
 from gapledger.spec import BUYER, DAY, GROUP, SERVER, STUDIO, Feed, gaps_between
-from gapledger.storage.workspace import checkpointed, written
+from gapledger.storage.workspace import checkpointed, stored
 
 _FEED_PAIRS = ((BUYER, SERVER), (BUYER, STUDIO), (STUDIO, SERVER))
 _PLACEMENT_COUNTS = ("buyer_requested", "buyer_clicks", "studio_loaded", "studio_clicks")
@@ -98,7 +98,7 @@ def volume_waterfall(hierarchy: Hierarchy, feeds: Mapping[Feed, DataFrame]) -> D
     reports take, so the row is a real proof. Each feed is still read only once.
     """
     hierarchy = hierarchy.stored_for_routing()
-    volumes = written(
+    volumes = stored(
         lead_rows(feeds, usable_only=False)
         .groupBy(*FEED_ID, F.expr(f"{DAY} IS NOT NULL AS dated"))
         .agg(F.expr("sum(lead) AS lead"))
@@ -124,9 +124,9 @@ def server_shares(mapping: DataFrame, buyer: DataFrame, server: DataFrame) -> Da
     """
     members = links(mapping, "server_id", "creative_id")
     requested = summed(buyer, BUYER).select("creative_id", DAY, "buyer_requested").where("buyer_requested > 0")
-    takers = written(bridge_join(members, requested, ["creative_id"]))
+    takers = stored(bridge_join(members, requested, ["creative_id"]))
     all_requested = takers.groupBy("server_id", DAY).agg(F.expr("sum(buyer_requested) AS all_requested"))
-    days = written(
+    days = stored(
         summed(server, SERVER)
         .select("server_id", DAY, "server_impressions")
         .join(links(mapping, "server_id"), "server_id")

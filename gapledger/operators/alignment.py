@@ -103,19 +103,20 @@ class Alignment:
         """
         hierarchy = self.hierarchy
         sizes = hierarchy.slices.groupBy(hierarchy.group_key).agg(F.expr("count(*) AS n_all"))
+        slices = hierarchy.join(hierarchy.slices, sizes, "group_key", also_on=["group_level"])
+        routed = self._routed(self._routes(slices).where(_SERVER_ONCE))
         return (
-            self._summed(self._routed(self._routes().where(_SERVER_ONCE)), [*hierarchy.group_columns, "pool_id"])
-            .groupBy(*hierarchy.group_columns, *self.by)
+            self._summed(routed, [*hierarchy.group_columns, "n_all", "pool_id"])
+            .groupBy(*hierarchy.group_columns, "n_all", *self.by)
             .agg(F.expr("count(*) AS n_active"), *added_up())
-            .join(sizes, hierarchy.group_key)
             .withColumn("n_slices", F.expr("if(server_reported, n_all, n_active)"))
             .drop("n_all", "n_active")
         )
 
-    def _routes(self) -> DataFrame:
+    def _routes(self, slices: DataFrame | None = None) -> DataFrame:
         """Each slice once per feed, with the key of the series that it takes from that feed."""
         keys = ", ".join(f"struct({', '.join(_series_key(feed))})" for feed in FEEDS)
-        return self.hierarchy.slices.selectExpr("*", f"inline(array({keys}))")
+        return (self.hierarchy.slices if slices is None else slices).selectExpr("*", f"inline(array({keys}))")
 
     def _series(self, feed: Feed) -> DataFrame:
         rows, shared = self.id_sums[feed], [*self.hierarchy.scope, *self.by]

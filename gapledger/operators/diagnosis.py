@@ -21,7 +21,7 @@ from gapledger.operators.hierarchy import Hierarchy
 from gapledger.operators.mapping import first_rows
 from gapledger.operators.trends import HAS_BOTH_SIDES
 from gapledger.spec import BUYER, DAY, GROUP, SERVER, Feed
-from gapledger.storage.workspace import side_by_side, written
+from gapledger.storage.workspace import side_by_side, stored
 
 # The repairs that work day by day, each with the difference that it leaves on a day that both sides report.
 _DAILY_REPAIRS = {
@@ -50,7 +50,7 @@ def likeliest_causes(
     - `invalid_traffic`: the server saw the impressions and rejected them.
     - `slow_loading`: impressions were requested but not shown, or asked of the studio but not loaded.
     """
-    days = written(_evidence(hierarchy, feeds))
+    days = stored(_evidence(hierarchy, feeds))
     shifts = day_shifts(days).selectExpr(*GROUP, "mismatch_unshifted - mismatch_best AS day_shift")
     shares = {
         f"{cause}_share": F.expr(f"if(one_sided, {int(cause == 'mapping_fault')}, greatest({cause}, 0) / disputed)")
@@ -105,7 +105,7 @@ def _evidence(hierarchy: Hierarchy, feeds: Mapping[Feed, DataFrame]) -> DataFram
     hierarchy, id_sums[BUYER] = side_by_side(
         hierarchy.mapping.sparkSession,
         hierarchy.stored_for_routing,
-        partial(written, id_sums[BUYER].select("creative_id", DAY, "buyer_requested", "buyer_shown")),
+        partial(stored, id_sums[BUYER].select("creative_id", DAY, "buyer_requested", "buyer_shown")),
     )
     excess = {
         feed: copies(feeds[feed], feed)

@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapledger.functions.cells import to_count, to_day, to_id
+from gapledger.functions.cells import DATE_TYPES, to_count, to_day, to_id
 from gapledger.functions.figures import gross_columns, sums
 from gapledger.operators.frames import stacked, with_computed_once
+from gapledger.sources.tables import Days
 from gapledger.spec import DAY, Feed
 
 
@@ -18,7 +19,9 @@ def parsed_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     types = {field.name: field.dataType for field in raw.schema}
     keys = {feed.id_column: to_id(feed.id_column, types[feed.id_column]), DAY: to_day(DAY, types[DAY])}
     counts = {count: to_count(count, types[count]) for count in feed.counts if count in types}
-    return with_computed_once(raw, keys).withColumns(counts)
+    # A date that needs no parsing stays a plain column, so that a filter on it can skip partitions and files.
+    typed_day = {DAY: keys.pop(DAY)} if isinstance(types[DAY], DATE_TYPES) else {}
+    return with_computed_once(raw, keys).withColumns(counts | typed_day)
 
 
 def usable_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -52,6 +55,16 @@ def daily(raw: DataFrame, feed: Feed) -> DataFrame:
     return summed(raw, feed).withColumns(gross_columns([feed]))
 
 
+def daily_with_rescues(raw: DataFrame, feed: Feed, days: Days) -> DataFrame:
+    """One row per ID and day, with `n_rescued`: how many of its rows needed one of the further date formats."""
+    marked = raw.withColumn("rescued", to_day(DAY, raw.schema[DAY].dataType).isNull())
+    return (
+        usable_rows(days.select(marked), feed)
+        .groupBy(feed.id_column, DAY)
+        .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(rescued) AS n_rescued"), *sums(feed.counts))
+    )
+
+
 def with_feed_name(rows: DataFrame, feed: Feed) -> DataFrame:
     """Put `feed` and `feed_id` in place of the feed's own ID column, so that feeds can be stacked."""
     return rows.selectExpr(f"'{feed.name}' AS feed", "*").withColumnRenamed(feed.id_column, "feed_id")

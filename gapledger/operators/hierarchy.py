@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from gapledger.functions.labels import id_count, id_list
 from gapledger.operators.frames import with_computed_once
 from gapledger.operators.mapping import FIRST_ROW, clean_mapping, mentions
-from gapledger.operators.skew import HotKeys, fits_broadcast
+from gapledger.operators.skew import HotKeys, balanced_join, measure
 from gapledger.spec import BLOCKS, FEEDS, GROUP, Feed
-from gapledger.storage.workspace import side_by_side, written
+from gapledger.storage.workspace import side_by_side, stored
 
 POOL = ("pool_level", "pool_id")
 
@@ -58,8 +58,8 @@ class Hierarchy:
 
     @classmethod
     def of(cls, raw_mapping: DataFrame, supplied: Iterable[Feed] = FEEDS) -> Hierarchy:
-        """The hierarchy of one raw mapping, given which feeds the reconciliation has."""
-        return cls.resolve(with_supplied(clean_mapping(raw_mapping), supplied))
+        """The hierarchy of one raw mapping, which is cleaned once, given which feeds the reconciliation has."""
+        return cls.resolve(with_supplied(stored(clean_mapping(raw_mapping)), supplied))
 
     @classmethod
     def resolve(cls, mapping: DataFrame, scope: Sequence[str] = ()) -> Hierarchy:
@@ -68,8 +68,7 @@ class Hierarchy:
         The mapping is measured at once, to choose how feeds are joined to it. All else stays lazy.
         """
         cells = mentions(mapping)
-        small = fits_broadcast(cells)
-        hot_ids = HotKeys({}) if small else HotKeys.find(cells, [*scope, "mapped_id"])
+        small, hot_ids = measure(cells, [*scope, "mapped_id"])
         groups, creatives = _groups(cells, scope), _creatives_by_id(cells, scope)
         with_group = partial(hot_ids.join, few=groups, key=[*scope, "group_key"], also_on=["group_level"])
         return cls(
@@ -106,16 +105,25 @@ class Hierarchy:
     def join(
         self, many: DataFrame, few: DataFrame, id_column: str, *, also_on: Sequence[str] = (), how: str = "inner"
     ) -> DataFrame:
-        """Join within the scope on a column of mapped IDs, with salt for the hot ones."""
+        """Join within the scope on a column of mapped IDs, with salt for the hot ones. `few` has little per ID."""
         return self.hot_ids.join(many, few, [*self.scope, id_column], also_on=also_on, how=how)
 
+    def join_by_pool(self, users: DataFrame, contents: DataFrame, how: str = "inner") -> DataFrame:
+        """Join what each pool holds, which may be as much as its ID has mapping rows, to the rows that use the pool.
+
+        The lanes of a hot ID would copy all that once more for every few thousand rows. So here they are counted
+        from `users`: a pool's contents are copied only if very many use it, and never more often than needed.
+        """
+        pool = [*self.scope, *POOL]
+        return balanced_join(users, contents, pool, how) if self.hot_ids.lanes else users.join(contents, pool, how)
+
     def route(self, bridge: DataFrame, figures: DataFrame, id_column: str, *, also_on: Sequence[str] = ()) -> DataFrame:
         """Join figures to a table of a few rows per mapping row, which is broadcast if the mapping is small."""
         return self.join(F.broadcast(bridge) if self.small else bridge, figures, id_column, also_on=also_on)
 
     def members(self) -> DataFrame:
         """One row per slice and creative in it; a slice without creatives has one row with a null."""
-        members = self.join(self.slices, self.pools, "pool_id", also_on=["pool_level"], how="left")
+        members = self.join_by_pool(self.slices, self.pools, "left")
         return members.select(*self.group_key, "studio_id", "creative_id", "server_id")
 
     def directory(self) -> DataFrame:
@@ -132,10 +140,10 @@ class Hierarchy:
     def with_slice_creative_ids(self, slices: DataFrame) -> DataFrame:
         """Add `creative_ids` to a table of one row per slice: the creatives of its pool."""
         lists = self.creative_lists.withColumnsRenamed(dict(zip(GROUP, POOL)))
-        return self.join(slices, lists, "pool_id", also_on=["pool_level"], how="left")
+        return self.join_by_pool(slices, lists, "left")
 
     def _stored(self, *tables: str) -> Hierarchy:
-        steps = (partial(written, getattr(self, table)) for table in tables)
+        steps = (partial(stored, getattr(self, table)) for table in tables)
         return replace(self, **dict(zip(tables, side_by_side(self.mapping.sparkSession, *steps))))
 
 
@@ -186,9 +194,9 @@ def _slices(placements: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _creatives_by_id(cells: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each ID of any level, in the columns of a group's key, with the creatives on its rows."""
+    """Each ID of any level, in the columns of a group's key, with the creatives on its rows; none without a buyer."""
     return (
-        cells.where("creative_id IS NOT NULL")
+        cells.where("creative_id IS NOT NULL AND buyer_supplied")
         .selectExpr(*scope, "id_level AS group_level", "mapped_id AS group_key", "creative_id")
         .distinct()
     )

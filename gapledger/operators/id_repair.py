@@ -2,38 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from os.path import commonprefix
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapledger.operators.skew import balanced_join
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def similar_ids(unmatched: DataFrame) -> DataFrame:
     """Every pair of a mapped and an unmapped ID of one feed that differ in case, by `.0` or by one edit.
 
     No IDs are compared on suspicion. Each gives a few keys per character, built so that two IDs share a key
-    exactly if they are alike, and an equi-join on the keys finds all pairs and hardly anything else.
+    if they are alike, and an equi-join on the keys finds all pairs and hardly anything else. The work on an
+    ID is linear in its length, so a pasted text needs no special treatment.
 
     Args:
         unmatched: As from `mapping_audit.unmatched_ids`. It is read several times.
     """
     ids = unmatched.withColumn("handle", F.expr("unhex(md5(concat(feed, ',', feed_id)))"))
-    mapped = ids.where("mapped").selectExpr("feed", "feed_id AS mapped_id", "handle AS mapped_handle")
-    delivering = ids.where("NOT mapped").select("feed", "feed_id", "lead_sum", "handle")
-
-    mapped_keys = _keys(_near_in_length(mapped, "mapped_id", delivering, "feed_id"), "mapped_id", side=0)
-    feed_keys = _keys(_near_in_length(delivering, "feed_id", mapped, "mapped_id"), "feed_id", side=1)
-    pairs = mapped_keys.join(feed_keys, "key").select("mapped_handle", "handle").distinct()
+    mapped, delivering = ids.where("mapped"), ids.where("NOT mapped").select("feed", "feed_id", "lead_sum", "handle")
+    mapped_keys = _keys(mapped, side=0).withColumnRenamed("handle", "mapped_handle")
+    pairs = mapped_keys.join(_keys(delivering, side=1), "key").select("mapped_handle", "handle").distinct()
 
     match_kind = f"""
         CASE WHEN {_lower("mapped_id")} = {_lower("feed_id")} THEN 'case'
              WHEN mapped_id = feed_id || '.0' OR feed_id = mapped_id || '.0' THEN 'decimal'
-             WHEN levenshtein(mapped_id, feed_id, 1) = 1 THEN 'one_edit' END"""
+             WHEN one_edit THEN 'one_edit' END"""
     return (
-        pairs.join(mapped, "mapped_handle")
+        pairs.join(mapped.selectExpr("feed", "feed_id AS mapped_id", "handle AS mapped_handle"), "mapped_handle")
         .join(delivering, ["feed", "handle"])
+        .withColumn("one_edit", F.arrow_udf(_one_edit_apart, "boolean")("mapped_id", "feed_id"))
         .selectExpr("feed", "mapped_id", "feed_id", f"{match_kind} AS match_kind", "lead_sum")
         .where("match_kind IS NOT NULL")
     )
@@ -43,27 +46,53 @@ def _lower(text: str) -> str:
     return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
-def _near_in_length(ids: DataFrame, text: str, others: DataFrame, other_text: str) -> DataFrame:
-    """Alike IDs differ in length by two at most. This spares a lone pasted text its many keys."""
-    lengths = others.selectExpr(
-        "feed", f"explode(sequence(length({other_text}) - 2, length({other_text}) + 2)) AS length"
-    ).distinct()
-    return balanced_join(ids.withColumn("length", F.length(text)), lengths, ["feed", "length"], "semi")
-
-
-def _keys(ids: DataFrame, text: str, side: int) -> DataFrame:
-    """One row per ID and hashed `key`. Keys are of fixed size, however long the ID is.
+def _keys(ids: DataFrame, side: int) -> DataFrame:
+    """One row per `handle` of an ID and hashed `key`. Keys are of fixed size, however long the ID is.
 
     An ID that is shortened, by one character or by `.0`, meets the whole IDs of the other side. Two IDs
     that lack the same position meet if that position is all that differs.
     """
-    cut = f"overlay({text} PLACING '' FROM position FOR 1)"
-    no_decimal = rf"regexp_replace({text}, r'\.0\z', '')"
-    keys = f"""
-        if(position = 0,
-           array(xxhash64(feed, 'case', {_lower(text)}),
-                 xxhash64(feed, 'shortened', {1 - side}, {text}),
-                 xxhash64(feed, 'shortened', {side}, {no_decimal})),
-           array(xxhash64(feed, 'shortened', {side}, {cut}),
-                 xxhash64(feed, 'replaced', position, {cut})))"""
-    return ids.selectExpr("*", "explode(sequence(0, length)) AS position").selectExpr("*", f"explode({keys}) AS key")
+    spellings = rf"""array(xxhash64(feed, 'case', {_lower("feed_id")}),
+                           xxhash64(feed, 'decimal', {1 - side}, feed_id),
+                           xxhash64(feed, 'decimal', {side}, regexp_replace(feed_id, r'\.0\z', '')))"""
+    edits = f"""
+        CASE WHEN position = 0 THEN array(xxhash64(feed, 'shortened', {1 - side}, rest))
+             WHEN repeats THEN array(xxhash64(feed, 'replaced', position, rest))
+             ELSE array(xxhash64(feed, 'replaced', position, rest), xxhash64(feed, 'shortened', {side}, rest)) END"""
+    cuts = ids.select("feed", "handle", "feed_id").mapInArrow(
+        _cuts, "feed STRING, handle BINARY, position BIGINT, rest BIGINT, repeats BOOLEAN"
+    )
+    return ids.selectExpr("handle", f"explode({spellings}) AS key").union(
+        cuts.selectExpr("handle", f"explode({edits}) AS key")
+    )
+
+
+def _cuts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each position of each ID, a polynomial hash of the `rest` without that character; at 0, of the whole.
+
+    It is a running sum of the terms before the position, and one of those after it, a power lower. A character
+    that `repeats` the one before it leaves the same rest.
+    """
+    for batch in filter(len, batches):
+        texts = ["\0" + text for text in batch["feed_id"].to_pylist()]
+        sizes = np.array(list(map(len, texts)))
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        last = np.cumsum(sizes)[owner] - 1
+        first = last - sizes[owner] + 1
+        position = np.arange(len(owner)) - first
+        codes = (np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.uint64) + 1) * (position > 0)
+        lowered = codes * np.cumprod(np.full(sizes.max(), _BASE))[position]
+        running = np.cumsum(lowered)
+        rest = (running - lowered - running[first]) * _BASE + running[last] - running
+        rest[position == 0] *= _BASE
+        columns = {"position": position, "rest": rest.view(np.int64), "repeats": codes == np.roll(codes, 1)}
+        yield pa.record_batch({"feed": batch["feed"].take(owner), "handle": batch["handle"].take(owner), **columns})
+
+
+def _one_edit_apart(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+    def apart(first: str, second: str) -> bool:
+        short, long = sorted((first, second), key=len)
+        at = len(commonprefix([short, long]))
+        return short != long and long[at + 1 :] in (short[at:], short[at + 1 :])
+
+    return pa.array(map(apart, firsts.to_pylist(), seconds.to_pylist()), pa.bool_())

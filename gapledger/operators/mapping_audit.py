@@ -15,10 +15,13 @@ from gapledger.operators.hierarchy import POOL, Hierarchy
 from gapledger.operators.mapping import links, mentions
 from gapledger.operators.skew import balanced_join
 from gapledger.spec import BUYER, DAY, STUDIO, Feed
-from gapledger.storage.workspace import checkpointed
+from gapledger.storage.workspace import stored
 
 FEED_ID = ["feed", "feed_id"]
 
+# A pool that many slices count.
+_IS_WIDE = "(n_slices > 4)"
+
 
 def mapped_ids(mapping: DataFrame) -> DataFrame:
     """Each mapped ID once, as `feed` and `feed_id`."""
@@ -114,14 +117,19 @@ def miscounted_creatives(hierarchy: Hierarchy, buyer: DataFrame) -> DataFrame:
     hierarchy = hierarchy.stored_for_routing()
     uses = pool_uses(hierarchy)
     unused = links(hierarchy.mapping, "creative_id").withColumn("n_slices", F.lit(0))
-    miscounted = checkpointed(
+    halves = (f"bit_xor(if({_IS_WIDE}, xxhash64({half}, pool_level, pool_id), 0))" for half in range(2))
+    miscounted = stored(
         stacked([uses, unused])
         .groupBy("creative_id")
-        .agg(F.expr("sum(n_slices) AS n_slices"), F.expr("max(struct(n_slices, pool_level, pool_id)) AS widest"))
+        .agg(
+            F.expr("sum(n_slices) AS n_slices"),
+            F.expr("max(struct(n_slices, pool_level, pool_id)) AS widest"),
+            F.expr(f"array({', '.join(halves)}) AS wide_set"),
+        )
         .where("n_slices <> 1")
     )
     return (
-        miscounted.join(_further_groups(hierarchy, miscounted), "creative_id", "left")
+        miscounted.join(_further_groups(hierarchy, uses, miscounted), "creative_id", "left")
         .join(summed(buyer, BUYER, by=()), "creative_id", "left")
         .withColumns(zero_filled(["n_further", "buyer_requested"]))
         .selectExpr(
@@ -135,20 +143,25 @@ def miscounted_creatives(hierarchy: Hierarchy, buyer: DataFrame) -> DataFrame:
     )
 
 
-def _further_groups(hierarchy: Hierarchy, creatives: DataFrame) -> DataFrame:
+def _further_groups(hierarchy: Hierarchy, uses: DataFrame, creatives: DataFrame) -> DataFrame:
     """How many groups each creative reaches that its `widest` pool does not.
 
-    The slices of one pool all lie in different groups, so that pool's groups need only be counted. This
-    keeps a placement with very many servers and very many creatives from pairing them all.
+    The slices of one pool all lie in different groups, so the widest pool's groups need only be counted. Those
+    of other wide pools are listed once for each `wide_set`, a 128-bit hash of a creative's wide pools. Only
+    narrow pools are spelled out per creative, so shared placements never pair their servers with their creatives.
     """
-    slices = hierarchy.slices.where("buyer_block").select(*POOL, *hierarchy.group_key)
-    other_pools = hierarchy.join(hierarchy.pools, creatives.select("creative_id", "widest"), "creative_id").where(
-        "pool_level <> widest.pool_level OR pool_id <> widest.pool_id"
-    )
-    return (
-        hierarchy.join(other_pools, slices, "pool_id", also_on=["pool_level"])
-        .select("creative_id", "widest.pool_level", "widest.pool_id", *hierarchy.group_key)
-        .join(slices, slices.columns, "anti")
-        .groupBy("creative_id")
-        .agg(F.count_distinct(*hierarchy.group_key).alias("n_further"))
-    )
+    group = hierarchy.group_key
+    slices = hierarchy.slices.where("buyer_block").select(*POOL, *group)
+    others = hierarchy.join(uses, creatives.select("creative_id", "widest", "wide_set"), "creative_id")
+    others = stored(others.where("pool_level <> widest.pool_level OR pool_id <> widest.pool_id"))
+
+    def beyond_widest(pools: DataFrame, *owner: str) -> DataFrame:
+        reached = hierarchy.join_by_pool(pools.select(*owner, "widest", *POOL).distinct(), slices)
+        reached = reached.select(*owner, "widest.pool_level", "widest.pool_id", *group)
+        return reached.join(slices, slices.columns, "anti").select(*owner, *group).distinct()
+
+    shared = stored(beyond_widest(others.where(_IS_WIDE), "wide_set"))
+    own = beyond_widest(others.where(f"NOT {_IS_WIDE}"), "creative_id", "wide_set")
+    own = balanced_join(stored(own), shared, shared.columns, "anti").selectExpr("creative_id", "1L AS count")
+    inherited = balanced_join(creatives, shared.groupBy("wide_set").count(), ["wide_set"])
+    return stacked([own, inherited]).groupBy("creative_id").agg(F.expr("sum(count) AS n_further"))

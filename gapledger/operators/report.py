@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,6 +41,7 @@ _NEEDS: dict[str, tuple[Feed, ...]] = {
     **{metric: (feed,) for metric, feed in FEED_OF_METRIC.items()},
     **{gap.name: (FEED_OF_METRIC[gap.base], FEED_OF_METRIC[gap.other]) for gap in GAPS},
 }
+REPORT_COLUMNS = tuple(_NEEDS)
 
 # The totals and gaps that the summary shows, in its order.
 _SUMMARY_METRICS = (
@@ -98,7 +99,8 @@ class Reports:
 
         A row's number is its place among its slice's days plus the rows of all earlier slices, so no task
         ever holds a whole group. Each row goes to the range of its slice, and the one sort that numbers the
-        days there also puts the whole report in order.
+        days there also puts the whole report in order. A slice's list of creatives travels only once, on an
+        undated head row, and is handed down to its days after that sort.
 
         Args:
             list_creatives: Without it `creative_ids` stays null, for mappings in which one placement has
@@ -107,6 +109,7 @@ class Reports:
         """
         hierarchy = self.hierarchy
         slices, groups = self.slice_totals.with_sum_before("rows_before", "n_listed").rows, self.group_totals()
+        slices = slices.where("n_listed > 0")
         if list_creatives:
             slices, groups = hierarchy.with_slice_creative_ids(slices), hierarchy.with_group_creative_ids(groups)
         else:
@@ -116,26 +119,34 @@ class Reports:
         else:
             slices, groups = (rows.join(absent_counts, list(hierarchy.scope)) for rows in (slices, groups))
 
-        slice_key = [*hierarchy.group_key, "pool_id"]
-        heads = slices.selectExpr(*slice_key, RANGE, "rows_before", "creative_ids", "absent_counts")
-        details = self.slice_days.where(_IS_LISTED).join(heads.hint("shuffle_hash"), slice_key)
+        slice_key, from_head = [*hierarchy.group_key, "pool_id"], ["rows_before", "creative_ids", "absent_counts"]
+        details = self.slice_days.where(_IS_LISTED).join(self.slice_totals.rows.select(*slice_key, RANGE), slice_key)
         rows = stacked(
             [
-                details.selectExpr("*", "'detail' AS row_type"),
-                groups.selectExpr("*", "'total' AS row_type", "n_listed AS rows_before"),
+                details.selectExpr("*", "'detail' AS row_type", "true AS shown"),
+                slices.selectExpr(*slice_key, RANGE, *from_head, "'detail' AS row_type"),
+                groups.selectExpr("*", "'total' AS row_type", "true AS shown", "n_listed AS rows_before"),
             ]
         )
         section = [RANGE, *hierarchy.group_key, "row_type", "pool_id"]
+        so_far = Window.partitionBy(section).orderBy(DAY).rowsBetween(Window.unboundedPreceding, 0)
         rounded_on_totals = {gap: F.expr(f"if(row_type = 'total', {rounded_pct(gap)}, {gap})") for gap in GAP_NAMES}
         return (
             rows.repartitionById(self.n_ranges, RANGE)
-            .withColumn("row_pos", F.col("rows_before") + F.row_number().over(Window.partitionBy(section).orderBy(DAY)))
+            .withColumns(
+                {
+                    "row_pos": F.first("rows_before").over(so_far) + F.count("shown").over(so_far),
+                    "creative_ids": F.nth_value("creative_ids", 1).over(so_far),
+                    "absent_counts": F.nth_value("absent_counts", 1).over(so_far),
+                }
+            )
+            .where("shown")
             .sortWithinPartitions(*section, DAY)
             .withColumns(gap_columns())
             .withColumns(rounded_on_totals)
             .selectExpr(
                 *hierarchy.group_key, "row_pos", "row_type",
-                *(f"if({_is_shown(column)}, {column}, NULL) AS {column}" for column in _NEEDS),
+                *(f"if({is_shown(column)}, {column}, NULL) AS {column}" for column in _NEEDS),
             )
         )
 
@@ -179,12 +190,19 @@ def blank_unused_studio(summaries: DataFrame, hierarchy: Hierarchy) -> DataFrame
 
 def own_columns() -> Column:
     """The names of the columns that a group's blocks and its `absent_counts` leave to its report."""
-    names = (f"if({_is_shown(column)}, '{column}', NULL)" for column in _NEEDS)
+    names = (f"if({is_shown(column)}, '{column}', NULL)" for column in _NEEDS)
     return F.expr(f"array_compact(array({', '.join(names)}))")
 
 
+def with_blocks(report: DataFrame, absent_counts: Collection[str] = ()) -> DataFrame:
+    """Add to finished report rows their group's blocks and `absent_counts`, which their nulls give away."""
+    absent = [f"if({count} IS NULL OR {count in absent_counts}, '{count}', '')" for count in OPTIONAL_COUNTS]
+    blocks = (f"{feed.lead} IS NOT NULL AS {feed.block}" for feed in FEEDS)
+    return report.selectExpr("*", *blocks, f"array({', '.join(absent)}) AS absent_counts")
+
+
 def group_report(
-    report: DataFrame, group_level: str, group_key: str, absent_counts: Iterable[str] = ()
+    report: DataFrame, group_level: str, group_key: str, absent_counts: Collection[str] = ()
 ) -> DataFrame:
     """One group's rows in order, with only its own columns. The last row, without a date, is the total.
 
@@ -193,18 +211,14 @@ def group_report(
         absent_counts: Counts that the inputs lacked and that the report shows as 0.
     """
     rows = report.where((F.col("group_level") == group_level) & (F.col("group_key") == group_key))
-    absent = [f"if({count} IS NULL OR {count in absent_counts}, '{count}', '')" for count in OPTIONAL_COUNTS]
-    total = rows.where("row_type = 'total'").selectExpr(
-        *(f"{feed.lead} IS NOT NULL AS {feed.block}" for feed in FEEDS),
-        f"array({', '.join(absent)}) AS absent_counts",
-    )
-    layout = total.select(own_columns()).first()
+    layout = with_blocks(rows.where("row_type = 'total'"), absent_counts).select(own_columns()).first()
     if layout is None:
         raise KeyError(f"there is no report for the {group_level} group '{group_key}'")
     return rows.orderBy("row_pos").select(layout[0])
 
 
-def _is_shown(column: str) -> str:
+def is_shown(column: str) -> str:
+    """SQL for whether a group with its blocks and `absent_counts` has this column in its own report."""
     conditions = [feed.block for feed in _NEEDS[column]]
     if column in OPTIONAL_COUNTS:
         conditions.append(f"NOT array_contains(absent_counts, '{column}')")

@@ -7,10 +7,11 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapledger.functions.figures import sums
 from gapledger.operators.alignment import Alignment
-from gapledger.operators.feeds import summed
+from gapledger.operators.feeds import parsed_rows, summed
 from gapledger.operators.hierarchy import Hierarchy
-from gapledger.operators.mapping import FIRST_ROW, clean_mapping
+from gapledger.operators.mapping import FIRST_ROW, with_clean_ids, with_group
 from gapledger.sources.workbooks import MAPPING_SHEET
 from gapledger.spec import DATE_HEADER, DAY, FEED_OF_METRIC, FEEDS, FEEDS_BOTTOM_UP, ID_COLUMNS, OPTIONAL_COUNTS, Feed
 
@@ -101,10 +102,18 @@ def absent_counts(records: DataFrame) -> DataFrame:
     return records.where("sheet_name IS NULL").select("workbook_id", "absent_counts")
 
 
-def mappings(records: DataFrame) -> DataFrame:
-    """The clean mapping rows of all valid workbooks, with flags for the feed sheets that each one has."""
-    rows = records.where(f"sheet_name = '{MAPPING_SHEET}'")
-    return clean_mapping(rows.select("workbook_id", "uploaded_at", "row_ord", *ID_COLUMNS, *_SUPPLIED))
+def condensed(records: DataFrame, by: Sequence[str] = (DAY,)) -> DataFrame:
+    """The records with clean IDs, and the usable feed rows summed per workbook, feed, ID and value of `by`.
+
+    All three feeds are parsed and summed in the pass that unpacks them, so only this small table needs storing.
+    """
+    is_feed = F.coalesce(F.col("sheet_name").isin([feed.name for feed in FEEDS]), F.lit(False))
+    rows = with_clean_ids(parsed_rows(records, _ANY_FEED)).withColumn("row_ord", F.when(~is_feed, F.col("row_ord")))
+    return (
+        rows.where(~is_feed | F.expr(f"feed_id IS NOT NULL AND {DAY} IS NOT NULL"))
+        .groupBy(*(column for column in records.columns if column not in (DAY, *_SLOTS)), *by)
+        .agg(*sums(_SLOTS))
+    )
 
 
 def daily_figures(records: DataFrame) -> DataFrame:
@@ -120,24 +129,25 @@ def daily_figures(records: DataFrame) -> DataFrame:
     )
 
 
-def alignment(records: DataFrame, by: Sequence[str] = (DAY,)) -> Alignment:
-    """All valid workbooks in one plan, each reconciled on its own. `records` is read several times."""
-    feeds = {
-        feed: records.where(f"sheet_name = '{feed.name}'").selectExpr(
+def alignment(figures: DataFrame) -> Alignment:
+    """All valid workbooks in one plan, each reconciled on its own. The `condensed` records are read several times."""
+    by = tuple(column for column in figures.columns if column == DAY)
+    id_sums = {
+        feed: figures.where(f"sheet_name = '{feed.name}'").selectExpr(
             "workbook_id",
-            DAY,
+            *by,
             f"feed_id AS {feed.id_column}",
             *(f"{slot} AS {count}" for slot, count in zip(_SLOTS, feed.counts)),
         )
         for feed in FEEDS
     }
-    return Alignment.of(Hierarchy.resolve(mappings(records), WORKBOOK), feeds, by)
+    return Alignment(Hierarchy.resolve(with_group(_mapping_rows(figures)), WORKBOOK), id_sums, by)
 
 
 def mapping_drift(records: DataFrame) -> DataFrame:
     """The creatives whose first parents differ between workbooks, with the parents in the latest one."""
     return (
-        mappings(records)
+        with_clean_ids(_mapping_rows(records))
         .where("creative_id IS NOT NULL")
         .groupBy("creative_id", "uploaded_at", "workbook_id")
         .agg(F.expr(f"{FIRST_ROW} AS first_row"))
@@ -154,6 +164,12 @@ def mapping_drift(records: DataFrame) -> DataFrame:
     )
 
 
+def _mapping_rows(records: DataFrame) -> DataFrame:
+    """The mapping rows of all valid workbooks, with flags for the feed sheets that each one has."""
+    rows = records.where(f"sheet_name = '{MAPPING_SHEET}'")
+    return rows.select("workbook_id", "uploaded_at", "row_ord", *ID_COLUMNS, *_SUPPLIED)
+
+
 def _has_sheet(sheet: str) -> str:
     return f"(headers['{sheet}'] IS NOT NULL)"
 

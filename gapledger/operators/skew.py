@@ -7,7 +7,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_LANE_SETTING = "spark.gapledger.skew.rowsPerLane"
@@ -82,12 +82,19 @@ def lookup_join(many: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a flat table, which runs a job, and compare its size with the session's broadcast threshold."""
-    threshold = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
-    limit = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
-    text_bytes = [f"coalesce(octet_length({name}), 0L)" for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = " + ".join([*text_bytes, str(_BYTES_PER_FIELD * len(frame.columns))])
-    return limit > 0 and frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    limit = _broadcast_limit(frame)
+    return limit > 0 and (frame.agg(_total_bytes(frame)).first()[0] or 0) <= limit
+
+
+def measure(frame: DataFrame, key: Sequence[str]) -> tuple[bool, HotKeys]:
+    """Whether a flat table fits a broadcast and, if it does not, its hot keys. Both come from one pass."""
+    limit, rows_per_lane = _broadcast_limit(frame), _rows_per_lane(frame)
+    sizes = frame.withColumn("_key", F.xxhash64(*key)).rollup("_key").agg(F.expr("count(*) AS n"), _total_bytes(frame))
+    largest = sizes.where(f"_key IS NULL OR n > {rows_per_lane}").orderBy(F.desc("n"), "_key").limit(_MAX_HOT_KEYS + 1)
+    (_, _, n_bytes), *hot = largest.collect() or [(None, 0, 0)]
+    if limit > 0 and n_bytes <= limit:
+        return True, HotKeys({})
+    return False, HotKeys({key_hash: math.ceil(size / rows_per_lane) for key_hash, size, _ in hot})
 
 
 def task_count(frame: DataFrame) -> int:
@@ -98,3 +105,14 @@ def task_count(frame: DataFrame) -> int:
 
 def _rows_per_lane(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(ROWS_PER_LANE_SETTING, str(_ROWS_PER_LANE)))
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    threshold = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def _total_bytes(frame: DataFrame) -> Column:
+    text_bytes = [f"coalesce(octet_length({name}), 0L)" for name, kind in frame.dtypes if kind == "string"]
+    return F.expr(f"sum({' + '.join([*text_bytes, str(_BYTES_PER_FIELD * len(frame.columns))])})")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gapledger.operators import feed_audit, sketches
-from gapledger.operators.feeds import daily, usable_rows
+from gapledger.operators.feeds import daily, daily_with_rescues, usable_rows, with_feed_name
 from gapledger.operators.frames import stacked
-from gapledger.sources.tables import read_feed, read_feeds
+from gapledger.sources.tables import Days, read_feed, read_feeds
 from gapledger.spec import BUYER, DAY, FEEDS, SERVER, STUDIO
 from gapledger.storage.workspace import written
 
@@ -22,28 +22,38 @@ def buyer_rows_clean(spark: SparkSession, source: str, output: str | None = None
     return written(rows.select("row_ord", "creative_id", DAY, *BUYER.counts, "received_at"), output, partition_by=DAY)
 
 
-def buyer_daily(spark: SparkSession, source: str) -> DataFrame:
+def buyer_daily(spark: SparkSession, source: str, *, days: Days = Days()) -> DataFrame:
     """Sum the buyer's counts per creative and day.
 
     Unmapped creatives and repeated rows are included, and `n_rows` tells how many rows went into each sum.
     """
-    return daily(read_feed(spark, source, BUYER), BUYER)
+    return daily(days.select(read_feed(spark, source, BUYER)), BUYER)
 
 
-def server_daily(spark: SparkSession, source: str) -> DataFrame:
+def server_daily(spark: SparkSession, source: str, *, days: Days = Days()) -> DataFrame:
     """Sum the ad server's counts per placement and day, both net and gross of invalid traffic.
 
     The buyer does not filter invalid traffic, so the gross counts are the fairer match for its figures.
     """
-    return daily(read_feed(spark, source, SERVER), SERVER)
+    return daily(days.select(read_feed(spark, source, SERVER)), SERVER)
 
 
-def studio_daily(spark: SparkSession, source: str) -> DataFrame:
+def studio_daily(spark: SparkSession, source: str, *, days: Days = Days()) -> DataFrame:
     """Sum the studio's counts per placement and day.
 
     Unmapped placements and repeated rows are included, and `n_rows` tells how many rows went into each sum.
     """
-    return daily(read_feed(spark, source, STUDIO), STUDIO)
+    return daily(days.select(read_feed(spark, source, STUDIO)), STUDIO)
+
+
+def feeds_daily(spark: SparkSession, source: str, output: str | None = None, *, days: Days = Days()) -> DataFrame:
+    """Store the daily sums of all three feeds as one typed table, from exports that differ in columns and dates.
+
+    Every file is read by its own headers, and one without its ID header is an error. With further date formats,
+    exports that would drop out as undated are taken in, and `n_rescued` shows how many rows that saved.
+    """
+    feeds = read_feeds(spark, source)
+    return written(stacked(with_feed_name(daily_with_rescues(feeds[feed], feed, days), feed) for feed in feeds), output)
 
 
 def feed_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

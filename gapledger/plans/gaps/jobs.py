@@ -10,26 +10,26 @@ from gapledger.operators.alignment import Alignment
 from gapledger.operators.hierarchy import Hierarchy
 from gapledger.operators.mapping import clean_mapping
 from gapledger.plans.group_days import buyer_server_days, group_days
-from gapledger.sources.tables import Inputs, read_feed, read_feeds, read_mapping, read_table, read_trackers
+from gapledger.sources.tables import Days, Inputs, read_feed, read_feeds, read_mapping, read_table, read_trackers
 from gapledger.spec import BUYER, DAY, GROUP, METRICS, SERVER, STUDIO
 
 
-def group_daily_gaps(spark: SparkSession, source: str) -> DataFrame:
+def group_daily_gaps(spark: SparkSession, source: str, *, days: Days = Days()) -> DataFrame:
     """Give all 15 metrics and ten gaps per group and day.
 
     A detail row of the report holds one slice against the whole server figure. Here the slices are added first, so
     the gaps against the server mean what they seem to.
     """
-    days = Alignment.of_inputs(Inputs.read(spark, source)).per_group_with_slice_counts()
-    return days.selectExpr(*GROUP, DAY, "n_slices", *METRICS).withColumns(gap_columns())
+    aligned = Alignment.of_inputs(Inputs.read(spark, source, days=days)).per_group_with_slice_counts()
+    return aligned.selectExpr(*GROUP, DAY, "n_slices", *METRICS).withColumns(gap_columns())
 
 
-def period_gaps(spark: SparkSession, source: str) -> DataFrame:
+def period_gaps(spark: SparkSession, source: str, *, days: Days = Days()) -> DataFrame:
     """Sum each group by calendar week and by calendar month, the units that invoices use.
 
     The rounded gaps come from the period's sums and are not averages of daily gaps.
     """
-    return trends.period_gaps(group_days(spark, source))
+    return trends.period_gaps(group_days(spark, source, days))
 
 
 def rolling_gaps(spark: SparkSession, source: str) -> DataFrame:
@@ -48,12 +48,12 @@ def network_daily_gaps(spark: SparkSession, source: str) -> DataFrame:
     return accounting.network_gaps(clean_mapping(read_mapping(spark, source)), read_feeds(spark, source))
 
 
-def gap_rule_breaches(spark: SparkSession, source: str) -> DataFrame:
+def gap_rule_breaches(spark: SparkSession, source: str, *, days: Days = Days()) -> DataFrame:
     """Check the limits in `gap_rules` on every group day, and report per rule and group that broke one.
 
     A rule may compare any two metrics, so teams can watch their own terms without a change to the code.
     """
-    return trends.rule_breaches(group_days(spark, source), read_table(spark, source, "gap_rules"))
+    return trends.rule_breaches(group_days(spark, source, days), read_table(spark, source, "gap_rules"))
 
 
 def breach_streaks(spark: SparkSession, source: str) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gapledger.operators.alignment import Alignment
-from gapledger.sources.tables import Inputs
+from gapledger.sources.tables import Days, Inputs
 from gapledger.spec import STUDIO
 
 
-def group_days(spark: SparkSession, source: str) -> DataFrame:
+def group_days(spark: SparkSession, source: str, days: Days = Days()) -> DataFrame:
     """One row per group and day that any feed reports."""
-    return Alignment.of_inputs(Inputs.read(spark, source)).per_group()
+    return Alignment.of_inputs(Inputs.read(spark, source, days=days)).per_group()
 
 
 def buyer_server_days(spark: SparkSession, source: str) -> DataFrame:

@@ -15,19 +15,18 @@ from gapledger.operators.report import summary
 from gapledger.sources.loads import equal_loads, monthly_loads
 from gapledger.sources.tables import Inputs, read_feed, read_feeds, read_mapping, read_table
 from gapledger.spec import BUYER, SERVER, STUDIO
-from gapledger.storage.workspace import output_folder, written
+from gapledger.storage.workspace import output_folder, stored, written
 
 
 def incremental_daily_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the buyer's daily table load by load, one for each month of arrival.
 
-    A load adds to whichever days its rows belong to and rewrites only their weeks. A month that the table in
-    `output` has taken is skipped, so a month must be complete when it is loaded.
+    A load adds to whichever days its rows belong to and rewrites only their weeks. The table in `output` knows the
+    rows that it has taken by `row_ord`, so the job can run every night and adds just the rest.
     """
     table = FeedDaily(output_folder(spark, output), BUYER)
-    rows = read_feed(spark, source, BUYER).drop("row_ord")
-    for name, load in monthly_loads(rows, "received_at", skip=table.finished_loads()).items():
-        table.add_load(name, load)
+    for load in monthly_loads(table.new_rows(read_feed(spark, source, BUYER)), "received_at").values():
+        table.add_load(load)
     return table.read()
 
 
@@ -37,10 +36,13 @@ def server_corrections_upsert(
     """Store the ad server's daily sums, then overwrite them with its restatements in `n_loads` loads.
 
     The latest restatement of a day wins in whatever order they come. `origin` and `feed_impressions` keep the trail
-    of what was replaced.
+    of what was replaced. A later call with the same `output` takes the feed rows and corrections that are new.
     """
-    table = CorrectedServerDaily(output_folder(spark, output))
-    table.add_feed_load("server_feed", read_feed(spark, source, SERVER))
+    table, feed = CorrectedServerDaily(output_folder(spark, output)), read_feed(spark, source, SERVER)
+    if "row_ord" in feed.columns:
+        table.add_feed_load(feed)
+    else:
+        table.replace_feed(feed)
     for load in equal_loads(read_table(spark, source, "server_corrections"), "issued_at", n_loads).values():
         table.apply_corrections(load)
     return table.read()
@@ -96,7 +98,7 @@ def summary_refresh(spark: SparkSession, source: str, output: str | None = None)
     """
     summary = StoredSummary(output_folder(spark, output), read_feeds(spark, source))
     summary.start_from(clean_mapping(read_mapping(spark, source)))
-    return summary.refresh(written(with_group(edits.latest_states(_all_states(spark, source)))))
+    return summary.refresh(stored(with_group(edits.latest_states(_all_states(spark, source)))))
 
 
 def _all_states(spark: SparkSession, source: str) -> DataFrame:

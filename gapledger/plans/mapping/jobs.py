@@ -10,7 +10,7 @@ from gapledger.operators.id_repair import similar_ids
 from gapledger.operators.report import in_group_order
 from gapledger.sources.tables import read_feed, read_feeds, read_mapping
 from gapledger.spec import BUYER, STUDIO
-from gapledger.storage.workspace import checkpointed, written
+from gapledger.storage.workspace import checkpointed, stored, written
 
 
 def mapping_clean(spark: SparkSession, source: str) -> DataFrame:
@@ -102,7 +102,7 @@ def id_repair_suggestions(spark: SparkSession, source: str) -> DataFrame:
 
     Each pair is a likely typo in the mapping, and `lead_sum` is the volume that fixing it would bring back.
     """
-    return similar_ids(written(mapping_audit.unmatched_ids(mapping_clean(spark, source), read_feeds(spark, source))))
+    return similar_ids(stored(mapping_audit.unmatched_ids(mapping_clean(spark, source), read_feeds(spark, source))))
 
 
 def mapping_components(spark: SparkSession, source: str) -> DataFrame:

@@ -9,8 +9,9 @@ from gapledger.functions.labels import folder_name
 from gapledger.operators import report, trackers
 from gapledger.operators.alignment import Alignment
 from gapledger.operators.report import columns_of
+from gapledger.publishing.handover import control_totals
 from gapledger.publishing.reconciliation import Delivery, compare_runs, list_outputs, reconcile
-from gapledger.sources.tables import Inputs, export_csv, read_trackers
+from gapledger.sources.tables import Days, Inputs, export_csv, read_trackers
 from gapledger.spec import BUYER, DAY, FEEDS, GAP_NAMES, GROUP, METRICS, SERVER, STUDIO
 from gapledger.storage.workspace import output_folder, written
 
@@ -23,6 +24,8 @@ def reconcile_report(
     file_format: str = "parquet",
     list_creatives: bool = True,
     folder_per_group: bool = False,
+    handover_files: bool = False,
+    days: Days = Days(),
 ) -> DataFrame:
     """Run the full comparison, publish it as a stamped run and return the report.
 
@@ -30,17 +33,29 @@ def reconcile_report(
     the document that account teams take to a partner. `publishing.reconciliation` describes the run and its
     options.
     """
-    delivery = Delivery(file_format, list_creatives, folder_per_group)
-    return reconcile(spark, source, output, delivery=delivery).read("report")
+    delivery = Delivery(file_format, list_creatives, folder_per_group, handover_files)
+    return reconcile(spark, source, output, delivery=delivery, days=days).read("report")
 
 
-def reconcile_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def group_handover_files(
+    spark: SparkSession, source: str, output: str | None = None, *, days: Days = Days()
+) -> DataFrame:
+    """Publish a run with one CSV file per group to send out, and return control totals read from those files.
+
+    A file has only its group's own columns, under readable headers, and ends in a `Grand Total` row. The result
+    has one row per file and column, so a recipient can check that a file came whole.
+    """
+    run = reconcile(spark, source, output, delivery=Delivery(handover_files=True), days=days)
+    return control_totals(run.folder / "handover")
+
+
+def reconcile_summary(spark: SparkSession, source: str, output: str | None = None, *, days: Days = Days()) -> DataFrame:
     """Give the one-line-per-group overview without building the daily report.
 
     Each group, with data or not, gets its position, its sources, its totals and eight rounded gaps. Days are summed
     away before the first shuffle, so this is the cheap way to see where to look.
     """
-    totals = Alignment.of_inputs(Inputs.read(spark, source), by=()).all_group_totals()
+    totals = Alignment.of_inputs(Inputs.read(spark, source, days=days), by=()).all_group_totals()
     return written(report.in_group_order(report.summary(totals)), output)
 
 

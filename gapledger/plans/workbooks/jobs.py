@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapledger.functions.figures import gap_columns
 from gapledger.maintained.workbook_figures import LatestFigures, WorkbookDaily
 from gapledger.operators import report, sheets
+from gapledger.publishing.report_books import read_books
 from gapledger.publishing.workbooks import reconcile_workbooks
+from gapledger.sources.aliases import Aliases
 from gapledger.sources.loads import equal_loads
 from gapledger.sources.workbooks import read_uploads, unpack
-from gapledger.storage.workspace import output_folder, written
+from gapledger.spec import GROUP, METRICS
+from gapledger.storage.workspace import output_folder, stored, written
 
 
 def workbook_reconcile_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -22,13 +26,36 @@ def workbook_reconcile_report(spark: SparkSession, source: str, output: str | No
     return reconcile_workbooks(spark, source, output).read("report")
 
 
+def workbook_report_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Answer every valid upload with a finished .xlsx report, and return the cells as read back from the files.
+
+    A report has a sheet of mapping warnings if there are any, one sheet per group that ends in its grand total,
+    and the summary. It is for people who sent a spreadsheet and expect one in return.
+    """
+    results = reconcile_workbooks(spark, source, output, xlsx_reports=True)
+    return read_books(results.folder.parent / "reports")
+
+
+def workbook_alias_reconcile(
+    spark: SparkSession, source: str, output: str | None = None, *, alias_file: str | None = None
+) -> DataFrame:
+    """Publish a run for uploads that keep their vendors' own sheet names and headers, and return each group's total.
+
+    `alias_file` says in JSON which standard name each own one stands for; `sources/common_aliases.json` is the
+    default and shows the form. There is one row per workbook and group, with all metrics and rounded gaps.
+    """
+    aliases = Aliases.of(spark, alias_file) if alias_file else Aliases.common()
+    totals = reconcile_workbooks(spark, source, output, aliases=aliases).read("totals")
+    return totals.select(*sheets.WORKBOOK, *GROUP, *METRICS).withColumns(gap_columns(rounded=True))
+
+
 def workbook_reconcile_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Put the group overviews of all valid uploads into one table.
 
     There is one row per workbook and group. Sheets that a workbook lacks leave nulls, so uploads of any shape can
     be scanned together.
     """
-    alignment = sheets.alignment(_stored_records(spark, source), by=())
+    alignment = sheets.alignment(_id_totals(spark, source))
     summaries = report.summary(alignment.all_group_totals(), sheets.WORKBOOK)
     return written(report.blank_unused_studio(summaries, alignment.hierarchy), output)
 
@@ -39,8 +66,8 @@ def workbook_report_layout(spark: SparkSession, source: str) -> DataFrame:
     They follow from the group's blocks and from the optional headers that the file has.
     `WorkbookResults.read_group` returns a report in that layout.
     """
-    records = _stored_records(spark, source)
-    alignment = sheets.alignment(records, by=())
+    records = _id_totals(spark, source)
+    alignment = sheets.alignment(records)
     return (
         alignment.per_group()
         .join(sheets.absent_counts(records), "workbook_id")
@@ -88,10 +115,11 @@ def workbook_column_presence(spark: SparkSession, source: str) -> DataFrame:
 def workbook_feed_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the daily sums of every valid upload, one row per workbook, feed, ID and day.
 
-    Later analyses can then use the figures without opening a file. Loading an ID again replaces its rows.
+    Later analyses can then use the figures without opening a file. Loading an ID again replaces its rows, and
+    in a folder a file keeps its ID when it is saved anew.
     """
     table = WorkbookDaily(output_folder(spark, output))
-    table.load(read_uploads(spark, source))
+    table.load(read_uploads(spark, source, id_by_path=True))
     return table.read()
 
 
@@ -117,5 +145,5 @@ def workbook_mapping_drift(spark: SparkSession, source: str) -> DataFrame:
     return sheets.mapping_drift(sheets.records(unpack(read_uploads(spark, source))))
 
 
-def _stored_records(spark: SparkSession, source: str) -> DataFrame:
-    return written(sheets.records(unpack(read_uploads(spark, source))))
+def _id_totals(spark: SparkSession, source: str) -> DataFrame:
+    return stored(sheets.condensed(sheets.records(unpack(read_uploads(spark, source))), by=()))

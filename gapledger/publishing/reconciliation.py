@@ -6,6 +6,7 @@ A run holds:
   file statistics let a reader skip to one group;
 - `summary`: one row per group, in group order;
 - `warnings`: the creatives with conflicting parents, only if there are any;
+- `handover`: on request, one CSV file per group with only its own columns;
 - `mapping` and `slice_days`: the clean mapping and the aligned figures. They are written first and all
   else is made from them, so the outputs agree even if the run was stopped and the inputs changed since.
 """
@@ -13,7 +14,7 @@ A run holds:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,9 @@ from gapledger.operators.frames import stacked
 from gapledger.operators.hierarchy import Hierarchy, with_supplied
 from gapledger.operators.mapping import clean_mapping, conflicts
 from gapledger.operators.report import Reports, columns_of, group_report, in_group_order
-from gapledger.sources.tables import Inputs
-from gapledger.spec import DAY, FEEDS, GROUP, MAIN_GAP, STUDIO, Feed
+from gapledger.publishing.handover import write_group_files
+from gapledger.sources.tables import Days, Inputs
+from gapledger.spec import BUYER, DAY, FEEDS, GROUP, MAIN_GAP, STUDIO, Feed
 from gapledger.storage.runs import Run
 from gapledger.storage.workspace import checkpointed, output_folder, side_by_side
 
@@ -48,11 +50,13 @@ class Delivery:
             if a placement has millions of them, and use the `slice_members` table instead.
         folder_per_group: Give each group's report a folder of its own, to hand it out as files. This suits
             thousands of groups, not millions.
+        handover_files: Also write each group's report as one CSV file for people to read.
     """
 
     file_format: str = "parquet"
     list_creatives: bool = True
     folder_per_group: bool = False
+    handover_files: bool = False
 
     def __post_init__(self) -> None:
         if self.file_format not in ("parquet", "csv"):
@@ -66,6 +70,7 @@ def reconcile(
     *,
     feeds: Sequence[Feed] = FEEDS,
     delivery: Delivery | None = Delivery(),
+    days: Days = Days(),
     received_before: str | None = None,
     stamp: str | None = None,
     resume: bool = False,
@@ -81,13 +86,14 @@ def reconcile(
         stamp: Begin or continue the run with this stamp, instead of the next free one.
         resume: Continue the newest run if it stopped early and was started with the same arguments.
     """
-    inputs = Inputs.read(spark, source, feeds)
+    inputs = Inputs.read(spark, source, feeds, days)
     if received_before:
         inputs = inputs.where(F.col("received_at") < F.lit(received_before).cast("timestamp_ntz"))
     settings = {
         "source": str(source),
         "feeds": [feed.name for feed in inputs.feeds],
         "absent_counts": list(inputs.absent_counts),
+        "days": [days.first_day, days.last_day, *days.date_formats],
         "received_before": received_before,
         "delivery": delivery and asdict(delivery),
     }
@@ -99,7 +105,7 @@ def reconcile(
     if delivery is None:
         run.write("group_days", alignment.per_group)
     else:
-        _deliver(run, alignment, delivery)
+        _deliver(run, alignment, replace(delivery, list_creatives=delivery.list_creatives and BUYER in inputs.feeds))
     run.finish()
     return run
 
@@ -147,11 +153,13 @@ def _deliver(run: Run, alignment: Alignment, delivery: Delivery) -> None:
     )
     reports = Reports.of(hierarchy, slice_days)
     folders = [_GROUP_FOLDER] if delivery.folder_per_group else []
-    side_by_side(
+    report, _ = side_by_side(
         spark,
         partial(run.write, "report", partial(_report, reports, delivery), delivery.file_format, folders),
         partial(run.write, "summary", partial(_summary, reports), delivery.file_format),
     )
+    if delivery.handover_files:
+        run.publish("handover", partial(write_group_files, report, run.settings["absent_counts"]))
 
 
 def _report(reports: Reports, delivery: Delivery) -> DataFrame:

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapledger.operators import sheets
+from gapledger.operators.alignment import for_all_groups
 from gapledger.operators.frames import stacked
 from gapledger.operators.mapping import conflicts
-from gapledger.operators.report import Reports, blank_unused_studio, group_report
+from gapledger.operators.report import Reports, blank_unused_studio, group_report, summary
+from gapledger.publishing.report_books import write_books
+from gapledger.sources.aliases import Aliases
 from gapledger.sources.workbooks import read_uploads, unpack
 from gapledger.storage.location import Location
 from gapledger.storage.runs import Run, read_output, write_output
-from gapledger.storage.workspace import output_folder, read_folders, side_by_side, written
+from gapledger.storage.workspace import output_folder, read_folders, side_by_side, stored
 
 _LEDGER_COUNTS = ("n_groups", "n_reports", "n_detail_rows", "n_warnings")
 _LEDGER_SCHEMA = "workbook_id BIGINT, accepted BOOLEAN, " + ", ".join(f"{name} BIGINT" for name in _LEDGER_COUNTS)
@@ -25,11 +28,12 @@ _LEDGER_SCHEMA = "workbook_id BIGINT, accepted BOOLEAN, " + ", ".join(f"{name} B
 class WorkbookResults:
     """A folder of numbered batches of reconciled workbooks, each of which appears all or nothing.
 
-    A batch holds `report`, `summary` and `ledger`, and `warnings` and `rejected` if there are any. Every
-    row has its `workbook_id`. All workbooks of a batch go through one plan together.
+    A batch holds `report`, `summary`, `ledger` and `totals`, which has every metric of every group, and `warnings`
+    and `rejected` if there are any. Every row has its `workbook_id`. All workbooks of a batch go through one plan.
     """
 
     folder: Location
+    aliases: Aliases | None = None
 
     def add(self, uploads: DataFrame) -> None:
         """Reconcile those uploads that no earlier batch has, as a new batch."""
@@ -38,7 +42,7 @@ class WorkbookResults:
             uploads = uploads.join(self.ledger(), "workbook_id", "anti")
             if uploads.isEmpty():
                 return
-        self.folder.publish(str(finished + 1), partial(_write_batch, uploads))
+        self.folder.publish(str(finished + 1), partial(_write_batch, uploads, self.aliases))
 
     def ledger(self) -> DataFrame:
         """One row per finished workbook: whether it was accepted and, if so, how much it gave."""
@@ -58,24 +62,37 @@ class WorkbookResults:
 
 
 def reconcile_workbooks(
-    spark: SparkSession, source: str, output: str | None = None, *, n_batches: int = 1, stamp: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    aliases: Aliases | None = None,
+    xlsx_reports: bool = False,
+    n_batches: int = 1,
+    stamp: str | None = None,
 ) -> WorkbookResults:
     """Reconcile a folder's `workbook_files` table, or else its .xlsx files, into a stamped run.
 
     A run that stopped early is continued and skips the workbooks that it has finished. For a long run,
-    raise `n_batches`: a stop then costs one batch of work at most.
+    raise `n_batches`: a stop then costs one batch of work at most. With `xlsx_reports`, the run's folder
+    `reports` also gets one finished workbook for each accepted upload.
     """
-    uploads = read_uploads(spark, source)
-    run = Run.start(output_folder(spark, output), {"workbooks": str(source)}, stamp=stamp, resume=True)
-    results = WorkbookResults(run.folder / "batches")
+    uploads, aliases = read_uploads(spark, source), aliases or Aliases.of(spark)
+    settings = {"workbooks": str(source), "aliases": asdict(aliases)}
+    run = Run.start(output_folder(spark, output), settings, stamp=stamp, resume=True)
+    results = WorkbookResults(run.folder / "batches", aliases)
     for batch in range(n_batches):
         results.add(uploads.where(F.pmod(F.xxhash64("workbook_id"), n_batches) == batch) if n_batches > 1 else uploads)
+    if xlsx_reports:
+        accepted = results.ledger().where("accepted").select("workbook_id")
+        tables = map(results.read, ("report", "summary", "warnings"))
+        run.publish("reports", partial(write_books, accepted, *tables, run.stamp))
     run.finish()
     return results
 
 
-def _write_batch(uploads: DataFrame, batch: Location) -> None:
-    records = written(sheets.records(unpack(uploads)))
+def _write_batch(uploads: DataFrame, aliases: Aliases | None, batch: Location) -> None:
+    records = stored(sheets.condensed(sheets.records(unpack(uploads, aliases=aliases))))
     alignment = sheets.alignment(records)
     verdicts = sheets.verdicts(records)
 
@@ -88,25 +105,30 @@ def _write_batch(uploads: DataFrame, batch: Location) -> None:
 
     slice_days, hierarchy, warnings, _ = side_by_side(
         batch.spark,
-        lambda: written(alignment.per_slice()),
+        lambda: stored(alignment.per_slice()),
         alignment.hierarchy.stored_for_reports,
         lambda: write_if_any("warnings", conflicts(alignment.hierarchy.mapping, sheets.WORKBOOK)),
         lambda: write_if_any("rejected", verdicts.where("verdict <> 'ok'")),
     )
     reports = Reports.of(hierarchy, slice_days)
-    report, summary = side_by_side(
+
+    def write_summary() -> DataFrame:
+        totals = write("totals", for_all_groups(hierarchy, reports.group_totals()))
+        return write("summary", blank_unused_studio(summary(totals, sheets.WORKBOOK), hierarchy))
+
+    report, summaries = side_by_side(
         batch.spark,
         lambda: write("report", reports.rows(absent_counts=sheets.absent_counts(records))),
-        lambda: write("summary", blank_unused_studio(reports.summary(), hierarchy)),
+        write_summary,
     )
-    write("ledger", _ledger(verdicts, report, summary, warnings))
+    write("ledger", _ledger(verdicts, report, summaries, warnings))
 
 
-def _ledger(verdicts: DataFrame, report: DataFrame, summary: DataFrame, warnings: DataFrame) -> DataFrame:
+def _ledger(verdicts: DataFrame, report: DataFrame, summaries: DataFrame, warnings: DataFrame) -> DataFrame:
     entries = stacked(
         [
             verdicts.selectExpr("workbook_id", "verdict AS entry"),
-            summary.selectExpr("workbook_id", "'n_groups' AS entry"),
+            summaries.selectExpr("workbook_id", "'n_groups' AS entry"),
             report.selectExpr("workbook_id", "if(row_type = 'total', 'n_reports', 'n_detail_rows') AS entry"),
             warnings.selectExpr("workbook_id", "'n_warnings' AS entry"),
         ]

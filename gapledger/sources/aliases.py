@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from importlib.resources import files
 
 from pyspark.sql import SparkSession
 
+from gapledger.storage.location import Location
+
 ALIASES_SETTING = "spark.gapledger.aliases"
 
 
@@ -15,8 +18,8 @@ ALIASES_SETTING = "spark.gapledger.aliases"
 class Aliases:
     """Each own name with the standard one that it stands for.
 
-    They are a session setting, so that they apply to every job and can be given to `spark-submit`, such as
-    `{"tables": {"Media": "buyer"}, "headers": {"Ad number": "Creative ID"}}`.
+    They are written as JSON, such as `{"tables": {"Media": "buyer"}, "headers": {"Ad number": "Creative ID"}}`,
+    in a file or in a session setting that applies to every job.
 
     Attributes:
         tables: Names of sheets and tables, in lower case.
@@ -27,7 +30,28 @@ class Aliases:
     headers: Mapping[str, str]
 
     @classmethod
-    def of(cls, spark: SparkSession) -> Aliases:
-        given = json.loads(spark.conf.get(ALIASES_SETTING, "{}"))
+    def of(cls, spark: SparkSession, alias_file: str | None = None) -> Aliases:
+        """Those of the file, or else those of the session."""
+        text = Location(spark, str(alias_file)).read_text() if alias_file else spark.conf.get(ALIASES_SETTING, "{}")
+        return cls._parse(text)
+
+    @classmethod
+    def common(cls) -> Aliases:
+        """Those of `common_aliases.json`, which also serves as a model for a file of one's own."""
+        return cls._parse(files(__package__).joinpath("common_aliases.json").read_text(encoding="utf-8"))
+
+    @classmethod
+    def _parse(cls, text: str) -> Aliases:
+        given = json.loads(text)
         tables = {own.lower(): standard.lower() for own, standard in given.get("tables", {}).items()}
         return cls(tables, given.get("headers", {}))
+
+
+def renamed(names: Sequence[str | None], aliases: Mapping[str, str]) -> list[str | None]:
+    """The names with standard ones for aliases: only where the standard one is absent, and of several the first."""
+    result, present = [], set(names)
+    for name in names:
+        standard = aliases.get(name, name)
+        result.append(name if standard in present else standard)
+        present.add(standard)
+    return result

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gapledger.storage.location import Location
+
+_HEADER_READERS = 16
+_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
+
 # RFC 4180: quotes are doubled, a backslash means nothing and padding belongs to the cell.
 _DIALECT = {
     "header": True,
@@ -19,9 +30,9 @@ _DIALECT = {
 }
 
 
-def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of CSV files, each with a header line."""
-    frame.write.partitionBy(*partition_by).options(**_DIALECT).csv(path)
+def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
+    """Write CSV files, each with a header line, to a new folder or, in the mode `append`, to any."""
+    frame.write.partitionBy(*partition_by).options(**_DIALECT).csv(path, mode)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
@@ -35,3 +46,37 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType |
     if schema is None:
         schema = T.StructType([T.StructField(header, T.StringType()) for header in reader.csv(path).columns])
     return reader.schema(schema).csv(path)
+
+
+def read_csv_by_header(spark: SparkSession, path: str, split_above: int = 128 << 20) -> dict[str, DataFrame]:
+    """A CSV file or folder as one table of text for each distinct header, by the path of its first file.
+
+    Only the first line of each file is fetched to sort them; a file without any holds no rows and is left out.
+    Columns are named exactly as in the header, even twice. Where a file has more than `split_above` bytes, a
+    scan checks whether any cell holds a line break, and if none does, many tasks share the file.
+    """
+    files = [Location(spark, unquote(uri)) for uri in sorted(spark.read.text(path).inputFiles())]
+    layouts, tables = defaultdict(dict), {}
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for file, header, size in zip(files, pool.map(_header, files), pool.map(Location.size, files)):
+            layouts[header][file] = size
+    layouts.pop((), None)
+    root = {"basePath": path} if Location(spark, path).is_folder() else {}
+    for header, sizes in layouts.items():
+        paths = [file.as_pattern for file in sizes]
+        splits = max(sizes.values()) > split_above and _one_record_per_line(spark, paths)
+        schema = T.StructType([T.StructField(f"_c{place}", T.StringType()) for place in range(len(header))])
+        rows = spark.read.options(**_DIALECT, **root, multiLine=not splits).csv(paths, schema)
+        tables[next(iter(sizes)).path] = rows.toDF(*header, *rows.columns[len(header) :])
+    return tables
+
+
+def _one_record_per_line(spark: SparkSession, paths: list[str]) -> bool:
+    lines = spark.read.text(paths)
+    return lines.where(~lines["value"].rlike(_WHOLE_RECORD)).isEmpty()
+
+
+def _header(file: Location) -> tuple[str, ...]:
+    with closing(file.lines()) as lines:
+        records = csv.reader(line.removeprefix("\N{BYTE ORDER MARK}") + "\n" for line in lines)
+        return tuple(next(filter(None, records), ()))

@@ -1,22 +1,61 @@
-"""Cut the history in a table into the loads in which it arrived, to backfill a job that takes loads."""
+"""Find the rows of a growing table that a job has not taken yet, and cut them into the loads in which they came.
 
-from __future__ import annotations
+A job notes what it takes in a *receipt*: the rows' whole-number keys, as bitmaps of 64 neighbours each.
+"""
 
-from collections.abc import Collection
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapledger.operators.skew import bridge_join
+from gapledger.sources.tables import InputError
 from gapledger.storage.location import Location
-from gapledger.storage.workspace import output_folder
+from gapledger.storage.workspace import checkpointed, scratch_folder
+
+RECEIPT_SCHEMA = "block BIGINT, bits BIGINT"
+
+# By default a file stream skips files that are a week older than the newest that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "100000d"}
 
 _LOAD = "load"
 
 
-def monthly_loads(rows: DataFrame, time_column: str, skip: Collection[str] = ()) -> dict[str, DataFrame]:
-    """The rows of each calendar month that is not in `skip`, by names such as `2026-01`, oldest first."""
-    month = F.expr(f"left(string({time_column}), 7)")
-    return _loads(rows.where(~month.isin(*skip)) if skip else rows, month)
+def receipt(rows: DataFrame, key: str) -> DataFrame:
+    """The keys of the rows, in a 64th of the space where they run on without gaps."""
+    bits = F.expr(f"bit_or(shiftleft(1L, int(bigint({key}) & 63))) AS bits")
+    return rows.groupBy(F.expr(f"shiftright(bigint({key}), 6) AS block")).agg(bits)
+
+
+def not_yet_taken(rows: DataFrame, key: str, receipts: DataFrame) -> DataFrame:
+    """The rows whose `key`, which is never null, is on none of the receipts.
+
+    Of old rows only the key is read. New keys are usually above all taken ones, and then a filter that
+    reaches the scan picks them. Only keys that turn up among the old ones need a join.
+    """
+    if key not in rows.columns:
+        raise InputError(f"the column '{key}' is needed to tell new rows from those that were loaded before")
+    top = receipts.groupBy("block").agg(F.expr("bit_or(bits) AS bits")).orderBy(F.desc("block")).first()
+    if top is None:
+        return rows
+    mark = 64 * top["block"] + (top["bits"] % 2**64).bit_length() - 1
+    above, among = rows.where(F.col(key) > mark), rows.where(F.col(key) <= mark)
+    missed = checkpointed(
+        receipt(among, key)
+        .unionByName(receipts.withColumnRenamed("bits", "taken"), allowMissingColumns=True)
+        .groupBy(F.col("block").alias("_block"))
+        .agg(F.expr("bit_or(bits) & ~coalesce(bit_or(taken), 0) AS _missed"))
+        .where("_missed <> 0")
+    )
+    if missed.isEmpty():
+        return above
+    near = bridge_join(missed, among.withColumn("_block", F.expr(f"shiftright(bigint({key}), 6)")), ["_block"])
+    return above.unionByName(near.where(f"getbit(_missed, int(bigint({key}) & 63)) = 1").drop("_block", "_missed"))
+
+
+def monthly_loads(rows: DataFrame, time_column: str) -> dict[str, DataFrame]:
+    """The rows of each calendar month, by names such as `2026-01`, oldest first."""
+    return _loads(rows, F.expr(f"left(string({time_column}), 7)"))
 
 
 def equal_loads(rows: DataFrame, time_column: str, n_loads: int) -> dict[str, DataFrame]:
@@ -42,7 +81,7 @@ def land(rows: DataFrame, load_name: Column, folder: Location) -> None:
 
 def _loads(rows: DataFrame, load_name: Column) -> dict[str, DataFrame]:
     """The loads are landed in scratch space, so that reading one does not touch the others."""
-    folder = output_folder(rows.sparkSession, None)
+    folder = scratch_folder(rows.sparkSession)
     land(rows, load_name, folder)
     reader = rows.sparkSession.read.schema(rows.schema)
     return {name.partition("=")[2]: reader.parquet((folder / name).path) for name in folder.names()}

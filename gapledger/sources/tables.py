@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
-
-from gapledger.sources.aliases import Aliases
-from gapledger.sources.csv_files import read_csv, write_csv
-from gapledger.spec import DATE_HEADER, DAY, FEEDS, FEEDS_BOTTOM_UP, SERVER, Feed
+from pyspark.sql import functions as F
+
+from gapledger.functions.cells import DATE_TYPES, to_day, to_day_as
+from gapledger.operators.frames import stacked
+from gapledger.operators.ordering import numbered
+from gapledger.sources.aliases import Aliases, renamed
+from gapledger.sources.csv_files import read_csv_by_header, write_csv
+from gapledger.spec import DATE_HEADER, DAY, FEEDS, FEEDS_BOTTOM_UP, ID_COLUMNS, SERVER, Feed
 from gapledger.storage.location import Location
-from gapledger.storage.workspace import side_by_side
+from gapledger.storage.workspace import checkpointed, side_by_side
+
+Found = TypeVar("Found")
 
 _MAPPING_NAMES = ("id_mapping", "mapping")
 _EXTENSIONS = ("", ".parquet", ".csv")
@@ -20,11 +28,42 @@ _EXTENSIONS = ("", ".parquet", ".csv")
 # What a loader adds to an export. These columns are carried along and never taken for the date.
 _LOAD_COLUMNS = ("row_ord", "received_at")
 
+_STANDARD_NAMES = {DATE_HEADER, *_LOAD_COLUMNS}.union(
+    *({*feed.cells, feed.id_header, *feed.count_headers.values()} for feed in FEEDS)
+)
+
 
 class InputError(ValueError):
     """An input lacks a table or a column that the job cannot do without."""
 
 
+@dataclass(frozen=True)
+class Days:
+    """How a job reads dates, and which days it takes.
+
+    Attributes:
+        first_day, last_day: The range, as `yyyy-MM-dd`; None leaves an end open. If a feed is partitioned by a
+            typed date, as the output of `buyer_rows_clean` is, the other days are not even read.
+        date_formats: Further spellings, such as `d-MMM-yyyy`, to try in this order on cells that are otherwise
+            undated. `functions.cells.to_day_as` describes them.
+    """
+
+    first_day: str | None = None
+    last_day: str | None = None
+    date_formats: Sequence[str] = ()
+
+    def select(self, raw: DataFrame) -> DataFrame:
+        """The raw feed rows of the range, with the standard spelling in date cells that needed a further format."""
+        if self.date_formats and not isinstance(raw.schema[DAY].dataType, DATE_TYPES):
+            further = F.when(to_day(DAY).isNull(), F.coalesce(*(to_day_as(DAY, form) for form in self.date_formats)))
+            raw = raw.withColumn(DAY, F.coalesce(further.cast("string"), F.col(DAY).cast("string")))
+        if self.first_day or self.last_day:
+            first, last = map(date.fromisoformat, (self.first_day or "0001-01-01", self.last_day or "9999-12-31"))
+            day = to_day(DAY, raw.schema[DAY].dataType)
+            raw = raw.where(day.between(F.expr(f"DATE '{first}'"), F.expr(f"DATE '{last}'")))
+        return raw
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The mapping and the supplied feeds, with standard column names and their cells still raw."""
@@ -43,25 +82,21 @@ class Inputs:
     ) -> Inputs:
         """Check tables that the caller has read. Columns go by their standard names or export headers."""
         tables = {feed: table for feed, table in zip(FEEDS, (buyer, server, studio)) if table is not None}
-        absent_counts = tuple(
-            count
-            for feed, table in tables.items()
-            for count, header in feed.count_headers.items()
-            if not _pick(table.columns, count, header)
-        )
-        mapping = conform_mapping(mapping)
+        absent_counts = tuple(count for feed, table in tables.items() for count in _absent_counts(table, feed))
+        mapping = conform_mapping({"the mapping": mapping})
         feeds = {feed: conform_feed(table, feed) for feed, table in tables.items()}
         return cls(mapping, feeds, absent_counts)
 
     @classmethod
-    def read(cls, spark: SparkSession, source: str, feeds: Sequence[Feed] = FEEDS) -> Inputs:
+    def read(cls, spark: SparkSession, source: str, feeds: Sequence[Feed] = FEEDS, days: Days = Days()) -> Inputs:
         """Read the mapping and those of `feeds` that the folder holds."""
         mapping, *tables = side_by_side(
             spark,
-            partial(read_table, spark, source, *_MAPPING_NAMES),
-            *(partial(find_table, spark, source, *_names(feed)) for feed in feeds),
+            partial(read_mapping, spark, source),
+            *(partial(_find_feed, spark, source, feed) for feed in feeds),
         )
-        return cls.of(mapping, **{feed.name: table for feed, table in zip(feeds, tables)})
+        inputs = cls.of(mapping, **{feed.name: table for feed, table in zip(feeds, tables)})
+        return replace(inputs, feeds={feed: days.select(rows) for feed, rows in inputs.feeds.items()})
 
     def where(self, condition: Column) -> Inputs:
         """The same inputs with only the feed rows that meet `condition`."""
@@ -70,37 +105,24 @@ class Inputs:
 
 def find_table(spark: SparkSession, source: str, *names: str) -> DataFrame | None:
     """The Parquet or CSV table of the folder that has the first of `names`, in any letter case."""
-    folder, aliases = Location(spark, str(source)), Aliases.of(spark)
-    for name in (*names, *(own for own, standard in aliases.tables.items() if standard in names)):
-        any_case = "".join(f"[{letter}{letter.upper()}]" if letter.isalnum() else "?" for letter in name)
-        spellings = {name + extension for extension in _EXTENSIONS}
-        matches = [entry for entry in folder.matching(any_case + "*") if entry.name.lower() in spellings]
-        if len(matches) > 1:
-            raise InputError(f"{source} holds table '{name}' more than once: {[entry.name for entry in matches]}")
-        if matches:
-            (found,) = matches
-            is_csv = found.name.lower().endswith(".csv") or found.matching("*.[cC][sS][vV]*")
-            table = read_csv(spark, found.path) if is_csv else spark.read.parquet(found.path)
-            return table.toDF(*(aliases.headers.get(column, column) for column in table.columns))
-    return None
+    parts = _find_parts(spark, source, names)
+    return stacked(parts.values()) if parts else None
 
 
 def read_table(spark: SparkSession, source: str, *names: str) -> DataFrame:
     """Like `find_table`, for a table that must be there."""
-    table = find_table(spark, source, *names)
-    if table is None:
-        raise InputError(f"{source} holds no table '{names[0]}'")
-    return table
+    return _required(find_table(spark, source, *names), source, names[0])
 
 
 def read_mapping(spark: SparkSession, source: str) -> DataFrame:
     """The folder's raw mapping."""
-    return conform_mapping(read_table(spark, source, *_MAPPING_NAMES))
+    parts = _required(_find_parts(spark, source, _MAPPING_NAMES) or None, source, _MAPPING_NAMES[0])
+    return conform_mapping(parts)
 
 
 def read_feed(spark: SparkSession, source: str, feed: Feed, *, with_remark: bool = False) -> DataFrame:
     """One raw feed that the folder must hold. Its free-text remark, if it has one, comes only on request."""
-    table = read_table(spark, source, *_names(feed))
+    table = _required(_find_feed(spark, source, feed), source, _names(feed)[0])
     return conform_feed(table, feed, keep=["remark"] if with_remark and "remark" in table.columns else [])
 
 
@@ -115,15 +137,30 @@ def read_trackers(spark: SparkSession, source: str) -> DataFrame:
     return conform_feed(table, SERVER, columns={DAY: "counted_at"}, keep=["tracker"])
 
 
-def conform_mapping(table: DataFrame) -> DataFrame:
-    """The mapping's position and three ID columns. Without `row_ord`, the order in the file serves."""
-    position = "bigint(row_ord)" if "row_ord" in table.columns else "monotonically_increasing_id()"
-    ids = [_id_cell(table.columns, feed, "the mapping") for feed in FEEDS_BOTTOM_UP]
-    return table.selectExpr(f"{position} AS row_ord", *ids)
+def conform_mapping(parts: Mapping[str, DataFrame]) -> DataFrame:
+    """The position and the three ID columns of a mapping that is given as one or more named tables.
+
+    Unless all have `row_ord`, rows are numbered by the path of their file, and then by their place in it.
+    """
+    has_positions = all("row_ord" in part.columns for part in parts.values())
+    place = "struct(input_file_name(), input_file_block_start(), monotonically_increasing_id()) AS place"
+    rows = stacked(
+        part.selectExpr(
+            "bigint(row_ord) AS row_ord" if has_positions else place,
+            *(_id_cell(part.columns, feed, name) for feed in FEEDS_BOTTOM_UP),
+        )
+        for name, part in parts.items()
+    )
+    return rows if has_positions else numbered(checkpointed(rows), ["place"], "row_ord").select("row_ord", *ID_COLUMNS)
 
 
 def conform_feed(
-    table: DataFrame, feed: Feed, *, columns: Mapping[str, str] | None = None, keep: Sequence[str] = ()
+    table: DataFrame,
+    feed: Feed,
+    *,
+    columns: Mapping[str, str] | None = None,
+    keep: Sequence[str] = (),
+    name: str | None = None,
 ) -> DataFrame:
     """The date, ID and count cells of any table that plays the part of `feed`.
 
@@ -132,12 +169,13 @@ def conform_feed(
     Args:
         columns: The table's own name for each standard column that it calls something else.
         keep: Further columns to carry along. All others are dropped.
+        name: What an error message calls the table.
     """
-    names, own = table.columns, dict(columns or {})
+    names, own, title = table.columns, dict(columns or {}), name or f"the {feed.name} feed"
     if unknown := [name for name in (*own.values(), *keep) if name not in names]:
-        raise InputError(f"the {feed.name} feed lacks the column '{unknown[0]}'")
+        raise InputError(f"{title} lacks the column '{unknown[0]}'")
     carried = [name for name in names if name in (*_LOAD_COLUMNS, *keep)]
-    id_cell = _id_cell(names, feed, f"the {feed.name} feed", own.get(feed.id_column))
+    id_cell = _id_cell(names, feed, title, own.get(feed.id_column))
     date_cell = _pick(names, own.get(DAY), DAY, DATE_HEADER, *(name for name in names if name not in carried))
     count_cells = [
         f"{_pick(names, own.get(count), count, header) or 'string(NULL)'} AS {count}"
@@ -157,6 +195,54 @@ def export_csv(spark: SparkSession, source: str, target: Location) -> None:
     side_by_side(spark, *(partial(write_csv, rows, (target / name).path) for name, rows in exports.items()))
 
 
+def _find_parts(spark: SparkSession, source: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """A table by its path; CSV files as one table per distinct header, by the path of its first file."""
+    folder, aliases = Location(spark, str(source)), Aliases.of(spark)
+    for name in (*names, *(own for own, standard in aliases.tables.items() if standard in names)):
+        any_case = "".join(f"[{letter}{letter.upper()}]" if letter.isalnum() else "?" for letter in name)
+        spellings = {name + extension for extension in _EXTENSIONS}
+        matches = [entry for entry in folder.matching(any_case + "*") if entry.name.lower() in spellings]
+        if len(matches) > 1:
+            raise InputError(f"{source} holds table '{name}' more than once: {[entry.name for entry in matches]}")
+        for found in matches:
+            if hidden := found.matching("_*.[cC][sS][vV]"):
+                raise InputError(f"{hidden[0].path} cannot be read, since its name starts with an underscore")
+            is_csv = found.name.lower().endswith(".csv") or found.matching("*.[cC][sS][vV]*")
+            parts = read_csv_by_header(spark, found.path) if is_csv else {found.path: spark.read.parquet(found.path)}
+            if not parts:
+                raise InputError(f"{found.path} has no header line")
+            return {path: _with_usable_names(part, aliases) for path, part in parts.items()}
+    return {}
+
+
+def _with_usable_names(table: DataFrame, aliases: Aliases) -> DataFrame:
+    """Apply the aliases. Of names that Spark cannot tell apart, only the leftmost standard one keeps its column."""
+    names = renamed(table.columns, aliases.headers)
+    owners = {}
+    for place, name in sorted(enumerate(names), key=lambda column: column[1] not in _STANDARD_NAMES):
+        owners.setdefault(name.lower(), place)
+    return table.toDF(*(name if name and owners[name.lower()] == at else f"_c{at}" for at, name in enumerate(names)))
+
+
+def _find_feed(spark: SparkSession, source: str, feed: Feed) -> DataFrame | None:
+    """A feed with each file read by its own headers. It lacks only the counts that all of its files lack."""
+    parts = []
+    for path, part in _find_parts(spark, source, _names(feed)).items():
+        conformed = conform_feed(part, feed, keep=[name for name in part.columns if name == "remark"], name=path)
+        parts.append(conformed.drop(*_absent_counts(part, feed)))
+    return stacked(parts) if parts else None
+
+
+def _absent_counts(table: DataFrame, feed: Feed) -> list[str]:
+    return [count for count, header in feed.count_headers.items() if not _pick(table.columns, count, header)]
+
+
+def _required(found: Found | None, source: str, name: str) -> Found:
+    if found is None:
+        raise InputError(f"{source} holds no table '{name}'")
+    return found
+
+
 def _names(feed: Feed) -> tuple[str, str]:
     return f"{feed.name}_feed", feed.name
 

@@ -9,29 +9,30 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gapledger.sources import xlsx
-from gapledger.sources.aliases import Aliases
+from gapledger.sources.aliases import Aliases, renamed
+from gapledger.sources.loads import ANY_FILE_AGE
 from gapledger.sources.tables import find_table
 from gapledger.spec import FEEDS
+from gapledger.storage.location import Location
+from gapledger.storage.workspace import read_folders, scratch_folder
 
 UPLOAD_SCHEMA = "workbook_id BIGINT, file_name STRING, uploaded_at TIMESTAMP_NTZ, file_bytes BINARY"
+FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 MAPPING_SHEET = "mapping"
 
 _SHEETS = (MAPPING_SHEET, *(feed.name for feed in FEEDS))
-_XLSX_FILES = {
-    "format": "binaryFile",
-    "schema": "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
-    "pathGlobFilter": "*.[xX][lL][sS][xX]",
-}
+_XLSX_FILES = {"format": "binaryFile", "schema": FILE_SCHEMA, "pathGlobFilter": "[!._]*.[xX][lL][sS][xX]"}
 _PIECE_SCHEMA = """
     workbook_id BIGINT, file_name STRING, uploaded_at TIMESTAMP_NTZ, headers MAP<STRING, ARRAY<STRING>>,
     sheet_name STRING, sheet_rows ARRAY<STRUCT<row_num: INT, cells: MAP<INT, STRING>>>"""
@@ -39,26 +40,59 @@ _ROWS_PER_PIECE = 2_000
 _PIECES_PER_BATCH = 64
 
 
-def read_uploads(spark: SparkSession, source: str) -> DataFrame:
-    """The folder's `workbook_files` table or, if it has none, its .xlsx files."""
+def read_uploads(spark: SparkSession, source: str, *, id_by_path: bool = False) -> DataFrame:
+    """The folder's `workbook_files` table or, if it has none, all of its .xlsx files.
+
+    A file's ID comes from its path and the time of its last change, so a replaced file is a new upload. With
+    `id_by_path` it keeps its ID instead.
+    """
     table = find_table(spark, source, "workbook_files")
     if table is None:
-        table = _as_uploads(spark.read.load(str(source), **_XLSX_FILES))
+        visible = _as_uploads(spark.read.load(str(source), **_XLSX_FILES), id_by_path)
+        table = visible.union(overlooked_uploads(Location(spark, str(source)), id_by_path=id_by_path))
     return table.to(T.StructType.fromDDL(UPLOAD_SCHEMA))
 
 
 def stream_uploads(spark: SparkSession, source: str, **options: object) -> DataFrame:
-    """The .xlsx files that appear in a folder, as a stream."""
-    return _as_uploads(spark.readStream.load(str(source), **_XLSX_FILES, **options))
+    """The .xlsx files that appear in a folder, as a stream. Its reader must add the `overlooked_uploads`."""
+    return _as_uploads(spark.readStream.load(str(source), **_XLSX_FILES, **ANY_FILE_AGE, **options))
+
 
+def overlooked_uploads(folder: Location, known: DataFrame | None = None, *, id_by_path: bool = False) -> DataFrame:
+    """The .xlsx files that Spark's reader passes over, less those whose `workbook_id` is `known`.
 
-def unpack(uploads: DataFrame, *, headers_only: bool = False) -> DataFrame:
+    These are the empty ones, which come without bytes, and those whose name starts with `_` or `.`, which are
+    copied to scratch space under plain names and read from there.
+    """
+    spark, copies = folder.spark, scratch_folder(folder.spark)
+    found = [
+        facts
+        for facts in folder.files()
+        if facts.file.name.lower().endswith(".xlsx") and (facts.size == 0 or facts.file.name.startswith(("_", ".")))
+    ]
+    if not found:
+        return read_folders(spark, UPLOAD_SCHEMA, [])
+    listed = [(number, facts.file.path, facts.changed_at) for number, facts in enumerate(found)]
+    files = spark.createDataFrame(listed, "number INT, path STRING, changed_at BIGINT")
+    files = files.withColumn("modificationTime", F.timestamp_millis("changed_at"))
+    if known is not None:
+        files = files.join(known, _workbook_id(id_by_path) == known["workbook_id"], "anti")
+    copies.make_folder()
+    for (number,) in files.select("number").collect():
+        found[number].file.copy_to(copies / f"{number}.xlsx")
+    number = r"int(regexp_extract(path, r'(\d+)\.xlsx$')) AS number"
+    contents = spark.read.load(copies.path, **_XLSX_FILES).selectExpr(number, "content")
+    return _as_uploads(files.join(contents, "number", "left"), id_by_path)
+
+
+def unpack(uploads: DataFrame, *, headers_only: bool = False, aliases: Aliases | None = None) -> DataFrame:
     """Each upload as pieces: one without a `sheet_name`, then the rows below row 1 of each known sheet.
 
     `headers` holds row 1 of each known sheet that the workbook has, and is null if the file is unreadable.
+    Sheets and headers go by their standard names, after `aliases` or else those of the session.
     """
     schema = T.StructType.fromDDL(_PIECE_SCHEMA)
-    unpacker = _Unpacker(to_arrow_schema(schema), Aliases.of(uploads.sparkSession), headers_only)
+    unpacker = _Unpacker(to_arrow_schema(schema), aliases or Aliases.of(uploads.sparkSession), headers_only)
 
     # Unpacking costs far more than moving the bytes, so a table of few files is spread over all cores.
     cores = uploads.sparkSession.sparkContext.defaultParallelism
@@ -67,10 +101,13 @@ def unpack(uploads: DataFrame, *, headers_only: bool = False) -> DataFrame:
     return uploads.mapInArrow(unpacker.batches, schema)
 
 
-def _as_uploads(files: DataFrame) -> DataFrame:
-    """The ID comes from the path and the time of the last change, so a replaced file is a new upload."""
-    return files.selectExpr(
-        "xxhash64(path, modificationTime) AS workbook_id",
+def _workbook_id(by_path: bool) -> Column:
+    return F.xxhash64("path") if by_path else F.xxhash64("path", "modificationTime")
+
+
+def _as_uploads(files: DataFrame, id_by_path: bool = False) -> DataFrame:
+    return files.withColumn("workbook_id", _workbook_id(id_by_path)).selectExpr(
+        "workbook_id",
         "substring_index(path, '/', -1) AS file_name",
         "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS uploaded_at",
         "content AS file_bytes",
@@ -95,10 +132,9 @@ class _Unpacker:
 
     def _pieces(self, upload: Mapping[str, Any]) -> Iterator[tuple[dict[str, Any], pa.Array]]:
         """Each piece as its plain columns and its packed rows."""
-        names = dict(zip(_SHEETS, _SHEETS))
-        names |= {own: name for own, name in self.aliases.tables.items() if name in _SHEETS}
-        found = xlsx.read_sheets(upload["file_bytes"], names, self._sheet)
-        sheets = {names[own]: sheet for own, sheet in (found or {}).items()}
+        rename = partial(renamed, aliases=self.aliases.tables)
+        found = xlsx.read_sheets(upload["file_bytes"], _SHEETS, self._sheet, rename)
+        sheets = found or {}
 
         outline = {column: upload[column] for column in ("workbook_id", "file_name", "uploaded_at")}
         outline["headers"] = None if found is None else [(name, headers) for name, (headers, _) in sheets.items()]
@@ -114,8 +150,8 @@ class _Unpacker:
             first_row |= chunk.pop(1, {})
             if chunk and not self.headers_only:
                 chunks.append(self._packed(chunk))
-        headers = (first_row.get(number) for number in range(1, max(first_row, default=0) + 1))
-        return [self.aliases.headers.get(header, header) for header in headers], chunks
+        headers = [first_row.get(number) for number in range(1, max(first_row, default=0) + 1)]
+        return renamed(headers, self.aliases.headers), chunks
 
     def _packed(self, rows: Mapping[int, Mapping[int, str]]) -> pa.Array:
         structs = [{"row_num": number, "cells": list(cells.items())} for number, cells in rows.items()]

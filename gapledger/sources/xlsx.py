@@ -11,51 +11,53 @@ import math
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Callable, Collection, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from typing import TypeVar
 from xml.etree import ElementTree
 
-Row = tuple[int, dict[int, str]]
+Row = tuple[int, dict[int, str | float]]
 Sheet = TypeVar("Sheet")
 
-# What a file raises that is cut off, encrypted, of another format or damaged inside.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
-
 # The format's limits, its built-in date and time formats, and the parts of a format code that are literal.
-_MAX_ROW, _MAX_COLUMN = 1_048_576, 16_384
+MAX_ROW, _MAX_COLUMN = 1_048_576, 16_384
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2}|FFF[EF])_")
 
 
 def read_sheets(
-    content: bytes | None, wanted: Collection[str], gather: Callable[[Iterator[Row]], Sheet] = dict
+    content: bytes | None,
+    wanted: Collection[str],
+    gather: Callable[[Iterator[Row]], Sheet] = dict,
+    rename: Callable[[list[str]], list[str]] = list,
 ) -> dict[str, Sheet] | None:
-    """What `gather` makes of the rows of each `wanted` sheet, by lower-case name; None if the file is unreadable.
+    """What `gather` makes of the rows of each `wanted` sheet, by name; None if the file is unreadable.
 
-    A row is its number and its non-empty cells by column. Damage can show up in the very last row, so nothing is
-    returned before all rows have been read.
+    Names are lower-cased and then passed through `rename`. A row is its number and its non-empty cells by column.
+    Damage can show up in the very last row, so nothing is returned before all rows have been read. Every
+    decompressor and parser has errors of its own, so any error counts as damage, except a lack of memory.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
             book = _Book(archive)
-            return {name: gather(book.rows(part)) for name, part in book.sheets.items() if name in wanted}
-    except _DAMAGE:
+            parts = zip(rename([name.lower() for name in book.sheets]), book.sheets.values())
+            return {name: gather(book.rows(part, book.text)) for name, part in parts if name in wanted}
+    except MemoryError:
+        raise
+    except Exception:
         return None
 
 
+def read_values(content: bytes) -> Iterator[tuple[str, Iterator[Row]]]:
+    """All sheets of a sound file, in order, with numbers and flags as floats and other cells as text."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        book = _Book(archive)
+        for name, part in book.sheets.items():
+            yield name, book.rows(part, book.value)
+
+
 class _Book:
     """The parts of one open file that its cells refer to."""
 
@@ -64,18 +66,19 @@ class _Book:
         main = {kind: part for _, kind, part in self._relations("")}["officeDocument"]
         relations = list(self._relations(main))
         by_id = {relation_id: part for relation_id, _, part in relations}
-        by_kind = {kind: part for _, kind, part in relations if part in archive.namelist()}
+        present = set(archive.namelist())
+        by_kind = {kind: part for _, kind, part in relations if part in present}
         book = self._tree(main)
 
         self.sheets = {}
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
             attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-            self.sheets[attributes["name"].lower()] = by_id[attributes["id"]]
+            self.sheets[attributes["name"]] = by_id[attributes["id"]]
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
         self._strings = [_rich_text(item) for item in self._tree(by_kind.get("sharedStrings"))]
         self._date_styles = _date_styles(self._tree(by_kind.get("styles")))
 
-    def rows(self, part: str) -> Iterator[Row]:
+    def rows(self, part: str, read: Callable[[ElementTree.Element, str], str | float | None]) -> Iterator[Row]:
         """A row or cell that does not state its position follows the one before it."""
         row_num = 0
         with self._archive.open(part) as stream:
@@ -86,15 +89,19 @@ class _Book:
                 row_num, col_num, cells = int(row.get("r", row_num + 1)), 0, {}
                 for cell in row.findall(namespace + "c"):
                     col_num = _column_number(cell.get("r", "")) or col_num + 1
-                    if not (0 < row_num <= _MAX_ROW and 0 < col_num <= _MAX_COLUMN):
+                    if not (0 < row_num <= MAX_ROW and 0 < col_num <= _MAX_COLUMN):
                         raise ValueError("a cell lies outside the sheet")
-                    if text := self._text(cell, namespace):
-                        cells[col_num] = text
+                    if (value := read(cell, namespace)) not in (None, ""):
+                        cells[col_num] = value
                 row.clear()
                 if cells:
                     yield row_num, cells
 
-    def _text(self, cell: ElementTree.Element, namespace: str) -> str | None:
+    def value(self, cell: ElementTree.Element, namespace: str) -> str | float | None:
+        stored = cell.findtext(namespace + "v")
+        return float(stored) if stored and cell.get("t", "n") in ("n", "b") else self.text(cell, namespace)
+
+    def text(self, cell: ElementTree.Element, namespace: str) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
             return "".join(map(_rich_text, cell.findall(namespace + "is")))

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileFacts(NamedTuple):
+    """A file with its size in bytes and the time of its last change, in milliseconds since 1970."""
+
+    file: Location
+    size: int
+    changed_at: int
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, local or remote. `location / "name"` is an entry of the folder."""
@@ -24,6 +35,15 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rpartition("/")[0])
+
+    @property
+    def as_pattern(self) -> str:
+        """The path with its special characters escaped, for readers that take every path as a glob pattern."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -32,6 +52,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isDirectory(path)
 
+    def size(self) -> int:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).getLen()
+
     def names(self) -> list[str]:
         """The folder's visible entries in text order; none if it does not exist."""
         if not self.is_folder():
@@ -40,6 +64,15 @@ class Location:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self) -> list[FileFacts]:
+        """All files directly in this folder, also the empty ones and those that Spark takes for hidden."""
+        file_system, path = self._resolve()
+        return [
+            FileFacts(Location(self.spark, status.getPath().toString()), status.getLen(), status.getModificationTime())
+            for status in file_system.listStatus(path)
+            if status.isFile()
+        ]
+
     def last_number(self) -> int:
         """How many entries a folder has whose entries are named 1, 2, 3 and so on, without listing them."""
 
@@ -68,6 +101,23 @@ class Location:
         finally:
             stream.close()
 
+    def lines(self) -> Iterator[str]:
+        """A text file's lines, read only as far as they are asked for. It may be compressed."""
+        file_system, path = self._resolve()
+        java = self.spark._jvm
+        codecs = getattr(java, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+        codec = codecs.getCodec(path)
+        stream = codec.createInputStream(file_system.open(path)) if codec else file_system.open(path)
+        reader = getattr(java, "java.io.BufferedReader")(getattr(java, "java.io.InputStreamReader")(stream, "UTF-8"))
+        with closing(reader):
+            yield from iter(reader.readLine, None)
+
+    def copy_to(self, target: Location) -> None:
+        """Copy this file. The target must not exist yet."""
+        file_system, path = self._resolve()
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        files.copy(file_system, path, *target._resolve(), False, False, file_system.getConf())
+
     def write_text(self, text: str) -> None:
         """Create a small file. It must not exist yet."""
         file_system, path = self._resolve()

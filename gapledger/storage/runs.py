@@ -87,11 +87,15 @@ class Run:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Build and write an output, unless an earlier attempt completed it, and return it as written."""
+        return read_output(self.publish(name, lambda draft: write_output(build(), draft, file_format, partition_by)))
+
+    def publish(self, name: str, write: Callable[[Location], object]) -> Location:
+        """Let `write` fill the folder of an output, unless an earlier attempt completed it."""
         if not (self.folder / name).exists():
             if self.finished:
                 raise RunError(f"{self.folder.path} is finished and is never written again")
-            self.folder.publish(name, lambda draft: write_output(build(), draft, file_format, partition_by))
-        return read_output(self.folder / name)
+            self.folder.publish(name, write)
+        return self.folder / name
 
     def finish(self) -> None:
         (self.folder / _FINISHED).write_text("")

@@ -9,13 +9,14 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapledger.storage.location import Location
 from gapledger.storage.workspace import checkpointed, read_folders, side_by_side
 
 _PART = "part"
+_LOG_FAN_IN = 8
 
 
 class Load(NamedTuple):
@@ -34,6 +35,7 @@ class _Version:
     logs: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
+    appends: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,9 @@ class StoredTable:
     schema: str
     partition: str | None = None
 
-    def read(self) -> DataFrame:
-        return self._read(self.schema, self._current().partitions.values())
+    def read(self, touching: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those of the partitions into which the rows of `touching` fall."""
+        return self._read(self.schema, self._touched(self._current(), touching).values())
 
     def log(self, name: str, schema: str) -> DataFrame:
         """All rows that the loads so far have appended to the log with this name."""
@@ -63,10 +66,6 @@ class StoredTable:
         """The few numbers, such as a clock, that the loads so far have left for later ones."""
         return self._current().notes
 
-    def load_names(self) -> list[str]:
-        """The names of the loads that have taken effect."""
-        return list(self._current().loads)
-
     def has(self, load: Load | None) -> bool:
         """Whether the load has taken effect."""
         return load is not None and self._current().loads.get(load.name, -1) >= load.number
@@ -102,20 +101,17 @@ class StoredTable:
         if self.has(load):
             return
         version = self._current()
-        part = F.expr(f"string({self.partition or 0})")
-        touched = set(version.partitions)
-        if self.partition and touching is not None and touched:
-            touched &= {value for (value,) in touching.select(part).distinct().collect()}
-        stored = self._read(self.schema, (version.partitions[value] for value in sorted(touched)))
-        rows = revise(stored).to(stored.schema).withColumn(_PART, part)
+        touched = self._touched(version, touching)
+        stored = self._read(self.schema, touched.values())
+        rows = revise(stored).to(stored.schema).withColumn(_PART, self._part())
         if self.partition:
             rows = rows.hint("rebalance", _PART)
 
         home, logs = f"data/{uuid.uuid4().hex}", logs or {}
-        side_by_side(
+        _, *log_folders = side_by_side(
             self.folder.spark,
             partial(rows.write.partitionBy(_PART).parquet, (self.folder / home / "rows").path),
-            *(partial(log.write.parquet, (self.folder / home / name).path) for name, log in logs.items()),
+            *(partial(self._append, version, name, log, f"{home}/logs/{name}") for name, log in logs.items()),
         )
 
         kept = {value: folder for value, folder in version.partitions.items() if value not in touched}
@@ -126,19 +122,45 @@ class StoredTable:
             _Version(
                 version.number + 1,
                 kept | new,
-                version.logs | {name: [*version.logs.get(name, []), f"{home}/{name}"] for name in logs},
+                version.logs | dict(zip(logs, log_folders)),
                 version.loads | dict([load] if load else []),
                 version.notes | dict(notes or {}),
+                version.appends | {name: version.appends.get(name, 0) + 1 for name in logs},
             )
         )
 
     def unused_folders(self) -> list[str]:
         """Data that the current version no longer needs, for a retention job to expire between loads."""
-        current = set(self._current().partitions.values())
-        homes = [f"data/{home}/rows" for home in (self.folder / "data").names()]
+        version = self._current()
+        current = set(version.partitions.values()).union(*version.logs.values())
+        homes = [f"data/{home}/{kind}" for home in (self.folder / "data").names() for kind in ("rows", "logs")]
         written = [f"{home}/{name}" for home in homes for name in (self.folder / home).names()]
         return [(self.folder / folder).path for folder in written if folder not in current]
 
+    def _part(self) -> Column:
+        return F.expr(f"string({self.partition or 0})")
+
+    def _touched(self, version: _Version, touching: DataFrame | None) -> dict[str, str]:
+        if touching is None or not self.partition or not version.partitions:
+            return version.partitions
+        values = {value for (value,) in touching.select(self._part()).distinct().collect()}
+        return {value: folder for value, folder in version.partitions.items() if value in values}
+
+    def _append(self, version: _Version, name: str, rows: DataFrame, target: str) -> list[str]:
+        """Write further rows of a log and return its folders.
+
+        Every eighth append takes in the seven folders before it, every 64th seven such results too, and so
+        on. The number of folders, and of times that a row is copied, grow with the logarithm of the loads.
+        """
+        folders, count = version.logs.get(name, []), version.appends.get(name, 0) + 1
+        n_kept = len(folders)
+        while count % _LOG_FAN_IN == 0:
+            count, n_kept = count // _LOG_FAN_IN, n_kept - (_LOG_FAN_IN - 1)
+        if taken_in := folders[n_kept:]:
+            rows = rows.unionByName(self._read(rows.schema.toNullable().toDDL(), taken_in))
+        rows.write.parquet((self.folder / target).path)
+        return [*folders[:n_kept], target]
+
     def _read(self, schema: str, folders: Iterable[str]) -> DataFrame:
         return read_folders(self.folder.spark, schema, [self.folder / folder for folder in folders])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -12,11 +13,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gapledger.operators.frames import stacked
-from gapledger.sources.loads import by_equal_shares, land
+from gapledger.sources.loads import ANY_FILE_AGE, RECEIPT_SCHEMA, by_equal_shares, land, not_yet_taken, receipt
 from gapledger.spec import Feed, typed
 from gapledger.storage.location import Location
 from gapledger.storage.stored_table import Load
-from gapledger.storage.workspace import side_by_side
+from gapledger.storage.workspace import read_folders, side_by_side
 
 
 class StreamJob(ABC):
@@ -67,34 +68,39 @@ class StreamJob(ABC):
         for name, schema in self.schemas.items():
             (inbox / name).make_folder()
             reader = self.folder.spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
-            streams[name] = reader.parquet((inbox / name).path)
+            streams[name] = reader.options(**ANY_FILE_AGE).parquet((inbox / name).path)
         return streams
 
-    def replay(self, tables: Mapping[str, DataFrame], time_column: str, n_batches: int = 3) -> None:
-        """Backfill: deliver stored rows to the job's own inbox in time order, and catch up after each step.
+    def replay(self, tables: Mapping[str, DataFrame], time_column: str, key: str, n_batches: int = 3) -> None:
+        """Deliver the stored rows that are new to the job's own inbox in time order, and catch up after each step.
 
-        The deliveries are laid out once, so a replay that is stopped and called again goes on where it was.
+        Rows are known by their whole-number `key`. Each call lays its deliveries out all or nothing, with a
+        receipt, so a later call first finishes what a stopped one left, and then brings the rest.
         """
         waiting, inbox = self.folder / "waiting", self.folder / "inbox"
-        if not waiting.exists():
-            self.folder.publish("waiting", partial(self._lay_out, tables, time_column, n_batches))
+        fresh = {name: not_yet_taken(rows, key, _receipts(waiting, name)) for name, rows in tables.items()}
+        if not all(rows.isEmpty() for rows in fresh.values()):
+            waiting.publish(str(waiting.last_number() + 1), partial(self._lay_out, fresh, time_column, key, n_batches))
+        steps = defaultdict(dict)
+        for name in tables:
+            for delivery in waiting.matching(f"[0-9]*/{name}/*=*"):
+                steps[int(delivery.path.split("/")[-3]), delivery.name][name] = delivery
         streams = self.watch(inbox)
-        deliveries = sorted({delivery for name in tables for delivery in (waiting / name).names()})
-        for delivery in deliveries:
-            for name in tables:
-                if (waiting / name / delivery).exists():
-                    (waiting / name / delivery).move_to(inbox / name / delivery)
+        for call, step in sorted(steps):
+            for name, delivery in steps[call, step].items():
+                delivery.move_to(inbox / name / f"{call}-{step}")
             self.start(streams).awaitTermination()
-        if not deliveries:
+        if not steps:
             self.start(streams).awaitTermination()
 
-    def _lay_out(self, tables: Mapping[str, DataFrame], time_column: str, n_batches: int, folder: Location) -> None:
+    def _lay_out(
+        self, tables: Mapping[str, DataFrame], time_column: str, key: str, n_batches: int, folder: Location
+    ) -> None:
         times = stacked(rows.select(time_column) for rows in tables.values())
-        delivery = by_equal_shares(times, time_column, n_batches)
-        steps = (
-            partial(land, _conformed(rows, self.schemas[name]), delivery, folder / name)
-            for name, rows in tables.items()
-        )
+        delivery, steps = by_equal_shares(times, time_column, n_batches), []
+        for name, rows in tables.items():
+            steps.append(partial(land, _conformed(rows, self.schemas[name]), delivery, folder / name))
+            steps.append(partial(receipt(rows, key).write.parquet, (folder / "receipts" / name).path))
         side_by_side(folder.spark, *steps)
 
 
@@ -104,6 +110,10 @@ def feed_schema(feed: Feed, *, lead_only: bool = False) -> str:
     return f"{typed(cells, 'STRING')}, received_at TIMESTAMP_NTZ"
 
 
+def _receipts(waiting: Location, name: str) -> DataFrame:
+    return read_folders(waiting.spark, RECEIPT_SCHEMA, waiting.matching(f"[0-9]*/receipts/{name}"))
+
+
 def _conformed(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select([rows[field.name].cast(field.dataType) for field in T.StructType.fromDDL(schema)])
 

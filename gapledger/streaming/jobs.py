@@ -1,6 +1,7 @@
 """Backfills: replay the tables in `source` through each streaming job and return its stored result.
 
-`output` holds the job's checkpoint and results, so calling a job again with the same one continues it.
+`output` holds the job's checkpoint and results, so calling a job again with the same one continues it, and takes
+in the rows that the tables have gained since.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def stream_group_gaps(spark: SparkSession, source: str, output: str | None = Non
     A broken placement then shows within one batch instead of at the next full run.
     """
     job = GroupGapStream(output_folder(spark, output), read_mapping(spark, source))
-    job.replay(_feeds_by_name(spark, source, FEEDS), "received_at")
+    job.replay(_feeds_by_name(spark, source, FEEDS), "received_at", "row_ord")
     return job.read()
 
 
@@ -36,7 +37,7 @@ def stream_deduped_daily(spark: SparkSession, source: str, output: str | None =
     This gives the buyer's figures free of resent files, however long after the original a copy comes.
     """
     job = DedupedDailyStream(output_folder(spark, output), BUYER)
-    job.replay(_feeds_by_name(spark, source, [BUYER]), "received_at")
+    job.replay(_feeds_by_name(spark, source, [BUYER]), "received_at", "row_ord")
     return job.read()
 
 
@@ -46,7 +47,7 @@ def stream_server_overdue(spark: SparkSession, source: str, output: str | None =
     The export can then be chased before the day is reconciled. A late row does not take an alert back.
     """
     job = OverdueStream(output_folder(spark, output), read_mapping(spark, source))
-    job.replay(_feeds_by_name(spark, source, [BUYER, SERVER]), "received_at")
+    job.replay(_feeds_by_name(spark, source, [BUYER, SERVER]), "received_at", "row_ord")
     job.settle()
     return job.read()
 
@@ -57,7 +58,7 @@ def stream_mapping_warnings(spark: SparkSession, source: str, output: str | None
     Whoever makes an edit sees at once whether it caused a conflict or resolved one.
     """
     job = MappingWarningStream(output_folder(spark, output), read_mapping(spark, source))
-    job.replay({"edits": read_table(spark, source, "mapping_edits")}, "edited_at")
+    job.replay({"edits": read_table(spark, source, "mapping_edits")}, "edited_at", "edit_id")
     return job.read()
 
 
@@ -68,7 +69,7 @@ def stream_workbook_inbox(spark: SparkSession, source: str, output: str | None =
     warnings it gave.
     """
     job = WorkbookInboxStream(output_folder(spark, output))
-    job.replay({"uploads": read_uploads(spark, source)}, "uploaded_at")
+    job.replay({"uploads": read_uploads(spark, source)}, "uploaded_at", "workbook_id")
     return job.read()
 
 

@@ -5,43 +5,63 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gapledger.functions.figures import sums
 from gapledger.maintained.mapping import StoredMapping
 from gapledger.operators.edits import EDIT_SCHEMA, edited_states, latest_states
-from gapledger.operators.mapping import conflicts, links
+from gapledger.operators.mapping import conflicts
+from gapledger.spec import ID_COLUMNS, typed
 from gapledger.storage.location import Location
 from gapledger.storage.stored_table import Load, StoredTable
 from gapledger.storage.workspace import checkpointed
 from gapledger.streaming.base import StreamJob
 
+_PARENT_SCHEMA = f"{typed(ID_COLUMNS, 'STRING')}, n_rows BIGINT"
 _WARNING_SCHEMA = "creative_id STRING, n_studio_ids BIGINT, n_server_ids BIGINT"
 
 
 class MappingWarningStream(StreamJob):
-    """Each batch audits again only the creatives that stand, or stood, on a row that it edits."""
+    """Keeps, in buckets by creative, on how many rows each creative has each pair of parents.
+
+    A batch reads the parts of the mapping that it edits, and then reads and rewrites only the buckets of the
+    creatives that it moves. Their number is fixed when the job first runs, from `rows_per_bucket`.
+    """
 
     schemas = {"edits": EDIT_SCHEMA}
 
-    def __init__(self, folder: Location, raw_mapping: DataFrame):
+    def __init__(self, folder: Location, raw_mapping: DataFrame, rows_per_bucket: int = 100_000):
         super().__init__(folder)
         self._mapping = StoredMapping(folder / "mapping", raw_mapping)
-        self._warnings = StoredTable(folder / "warnings", _WARNING_SCHEMA)
-        self._warnings.rewrite(lambda _: conflicts(self._mapping.states()), load=Load("original"))
+        notes = StoredTable(folder / "parents", _PARENT_SCHEMA).notes()
+        notes = notes or {"n_buckets": self._mapping.states().count() // rows_per_bucket + 1}
+        bucket = f"pmod(xxhash64(creative_id), {notes['n_buckets']})"
+        self._parents = StoredTable(folder / "parents", _PARENT_SCHEMA, bucket)
+        self._warnings = StoredTable(folder / "warnings", _WARNING_SCHEMA, bucket)
+        original = Load("original")
+        self._parents.rewrite(lambda _: _netted(_counted(self._mapping.states(), 1)), load=original, notes=notes)
+        self._warnings.rewrite(lambda _: conflicts(self._parents.read()), load=original)
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         return edited_states(streams["edits"])
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        """The warnings go first, because finding the creatives concerned needs the mapping as it was."""
-        edits, before = checkpointed(latest_states(batch)), self._mapping.states()
-        edited_rows = checkpointed(before.join(edits, "row_ord", "semi").unionByName(edits))
-        concerned = links(edited_rows, "creative_id")
-        after = before.join(edits, "row_ord", "anti").unionByName(latest_states(edited_rows))
-        raised = conflicts(after.join(concerned, "creative_id", "semi"))
-        self._warnings.rewrite(
-            lambda stored: stored.join(concerned, "creative_id", "anti").unionByName(raised), load=load
-        )
+        """The mapping goes last, so that a batch that is offered again finds the same moves."""
+        edits = checkpointed(latest_states(batch))
+        before = self._mapping.states(edits).join(edits, "row_ord", "semi")
+        after = latest_states(before.unionByName(edits))
+        moves = checkpointed(_netted(_counted(before, -1).unionByName(_counted(after, 1))))
+        self._parents.merge(moves, _netted, load)
+        self._warnings.rewrite(lambda _: conflicts(self._parents.read(moves)), moves, load)
         self._mapping.merge(edits, load)
 
     def read(self) -> DataFrame:
         return self._warnings.read()
+
+
+def _counted(states: DataFrame, sign: int) -> DataFrame:
+    return states.where("creative_id IS NOT NULL").select(*ID_COLUMNS, F.lit(sign).alias("n_rows"))
+
+
+def _netted(parents: DataFrame) -> DataFrame:
+    return parents.groupBy(*ID_COLUMNS).agg(*sums(["n_rows"])).where("n_rows <> 0")

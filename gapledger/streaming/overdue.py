@@ -6,8 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gapledger.functions.figures import sums
+from gapledger.functions.periods import PERIOD_START
 from gapledger.operators.feeds import lead_rows
 from gapledger.operators.frames import stacked
 from gapledger.operators.mapping import clean_mapping, links
@@ -15,22 +17,27 @@ from gapledger.operators.skew import bridge_join
 from gapledger.spec import BUYER, DAY, SERVER
 from gapledger.storage.location import Location
 from gapledger.storage.stored_table import Load, StoredTable
-from gapledger.storage.workspace import checkpointed, written
+from gapledger.storage.workspace import checkpointed, stored
 from gapledger.streaming.base import StreamJob, feed_schema
 
 _FEEDS = (BUYER, SERVER)
-_OPEN_KEY = ["feed", "feed_id", DAY]
+_ID_DAY = ["feed", "feed_id", DAY]
 _ALERT_SCHEMA = f"server_id STRING, {DAY} DATE, due_at TIMESTAMP_NTZ, n_creatives BIGINT, buyer_requested DOUBLE"
+_SUM_SCHEMA = f"feed STRING, feed_id STRING, {DAY} DATE, lead DOUBLE"
 _CLOSED = "closed_through"
+_NO_DAY = -(10**9)
 
 
 class OverdueStream(StreamJob):
-    """Keeps the on-time sums of the days that are still open, and closes each day once its deadline passes.
+    """Keeps the on-time sums of every ID and day, and judges each day once its deadline passes.
 
-    Each feed must arrive in `received_at` order, but one may run ahead of the other: batches close days by
-    the clock of the slower feed. Closing a day writes its alerts and drops its sums in one step, so the
-    state stays a few days large and no alert is lost or repeated. Spark's watermark cannot do this, since it
-    must run on the column that forms the windows, and here the arrival time closes the written day.
+    Each feed should arrive in `received_at` order, but one may run ahead of the other: batches close days by
+    the clock of the slower feed. A day is closed and its alerts are written in one step, so none is lost or
+    repeated. Spark's watermark cannot do this, since it must run on the column that forms the windows, and
+    here the arrival time closes the written day.
+
+    A row that was received on time but reaches the stream after its day was closed is not discarded. It is
+    logged as `belated` and its day is judged again, which raises or withdraws only the alerts that differ.
 
     Args:
         days_allowed: A day is due this many days after it began.
@@ -47,8 +54,13 @@ class OverdueStream(StreamJob):
         self._days_allowed = days_allowed
         self._days_of_patience = days_of_patience
         self._due_day = f"date_add({DAY}, {days_allowed})"
-        self._members = written(links(clean_mapping(raw_mapping), "server_id", "creative_id"))
-        self._open = StoredTable(folder / "open_days", f"feed STRING, feed_id STRING, {DAY} DATE, lead DOUBLE")
+        self._members = stored(links(clean_mapping(raw_mapping), "server_id", "creative_id"))
+        self._days = StoredTable(folder / "on_time", _SUM_SCHEMA, partition=PERIOD_START["week"])
+
+    def start(self, streams: Mapping[str, DataFrame], *, every: str | None = None) -> StreamingQuery:
+        if every and self._days_of_patience is None:
+            raise ValueError("a stream without end needs days_of_patience, or a silent feed holds back every alert")
+        return super().start(streams, every=every)
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         """Every row moves its feed's clock, but only one that is usable and on time keeps its ID and day."""
@@ -62,7 +74,9 @@ class OverdueStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        arrivals = checkpointed(batch.groupBy(_OPEN_KEY).agg(*sums(["lead"]), F.expr("max(clock) AS clock")))
+        if self._days.has(load):
+            return
+        arrivals = checkpointed(batch.groupBy(_ID_DAY).agg(*sums(["lead"]), F.expr("max(clock) AS clock")))
         clocks = self._clocks()
         for feed, clock in arrivals.groupBy("feed").max("clock").collect():
             clocks[feed] = max(clock, clocks.get(feed, clock))
@@ -77,29 +91,34 @@ class OverdueStream(StreamJob):
         It is what raises the alerts when the server feed has fallen silent altogether.
         """
         if clocks := self._clocks():
-            self._advance(max(clocks.values()), clocks)
+            self._advance(max(clocks.values()), clocks, self.belated().limit(0), None)
 
     def read(self) -> DataFrame:
-        return self._open.log("alerts", _ALERT_SCHEMA)
+        return self._days.log("alerts", _ALERT_SCHEMA).exceptAll(self._days.log("withdrawn", _ALERT_SCHEMA))
+
+    def belated(self) -> DataFrame:
+        """The on-time sums per batch, feed, ID and day that came after their day had been closed."""
+        return self._days.log("belated", _SUM_SCHEMA)
 
     def _clocks(self) -> dict[str, int]:
         """For each feed seen so far, the number of the day of its latest arrival."""
-        return {name: value for name, value in self._open.notes().items() if name != _CLOSED}
-
-    def _advance(
-        self, today: int | None, clocks: dict[str, int], arrivals: DataFrame | None = None, load: Load | None = None
-    ) -> None:
-        """Take in the arrivals for days that are still open, and close the days that are due by `today`."""
-        rows, notes, logs = self._open.read(), dict(clocks), {}
-        closed = self._open.notes().get(_CLOSED)
-        if arrivals is not None:
-            rows = rows.unionByName(arrivals if closed is None else arrivals.where(F.unix_date(DAY) > closed))
-        if today is not None and (closed is None or today - self._days_allowed > closed):
-            notes[_CLOSED] = today - self._days_allowed
-            is_due = F.unix_date(DAY) <= notes[_CLOSED]
-            rows, logs = rows.where(~is_due), {"alerts": self._alerts(rows.where(is_due))}
-        still_open = rows.groupBy(_OPEN_KEY).agg(*sums(["lead"]))
-        self._open.rewrite(lambda _: still_open, load=load, logs=logs, notes=notes)
+        return {name: value for name, value in self._days.notes().items() if name != _CLOSED}
+
+    def _advance(self, today: int | None, clocks: dict[str, int], arrivals: DataFrame, load: Load | None) -> None:
+        """Take in the arrivals, and judge the days that become due by `today` or that they reopen."""
+        closed, day = self._days.notes().get(_CLOSED, _NO_DAY), F.unix_date(DAY)
+        through = closed if today is None else max(today - self._days_allowed, closed)
+        belated, logs = arrivals.where(day <= closed), {}
+        reopened = [number for (number,) in belated.select(day).distinct().collect()]
+        if through > closed or reopened:
+            judged = day.between(closed + 1, through) | day.isin(reopened)
+            logs = {"alerts": self._alerts(self._days.read().unionByName(arrivals).where(judged))}
+        if reopened:
+            old, new = self.read().where(day.isin(reopened)), checkpointed(logs["alerts"])
+            logs = {"alerts": new.exceptAll(old), "withdrawn": old.exceptAll(new), "belated": belated}
+        if load or logs:
+            notes = {**clocks, _CLOSED: through}
+            self._days.rewrite(lambda days: _added(days.unionByName(arrivals)), arrivals, load, logs, notes)
 
     def _alerts(self, due: DataFrame) -> DataFrame:
         creatives = due.where("feed = 'buyer'").groupBy(F.col("feed_id").alias("creative_id"), DAY)
@@ -117,3 +136,7 @@ class OverdueStream(StreamJob):
             .where("overdue")
             .drop("overdue")
         )
+
+
+def _added(days: DataFrame) -> DataFrame:
+    return days.groupBy(_ID_DAY).agg(*sums(["lead"]))

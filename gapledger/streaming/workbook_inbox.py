@@ -5,30 +5,44 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from gapledger.operators.frames import stacked
 from gapledger.publishing.workbooks import WorkbookResults
-from gapledger.sources.workbooks import UPLOAD_SCHEMA
+from gapledger.sources.workbooks import UPLOAD_SCHEMA, overlooked_uploads, stream_uploads
 from gapledger.storage.location import Location
 from gapledger.storage.stored_table import Load
 from gapledger.streaming.base import StreamJob
 
 
 class WorkbookInboxStream(StreamJob):
-    """The ledger decides what is new, so a repeated batch and a repeated upload ID are both skipped.
-
-    To watch a folder of .xlsx files, start the job on `sources.workbooks.stream_uploads`.
-    """
+    """The ledger decides what is new, so a repeated batch and a repeated upload ID are both skipped."""
 
     schemas = {"uploads": UPLOAD_SCHEMA}
 
     def __init__(self, folder: Location):
         super().__init__(folder)
         self.results = WorkbookResults(folder / "batches")
+        self._watched: Location | None = None
+
+    def start_on_folder(self, source: str, *, every: str | None = None) -> StreamingQuery:
+        """Watch a folder of .xlsx files.
+
+        A file stream never sees an empty file, or one whose name starts with `_` or `.`. So each batch also looks
+        for those, and a ticking source without rows makes a batch run even if nothing else has come.
+        """
+        spark = self.folder.spark
+        self._watched = Location(spark, str(source))
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        nothing = ticks.where("value < 0").selectExpr("value AS workbook_id")
+        return self.start({"uploads": stacked([stream_uploads(spark, source), nothing])}, every=every)
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         return streams["uploads"]
 
     def apply(self, batch: DataFrame, load: Load) -> None:
+        if self._watched:
+            batch = batch.unionByName(overlooked_uploads(self._watched, self.read()))
         self.results.add(batch)
 
     def read(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from html import escape, unescape
@@ -29,7 +29,11 @@ class Stored:
 
 
 def workbook(
-    sheets: Mapping[str, Sequence[Sequence] | str], *, strings: Sequence[str] = (), from_1904: bool = False
+    sheets: Mapping[str, Sequence[Sequence] | str],
+    *,
+    strings: Sequence[str] = (),
+    from_1904: bool = False,
+    compression: int = zipfile.ZIP_DEFLATED,
 ) -> bytes:
     """A file with these sheets, each given as rows of texts, numbers and `Stored` cells, or as raw XML."""
     parts = {f"worksheets/part{len(sheets) - index}.xml": rows for index, rows in enumerate(sheets.values())}
@@ -49,13 +53,20 @@ def workbook(
         },
     }
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(buffer, "w", compression) as archive:
         for name, text in files.items():
             archive.writestr(name, text)
     return buffer.getvalue()
 
 
-def cells_of(content: bytes | None) -> dict[str, dict[tuple[int, int], str]] | None:
+def scrambled(compression: int) -> bytes:
+    """A file that is damaged on purpose: the archive opens, but its first member does not decompress."""
+    content = bytearray(workbook({"Mapping": []}, compression=compression))
+    content[45:90] = b"\xff" * 45
+    return bytes(content)
+
+
+def cells_of(content: bytes | None, also: Collection[str] = ()) -> dict[str, dict[tuple[int, int], str]] | None:
     """Cell texts by lower-case sheet name, row and column, found with patterns instead of an XML parser."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
@@ -89,7 +100,7 @@ def cells_of(content: bytes | None) -> dict[str, dict[tuple[int, int], str]] | N
             if (text := text_of(attributes, xml))
         }
         for name, relation in re.findall(r'<sheet name="([^"]*)"[^>]*r:id="([^"]*)"', files["xl/workbook.xml"])
-        if name.lower() in ("mapping", "buyer", "server", "studio")
+        if name.lower() in ("mapping", "buyer", "server", "studio", *also)
     }
 
 

@@ -26,9 +26,9 @@ def test_corrections_may_come_newest_first_twice_and_before_the_feed(spark, awkw
     corrections = read_table(spark, awkward, "server_corrections")
     table = CorrectedServerDaily(folder)
     table.apply_corrections(corrections.where("day(issued_at) > 2"))
-    table.add_feed_load("all", read_feed(spark, awkward, SERVER))
+    table.add_feed_load(read_feed(spark, awkward, SERVER))
     table.apply_corrections(corrections)
-    table.add_feed_load("all", read_feed(spark, awkward, SERVER))
+    table.add_feed_load(read_feed(spark, awkward, SERVER))
     assert_meets_definition("server_corrections_upsert", table.read(), awkward)
 
     unusable = {row for row in rows_of(corrections) if not (by_hand.as_day(row[1]) and by_hand.as_id(row[2]))}

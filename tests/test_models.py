@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gapledger.models.breach_risk import predict_breaches
 from gapledger.models.day_effects import day_factors
 from gapledger.models.gap_clusters import PROFILE, cluster_groups
-from gapledger.models.link_search import best_links
+from gapledger.models.link_search import best_links, in_cells
 from gapledger.models.server_counts import predict_impressions
 from gapledger.plans.feeds.jobs import approx_active_ids
 from gapledger.plans.gaps.jobs import approx_gap_quantiles
@@ -247,3 +247,34 @@ def test_link_search_loses_nothing_in_a_crowd_of_similar_curves(spread_spark):
         [("server" + name, day, value) for name, day, value, _ in candidates],
     )
     assert n_findable > 100
+
+
+def test_link_search_scores_far_fewer_pairs_than_there_are(spark):
+    def scored_per_seeker(n_candidates: int) -> float:
+        random = np.random.default_rng(4)
+        starts, days = random.integers(0, 60, (n_candidates, 1)), np.arange(90)
+        shapes = random.lognormal(0, 0.5, (n_candidates, 90)) * ((days >= starts) & (days < starts + 30))
+        shapes = np.vstack([shapes[:800] * random.normal(1, 0.1, (800, 90)), shapes])
+        curves = [[{"day": day, "value": value} for day, value in enumerate(row) if value] for row in shapes.tolist()]
+        table = pd.DataFrame({"is_seeker": np.arange(len(shapes)) < 800, "level": "server", "curve": curves})
+        table.insert(2, "key", table.index.astype(str))
+        schema = "is_seeker BOOLEAN, level STRING, key STRING, curve ARRAY<STRUCT<day: INT, value: DOUBLE>>"
+        entries = in_cells(spark.createDataFrame(table, schema), 0.9, 0.98).drop("curve").toPandas()
+        seekers, cell_of = entries[entries.is_seeker], entries[~entries.is_seeker].set_index("key").cell
+        assert (cell_of[(seekers.key.astype(int) + 800).astype(str)].values == seekers.cell).sum() >= 0.95 * 800
+        return seekers.cell.map(cell_of.value_counts()).sum() / 800
+
+    few, many = scored_per_seeker(1_000), scored_per_seeker(10_000)
+    assert few < 100 and many < 5 * few
+
+
+def test_breach_risk_is_fitted_on_few_cases(spark):
+    days = _days(spark, [("flips", day, 100, 50 if day % 2 else 100) for day in range(43)])
+    risks = dict(rows_of(predict_breaches(days, str(_START + timedelta(39))), "breached", "risk"))
+    assert risks[False] < 0.2 and risks[True] > 0.8
+
+
+def test_an_unseen_group_gets_everyones_ratio_however_large(spark):
+    rows = [(key, day, 10, 500.001) for key in "ab" for day in range(3)] + [("c", 0, 10, 1), ("unseen", 0, 2, None)]
+    [(predicted,)] = rows_of(predict_impressions(_days(spark, rows)), "predicted_impressions")
+    assert predicted == pytest.approx(100.0002, rel=1e-9)

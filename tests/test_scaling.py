@@ -9,10 +9,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gapledger import BUYER, SERVER, STUDIO, Alignment, Hierarchy, Inputs, Reports
 from gapledger.operators.components import lowest_connected
+from gapledger.operators.mapping_audit import miscounted_creatives
 from gapledger.operators.ordering import RANGE, Sequences, numbered
 from gapledger.operators.skew import HotKeys, balanced_join, fits_broadcast
 from gapledger.plans.gaps.jobs import breach_streaks, group_daily_gaps
+from gapledger.sources.tables import read_feed, read_mapping
+from gapledger.spec import ID_COLUMNS
+from gapledger.storage.workspace import stored
 from tests.support.tables import assert_same_rows, rows_of
 
 # The JVM does not compile a method of more bytes than this, and runs it many times slower.
@@ -92,3 +97,38 @@ def test_generated_code_stays_small_enough_to_be_compiled(spark, awkward, capsys
     session.conf.set("spark.sql.adaptive.enabled", "false")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", _plan(group_daily_gaps(session, awkward), capsys, "codegen"))
     assert sizes and max(map(int, sizes)) < _JIT_METHOD_LIMIT
+
+
+def _hierarchy(session, n_rows: int, creative: str, studio: str, server: str) -> Hierarchy:
+    ids = (f"string({value}) AS {name}" for name, value in zip(ID_COLUMNS, (creative, studio, server)))
+    return Hierarchy.of(session.range(n_rows).selectExpr("id AS row_ord", *ids))
+
+
+@pytest.mark.parametrize("studio", ["NULL", "'s'"])
+def test_the_creatives_of_a_hot_id_are_not_copied_to_its_lanes(spread_spark, capsys, studio):
+    hierarchy = _hierarchy(spread_spark, 400, "id", studio, "'v'").stored_for_routing().stored_for_reports()
+    assert max(hierarchy.hot_ids.lanes.values()) == 100
+    for joined in (hierarchy.with_slice_creative_ids(hierarchy.slices), hierarchy.members()):
+        assert "_lane" not in _plan(joined, capsys)
+    assert hierarchy.members().count() == 400
+
+
+def test_no_label_is_attached_to_days_before_a_shuffle(spread_spark, awkward, capsys):
+    alignment = Alignment.of_inputs(Inputs.read(spread_spark, awkward))
+    plan = _plan(Reports.of(alignment.hierarchy, stored(alignment.per_slice())).rows(), capsys)
+    joins = re.findall(r"\(\d+\) \w*Join\n(?:.+\n)+\n\(\d+\) Project\n.*\nInput .*", plan)
+    assert joins and not [join for join in joins if "creative_ids" in join and "report_date" in join]
+    assert "ShuffledHashJoin" not in plan and not re.search(r"Sort \(\d+\)", plan[: plan.index("Window")])
+
+
+def test_no_label_is_built_without_the_buyer(spark, awkward):
+    assert Hierarchy.of(read_mapping(spark, awkward), (SERVER, STUDIO)).creative_lists.isEmpty()
+
+
+def test_widely_shared_placements_do_not_pair_their_servers_with_their_creatives(spark, empty):
+    # 30,000 creatives each stand under two shared studio IDs and one of their own, so a product would not finish.
+    studio = "if(id < 60000, 'shared' || (id DIV 30000), string(id))"
+    hierarchy = _hierarchy(spark, 90_000, "id % 30000", studio, "id % 30000 + 10000 * (id DIV 30000)")
+    miscounted = miscounted_creatives(hierarchy, read_feed(spark, empty, BUYER))
+    counts = rows_of(miscounted.groupBy("n_slices", "n_groups").count())
+    assert sorted(counts) == [(60_001, 40_000, 20_000), (60_001, 40_001, 10_000)]

@@ -9,7 +9,7 @@ import pytest
 
 from gapledger.functions.figures import sums
 from gapledger.storage.stored_table import Load, StoredTable
-from gapledger.storage.workspace import output_folder, shared_folder
+from gapledger.storage.workspace import output_folder, shared_folder, stored, written
 from tests.support.faults import stopping_before
 from tests.support.tables import rows_of
 
@@ -76,3 +76,18 @@ def test_only_a_local_session_may_go_without_a_shared_folder():
     assert shared_folder(_session("local[2]", {})).path.startswith("file:")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(_session("yarn", {}))
+
+
+def test_scratch_tables_lie_apart_from_outputs(spark):
+    (scratch, *_), (output, *_) = (store(spark.range(1)).inputFiles() for store in (stored, written))
+    assert "/gapledger-scratch/" in scratch and "/gapledger-outputs/" in output
+
+
+def test_logs_are_compacted_as_they_grow(table, monkeypatch):
+    monkeypatch.setattr("gapledger.storage.stored_table._LOG_FAN_IN", 2)
+    for number in range(5):
+        _add(table, Load("stream", number), {number: 1})
+    log = table.log("seen", table.schema)
+    assert sorted(rows_of(log)) == [(number, 1) for number in range(5)]
+    assert len({Path(file).parent for file in log.inputFiles()}) == 2
+    assert [Path(folder).name for folder in table.unused_folders()].count("seen") == 3

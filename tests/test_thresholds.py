@@ -33,6 +33,11 @@ def test_a_streak_survives_a_change_of_sign_but_not_an_absent_or_borderline_day(
     assert rows_of(breach_streaks(days), "group_key", "n_days") == [("signs", 3)]
 
 
+def test_a_streak_tests_ten_times_the_difference_against_the_base(spark):
+    assert abs(14.1 - 12.69) * 10 > 14.1
+    assert rows_of(breach_streaks(_group_days(spark, edge=[(14.1, 12.69)] * 3)), "n_days") == [(3,)]
+
+
 def test_a_level_shift_needs_two_full_stretches_over_ten_points_apart(spark):
     level = [(100, 100)] * 5
     days = _group_days(spark, jump=level + [(100, 89)] * 5, step=level + [(100, 90)] * 5, short=level + [(100, 50)] * 4)
@@ -67,6 +72,18 @@ def test_a_typo_at_the_end_of_a_very_long_id_is_found(spark, tmp_path):
     assert rows_of(id_repair_suggestions(spark, source), "match_kind", "lead_sum") == [("one_edit", 1)]
 
 
+def test_huge_ids_one_edit_apart_are_matched(spark, tmp_path):
+    pasted, run = "".join(map(str, range(110_000))), "x" * 500_000
+    delivering = [pasted[:300_000] + "é" + pasted[300_001:], pasted[1:], run + "x", run + "xx"]
+    source = write_tables(
+        tmp_path,
+        id_mapping=[(1, pasted, None, None), (2, run, None, None)],
+        buyer_feed=feed_rows(*((_START, text, number, 0, 0, 0, 0) for number, text in enumerate(delivering))),
+    )
+    matches = rows_of(id_repair_suggestions(spark, source), "match_kind", "lead_sum")
+    assert sorted(matches) == [("one_edit", 0), ("one_edit", 1), ("one_edit", 2)]
+
+
 def test_a_sheet_that_spans_several_pieces_is_read_whole(spark, tmp_path):
     buyer = [["Date", "Creative ID", "Requested"], *(["2026-01-01", "c", number] for number in range(5000))]
     mapping = [["Creative ID", "Studio ID", "Server ID"]]

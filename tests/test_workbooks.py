@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import zipfile
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
@@ -13,14 +16,14 @@ import pytest
 from gapledger import reconcile_workbooks
 from gapledger.maintained.workbook_figures import LatestFigures, WorkbookDaily
 from gapledger.plans.workbooks import jobs
-from gapledger.sources.workbooks import read_uploads, stream_uploads
+from gapledger.sources.workbooks import read_uploads
 from gapledger.spec import COUNTS, FEED_OF_METRIC, FEEDS, GAPS, OPTIONAL_COUNTS, SERVER, STUDIO
 from gapledger.streaming.jobs import stream_workbook_inbox
 from gapledger.streaming.workbook_inbox import WorkbookInboxStream
 from tests.support import by_hand
 from tests.support.faults import stopping_before
 from tests.support.tables import assert_same_rows, rows_of, write_tables
-from tests.support.workbooks import Stored, cells_of, workbook
+from tests.support.workbooks import Stored, cells_of, scrambled, workbook
 
 _ID_HEADERS = ["Creative ID", "Studio ID", "Server ID"]
 _MAPPING = [_ID_HEADERS, [7, "s", 600], [], ["8", "t", "6,00"], ["8", None, None], [None, "s", 601], ["9", "u"]]
@@ -219,30 +222,36 @@ def test_report(session, source):
     assert_same_rows(rows_of(jobs.workbook_reconcile_report(session, source)), _expected_report(source))
 
 
+def _summaries(upload: Upload, groups: list[by_hand.Group]) -> Iterator[dict]:
+    studio_in_use = any(STUDIO in group.blocks for group in groups)
+    for group in groups:
+        entries = group.total_entries()
+        row = {"workbook_id": upload.id, "group_level": group.level, "group_key": group.key}
+        row |= {f"{feed.name}_present": feed in group.blocks for feed in FEEDS}
+        row |= {"server_present": any(feed == SERVER for feed, *_ in entries)}
+        row |= group.figures(entries, rounded=True)
+        yield {name: value for name, value in row.items() if studio_in_use or "studio" not in name}
+
+
+def _own_columns(upload: Upload, group: by_hand.Group) -> list[str]:
+    metrics, hidden = [metric for metric, feed in FEED_OF_METRIC.items() if feed in group.blocks], upload.hidden
+    return [
+        "report_date",
+        *(name for name, feed in zip(["creative_ids", "server_id", "studio_id"], FEEDS) if feed in group.blocks),
+        *(metric for metric in metrics if metric not in hidden),
+        *(gap.name for gap in GAPS if gap.base in metrics and gap.other in metrics),
+    ]
+
+
 def test_summary(session, source):
-    summary, expected = jobs.workbook_reconcile_summary(session, source), []
-    for upload in _valid(source):
-        studio_in_use = any(STUDIO in group.blocks for group in upload.groups)
-        for group in upload.groups:
-            entries = group.total_entries()
-            row = {"workbook_id": upload.id, "group_level": group.level, "group_key": group.key}
-            row |= {f"{feed.name}_present": feed in group.blocks for feed in FEEDS}
-            row |= {"server_present": any(feed == SERVER for feed, *_ in entries)}
-            row |= group.figures(entries, rounded=True)
-            shown = {name: value for name, value in row.items() if studio_in_use or "studio" not in name}
-            expected.append(tuple(map(shown.get, summary.columns)))
-    assert_same_rows(rows_of(summary), expected)
+    summary = jobs.workbook_reconcile_summary(session, source)
+    expected = [row for upload in _valid(source) for row in _summaries(upload, upload.groups)]
+    assert_same_rows(rows_of(summary), [tuple(map(row.get, summary.columns)) for row in expected])
 
 
 def test_report_layout(session, source):
     def layout(upload: Upload, group: by_hand.Group) -> tuple:
-        metrics = [metric for metric, feed in FEED_OF_METRIC.items() if feed in group.blocks]
-        names = [
-            "report_date",
-            *(name for name, feed in zip(["creative_ids", "server_id", "studio_id"], FEEDS) if feed in group.blocks),
-            *(metric for metric in metrics if metric not in upload.hidden),
-            *(gap.name for gap in GAPS if gap.base in metrics and gap.other in metrics),
-        ]
+        names = _own_columns(upload, group)
         return upload.id, group.level, group.key, len(names), ",".join(names)
 
     expected = [layout(upload, group) for upload in _valid(source) for group in upload.groups if group.total_entries()]
@@ -292,14 +301,102 @@ def test_latest_figures_do_not_depend_on_the_loads(spark, built, folder):
     assert_same_rows(rows_of(table.read()), _expected_latest(built))
 
 
-def test_a_folder_of_files_can_be_read_and_watched(spark, tmp_path, folder):
-    inbox = tmp_path / "inbox"
+def test_every_file_of_a_folder_is_read_and_watched(spark, tmp_path, folder):
+    inbox = tmp_path / "in box"
     inbox.mkdir()
-    for name, content in {"good one.XLSX": _FILES[0], "bad.xlsx": _FILES[8], "notes.txt": b"ignored"}.items():
+    good = {"good one.XLSX": _FILES[0], "_march.xlsx": _FILES[0], "_a=b.xlsx": _FILES[0], ".quiet.xlsx": _FILES[0]}
+    bad = {"bad.xlsx": _FILES[8], "empty.xlsx": b"", "_empty.xlsx": b""}
+    bad |= {f"{kind}.xlsx": scrambled(kind) for kind in (zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)}
+    for name, content in {**good, **bad, "notes.txt": b"ignored"}.items():
         (inbox / name).write_bytes(content)
     verdicts = rows_of(jobs.workbook_validation(spark, str(inbox)), "file_name", "verdict")
-    assert sorted(verdicts) == [("bad.xlsx", "unreadable"), ("good one.XLSX", "ok")]
-
-    job = WorkbookInboxStream(folder)
-    job.start({"uploads": stream_uploads(spark, str(inbox))}).awaitTermination()
-    assert sorted(rows_of(job.read(), "accepted", "n_groups")) == [(False, None), (True, 4)]
+    assert sorted(verdicts) == sorted((name, "ok" if name in good else "unreadable") for name in good | bad)
+
+    job, expected = WorkbookInboxStream(folder), [(False, None)] * len(bad) + [(True, 4)] * len(good)
+    job.start_on_folder(str(inbox)).awaitTermination()
+    assert sorted(rows_of(job.read(), "accepted", "n_groups")) == expected
+    (inbox / "_april.xlsx").write_bytes(_FILES[0])
+    job.start_on_folder(str(inbox)).awaitTermination()
+    assert sorted(rows_of(job.read(), "accepted", "n_groups")) == [*expected, (True, 4)]
+
+
+def test_a_file_that_is_saved_again_replaces_its_rows_and_new_files_touch_no_others(spark, tmp_path, folder):
+    def load(name: str, requested: int, changed_at: int):
+        buyer = [["Date", "Creative ID", "Requested"], ["2026-01-01", name, requested]]
+        file = tmp_path / name / "upload.xlsx"
+        file.parent.mkdir(exist_ok=True)
+        file.write_bytes(workbook({"Mapping": _MAPPING, "Buyer": buyer}))
+        os.utime(file, (changed_at, changed_at))
+        return jobs.workbook_feed_load(spark, str(file.parent), folder.path)
+
+    first = set(load("a", 1, 10**9).inputFiles())
+    both = set(load("b", 2, 10**9).inputFiles())
+    again = load("a", 3, 10**9 + 60)
+    assert first < both and set(again.inputFiles()) & both == both - first
+    assert sorted(rows_of(again, "feed_id", "buyer_requested")) == [("a", 3), ("b", 2)]
+
+
+def test_aliased_totals(session, source):
+    sheet_names = {"links": "mapping", "media": "buyer", "ad server": "server", "creatives": "studio"}
+    headers = dict.fromkeys(["Day", "date", "Report day"], "Date")
+    headers |= {"Placement": "Server ID", "shown": "Shown", "Invalid Clicks ": "Invalid Clicks"}
+    expected = []
+    for file in pq.read_table(f"{source}/workbook_files.parquet").to_pylist():
+        upload = Upload(file["workbook_id"], "", cells_of(file["file_bytes"], sheet_names))
+        for name, cells in list((upload.sheets or {}).items()):
+            for place in sorted(place for place in cells if place[0] == 1 and cells[place] in headers):
+                cells[place] = cells[place] if upload.column(name, headers[cells[place]]) else headers[cells[place]]
+            upload.sheets.setdefault(sheet_names.get(name, name), cells)
+        for group in upload.groups if upload.finding[0] == "ok" else ():
+            totals = group.figures(group.total_entries(), rounded=True)
+            expected.append((upload.id, group.level, group.key, *totals.values()))
+    assert_same_rows(rows_of(jobs.workbook_alias_reconcile(session, source)), expected)
+
+
+def test_an_alias_file_yields_to_standard_names_and_then_to_the_leftmost(spark, tmp_path):
+    names = '{"tables": {"DSP": "Buyer", "Ads": "Buyer", "IDs": "Mapping"}, "headers": {"A": "Clicks", "B": "Clicks"}}'
+    (tmp_path / "names.json").write_text(names)
+    sheets = {
+        "IDs": [["no mapping"]],
+        "ADS": [["Date", "Creative ID", "B", "A"], ["2026-01-01", "c", 1, 2]],
+        "dsp": [["no buyer"]],
+        "Server": [["Date", "Server ID", "A", "Clicks"], ["2026-01-01", "v", 3, 4]],
+        "mapping": [_ID_HEADERS, ["c", None, "v"]],
+    }
+    (tmp_path / "own.xlsx").write_bytes(workbook(sheets))
+    totals = jobs.workbook_alias_reconcile(spark, str(tmp_path), alias_file=str(tmp_path / "names.json"))
+    assert rows_of(totals, "group_key", "buyer_clicks", "server_clicks") == [("v", 1, 4)]
+
+
+def _expected_sheets(upload: Upload, summary_columns: list[str]) -> list[tuple[str, list[list]]]:
+    rows, groups = set(upload.mapping), sorted(upload.groups, key=lambda group: (group.key, group.level))
+    parents = {row[0]: [len({other[at] for other in rows if other[0] == row[0]}) for at in (1, 2)] for row in rows}
+    warnings = sorted([creative, *counts] for creative, counts in parents.items() if creative and max(counts) > 1)
+    sheets = [("Mapping_Warnings", warnings)] if warnings else []
+    for group in filter(by_hand.Group.total_entries, groups):
+        report = [row | {"report_date": str(row["report_date"] or "Grand Total")} for row in group.report()]
+        columns = _own_columns(upload, group)
+        sheets.append((f"Group_{group.key}"[:31], [[row[column] for column in columns] for row in report]))
+    summaries = _summaries(upload, groups)
+    return [*sheets, ("Summary", [[row[name] for name in summary_columns if name in row] for row in summaries])]
+
+
+def test_report_files(session, source, empty, folder):
+    found, expected = rows_of(jobs.workbook_report_files(session, source, folder.path)), []
+    summary_columns, names = jobs.workbook_reconcile_summary(session, empty).columns[1:], {r[:2]: r[4] for r in found}
+    for upload in _valid(source):
+        taken = set()
+        for sheet, (name, rows) in enumerate(_expected_sheets(upload, summary_columns), 1):
+            if set(name) & set("[]:*?/\\") or name.lower() in taken:
+                name = names[upload.id, sheet]
+            assert len(name) <= 31 and not set(name) & set("[]:*?/\\") and name.lower() not in taken
+            taken.add(name.lower())
+            expected += [
+                (upload.id, sheet, row, col, name, *((cell, None) if isinstance(cell, str) else (None, float(cell))))
+                for row, cells in enumerate(rows, 2)
+                for col, cell in enumerate(cells, 1)
+                if cell is not None
+            ]
+    assert_same_rows(found, expected)
+    [stamp] = folder.names()
+    assert len((folder / stamp / "reports").matching(f"*/report_{stamp}.xlsx")) == len(_valid(source))

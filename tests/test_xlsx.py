@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import io
 import zipfile
+from xml.etree import ElementTree
 
 import pytest
 
-from gapledger.sources.xlsx import read_sheets
-from tests.support.workbooks import Stored, workbook
+from gapledger.publishing import xlsx_writer
+from gapledger.sources.xlsx import read_sheets, read_values
+from tests.support.workbooks import Stored, scrambled, workbook
 
 _STRINGS = ["<t> plain </t>", "<r><t>Re</t></r><r><t>ndered</t></r><rPh><t>hint</t></rPh>", "<t/>", "<t>a_x000D_b</t>"]
 
@@ -68,3 +70,35 @@ def test_files_that_do_not_open_are_unreadable():
     ]
     for content in (None, b"", b"Creative ID,Studio ID\n", other_archive.getvalue(), *damaged):
         assert read_sheets(content, ["buyer"]) is None
+
+
+@pytest.mark.parametrize("compression", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_a_member_that_does_not_decompress_is_unreadable(compression):
+    assert read_sheets(workbook({"Buyer": [["a"]]}, compression=compression), ["buyer"]) == {"buyer": {1: {1: "a"}}}
+    assert read_sheets(scrambled(compression), ["buyer"]) is None
+
+
+def test_packed_cells_are_read_back_as_they_were():
+    row = [" 007 ", "<a & b>\r\n\0\uffff _x0041_ 😀", 0.1 + 0.2, 1e22, 0.0, True, False, None, *map(float, range(30))]
+    content = xlsx_writer.pack([("Sheet", iter([["header"] * len(row), row]))], comment=b"\n")
+    [(name, rows)] = [(name, dict(rows)) for name, rows in read_values(content)]
+    assert (name, rows[2]) == ("Sheet", {number: cell for number, cell in enumerate(row, 1) if cell is not None})
+
+
+def test_packed_sheets_have_frozen_headers_and_fitted_columns():
+    content = xlsx_writer.pack([("Sheet", iter([["date", "Header", "IDs"], ["Grand Total", 12.0, "x" * 99]]))])
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
+    sheet = parts["xl/worksheets/sheet1.xml"]
+    assert [column.get("width") for column in sheet.iterfind("{*}cols/{*}col")] == ["14", "9", "60"]
+    assert sheet.find(".//{*}pane").attrib.items() >= {"ySplit": "1", "state": "frozen"}.items()
+    assert {part.get("PartName")[1:] for part in parts["[Content_Types].xml"].iterfind("{*}Override")} < set(parts)
+
+
+def test_sheets_get_legal_names_and_go_on_when_full(monkeypatch):
+    monkeypatch.setattr(xlsx_writer, "MAX_ROW", 3)
+    sheets = [(name, iter([["h"]])) for name in ("Group_a", "GROUP_A", "Group_a/b", "Group_a'", "x" * 40)]
+    content = xlsx_writer.pack([*sheets, ("Long", iter([["h"], [1.0], [2.0], [3.0]]))])
+    found = {name: [cells[1] for _, cells in rows] for name, rows in read_values(content)}
+    assert list(found)[:5] == ["Group_a", "2 GROUP_A", "3 Group_a_b", "4 Group_a_", "x" * 31]
+    assert (found["Long"], found["7 Long"]) == (["h", 1, 2], ["h", 3])
