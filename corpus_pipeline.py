@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapledger import build_session
 from gapledger.llm.exact_dedup import drop_exact_copies
-from gapledger.llm.jobs import NEAR_COPIES, RECIPE, encoded_with_digests, read_table
 from gapledger.llm.mixing import mix
+from gapledger.llm.production import NEAR_COPIES, RECIPE, codec, read_table
 from gapledger.llm.quality import drop_low_quality
 from gapledger.llm.simhash import drop_near_copies
 from gapledger.storage.workspace import output_folder
@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row, repeated ones too, into token IDs, with digests of them and of their decoded text."""
-    return encoded_with_digests(docs)
+    return codec().encode_with_digests(docs)
 
 
 STAGES = [

@@ -59,6 +59,12 @@ class BpeCodec:
         carry = [f"`{name}`" for name in encoded.columns if name != "text"]
         return map_batches(encoded, F.coalesce("tokens", F.lit(b"")), self._decode_batch, "text string", carry)
 
+    def encode_with_digests(self, docs: DataFrame) -> DataFrame:
+        """Like `encode`, with the SHA-256 of each row's tokens and of the text that they decode to."""
+        return self.decode(self.encode(docs)).selectExpr(
+            "doc_id", "n_tokens", "sha2(tokens, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256", "tokens"
+        )
+
     @functools.cached_property
     def _rules(self) -> Tokenizer:
         return Tokenizer.from_str(self._text_rules)

@@ -17,10 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from gapledger.llm.sieve import sift
 from gapledger.llm.texts import lower_ascii
 from gapledger.operators.skew import balanced_join
+from gapledger.sources.loads import ANY_FILE_AGE
 from gapledger.storage.location import Location
 from gapledger.storage.workspace import scratch_folder, stored, written
 
@@ -28,8 +30,6 @@ LOCATOR = ["file", "position"]
 
 _SIGHTING = "doc_id long, text_sha256 binary, file string, position long"
 _KEEPER = "max(struct(doc_id, file, position)) AS keeper"
-# By default a file stream skips files that are a week older than the newest that it has seen.
-_ANY_AGE = "100000d"
 _TEXTS_PER_LANE = 32
 _MAX_LANES = 8192
 _STATE_SETTINGS = {
@@ -60,9 +60,8 @@ class CopyRegister:
         """Stream the files that are new into the state. After a stop, this goes on where it was."""
         session = _session_with_disk_state(self.table.spark)
         log = (self.folder / "sightings").path
-        pace = {"maxBytesPerTrigger": self.bytes_per_batch, "maxFileAge": _ANY_AGE}
-        arrivals = session.readStream.schema(session.read.parquet(self.table.path).schema)
-        arrivals = arrivals.options(**pace).parquet(_streamable(self.table))
+        pace = {"maxBytesPerTrigger": self.bytes_per_batch, **ANY_FILE_AGE}
+        arrivals = session.readStream.schema(self._schema()).options(**pace).parquet(_streamable(self.table))
         sightings = arrivals.select(
             F.col("doc_id").cast("long"), F.unhex(F.sha2(_normalised("text"), 256)).alias("text_sha256"), *_locator()
         )
@@ -90,6 +89,10 @@ class CopyRegister:
             *LOCATOR,
         )
 
+    def _schema(self) -> StructType:
+        """Only the two columns that matter, so that no other can hide Spark's own `_metadata`."""
+        return self.table.spark.read.parquet(self.table.path).select("doc_id", "text").schema
+
     def _key(self) -> Column:
         return F.substring("text_sha256", 1, self.key_bytes).alias("digest")
 
@@ -100,7 +103,7 @@ class CopyRegister:
 
     def _fetch(self, hits: DataFrame) -> DataFrame:
         """The hits, each with the `text` that its locator points to."""
-        table = self.table.spark.read.parquet(self.table.path)
+        table = self.table.spark.read.schema(self._schema()).parquet(self.table.path)
         texts, _ = sift(table.select("text", *_locator()), hits.select(LOCATOR))
         fetched = stored(hits.join(texts, LOCATOR))
         if missing := hits.count() - fetched.count():

@@ -5,36 +5,23 @@ The jobs return flat tables with one row per document or page, for audits and fo
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapledger.llm import quality, spans
-from gapledger.llm.bpe import BpeCodec
 from gapledger.llm.exact_dedup import find_exact_copies
 from gapledger.llm.licenses import scan_licenses
-from gapledger.llm.mixing import Recipe, plan_mix
+from gapledger.llm.mixing import plan_mix
 from gapledger.llm.pii import find_personal_data
+from gapledger.llm.production import NEAR_COPIES, RECIPE, URL_RULES, codec, read_table, table_path
 from gapledger.llm.secret_scan import BASE_RULES, find_secrets
-from gapledger.llm.simhash import SimHash, find_near_copies
+from gapledger.llm.simhash import find_near_copies
 from gapledger.llm.toxicity import flag_toxic
-from gapledger.llm.url_filter import UrlRule, content_outcomes, filter_urls
+from gapledger.llm.url_filter import content_outcomes, filter_urls
 from gapledger.storage.workspace import written
 
-NEAR_COPIES = SimHash(shingle_words=4, max_distance=4)
-RECIPE = Recipe(weights=(5, 2, 1), total_share=1.0, max_epochs=3)
-TOKENIZER = "word_bpe_49k.json"
-URL_RULES = (
-    UrlRule("allow", "org", "/"),
-    UrlRule("block", "example.org", "/es/"),
-    UrlRule("block", "example.org", "/en/1"),
-    UrlRule("allow", "com", "/fr/"),
-    UrlRule("block", "com", "/de/"),
-)
-
 
 def quality_ledger(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store every document's measurements and failure bits, and return them with the current policy's verdict.
@@ -48,12 +35,20 @@ def quality_ledger(spark: SparkSession, source: str, output: str | None = None)
     )
 
 
+def quality_ablations(spark: SparkSession, source: str) -> DataFrame:
+    """Tell for each quality rule how many documents fail it, and how many documents and words it alone costs.
+
+    A rule that alone rejects much deserves a look at what it rejects; one that rejects nothing alone can go.
+    """
+    return quality.ablations(quality_ledger(spark, source))
+
+
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its token count and the digests of both results.
 
     Two runs, or this one and another encoder, agree on a document exactly if these do.
     """
-    return encoded_with_digests(read_table(spark, source, "documents"), tokenizer).drop("tokens")
+    return codec(tokenizer).encode_with_digests(read_table(spark, source, "documents")).drop("tokens")
 
 
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
@@ -88,7 +83,7 @@ def license_notices(spark: SparkSession, source: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, source: str, state: str | None = None) -> DataFrame:
     """Tell for every document which of its exact copies stays: the one with the largest ID."""
-    verdicts = find_exact_copies(spark, _table_path(source, "documents"), state)
+    verdicts = find_exact_copies(spark, table_path(source, "documents"), state)
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
@@ -117,25 +112,6 @@ def near_copies(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def encoded_with_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Each row's `tokens`, their number, and the SHA-256 of them and of the text that they decode to.
-
-    `tokenizer` is the path of a tokenizer file, by default `TOKENIZER` in the folder `$TOKENIZER_DIR`.
-    """
-    codec = BpeCodec(tokenizer or Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER)
-    return codec.decode(codec.encode(docs)).selectExpr(
-        "doc_id", "n_tokens", "sha2(tokens, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256", "tokens"
-    )
-
-
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return spark.read.parquet(_table_path(source, name))
-
-
-def _table_path(source: str, name: str) -> str:
-    return f"{str(source).rstrip('/')}/{name}.parquet"
-
-
 def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     return found.select(
         "doc_id",

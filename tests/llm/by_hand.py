@@ -51,7 +51,12 @@ def certain_personal_data(text: str | None) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and luhn(match)),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, pattern, holds in kinds for m in re.finditer(pattern, text or "") if holds(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, holds in kinds
+        for match in re.finditer(pattern, text or "")
+        if holds(match[0])
+    ]
 
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:

@@ -14,8 +14,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "_bits _lane _values _word candidates copies digest failure_bits file fingerprint kept key n_words others position "
-    "row row_key score size slot spans stratum ticket tokens toxic"
+    "_bits _lane _metadata _values _word a.b candidates copies digest failure_bits file fingerprint kept key n_words "
+    "others position row row_key score size slot spans stratum ticket tokens toxic"
 ).split()
 
 ODD_TEXTS = [

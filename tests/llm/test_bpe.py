@@ -37,7 +37,8 @@ def awkward_texts() -> list[str]:
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_and_decoded_texts_equal_the_librarys(spark, name):
-    rows, library, codec = with_odd_rows(awkward_texts()), Tokenizer.from_file(str(FOLDER / name)), BpeCodec(FOLDER / name)
+    rows = with_odd_rows(awkward_texts())
+    library, codec = Tokenizer.from_file(str(FOLDER / name)), BpeCodec(FOLDER / name)
     ids = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
     expected = [(key, len(row), row, library.decode(row, skip_special_tokens=False)) for key, row in ids]
     result = codec.decode(codec.encode(documents(spark, rows))).collect()

@@ -42,7 +42,7 @@ def test_groups_equal_a_plain_grouping(spread_spark, tmp_path):
 
 
 def test_equal_digests_of_unequal_texts_are_told_apart(spark, tmp_path, folder):
-    rows = [(number, f"Text {number % 700}".swapcase() if number % 2 else f"Text {number % 700}") for number in range(999)]
+    rows = [(number, f"{'text' if number % 3 else 'TEXT'} {number % 700}") for number in range(999)]
     write_file(tmp_path / "docs.parquet", rows)
     register = CopyRegister(Location(spark, str(tmp_path / "docs.parquet")), folder, key_bytes=1)
     register.update()

@@ -15,8 +15,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from gapledger.cli import main
 from gapledger.definitions import definition_sql
 from gapledger.llm import jobs
+from gapledger.llm.production import TOKENIZER, read_table
 from tests.llm import by_hand
 from tests.llm.corpus import documents, in_any_order, lower_ascii, prose, with_odd_rows
 
@@ -42,8 +44,15 @@ def test_quality_verdicts_agree_with_the_labels(spark, campaign, texts):
     assert np.mean([row.kept == good[row.doc_id] for row in rows if row.doc_id in good and not row.base_failed]) > 0.98
 
 
+def test_ablations_run_from_the_command_line(spark, campaign, folder):
+    main(["quality_ablations", campaign, folder.path], [jobs])
+    patterns = Counter(row.failure_bits for row in jobs.quality_ledger(spark, campaign).collect())
+    rules = spark.read.parquet(folder.path).collect()
+    assert rules and all(rule.n_docs_changed == patterns[rule.bit] for rule in rules)
+
+
 def test_token_digests_equal_the_librarys(spark, campaign, texts):
-    library, expected = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / jobs.TOKENIZER)), []
+    library, expected = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER)), []
     for doc_id, text in texts.items():
         ids = library.encode(text, add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
@@ -124,7 +133,7 @@ def test_every_page_gets_a_verdict(spark, campaign):
 def test_each_stage_of_the_pipeline_takes_effect(spark, campaign, texts, folder, monkeypatch):
     tokens = corpus_pipeline.run(spark, campaign, folder.path)
     *stages, _ = [spark.read.parquet((folder / name).path) for name, _ in corpus_pipeline.STAGES]
-    assert all(stage.dtypes == jobs.read_table(spark, campaign, "documents").dtypes for stage in stages)
+    assert all(stage.dtypes == read_table(spark, campaign, "documents").dtypes for stage in stages)
     good, distinct, apart, mixed = ([row.doc_id for row in stage.select("doc_id").collect()] for stage in stages)
     assert sorted(good) == sorted(row.doc_id for row in jobs.quality_ledger(spark, campaign).where("kept").collect())
     assert sorted(distinct) == sorted({lower_ascii(texts[key]): key for key in sorted(good)}.values())

@@ -14,7 +14,8 @@ MIT_GRANT = max((template.text for template in TEMPLATES if template.license ==
 
 
 def notices_in(spark, texts: list[str], scanner: LicenseScanner | None = None) -> list[list]:
-    return [row.notices for row in scan_licenses(documents(spark, enumerate(texts)), scanner).orderBy("doc_id").collect()]
+    scanned = scan_licenses(documents(spark, enumerate(texts)), scanner)
+    return [row.notices for row in scanned.orderBy("doc_id").collect()]
 
 
 def test_every_template_is_recognised_in_a_comment_among_prose(spark):

@@ -27,7 +27,7 @@ def test_each_source_comes_within_half_a_document_of_its_target(spread_spark):
     for _, text, _, source in rows:
         sizes[source] += len(words_of(text))
     targets, plan = by_hand.targets(sizes), plan_mix(documents(spread_spark, rows), RECIPE).collect()
-    assert in_any_order((row.doc_id, row.size) for row in plan) == in_any_order((r[0], len(words_of(r[1]))) for r in rows)
+    assert sorted(row[:2] for row in plan) == sorted((doc_id, len(words_of(text))) for doc_id, text, *_ in rows)
     for row in plan:
         epochs = targets[row.source] / sizes[row.source] if row.size else 0
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))

@@ -20,7 +20,8 @@ def found_in(spark, texts: list[str]) -> list[list[tuple[str, str]]]:
 
 def test_certain_spans_equal_the_plain_patterns(spark):
     chance = random.Random(1)
-    pieces = ["a", "b.c", "@", ".", "+", "-", " ", "(", ")", "1", "25", "255", "256", "0004", "1.2", "4111111111111111", "😀"]
+    pieces = ["a", "b.c", "@", ".", "+", "-", " ", "(", ")", "😀"]
+    pieces += ["1", "25", "255", "256", "0004", "1.2", "4111111111111111"]
     texts = [
         "😀 jo@mail.example.com, 10.0.0.1 and 4111 1111-1111 1111; +1 (555) 010-0199.",
         "a@b.c+d@e.f 999.1.1.1.1 1.2.3.4.5.6.7.8 4111111111111112 +1234567 +4111111111111111@x.y",
@@ -50,7 +51,8 @@ def test_the_classifier_adds_other_kinds_and_leaves_lookalikes(spark):
 def test_the_classifier_judges_candidates_without_votes_by_what_it_learnt(spark):
     texts = [f"call hotline 0{300 + number} 4{number:04d}7" for number in range(60)]
     texts += [f"order batch 0{300 + number} 5{number:04d}7" for number in range(60)]
-    assert found_in(spark, [*texts, "hotline 0471 998877", "batch 0471 998877"])[-2:] == [[("phone", "0471 998877")], []]
+    found = found_in(spark, [*texts, "hotline 0471 998877", "batch 0471 998877"])
+    assert found[-2:] == [[("phone", "0471 998877")], []]
 
 
 def test_reliabilities_are_recovered_without_the_truth():

@@ -65,7 +65,8 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark):
 
 def test_filtering_keeps_whole_rows_with_their_repeats(spark):
     docs = documents(spark, with_odd_rows([CLEAN, JUNK["shouting"]]))
-    assert in_any_order(quality.drop_low_quality(docs).collect()) == in_any_order(docs.where(docs.text == CLEAN).collect())
+    clean = docs.where(docs.text == CLEAN).collect()
+    assert in_any_order(quality.drop_low_quality(docs).collect()) == in_any_order(clean)
 
 
 def test_no_rows_give_none(spark):

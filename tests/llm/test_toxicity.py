@@ -76,7 +76,8 @@ def test_each_language_gets_the_threshold_that_suits_its_scores(spark):
     bands = {"timid": (0.1, 0.3), "eager": (0.7, 0.9), None: (0.1, 0.9)}
     rows = [(lang, band[toxic], toxic) for lang, band in bands.items() for toxic in (0, 1) for _ in range(10)]
     rows += [("rare", 0.1, 0), ("rare", 0.2, 1)]
-    scores = spark.createDataFrame([(key, *row[:2]) for key, row in enumerate(rows)], "doc_id long, lang string, score double")
+    schema = "doc_id long, lang string, score double"
+    scores = spark.createDataFrame([(key, *row[:2]) for key, row in enumerate(rows)], schema)
     thresholds = language_thresholds(scores, labels_of(spark, ((key, row[2]) for key, row in enumerate(rows))))
     assert dict(thresholds.collect()) == {"timid": 0.3, "eager": 0.705, None: 0.5}
 

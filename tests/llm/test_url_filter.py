@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from gapledger.llm.jobs import URL_RULES
+from gapledger.llm.production import URL_RULES
 from gapledger.llm.url_filter import content_outcomes, filter_urls, host_reputation
 from tests.llm.corpus import in_any_order, prose, runs_python
 
@@ -64,7 +64,8 @@ def test_shrinking_beats_raw_shares_and_the_bound_holds(spark):
     truth = chance.beta(30 * domains, 30 * (1 - domains))
     hosts = [f"h{number}.d{number // 10}.test" for number in range(600)]
     rows = [(host, bool(chance.random() < share)) for host, share in zip(hosts, truth) for _ in range(12)]
-    result = host_reputation(spark.createDataFrame(rows, "host string, bad boolean")).toPandas().set_index("host").loc[hosts]
+    labelled = spark.createDataFrame(rows, "host string, bad boolean")
+    result = host_reputation(labelled).toPandas().set_index("host").loc[hosts]
     assert ((result.bad_share - truth) ** 2).mean() < 0.5 * ((result.n_bad / result.n - truth) ** 2).mean()
     assert 0.9 < (result.bad_share_bound <= truth).mean() < 0.995
 
