@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapledger.llm import trigrams
 from gapledger.llm.sieve import sift
 from gapledger.llm.texts import whole_text
+from gapledger.llm.trigrams import Query, build_index, search
 from gapledger.operators.skew import HotKeys
 from gapledger.storage.workspace import stored
 
@@ -23,7 +23,7 @@ _SPANS = "array<struct<start: int, rule: int, kind: string, end: int>>"
 
 @dataclass(frozen=True)
 class SecretRule:
-    """One kind of secret: the leftmost, non-overlapping matches of `pattern`, which must not match nothing.
+    """One kind of secret: the leftmost, non-overlapping matches of `pattern`, which never matches empty text.
 
     A match whose group `value_group` is shorter than `min_length` is dropped, and not searched again.
     """
@@ -64,26 +64,26 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + FOR
     """
     slot = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     texts = docs.select("doc_id", whole_text().alias("text"), slot.alias("slot"))
-    queries = {rule.pattern: query for rule in rules if (query := trigrams.Query.of(rule.pattern)).trigrams()}
-
-    def verified(rows: DataFrame) -> DataFrame:
-        found = [
-            F.when(F.array_contains("satisfied", rule.pattern) | (rule.pattern not in queries), _spans(rule, place))
-            .otherwise(F.array().cast(_SPANS))
-            for place, rule in enumerate(rules)
-        ]
-        return rows.select("doc_id", F.sort_array(F.concat(*found)).alias("spans"))
-
-    nothing = F.array().cast("array<string>")
+    queries = {place: query for place, rule in enumerate(rules) if (query := Query.of(rule.pattern)).trigrams()}
+    unindexed = F.lit([place for place in range(len(rules)) if place not in queries]).cast("array<int>")
     if not queries:
-        return verified(texts.withColumn("satisfied", nothing))
-    index = trigrams.build_index(texts, set().union(*(query.trigrams() for query in queries.values())))
-    candidates = stored(trigrams.search(index, queries))
+        return _verified(texts, rules, unindexed)
+    index = build_index(texts, set().union(*(query.trigrams() for query in queries.values())))
+    candidates = stored(search(index, queries))
     suspects, rest = sift(texts, candidates.select("slot"))
-    suspects = HotKeys.find(docs.selectExpr("bigint(doc_id) AS slot"), ["slot"]).join(
-        suspects, candidates, ["slot"], how="left"
+    repeated_ids = HotKeys.find(docs.selectExpr("bigint(doc_id) AS slot"), ["slot"])
+    suspects = repeated_ids.join(suspects, candidates, ["slot"], how="left")
+    possible = F.coalesce(F.concat("satisfied", unindexed), unindexed)
+    return _verified(suspects, rules, possible).unionByName(_verified(rest, rules, unindexed))
+
+
+def _verified(texts: DataFrame, rules: Sequence[SecretRule], possible: Column) -> DataFrame:
+    """Run on each text the rules whose place is among those that are `possible` for it."""
+    found = (
+        F.when(F.array_contains(possible, place), _spans(rule, place)).otherwise(F.array().cast(_SPANS))
+        for place, rule in enumerate(rules)
     )
-    return verified(suspects).unionByName(verified(rest.withColumn("satisfied", nothing)))
+    return texts.select("doc_id", F.sort_array(F.concat(*found)).alias("spans"))
 
 
 def _spans(rule: SecretRule, place: int) -> Column:

@@ -72,8 +72,8 @@ def build_index(texts: DataFrame, vocabulary: set[str] | None = None) -> DataFra
     )
 
 
-def search(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
-    """Every `slot` that satisfies a query, with the names of those `satisfied`. Each query needs a trigram."""
+def search(index: DataFrame, queries: Mapping[str, Query] | Mapping[int, Query]) -> DataFrame:
+    """Every `slot` that satisfies a query, with the keys of those `satisfied`. Each query needs a trigram."""
     wanted = set().union(*(query.trigrams() for query in queries.values()))
     postings = F.expr("map_from_entries(collect_list(struct(trigram, slots))) AS postings")
     shards = index.where(F.col("trigram").isin(*wanted)).groupBy("shard").agg(postings)
