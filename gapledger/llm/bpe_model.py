@@ -9,7 +9,7 @@ with a failing pair are merged rank by rank.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 
 _SHIFT = 22
+_MAX_TOGETHER = 32
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -28,11 +29,11 @@ class BpeModel:
 
     def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str = "") -> None:
         triples = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in merges]
-        self._left, self._right, made = np.array(triples, np.int64).reshape(-1, 3).T
+        self._left, self._right, self._made = np.array(triples, np.int64).reshape(-1, 3).T
         self._rank = np.full(max(vocabulary.values()) + 1, -1)
-        self._rank[made] = ranks = np.arange(len(made))
+        self._rank[self._made] = ranks = np.arange(len(self._made))
         newest_part = np.maximum(self._rank[self._left], self._rank[self._right])
-        if (self._rank[made] != ranks).any() or (newest_part >= ranks).any():
+        if (self._rank[self._made] != ranks).any() or (newest_part >= ranks).any():
             raise ValueError("each token must come from one merge, of tokens that were made earlier")
         self._pairs = pd.Index(self._left << _SHIFT | self._right)
         self._merges = {left << _SHIFT | right: (rank, token) for rank, (left, right, token) in enumerate(triples)}
@@ -57,11 +58,12 @@ class BpeModel:
         holds = self._compatible(tokens[joints], tokens[joints + 1], np.full(len(joints), _NEVER))
         failed = np.unique(word[joints[~holds]])
 
-        letters = self._token_at[self._edges.get_indexer(symbols) + 1].tolist()
-        merged = [self._merge(letters[start:end]) for start, end in zip(bounds[failed], bounds[failed + 1])]
-        choice = np.arange(len(words))
-        choice[failed] = len(words) + np.arange(len(failed))
-        return pa.concat_arrays([guesses, pa.array(merged, guesses.type)]).take(choice)
+        letters = self._token_at[self._edges.get_indexer(symbols) + 1]
+        results, choice = [guesses], np.arange(len(words))
+        for done, merged in self._merge_together(failed, letters, bounds):
+            choice[done] = sum(map(len, results)) + np.arange(len(done))
+            results.append(merged.cast(guesses.type))
+        return pa.concat_arrays(results).take(choice)
 
     def _longest_matches(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and IDs of the greedy tokens. The trie is walked from all places at once."""
@@ -101,7 +103,32 @@ class BpeModel:
             limit = latest + on_right
         return holds
 
-    def _merge(self, tokens: list[int]) -> list[int]:
+    def _merge_together(
+        self, words: np.ndarray, letters: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        """Encode some words exactly, and yield them with their tokens as they finish.
+
+        Words with equally many tokens form a matrix. Each applies its lowest-ranked merge, the leftmost of
+        equals, and so joins those that have one token less.
+        """
+        sizes = np.diff(bounds)[words]
+        long = words[sizes > _MAX_TOGETHER]
+        yield long, pa.array([self._merge_alone(letters[bounds[word] : bounds[word + 1]].tolist()) for word in long])
+        rows, tokens = words[:0], np.zeros((0, _MAX_TOGETHER), np.int64)
+        for size in range(_MAX_TOGETHER, 0, -1):
+            new, places = words[sizes == size], np.arange(size)
+            rows, tokens = np.append(rows, new), np.vstack([tokens, letters[bounds[new][:, None] + places]])
+            ranks = np.full(tokens.shape, _NEVER)
+            found = self._pairs.get_indexer((tokens[:, :-1] << _SHIFT | tokens[:, 1:]).ravel())
+            ranks[:, :-1] = np.where(found < 0, _NEVER, found).reshape(len(rows), size - 1)
+            done = ranks.min(axis=1) == _NEVER
+            yield rows[done], pa.FixedSizeListArray.from_arrays(tokens[done].ravel(), size)
+            rows, tokens, ranks = rows[~done], tokens[~done], ranks[~done]
+            at = ranks.argmin(axis=1)
+            tokens[np.arange(len(rows)), at] = self._made[ranks.min(axis=1)]
+            tokens = tokens[places != at[:, None] + 1].reshape(len(rows), size - 1)
+
+    def _merge_alone(self, tokens: list[int]) -> list[int]:
         """Apply merges by rank, leftmost first, over a linked list, so that even a huge word takes little time."""
         size, merge_of = len(tokens), self._merges.get
         before, after = list(range(-1, size)), list(range(1, size + 1))

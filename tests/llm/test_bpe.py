@@ -65,6 +65,7 @@ def test_exactly_the_words_with_a_wrong_guess_are_merged(seed, monkeypatch):
             tokens.append(left + right)
     vocabulary = {text: token for token, text in enumerate(chance.sample(tokens, len(tokens)))}
     words = ["".join(letters) for size in range(1, 8) for letters in product("abc", repeat=size)]
+    words += ["".join(chance.choices("abc", k=size)) for size in range(8, 100)]
     library = models.BPE(vocabulary, merges)
     expected = [[token.id for token in library.tokenize(word)] for word in words]
     sound = [text for text in tokens if len(library.tokenize(text)) == 1]
@@ -74,10 +75,10 @@ def test_exactly_the_words_with_a_wrong_guess_are_merged(seed, monkeypatch):
         return [vocabulary[longest], *guess(word[len(longest) :])] if word else []
 
     model, merged = BpeModel(vocabulary, merges), []
-    merge = model._merge
-    monkeypatch.setattr(model, "_merge", lambda letters: merged.append(letters) or merge(letters))
+    merge = model._merge_together
+    monkeypatch.setattr(model, "_merge_together", lambda failed, *rest: merged.extend(failed) or merge(failed, *rest))
     assert model.encode(words).to_pylist() == expected
-    assert len(merged) == sum(guess(word) != ids for word, ids in zip(words, expected))
+    assert merged == [place for place, word in enumerate(words) if guess(word) != expected[place]]
 
 
 def test_null_tokens_and_unknown_ids_decode_to_nothing(spark):
