@@ -7,8 +7,11 @@ whose tally reaches that minimum have their bits compared.
 One list holds a 256th of the corpus, which is too much to pair up. So the shuffle does the first steps of
 the tally: it intersects the lists of the first few shared positions into small *cells*, for every choice of
 those positions that can still reach the minimum. Tasks tally the remaining positions within each cell.
-A crowded cell is cut into tiles, and each two tiles are a unit of work. A unit never pairs fingerprints
-that it has already connected, and returns a spanning forest, not its links.
+A unit of work never pairs fingerprints that are already connected, and returns a spanning forest, not links.
+
+A large group of near copies crowds its cells. These are first cut into runs in sort order, where neighbours
+are alike, which connects most of the group in linear time. Only the fingerprints that this leaves outside
+a cell's largest component are then held against the whole cell, two tiles of bounded size at a time.
 """
 
 from __future__ import annotations
@@ -24,10 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapledger.operators.components import lowest_connected
+from gapledger.operators.ordering import numbered
 from gapledger.operators.skew import lookup_join
 from gapledger.storage.workspace import stored
 
 _BYTES = 8
+_CELL = ["route", "cell"]
 _PAIRS_PER_STEP = 1 << 19
 _LINKS_PER_TASK = 1_000_000
 
@@ -43,11 +48,11 @@ class _Route:
     def mask(self) -> int:
         return _mask(self.shared)
 
-    def forest(self, prints: np.ndarray) -> pa.Table:
-        """Link each fingerprint to the lowest one that pairs of this route connect it to."""
-        prints = np.sort(prints)
-        labels = np.arange(len(prints))
-        waiting = labels.copy()
+    def forest(self, prints: np.ndarray, roots: np.ndarray) -> pa.Table:
+        """Link each fingerprint to the lowest one that a shared root or pairs of this route connect it to."""
+        order = np.argsort(prints)
+        _, firsts, known = np.unique(roots[order], return_index=True, return_inverse=True)
+        prints, labels, waiting = prints[order], firsts[known], np.arange(len(prints))
         while len(waiting) > 1:
             # Rows pair only with later rows of other groups, so the largest group goes last and costs nothing.
             groups = labels[waiting]
@@ -105,34 +110,57 @@ def fingerprint_roots(prints: DataFrame, max_distance: int, tile_rows: int = 409
     depth = min(max(math.ceil(math.log(max(n_prints / tile_rows, 1), 256)), 2), n_matches - 1)
     routes = [_Route(shared, max_distance) for shared in combinations(range(max_distance + depth), depth)]
 
-    def forest(unit: pa.Table) -> pa.Table:
-        return routes[unit["route"][0].as_py()].forest(unit["fingerprint"].to_numpy())
-
-    units = _units(prints, routes, n_prints // tile_rows + 1, tile_rows)
-    links = stored(units.groupBy("route", "bundle", "tiles").applyInArrow(forest, "node long, parent long").distinct())
-    merged = links.coalesce(links.count() // _LINKS_PER_TASK + 1).mapInArrow(_merge_forests, links.schema)
-    return lowest_connected(merged).toDF("fingerprint", "root")
-
-
-def _units(prints: DataFrame, routes: list[_Route], n_bundles: int, tile_rows: int) -> DataFrame:
-    """Deal the fingerprints out: ordinary cells in bundles of about one tile, crowded ones by pairs of tiles."""
     masks = F.array(*(F.lit(route.mask).cast("long") for route in routes))
     cells = prints.select("fingerprint", F.posexplode(masks).alias("route", "mask"))
-    cells = cells.selectExpr("fingerprint", "route", "fingerprint & mask AS cell")
-    crowded = cells.groupBy("route", "cell").agg(F.expr(f"int(ceil(count(*) / {tile_rows})) AS n_tiles"))
+    cells = cells.selectExpr("route", "fingerprint & mask AS cell", "fingerprint")
+    crowded = stored(cells.groupBy(_CELL).count().where(F.col("count") > tile_rows))
+    cells = lookup_join(cells, crowded, _CELL).withColumn("root", F.col("fingerprint"))
+    bundle = F.expr(f"pmod(xxhash64(cell), {n_prints // tile_rows + 1})")
+    links = _forests(cells.where("count IS NULL").withColumn("unit", bundle), routes)
+    if not crowded.isEmpty():
+        crowds = numbered(cells.where("count IS NOT NULL"), [*_CELL, "fingerprint"], "place")
+        runs = crowds.withColumn("unit", F.expr(f"place DIV {tile_rows}"))
+        links = _connected(links.union(_forests(runs, routes)))
+        rooted = crowds.join(links, crowds["fingerprint"] == links["node"], "left")
+        rooted = stored(rooted.selectExpr(*_CELL, "fingerprint", "coalesce(parent, fingerprint) AS root"))
+        links = links.union(_forests(_tile_pairs(rooted, tile_rows), routes))
+    return _connected(links).toDF("fingerprint", "root")
+
+
+def _tile_pairs(crowds: DataFrame, tile_rows: int) -> DataFrame:
+    """Units in which every stray of a cell, one outside its largest component, meets every other fingerprint."""
+    grids = crowds.groupBy(*_CELL, "root").count().groupBy(_CELL).agg(
+        F.expr("max(struct(count, root)).root AS main_root"),
+        F.expr(f"ceil((sum(count) - max(count)) / {tile_rows}) AS n_stray_tiles"),
+        F.expr(f"ceil(max(count) / {tile_rows}) AS n_main_tiles"),
+    )
+    draw, is_stray = "xxhash64(fingerprint)", "root <> main_root"
+    tile = f"if({is_stray}, pmod({draw}, n_stray_tiles), n_stray_tiles + pmod({draw}, n_main_tiles))"
+    others = f"array_remove(sequence(0, n_stray_tiles + if({is_stray}, n_main_tiles, 0) - 1), tile)"
     return (
-        lookup_join(cells, stored(crowded.where("n_tiles > 1")), ["route", "cell"])
-        .withColumn("tile", F.expr("int(pmod(xxhash64(fingerprint), n_tiles))"))
-        .withColumn("other", F.expr("explode_outer(array_remove(sequence(0, n_tiles - 1), tile))"))
-        .selectExpr(
-            "fingerprint",
-            "route",
-            f"if(n_tiles IS NULL, pmod(xxhash64(cell), {n_bundles}), cell) AS bundle",
-            "coalesce(bigint(least(tile, other)) * n_tiles + greatest(tile, other), 0) AS tiles",
-        )
+        lookup_join(crowds, stored(grids), _CELL)
+        .where("n_stray_tiles > 0")
+        .withColumn("tile", F.expr(tile))
+        .withColumn("other", F.expr(f"explode({others})"))
+        .withColumn("unit", F.expr("array(cell, least(tile, other), greatest(tile, other))"))
     )
 
 
+def _forests(units: DataFrame, routes: list[_Route]) -> DataFrame:
+    def forest(unit: pa.Table) -> pa.Table:
+        return routes[unit["route"][0].as_py()].forest(unit["fingerprint"].to_numpy(), unit["root"].to_numpy())
+
+    units = units.select("route", F.xxhash64("unit").alias("unit"), "fingerprint", "root")
+    return units.groupBy("route", "unit").applyInArrow(forest, "node long, parent long")
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    """Link every `node` to the lowest of its component."""
+    links = stored(links.distinct())
+    n_tasks = links.count() // _LINKS_PER_TASK + 1
+    return lowest_connected(links.coalesce(n_tasks).mapInArrow(_merge_forests, links.schema))
+
+
 def _merge_forests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the forests that share a task, a bounded number of links at a time, to save passes over the cluster."""
 
@@ -162,7 +190,7 @@ def _joined(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarr
 
 
 def _links(nodes: np.ndarray, labels: np.ndarray) -> pa.Table:
-    below = labels != np.arange(len(nodes))
+    below = nodes != nodes[labels]
     return pa.table({"node": nodes[below], "parent": nodes[labels[below]]})
 
 

@@ -61,6 +61,15 @@ def test_crowded_cells_and_long_chains_lose_no_link(spread_spark, max_distance,
     assert_roots(spread_spark, cloud + chain, max_distance, tile_rows=50)
 
 
+def test_a_dense_crowd_is_connected_without_pairing_its_tiles(spark, monkeypatch):
+    units, tile_pairs = [], hamming._tile_pairs
+    monkeypatch.setattr(hamming, "_tile_pairs", lambda *arguments: units.append(tile_pairs(*arguments)) or units[0])
+    spread = " | ".join(f"shiftleft(bigint(getbit(id, {bit})), {4 * bit})" for bit in range(15))
+    roots = fingerprint_roots(spark.range(1 << 15).selectExpr(f"{spread} AS fingerprint"), 4, tile_rows=1000)
+    assert roots.groupBy("root").count().collect() == [(0, (1 << 15) - 1)]
+    assert units[0].isEmpty()
+
+
 def test_dropping_leaves_one_whole_row_per_group(spark):
     docs = documents(spark, ROWS)
     kept = drop_near_copies(docs)
