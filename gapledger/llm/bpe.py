@@ -24,6 +24,7 @@ from gapledger.llm.texts import map_batches, whole_text
 
 _ID = np.dtype("<u4")
 _REMEMBERED_BYTES = 32 << 20
+_RUNS_PER_STEP = 200_000
 
 
 class BpeCodec:
@@ -86,7 +87,8 @@ class BpeCodec:
         places = pc.index_in(runs, self._seen).fill_null(-1).to_numpy().copy()
         new = runs.filter(places < 0)
         places[places < 0] = len(self._seen) + np.arange(len(new))
-        ids = pa.concat_arrays([self._seen_ids, self._encode_runs(new.to_pylist())])
+        steps = (new[start : start + _RUNS_PER_STEP].to_pylist() for start in range(0, len(new), _RUNS_PER_STEP))
+        ids = pa.concat_arrays([self._seen_ids, *map(self._encode_runs, steps)])
         if self._seen.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             self._seen, self._seen_ids = pa.concat_arrays([self._seen, new]), ids
         return ids.take(places)

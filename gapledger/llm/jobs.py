@@ -43,7 +43,7 @@ def quality_ablations(spark: SparkSession, source: str) -> DataFrame:
     return quality.ablations(quality_ledger(spark, source))
 
 
-def bpe_round_trip(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its token count and the digests of both results.
 
     Two runs, or this one and another encoder, agree on a document exactly if these do.
@@ -81,8 +81,11 @@ def license_notices(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def exact_copies(spark: SparkSession, source: str, state: str | None = None) -> DataFrame:
-    """Tell for every document which of its exact copies stays: the one with the largest ID."""
+def exact_copies(spark: SparkSession, source: str, *, state: str | None = None) -> DataFrame:
+    """Tell for every document which of its exact copies stays: the one with the largest ID.
+
+    With a `state` folder, a later call digests only the files that the table has gained.
+    """
     verdicts = find_exact_copies(spark, table_path(source, "documents"), state)
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
