@@ -7,7 +7,7 @@ nothing. A rule whose matches need not hold any particular trigram runs on every
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,29 +78,26 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + FOR
 
 
 def _verified(texts: DataFrame, rules: Sequence[SecretRule], possible: Column) -> DataFrame:
-    """Run on each text the rules whose place is among those that are `possible` for it."""
-    found = (
-        F.when(F.array_contains(possible, place), _spans(rule, place)).otherwise(F.array().cast(_SPANS))
-        for place, rule in enumerate(rules)
-    )
-    return texts.select("doc_id", F.sort_array(F.concat(*found)).alias("spans"))
+    """Run on each text the rules at the places that are `possible` for it. Rules are data, so the plan stays small."""
+    table = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in asdict(rule).items())) for rule in rules))
+    found = F.transform(possible, lambda place: _spans(table[place], place))
+    return texts.select("doc_id", F.sort_array(F.flatten(found)).alias("spans"))
 
 
-def _spans(rule: SecretRule, place: int) -> Column:
+def _spans(rule: Column, place: Column) -> Column:
     """The rule's matches in `text`. Each ends where the lengths of all gaps and matches up to it add up to."""
-    pattern = F.lit(rule.pattern)
 
     def located(lengths: Column) -> Column:
-        gaps = F.slice(F.split("text", pattern), 1, F.size(lengths))
+        gaps = F.slice(F.split("text", rule["pattern"]), 1, F.size(lengths))
         ends = _running_sums(F.zip_with(gaps, lengths, lambda gap, length: F.length(gap) + length))
-        values = F.regexp_extract_all("text", pattern, rule.value_group)
+        values = F.regexp_extract_all("text", rule["pattern"], rule["value_group"])
         matches = F.arrays_zip(lengths, ends, values).cast("array<struct<length: int, end: int, value: string>>")
         return F.transform(
-            F.filter(matches, lambda match: F.length(match["value"]) >= rule.min_length),
-            lambda match: F.struct(match["end"] - match["length"], F.lit(place), F.lit(rule.kind), match["end"]),
+            F.filter(matches, lambda match: F.length(match["value"]) >= rule["min_length"]),
+            lambda match: F.struct(match["end"] - match["length"], place, rule["kind"], match["end"]),
         ).cast(_SPANS)
 
-    lengths = F.transform(F.regexp_extract_all("text", pattern, 0), lambda match: F.length(match))
+    lengths = F.transform(F.regexp_extract_all("text", rule["pattern"], 0), lambda match: F.length(match))
     # Passing the lengths through a lambda computes them once, and a text without a match is read only for them.
     return F.transform(
         F.array(lengths), lambda found: F.when(F.size(found) > 0, located(found)).otherwise(F.array().cast(_SPANS))
