@@ -24,7 +24,7 @@ from gapledger.llm.texts import map_batches, whole_text
 
 _ID = np.dtype("<u4")
 _REMEMBERED_BYTES = 32 << 20
-_RUNS_PER_STEP = 200_000
+_RUNS_PER_STEP = 30_000
 
 
 class BpeCodec:
@@ -61,8 +61,16 @@ class BpeCodec:
         return map_batches(encoded, F.coalesce("tokens", F.lit(b"")), self._decode_batch, "text string", carry)
 
     def encode_with_digests(self, docs: DataFrame) -> DataFrame:
-        """Like `encode`, with the SHA-256 of each row's tokens and of the text that they decode to."""
-        return self.decode(self.encode(docs)).selectExpr(
+        """Like `encode`, with the SHA-256 of each row's tokens and of the text that they decode to.
+
+        Both directions share one pass, so a task needs one Python worker and one copy of the tables.
+        """
+
+        def round_trip(texts: pa.Array) -> list:
+            n_tokens, tokens = self._encode_batch(texts)
+            return [n_tokens, tokens, *self._decode_batch(tokens)]
+
+        return map_batches(docs, whole_text(), round_trip, "n_tokens long, tokens binary, text string").selectExpr(
             "doc_id", "n_tokens", "sha2(tokens, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256", "tokens"
         )
 

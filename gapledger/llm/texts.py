@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -49,11 +50,14 @@ def map_batches(
     fields = to_arrow_schema(made)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and the models of earlier tasks hang in reference cycles until these are collected.
+        gc.collect()
         for batch in batches:
             result = batch.remove_column(0)
             for field, column in zip(fields, work(batch.column(0)), strict=True):
                 result = result.append_column(field, pa.array(column, field.type))
             yield result
+            pa.default_memory_pool().release_unused()
 
     inputs = frame.select(values.alias("_values"), *carry)
     return inputs.mapInArrow(apply, StructType(inputs.schema.fields[1:] + made.fields))
