@@ -85,5 +85,6 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument("--last-day", help="leave out later days; yyyy-MM-dd")
         command.add_argument("--date-format", action="append", default=[], help="a further spelling, as d-MMM-yyyy")
     else:
-        kind = {"action": argparse.BooleanOptionalAction} if isinstance(default, bool) else {"type": type(default)}
+        parse = str if default is None else type(default)
+        kind = {"action": argparse.BooleanOptionalAction} if parse is bool else {"type": parse}
         command.add_argument("--" + name.replace("_", "-"), default=default, help="default: %(default)s", **kind)

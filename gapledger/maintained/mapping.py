@@ -14,6 +14,7 @@ from gapledger.operators.edits import STATE_SCHEMA, latest_states, original_stat
 from gapledger.operators.feeds import lead_rows
 from gapledger.operators.hierarchy import Hierarchy, with_supplied
 from gapledger.operators.mapping import with_group
+from gapledger.sources.loads import RECEIPT_SCHEMA, not_yet_taken, receipt
 from gapledger.spec import GROUP, ID_COLUMNS, MAIN_GAP, Feed, typed
 from gapledger.storage.location import Location
 from gapledger.storage.stored_table import Load, StoredTable
@@ -26,10 +27,15 @@ class StoredMapping:
     def __init__(self, folder: Location, raw_mapping: DataFrame):
         """Open the table, and fill it from `raw_mapping` if that has not been done yet."""
         self._table = StoredTable(folder, STATE_SCHEMA, partition="pmod(row_ord DIV 1000000, 1024)")
-        self._table.rewrite(lambda _: original_states(raw_mapping), load=Load("original"))
+        logs = {"original": receipt(raw_mapping, "row_ord")}
+        self._table.rewrite(lambda _: original_states(raw_mapping), load=Load("original"), logs=logs)
+
+    def appended(self, raw_mapping: DataFrame) -> DataFrame:
+        """The rows that the raw mapping has gained since the table was filled."""
+        return not_yet_taken(raw_mapping, "row_ord", self._table.log("original", RECEIPT_SCHEMA))
 
     def merge(self, states: DataFrame, load: Load | None = None) -> None:
-        """Merge edited states. They may come in any order and any number of times."""
+        """Merge edited or appended states. They may come in any order and any number of times."""
         self._table.merge(latest_states(states), latest_states, load)
 
     def states(self, near: DataFrame | None = None) -> DataFrame:

@@ -67,7 +67,10 @@ def mapping_edits_merge(spark: SparkSession, source: str, output: str | None = N
 
     Each row names the edit that last decided it. Edits may come late or twice without harm.
     """
-    table = StoredMapping(output_folder(spark, output), read_mapping(spark, source))
+    mapping = read_mapping(spark, source)
+    table = StoredMapping(output_folder(spark, output), mapping)
+    if not (appended := table.appended(mapping)).isEmpty():
+        table.merge(edits.original_states(appended))
     for load in equal_loads(read_table(spark, source, "mapping_edits"), "edited_at", n_loads).values():
         table.merge(edits.edited_states(load))
     return table.read()

@@ -5,6 +5,8 @@ A job notes what it takes in a *receipt*: the rows' whole-number keys, as bitmap
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,19 +66,22 @@ def equal_loads(rows: DataFrame, time_column: str, n_loads: int) -> dict[str, Da
 
 
 def by_equal_shares(rows: DataFrame, time_column: str, n_loads: int) -> Column:
-    """Load names that cut the time line into about equally filled stretches. Equal times stay together."""
+    """Load names that cut the time line into about equally filled stretches. Equal times stay together.
+
+    Rows without a time go into the first load.
+    """
     shares = ", ".join(str(index / n_loads) for index in range(1, n_loads + 1))
     (ends,) = rows.selectExpr(
         f"CAST(percentile_approx({time_column}, array({shares}), 100) AS ARRAY<STRING>)"
     ).first()
     time_type = rows.schema[time_column].dataType
-    later = [(F.col(time_column) > F.lit(end).cast(time_type)).cast("int") for end in (ends or [])[:-1]]
+    later = [F.when(F.col(time_column) > F.lit(end).cast(time_type), 1).otherwise(0) for end in (ends or [])[:-1]]
     return F.lpad(sum(later, F.lit(1)).cast("string"), len(str(n_loads)), "0")
 
 
-def land(rows: DataFrame, load_name: Column, folder: Location) -> None:
+def land(rows: DataFrame, load_name: Column, folder: Location, columns: Sequence[Column | str] = ("*",)) -> None:
     """Write each load to a subfolder of its own, in one pass. The names sort oldest first."""
-    rows.withColumn(_LOAD, load_name).write.partitionBy(_LOAD).parquet(folder.path)
+    rows.select(*columns, load_name.alias(_LOAD)).write.partitionBy(_LOAD).parquet(folder.path)
 
 
 def _loads(rows: DataFrame, load_name: Column) -> dict[str, DataFrame]:

@@ -8,17 +8,21 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gapledger.operators.frames import stacked
 from gapledger.sources.loads import ANY_FILE_AGE, RECEIPT_SCHEMA, by_equal_shares, land, not_yet_taken, receipt
+from gapledger.sources.tables import InputError
 from gapledger.spec import Feed, typed
 from gapledger.storage.location import Location
 from gapledger.storage.stored_table import Load
 from gapledger.storage.workspace import read_folders, side_by_side
 
+_MAPPING_DIGEST = "_mapping_digest"
+
 
 class StreamJob(ABC):
     """A stream whose batches are merged into results under one folder, which also holds its checkpoint.
@@ -93,13 +97,21 @@ class StreamJob(ABC):
         if not steps:
             self.start(streams).awaitTermination()
 
+    def _hold_fixed(self, mapping: DataFrame) -> None:
+        """Refuse to go on with another mapping than the one that the results so far were made with."""
+        digest = str(mapping.selectExpr("sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38)))").first()[0])
+        if not (self.folder / _MAPPING_DIGEST).exists():
+            self.folder.publish(_MAPPING_DIGEST, lambda draft: draft.write_text(digest))
+        elif (self.folder / _MAPPING_DIGEST).read_text() != digest:
+            raise InputError(f"{self.folder.path} was built with another mapping; start anew in another folder")
+
     def _lay_out(
         self, tables: Mapping[str, DataFrame], time_column: str, key: str, n_batches: int, folder: Location
     ) -> None:
         times = stacked(rows.select(time_column) for rows in tables.values())
         delivery, steps = by_equal_shares(times, time_column, n_batches), []
         for name, rows in tables.items():
-            steps.append(partial(land, _conformed(rows, self.schemas[name]), delivery, folder / name))
+            steps.append(partial(land, rows, delivery, folder / name, _declared(self.schemas[name])))
             steps.append(partial(receipt(rows, key).write.parquet, (folder / "receipts" / name).path))
         side_by_side(folder.spark, *steps)
 
@@ -114,8 +126,8 @@ def _receipts(waiting: Location, name: str) -> DataFrame:
     return read_folders(waiting.spark, RECEIPT_SCHEMA, waiting.matching(f"[0-9]*/receipts/{name}"))
 
 
-def _conformed(rows: DataFrame, schema: str) -> DataFrame:
-    return rows.select([rows[field.name].cast(field.dataType) for field in T.StructType.fromDDL(schema)])
+def _declared(schema: str) -> list[Column]:
+    return [F.col(field.name).cast(field.dataType) for field in T.StructType.fromDDL(schema)]
 
 
 @contextmanager

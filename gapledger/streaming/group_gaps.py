@@ -33,6 +33,7 @@ class GroupGapStream(StreamJob):
     def __init__(self, folder: Location, raw_mapping: DataFrame):
         super().__init__(folder)
         self._hierarchy = Hierarchy.of(raw_mapping).stored_for_routing()
+        self._hold_fixed(self._hierarchy.mapping)
         self._days = StoredTable(
             folder / "group_days",
             f"{typed(GROUP, 'STRING')}, {DAY} DATE, {typed(_FIGURES, 'DOUBLE')}",

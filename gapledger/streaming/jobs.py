@@ -57,8 +57,9 @@ def stream_mapping_warnings(spark: SparkSession, source: str, output: str | None
 
     Whoever makes an edit sees at once whether it caused a conflict or resolved one.
     """
-    job = MappingWarningStream(output_folder(spark, output), read_mapping(spark, source))
-    job.replay({"edits": read_table(spark, source, "mapping_edits")}, "edited_at", "edit_id")
+    mapping = read_mapping(spark, source)
+    job = MappingWarningStream(output_folder(spark, output), mapping)
+    job.catch_up(read_table(spark, source, "mapping_edits"), mapping)
     return job.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gapledger.functions.figures import sums
 from gapledger.maintained.mapping import StoredMapping
-from gapledger.operators.edits import EDIT_SCHEMA, edited_states, latest_states
+from gapledger.operators.edits import EDIT_SCHEMA, edited_states, latest_states, original_states
 from gapledger.operators.mapping import conflicts
 from gapledger.spec import ID_COLUMNS, typed
 from gapledger.storage.location import Location
@@ -28,7 +28,7 @@ class MappingWarningStream(StreamJob):
     creatives that it moves. Their number is fixed when the job first runs, from `rows_per_bucket`.
     """
 
-    schemas = {"edits": EDIT_SCHEMA}
+    schemas = {"edits": EDIT_SCHEMA, "appended": f"row_ord BIGINT, {typed(ID_COLUMNS, 'STRING')}"}
 
     def __init__(self, folder: Location, raw_mapping: DataFrame, rows_per_bucket: int = 100_000):
         super().__init__(folder)
@@ -43,7 +43,12 @@ class MappingWarningStream(StreamJob):
         self._warnings.rewrite(lambda _: conflicts(self._parents.read()), load=original)
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        return edited_states(streams["edits"])
+        return edited_states(streams["edits"]).unionByName(original_states(streams["appended"]))
+
+    def catch_up(self, raw_edits: DataFrame, raw_mapping: DataFrame) -> None:
+        """Replay the stored edits that are new, and the rows that were appended to the mapping itself."""
+        appended = self._mapping.appended(raw_mapping).selectExpr("*", "row_ord AS edit_id", "NULL AS edited_at")
+        self.replay({"edits": raw_edits, "appended": appended}, "edited_at", "edit_id")
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         """The mapping goes last, so that a batch that is offered again finds the same moves."""

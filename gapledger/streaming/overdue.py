@@ -55,6 +55,7 @@ class OverdueStream(StreamJob):
         self._days_of_patience = days_of_patience
         self._due_day = f"date_add({DAY}, {days_allowed})"
         self._members = stored(links(clean_mapping(raw_mapping), "server_id", "creative_id"))
+        self._hold_fixed(self._members)
         self._days = StoredTable(folder / "on_time", _SUM_SCHEMA, partition=PERIOD_START["week"])
 
     def start(self, streams: Mapping[str, DataFrame], *, every: str | None = None) -> StreamingQuery:

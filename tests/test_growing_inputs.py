@@ -58,6 +58,22 @@ def test_a_second_call_takes_the_new_rows_and_a_third_nothing(spark, awkward, tm
     assert _versions(folder) == versions
 
 
+@pytest.mark.parametrize("job", ["mapping_edits_merge", "stream_mapping_warnings"])
+def test_rows_appended_to_the_mapping_are_taken_in_but_undo_no_edit(spark, tmp_path, folder, job):
+    mapping = [(1, "a", None, "v"), (2, "b", None, "v"), (3, "a", None, "w"), (4, "b", None, "w")]
+    for known in (2, 4):
+        edits = [(1, 4, "delete", None, None, None, _CUT)]
+        source = write_tables(tmp_path / "input", id_mapping=mapping[:known], mapping_edits=edits)
+        assert_meets_definition(job, JOBS[job](spark, source, folder.path), source)
+
+
+@pytest.mark.parametrize("job", ["stream_group_gaps", "stream_server_overdue"])
+def test_a_stream_that_needs_a_fixed_mapping_refuses_another(spark, tmp_path, folder, job):
+    JOBS[job](spark, write_tables(tmp_path / "input", id_mapping=[(1, "a", None, "v")]), folder.path)
+    with pytest.raises(InputError, match="another mapping"):
+        JOBS[job](spark, write_tables(tmp_path / "input", id_mapping=[(1, "a", None, "w")]), folder.path)
+
+
 def test_the_inbox_takes_later_uploads_whatever_their_ids(spark, tmp_path, folder):
     content = workbook({"Mapping": [["Creative ID", "Studio ID", "Server ID"], ["c"]]})
     files = [(5, "a.xlsx", _CUT, content), (9, "b.xlsx", _CUT, None), (-(2**63), "c.xlsx", _CUT, content)]

@@ -116,7 +116,7 @@ def test_the_creatives_of_a_hot_id_are_not_copied_to_its_lanes(spread_spark, cap
 def test_no_label_is_attached_to_days_before_a_shuffle(spread_spark, awkward, capsys):
     alignment = Alignment.of_inputs(Inputs.read(spread_spark, awkward))
     plan = _plan(Reports.of(alignment.hierarchy, stored(alignment.per_slice())).rows(), capsys)
-    joins = re.findall(r"\(\d+\) \w*Join\n(?:.+\n)+\n\(\d+\) Project\n.*\nInput .*", plan)
+    joins = re.findall(r"\(\d+\) \w*Join\n(?:.+\n)+\n\(\d+\) Project\n.*\nInput (.*)", plan)
     assert joins and not [join for join in joins if "creative_ids" in join and "report_date" in join]
     assert "ShuffledHashJoin" not in plan and not re.search(r"Sort \(\d+\)", plan[: plan.index("Window")])
 
