@@ -66,8 +66,9 @@ def read_books(folder: Location) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_struct_array(pa.array(cells, row_type))
 
-    files = folder.spark.read.load(folder.path, "binaryFile", f"{FILE_SCHEMA}, workbook_id BIGINT")
-    return files.select("workbook_id", "content").mapInArrow(unpacked, schema)
+    files = folder.spark.read.load(folder.path, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
+    workbook_id = "bigint(regexp_extract(path, '=([^/=]+)/[^/]+$')) AS workbook_id"
+    return files.selectExpr(workbook_id, "content").mapInArrow(unpacked, schema)
 
 
 def _warning_rows(warnings: DataFrame) -> list[DataFrame]:
