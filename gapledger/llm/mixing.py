@@ -70,11 +70,14 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Every row, with all its columns, as often as `plan_mix` says. Each partition draws on all sources."""
+    """Every row, with all its columns, as often as `plan_mix` says.
+
+    At every size the rows are dealt out and sorted by their random tickets, so the sources come interleaved.
+    """
     plan = plan_mix(docs, recipe).where("copies > 0")
     plan = stored(plan.select(_stratum(), "ticket", "copies").distinct())
     rows = docs.select(F.struct("*").alias("row"), *_identity(recipe))
-    chosen = balanced_join(rows, plan, ["stratum", "ticket"])
+    chosen = balanced_join(rows, plan.hint("merge"), ["ticket", "stratum"])
     return chosen.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
 
 

@@ -68,6 +68,12 @@ def test_the_mix_holds_each_whole_row_as_often_as_planned(spark):
         assert found and Counter(row.doc_id for row in found) == planned
 
 
+def test_the_sources_of_a_mix_are_interleaved(spark):
+    docs = documents(spark, ((key, "word", None, "ab"[key // 200]) for key in range(400)))
+    sources = [row.source for row in mix(docs, Recipe((1,))).collect()]
+    assert sum(first != second for first, second in zip(sources, sources[1:])) > 150
+
+
 def test_no_rows_give_none(spark):
     assert mix(documents(spark, []), RECIPE).isEmpty()
 
