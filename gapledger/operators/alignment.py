@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from gapledger.operators.frames import stacked
 from gapledger.operators.hierarchy import POOL, Hierarchy
 from gapledger.sources.tables import Inputs
 from gapledger.spec import BUYER, COUNTS, DAY, FEEDS, SERVER, Feed
+from gapledger.storage.workspace import side_by_side
 
 _SERVER_ONCE = "feed <> 'server' OR first_slice"
 
@@ -55,9 +57,17 @@ class Alignment:
 
     @classmethod
     def of_inputs(cls, inputs: Inputs, by: Sequence[str] = (DAY,), *, skip: Collection[Feed] = ()) -> Alignment:
-        """Start from a raw mapping and its feeds. Feeds to `skip` shape the slices but are not read."""
-        hierarchy = Hierarchy.of(inputs.mapping, inputs.feeds)
-        return cls.of(hierarchy, {feed: raw for feed, raw in inputs.feeds.items() if feed not in skip}, by)
+        """Start from a raw mapping and its feeds. Feeds to `skip` shape the slices but are not read.
+
+        The feeds' plans are built while the mapping is being cleaned.
+        """
+        feeds = [feed for feed in inputs.feeds if feed not in skip]
+        hierarchy, *id_sums = side_by_side(
+            inputs.mapping.sparkSession,
+            partial(Hierarchy.of, inputs.mapping, inputs.feeds),
+            *(partial(summed, inputs.feeds[feed], feed, by) for feed in feeds),
+        )
+        return cls(hierarchy, dict(zip(feeds, id_sums)), tuple(by))
 
     @classmethod
     def of_leads(cls, hierarchy: Hierarchy, lead_sums: DataFrame, by: Sequence[str] = (DAY,)) -> Alignment:

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from gapledger.functions.labels import id_count, id_list
 from gapledger.operators.frames import with_computed_once
 from gapledger.operators.mapping import FIRST_ROW, clean_mapping, mentions
-from gapledger.operators.skew import HotKeys, balanced_join, measure
+from gapledger.operators.skew import HotKeys, balanced_join, measure, stored_with_fit
 from gapledger.spec import BLOCKS, FEEDS, GROUP, Feed
 from gapledger.storage.workspace import side_by_side, stored
 
 POOL = ("pool_level", "pool_id")
 
+# With each row once per ID on it, and that ID beside it, a mapping takes at most so many times its space.
+_MENTIONS_GROWTH = 6
+
 # The groups that have one slice per studio placement.
 _SLICED = "(group_level = 'server' AND studio_block)"
 
@@ -59,16 +62,17 @@ class Hierarchy:
     @classmethod
     def of(cls, raw_mapping: DataFrame, supplied: Iterable[Feed] = FEEDS) -> Hierarchy:
         """The hierarchy of one raw mapping, which is cleaned once, given which feeds the reconciliation has."""
-        return cls.resolve(with_supplied(stored(clean_mapping(raw_mapping)), supplied))
+        mapping, small = stored_with_fit(clean_mapping(raw_mapping), _MENTIONS_GROWTH)
+        return cls.resolve(with_supplied(mapping, supplied), known_small=small)
 
     @classmethod
-    def resolve(cls, mapping: DataFrame, scope: Sequence[str] = ()) -> Hierarchy:
+    def resolve(cls, mapping: DataFrame, scope: Sequence[str] = (), *, known_small: bool = False) -> Hierarchy:
         """The hierarchy of clean mapping rows that carry the `supplied` flags of the three feeds.
 
-        The mapping is measured at once, to choose how feeds are joined to it. All else stays lazy.
+        Unless it is known to be small, it is measured at once, to choose how feeds are joined to it. All else is lazy.
         """
         cells = mentions(mapping)
-        small, hot_ids = measure(cells, [*scope, "mapped_id"])
+        small, hot_ids = (True, HotKeys({})) if known_small else measure(cells, [*scope, "mapped_id"])
         groups, creatives = _groups(cells, scope), _creatives_by_id(cells, scope)
         with_group = partial(hot_ids.join, few=groups, key=[*scope, "group_key"], also_on=["group_level"])
         return cls(

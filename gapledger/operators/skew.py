@@ -7,9 +7,11 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gapledger.storage.workspace import stored
+
 ROWS_PER_LANE_SETTING = "spark.gapledger.skew.rowsPerLane"
 _ROWS_PER_LANE = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
@@ -86,6 +88,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return limit > 0 and (frame.agg(_total_bytes(frame)).first()[0] or 0) <= limit
 
 
+def stored_with_fit(frame: DataFrame, times: int) -> tuple[DataFrame, bool]:
+    """Store a flat table, and measure in the same job whether so many `times` its size would fit a broadcast."""
+    size, limit = Observation(), _broadcast_limit(frame)
+    table = stored(frame.observe(size, _total_bytes(frame).alias("n_bytes")))
+    return table, limit > 0 and (size.get["n_bytes"] or 0) * times <= limit
+
+
 def measure(frame: DataFrame, key: Sequence[str]) -> tuple[bool, HotKeys]:
     """Whether a flat table fits a broadcast and, if it does not, its hot keys. Both come from one pass."""
     limit, rows_per_lane = _broadcast_limit(frame), _rows_per_lane(frame)
