@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gapledger.llm import quality, spans
 from gapledger.llm.exact_dedup import find_exact_copies
-from gapledger.llm.licenses import scan_licenses
+from gapledger.llm.license_templates import TEMPLATES, read_templates
+from gapledger.llm.licenses import LicenseScanner, scan_licenses
 from gapledger.llm.mixing import plan_mix
 from gapledger.llm.pii import find_personal_data
 from gapledger.llm.production import NEAR_COPIES, RECIPE, URL_RULES, codec, read_table, table_path
@@ -68,9 +69,13 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged")
 
 
-def license_notices(spark: SparkSession, source: str) -> DataFrame:
-    """Name the licences that each document states, where it does so, and how its wording departs from theirs."""
-    return scan_licenses(read_table(spark, source, "documents")).selectExpr(
+def license_notices(spark: SparkSession, source: str, *, templates: str | None = None) -> DataFrame:
+    """Name the licences that each document states, where it does so, and how its wording departs from theirs.
+
+    `templates` is a folder of further wordings or whole licence texts, one file `<identifier>.txt` for each.
+    """
+    scanner = LicenseScanner(TEMPLATES + (read_templates(templates) if templates else ()))
+    return scan_licenses(read_table(spark, source, "documents"), scanner).selectExpr(
         "doc_id",
         "bigint(size(notices)) AS n_notices",
         "array_join(array_sort(array_distinct(notices.license)), ',') AS licenses",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -16,7 +17,10 @@ _NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License", "the Apache License 2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
     "CC0-1.0": ["CC0 1.0"],
+    "EPL-2.0": ["the Eclipse Public License 2.0"],
+    "GFDL-1.2": ["the GNU Free Documentation License, Version 1.2"],
     "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
@@ -46,6 +50,7 @@ _GNU = {
     "AGPL-3.0-or-later": ("Affero General", "3"),
     "GPL-2.0-or-later": ("General", "2"),
     "GPL-3.0-or-later": ("General", "3"),
+    "LGPL-2.0-or-later": ("Library General", "2"),
     "LGPL-2.1-or-later": ("Lesser General", "2.1"),
     "LGPL-3.0-or-later": ("Lesser General", "3"),
 }
@@ -64,6 +69,9 @@ _GRANTS = {
     "BSD-3-Clause": _BSD_GRANT
     + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission.",
+    "BSD-4-Clause": _BSD_GRANT
+    + " 3. All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
     "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
@@ -71,10 +79,34 @@ _GRANTS = {
     'associated documentation files (the "Software"), to deal in the Software without restriction, including without '
     "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
     "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The headings with which the whole texts of licences open.
+_HEADINGS = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "BSL-1.0": "Boost Software License, Version 1.0, August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code, CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+}
+
+
+def read_templates(folder: str | Path) -> tuple[Template, ...]:
+    """One template for each file `<identifier>.txt` in a local folder, such as whole licence texts or house terms."""
+    if not (paths := sorted(Path(folder).glob("*.txt"))):
+        raise FileNotFoundError(f"{folder} holds no .txt file")
+    return tuple(Template(path.stem, path.read_text(encoding="utf-8")) for path in paths)
+
 
 def _templates() -> tuple[Template, ...]:
     names = dict(_NAMES)
@@ -86,7 +118,7 @@ def _templates() -> tuple[Template, ...]:
         *(Template(spdx, f"{lead} {name}") for spdx in names for name in names[spdx] for lead in leads),
         *(Template(spdx, _GNU_NOTICE.format(*filling)) for spdx, filling in _GNU.items()),
         *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in (*names, *_GNU)),
-        *map(Template._make, _GRANTS.items()),
+        *map(Template._make, (*_GRANTS.items(), *_HEADINGS.items())),
     )
 
 
@@ -97,6 +129,6 @@ CUES = ("licen", "copyright", "rights reserved", "public domain", "creative comm
 
 # Words that tell one licence from another, or a grant from a refusal or a mere mention.
 DECISIVE_WORDS = frozenset(
-    "affero agpl apache attribution bsd documentation gfdl gnu gpl isc later lesser lgpl mit mozilla mpl nc nd neither "
-    "never no noderivatives noderivs non noncommercial not only sa sharealike under".split()
+    "affero agpl apache attribution bsd documentation gfdl gnu gpl isc later lesser lgpl library mit mozilla mpl nc nd "
+    "neither never no noderivatives noderivs non noncommercial not only sa sharealike under".split()
 )

@@ -102,17 +102,17 @@ class LicenseScanner:
                 yield Notice(block[first].start(), block[last].end(), entry.license, saved, similarity, differences)
 
     def _ranking(self, block: bytes, dictionaries: list[_Dictionary]) -> list[tuple[int, _Dictionary]]:
-        plain = _compressed_size(_compressor(None), block)
+        plain = _compressed_size(_compressor(None, dictionaries[0].reach), block)
         savings = [(plain - _compressed_size(entry.compressor, block), entry) for entry in dictionaries]
         winners = [(saved, entry) for saved, entry in savings if saved >= self.min_saving * entry.full_saving - _NOISE]
         return sorted(winners, key=lambda winner: -winner[0])
 
     @functools.cached_property
     def _by_reach(self) -> dict[int, list[_Dictionary]]:
-        """The templates by how far from a cue they can extend. A long block would drown what a short one saves."""
+        """The templates by their reach. A long block would drown what a short one saves."""
         groups = {}
-        for template in self.templates:
-            groups.setdefault(1 << (3 * len(template.text) // 2).bit_length(), []).append(_Dictionary(template))
+        for entry in map(_Dictionary, self.templates):
+            groups.setdefault(entry.reach, []).append(entry)
         return groups
 
 
@@ -130,14 +130,16 @@ def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> Dat
 
 
 class _Dictionary:
-    """A template as words and as a raw dictionary."""
+    """A template as words and as a raw dictionary, with its `reach`: how far from a cue it can extend."""
 
     def __init__(self, template: Template) -> None:
         self.license = template.license
         self.words = [_normalised(word) for word in _WORD.findall(template.text)]
         content = f" {' '.join(self.words)} ".encode()
-        self.compressor = _compressor(content)
-        self.full_saving = _compressed_size(_compressor(None), content) - _compressed_size(self.compressor, content)
+        self.reach = 1 << (3 * len(template.text) // 2).bit_length()
+        self.compressor = _compressor(content, self.reach)
+        plain = _compressed_size(_compressor(None, self.reach), content)
+        self.full_saving = plain - _compressed_size(self.compressor, content)
 
 
 def _blocks(cues: list[int], reach: int) -> Iterator[tuple[int, int]]:
@@ -153,8 +155,11 @@ def _compressed_size(compressor: zstandard.ZstdCompressor, content: bytes) -> in
     return len(compressor.compress(content + _TAIL))
 
 
-def _compressor(content: bytes | None) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters.from_level(6, window_log=15, hash_log=12, chain_log=12, min_match=4)
+def _compressor(content: bytes | None, reach: int) -> zstandard.ZstdCompressor:
+    """Its tables are as small, and so as quick to reset, as a template of this reach and its block allow."""
+    bits = max(reach.bit_length(), 12)
+    tables = {"window_log": bits + 3, "hash_log": bits, "chain_log": bits}
+    settings = zstandard.ZstdCompressionParameters.from_level(6, min_match=4, **tables)
     raw = content and zstandard.ZstdCompressionDict(content + b"." * len(_TAIL), zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 

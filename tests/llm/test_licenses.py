@@ -6,6 +6,7 @@ import textwrap
 
 import pytest
 
+from gapledger.llm.jobs import license_notices
 from gapledger.llm.license_templates import TEMPLATES, Template
 from gapledger.llm.licenses import LicenseScanner, scan_licenses
 from tests.llm.corpus import documents, in_any_order, prose, with_odd_rows
@@ -45,6 +46,27 @@ def test_a_decisive_difference_is_not_confirmed(spark):
     assert notices_in(spark, texts) == [[]] * len(texts)
 
 
+def test_the_library_licence_is_not_taken_for_the_general_one(spark):
+    notice = (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+        "Public License as published by the Free Software Foundation; either version {} of the License, or (at "
+        "your option) any later version."
+    )
+    texts = [notice.format(*filling) for filling in (("General", 2), ("Library General", 2), ("Library General", 3))]
+    texts.append("GNU LESSER GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\n" + prose(1, 100))
+    found = [[notice.license for notice in notices] for notices in notices_in(spark, texts)]
+    assert found == [["GPL-2.0-or-later"], ["LGPL-2.0-or-later"], [], ["LGPL-3.0"]]
+
+
+def test_a_whole_licence_from_a_folder_is_found_with_its_edits(spark, tmp_path):
+    terms = f"House licence. {prose(1, 3000)} yearly {prose(2, 3000)}"
+    (tmp_path / "House-1.0.txt").write_text(terms, encoding="utf-8")
+    texts = [f"{prose(3, 9000)}\n{terms.replace('yearly', 'monthly')}\n{prose(4, 9000)}", terms[: len(terms) // 2]]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = license_notices(spark, str(tmp_path), templates=str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.licenses, row.differences) for row in found] == [("House-1.0", "-yearly +monthly"), ("", "")]
+
+
 def test_all_notices_of_a_long_text_are_found_at_their_places(spark):
     text = f"😀 All rights reserved. Under CC BY-NC-SA 4.0.\n{prose(1, 100_000)}\n" + "Under the MIT licence.\n" * 200
     [notices] = notices_in(spark, [text])
