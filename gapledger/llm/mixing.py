@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from gapledger.llm.texts import WORD
 from gapledger.operators.frames import stacked
 from gapledger.operators.ordering import numbered
-from gapledger.operators.skew import balanced_join, lookup_join
+from gapledger.operators.skew import lookup_join
 from gapledger.storage.workspace import stored
 
+_KEY = ["ticket", "stratum"]
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -53,19 +55,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Give every row its `size` in words, its source's `source_size` and `target`, and its `copies` and `taken`.
 
     A source's taken words miss its target by half a document at most. A null source is a source of its own.
-    A null or wordless text has size 0 and no copies; texts are counted whole. Rows that repeat ID, source
-    and text share a `ticket` and duel as one document, so they get equal copies; a null ID is as good as
-    any. No rows give none, and other columns are not read.
+    A null or wordless text has size 0 and no copies; texts are counted whole. Every row duels for itself under
+    a `ticket` of its own, also if it is repeated or has no ID, so equal rows may differ by one copy. No rows
+    give none, and other columns are not read.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = stored(docs.select("doc_id", "source", size.alias("size"), *_identity(recipe)))
-    sources = stored(_targets(rows, recipe))
-    rated = lookup_join(rows, sources, ["stratum"])
-    winners = _rounded_up(rated, sources, recipe).withColumn("extra", F.lit(1))
-    return (
-        balanced_join(rated, winners, ["stratum", "ticket"], "left")
-        .withColumn("copies", F.expr("if(size = 0, 0, int(epochs) + coalesce(extra, 0))"))
-        .selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source", "ticket")
+    plan, _ = _planned(docs, recipe)
+    return plan.selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source", "ticket"
     )
 
 
@@ -74,20 +70,43 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     At every size the rows are dealt out and sorted by their random tickets, so the sources come interleaved.
     """
-    plan = plan_mix(docs, recipe).where("copies > 0")
-    plan = stored(plan.select(_stratum(), "ticket", "copies").distinct())
-    rows = docs.select(F.struct("*").alias("row"), *_identity(recipe))
-    chosen = balanced_join(rows, plan.hint("merge"), ["ticket", "stratum"])
-    return chosen.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
+    plan, shared = _planned(docs, recipe)
+    plan = stored(plan.where("copies > 0").select(*_KEY, "copies"))
+    rows = _with_own_tickets(docs.select(F.struct("*").alias("row"), *_identity(recipe)), shared)
+    return rows.join(plan.hint("merge"), _KEY).selectExpr("row", "explode(sequence(1, copies))").select("row.*")
 
 
-def _stratum() -> Column:
-    """The source as a key that is never null and sorts the null source last."""
-    return F.expr("coalesce(concat('0', source), '1') AS stratum")
+def _planned(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
+    """Every row with its `copies`, and the tickets that several rows drew at first, with their `count`."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    rows = stored(docs.select("doc_id", "source", size.alias("size"), *_identity(recipe)))
+    shared = stored(rows.groupBy(_KEY).count().where("count > 1"))
+    sources = stored(_targets(rows, recipe))
+    rated = lookup_join(_with_own_tickets(rows, shared), sources, ["stratum"])
+    winners = _rounded_up(rated, sources, recipe).withColumn("extra", F.lit(1))
+    copies = F.expr("if(size = 0, 0, int(epochs) + coalesce(extra, 0))")
+    return rated.join(winners, _KEY, "left").withColumn("copies", copies), shared
 
 
 def _identity(recipe: Recipe) -> list[Column]:
-    return [_stratum(), F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("ticket")]
+    """The source as a `stratum`, which is never null and sorts the null source last, and a random `ticket`."""
+    stratum = F.expr("coalesce(concat('0', source), '1') AS stratum")
+    return [stratum, F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("ticket")]
+
+
+def _with_own_tickets(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """Let the rows that share a ticket draw again, each with its number among them.
+
+    A sort by ranges numbers them, so one ticket's rows may span many tasks. Their places in it are consecutive,
+    and thus all differ modulo their count. The `serial` only orders rows that are equal in every column.
+    """
+    if shared.isEmpty():
+        return rows
+    marked = lookup_join(rows, shared, _KEY)
+    order = {"content": F.xxhash64(F.to_json(F.struct(*rows.columns))), "serial": F.monotonically_increasing_id()}
+    repeats = numbered(stored(marked.where("count IS NOT NULL").withColumns(order)), [*_KEY, *order], "place")
+    repeats = repeats.withColumn("ticket", F.expr("xxhash64(ticket, place % count)"))
+    return stacked(part.select(rows.columns) for part in (marked.where("count IS NULL"), repeats))
 
 
 def _targets(rows: DataFrame, recipe: Recipe) -> DataFrame:
@@ -128,8 +147,7 @@ def _rounded_up(rated: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFra
     """The `stratum` and `ticket` of the documents that get a copy beyond their source's whole epochs."""
     undecided = (
         rated.where("size > 0 AND epochs % 1 > 0")
-        .groupBy("stratum", "ticket", "n_leaves", "epochs")
-        .agg(F.expr("double(sum(size)) AS words"))
+        .withColumn("words", F.expr("double(size)"))
         .selectExpr(
             "stratum", "pmod(ticket, n_leaves) AS node", "struct(words, ticket, epochs % 1 * words AS mass) AS held"
         )

@@ -68,6 +68,18 @@ def test_the_mix_holds_each_whole_row_as_often_as_planned(spark):
         assert found and Counter(row.doc_id for row in found) == planned
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_source_of_one_repeated_row_meets_its_target(spark, spread_spark, doc_id):
+    rows = [(doc_id, "the same words", f"lang{place % 3}", "stuck") for place in range(600)]
+    rows += [(key, "three other words", None, "varied") for key in range(100, 700)]
+    recipe = Recipe({"stuck": 1, "varied": 4}, fan_in=40)
+    plan = plan_mix(documents(spark, rows), recipe)
+    assert dict(plan.groupBy("source").sum("copies").collect()) == {"stuck": 240, "varied": 960}
+    mixed = mix(documents(spark, rows), recipe).collect()
+    assert Counter(row.source for row in mixed) == {"stuck": 240, "varied": 960}
+    assert Counter(mix(documents(spread_spark, rows[::-1], 5), recipe).collect()) == Counter(mixed)
+
+
 def test_the_sources_of_a_mix_are_interleaved(spark):
     docs = documents(spark, ((key, "word", None, "ab"[key // 200]) for key in range(400)))
     sources = [row.source for row in mix(docs, Recipe((1,))).collect()]
