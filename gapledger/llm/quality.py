@@ -6,13 +6,14 @@ or the question of what one rule costs, is answered from the ledger alone.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,21 +132,22 @@ def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
 
 
 def _measure_batch(texts: pa.Array) -> list[tuple[int, ...]]:
-    return list(zip(*map(_measure, as_bytes(texts))))
+    owners, words = _numbered_words(texts)
+    counts = (np.bincount(some, minlength=len(texts)).tolist() for some in (owners, owners[_repeated(owners, words)]))
+    return list(zip(*map(_measure, as_bytes(texts), *counts)))
 
 
-def _measure(text: bytes) -> Measurements:
+def _measure(text: bytes, n_words: int, n_repeat_words: int) -> Measurements:
     def among(characters: bytes) -> int:
         return len(text) - len(text.translate(None, characters))
 
-    words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     return Measurements(
-        n_words=len(words),
+        n_words=n_words,
         word_chars=len(text) - among(_NO_WORD_CHARACTER),
         n_symbols=among(_SYMBOLS),
         n_dup_lines=len(lines) - len(set(lines)),
-        n_repeat_words=_repeated_words(words),
+        n_repeat_words=n_repeat_words,
         n_lines=len(lines),
         n_upper=among(_UPPER),
         n_lower=among(_LOWER),
@@ -154,10 +156,26 @@ def _measure(text: bytes) -> Measurements:
     )
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    windows = list(map(b" ".join, zip(*(words[offset:] for offset in range(WINDOW)))))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
-        return 0
-    repeated = np.fromiter(map(counts.get, windows), np.int64, len(windows)) > 1
-    return int(np.convolve(repeated, np.ones(WINDOW, bool)).sum())
+def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every word of the batch, the place of its text, and a number that it shares with equal words."""
+    runs = pc.ascii_split_whitespace(texts)
+    is_word = pc.not_equal(runs.flatten(), "")
+    owners, words = pc.list_parent_indices(runs).cast(pa.int32()), runs.flatten().dictionary_encode().indices
+    return owners.filter(is_word).to_numpy(), words.filter(is_word).to_numpy()
+
+
+def _repeated(owners: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Whether each word lies in a window that its text has twice or more.
+
+    Windows are told apart one word at a time. One that is alone in its class drops out, as most soon do.
+    """
+    starts = np.flatnonzero(owners[: 1 - WINDOW] == owners[WINDOW - 1 :])
+    classes = owners[starts].astype(np.int64)
+    for offset in range(WINDOW):
+        classes, _ = pd.factorize(classes << 32 | words[starts + offset], size_hint=1)
+        shared = (np.bincount(classes) > 1)[classes]
+        starts, classes = starts[shared], classes[shared]
+    covered = np.zeros(len(words), bool)
+    for offset in range(WINDOW):
+        covered[starts + offset] = True
+    return covered

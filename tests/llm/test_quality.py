@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from gapledger.llm import quality
 from gapledger.llm.quality import BASE_POLICY, BITS, CURRENT_POLICY, Policy
 from gapledger.storage.workspace import stored
@@ -30,6 +36,23 @@ def test_measurements_equal_a_plain_count(spark):
     assert in_any_order(row[:6] for row in ledger.collect()) == in_any_order(expected)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a ", "a\n", "é\t", " ", "\v", "\x1c"]), max_size=60).map("".join), min_size=1))
+def test_windows_never_reach_into_another_text_of_the_batch(texts):
+    batch = pa.array(["a a a a a", *texts, *texts])[1:]
+    assert list(zip(*quality._measure_batch(batch)[:5])) == [by_hand.measurements(text) for text in texts * 2]
+
+
+def test_a_long_text_needs_no_object_for_each_word():
+    text = prose(1, 300_000)
+    batch = pa.array([text])
+    tracemalloc.start()
+    quality._measure_batch(batch)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 15 * len(text)
+
+
 def test_each_rule_sets_its_own_bit(spark):
     ledger = quality.rule_ledger(documents(spark, [(0, CLEAN), *((BITS[name], text) for name, text in JUNK.items())]))
     assert set(JUNK) == set(BITS)
