@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -17,7 +19,8 @@ from gapledger.llm.texts import as_bytes, map_batches, whole_text
 from gapledger.operators.skew import balanced_join
 from gapledger.storage.workspace import stored
 
-_HASHES_PER_STEP = 1 << 15
+# A stretch of text that ends between two words, and has so few that their votes fit 16 bits.
+_PIECE = re.compile(rb"(?s).{1,65536}\S*")
 
 
 @dataclass(frozen=True)
@@ -33,18 +36,24 @@ class SimHash:
     seed: int = 42
 
     def fingerprints(self, texts: pa.Array) -> list[np.ndarray]:
-        bits = [self._majority(text.lower().split()) for text in as_bytes(texts)]
+        bits = [self._majority(text) for text in as_bytes(texts)]
         return [np.packbits(bits, bitorder="little").view("<i8")]
 
-    def _majority(self, words: list[bytes]) -> np.ndarray:
-        width = min(self.shingle_words, len(words))
-        shingles = map(b" ".join, zip(*(words[offset:] for offset in range(width))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(self.seed)), "<u8")
-        votes = np.zeros(64, np.int64)
-        for start in range(0, len(hashes), _HASHES_PER_STEP):
-            bits = np.unpackbits(hashes[start : start + _HASHES_PER_STEP].view(np.uint8), bitorder="little")
+    def _majority(self, text: bytes) -> np.ndarray:
+        votes, n_hashes = np.zeros(64, np.int64), 0
+        for hashes in self._hashes(text):
+            bits = np.unpackbits(hashes.view(np.uint8), bitorder="little")
             votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        return 2 * votes > len(hashes)
+            n_hashes += len(hashes)
+        return 2 * votes > n_hashes
+
+    def _hashes(self, text: bytes) -> Iterator[np.ndarray]:
+        """The hashes of all shingles, piece by piece. Each piece takes over the words that begin an open shingle."""
+        width, words = min(self.shingle_words, len(text.split(maxsplit=self.shingle_words))), []
+        for piece in _PIECE.finditer(text):
+            words = words[max(len(words) - width + 1, 0) :] + piece[0].lower().split()
+            shingles = map(b" ".join, zip(*(words[offset:] for offset in range(width))))
+            yield np.fromiter(map(xxh64_intdigest, shingles, repeat(self.seed)), "<u8")
 
 
 def find_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:

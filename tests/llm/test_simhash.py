@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from gapledger.llm import hamming
 from gapledger.llm.hamming import fingerprint_roots
 from gapledger.llm.sieve import sift
-from gapledger.llm.simhash import drop_near_copies, find_near_copies
+from gapledger.llm.simhash import SimHash, drop_near_copies, find_near_copies
 from tests.llm import by_hand
 from tests.llm.corpus import documents, in_any_order, prose, with_odd_rows
 
@@ -42,6 +44,22 @@ def test_documents_get_their_fingerprint_and_the_smallest_id_in_reach(spread_spa
     assert {row.component_id for row in found if row.doc_id in (1, 2)} == {0}
 
 
+def test_shingles_span_the_pieces_of_a_long_text():
+    texts = [gap.join(words) for gap in (" " * 70_000, f" {'X' * 65_533} ") for words in ("a", "ab", "abc", "abcdefg")]
+    [found] = SimHash().fingerprints(pa.array(texts))
+    assert found.tolist() == [signed(by_hand.fingerprint(text)) for text in texts]
+
+
+def test_a_long_text_is_hashed_in_little_memory():
+    text = prose(1, 500_000)
+    batch = pa.array([text])
+    tracemalloc.start()
+    SimHash().fingerprints(batch)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * len(text)
+
+
 def test_a_pair_is_linked_whichever_bytes_differ(spark):
     chance, values = random.Random(1), []
     for positions in [*combinations(range(8), 4), *combinations(range(8), 5)]:
