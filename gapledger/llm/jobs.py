@@ -17,10 +17,11 @@ from gapledger.llm.licenses import LicenseScanner, scan_licenses
 from gapledger.llm.mixing import plan_mix
 from gapledger.llm.pii import find_personal_data
 from gapledger.llm.production import NEAR_COPIES, RECIPE, URL_RULES, codec, read_table, table_path
+from gapledger.llm.public_suffixes import read_suffixes
 from gapledger.llm.secret_scan import BASE_RULES, find_secrets
 from gapledger.llm.simhash import find_near_copies
 from gapledger.llm.toxicity import flag_toxic
-from gapledger.llm.url_filter import content_outcomes, filter_urls
+from gapledger.llm.url_filter import Reputation, content_outcomes, filter_urls
 from gapledger.storage.workspace import written
 
 
@@ -107,10 +108,14 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return plan_mix(read_table(spark, source, "documents"), RECIPE).drop("ticket")
 
 
-def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Allow or block every URL of `pages`, by `URL_RULES` or else by what its host's pages have been like."""
+def url_verdicts(spark: SparkSession, source: str, *, suffix_list: str | None = None) -> DataFrame:
+    """Allow or block every URL of `pages`, by `URL_RULES` or else by what its host's pages have been like.
+
+    `suffix_list` is a copy of the Public Suffix List, to use in place of the few suffixes that are built in.
+    """
+    reputation = Reputation(suffixes=read_suffixes(suffix_list)) if suffix_list else Reputation()
     pages = read_table(spark, source, "pages")
-    return filter_urls(pages, content_outcomes(pages), URL_RULES)
+    return filter_urls(pages, content_outcomes(pages), URL_RULES, reputation)
 
 
 def near_copies(spark: SparkSession, source: str) -> DataFrame:

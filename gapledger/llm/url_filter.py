@@ -15,17 +15,12 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapledger.llm.public_suffixes import COMMON_SUFFIXES, suffix_length
 from gapledger.llm.texts import WORD, lower_ascii
 from gapledger.operators.frames import with_computed_once
 from gapledger.operators.skew import lookup_join
 from gapledger.storage.workspace import stored
 
-# Common public suffixes of two labels. Any other host's suffix is its last label.
-COMPOUND_SUFFIXES = (
-    "ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn",
-    "com.mx", "com.tr", "com.tw", "edu.au", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk",
-)
-
 _URL = r"://([^/?#]*)([^?#]*)"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>"
 _LEVELS = ("host", "domain", "suffix", "web")
@@ -47,11 +42,14 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class Reputation:
-    """Block a host if its share of bad pages is above `max_bad_share` with this much `confidence`."""
+    """Block a host if its share of bad pages is above `max_bad_share` with this much `confidence`.
+
+    `suffixes` are rules of the Public Suffix List. They tell where a host's registered domain begins.
+    """
 
     max_bad_share: float = 0.5
     confidence: float = 0.95
-    compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES
+    suffixes: Sequence[str] = COMMON_SUFFIXES
 
 
 def filter_urls(
@@ -106,7 +104,7 @@ def host_reputation(labelled: DataFrame, reputation: Reputation = Reputation())
     huge host cannot speak for its whole domain. On the way down, each posterior is the next prior's mean.
     """
     hosts = labelled.groupBy("host").agg(F.expr("double(count(bad)) AS n"), F.expr("double(count_if(bad)) AS n_bad"))
-    counts, levels = stored(_with_ancestors(hosts, reputation.compound_suffixes)), []
+    counts, levels = stored(_with_ancestors(hosts, reputation.suffixes)), []
     for depth in range(1, len(_LEVELS)):
         strength = _prior_strength(counts, _LEVELS[depth:])
         levels.append((counts, _LEVELS[depth:], strength))
@@ -146,22 +144,17 @@ def _prior_strength(counts: DataFrame, parent: Sequence[str]) -> float:
     return round(min(max(strength, _MIN_STRENGTH), _MAX_STRENGTH), 6)
 
 
-def _with_ancestors(hosts: DataFrame, compound_suffixes: Sequence[str]) -> DataFrame:
+def _with_ancestors(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     """Add `domain` and `suffix`, ignoring user and port. A numeric address is its own domain, with no suffix."""
-    name = F.regexp_replace("host", r"(?s)\A.*@|\.?(?::[0-9]*)?\z", "")
+    name = F.col("name")
+    hosts = hosts.withColumn("name", F.regexp_replace("host", r"(?s)\A.*@|\.?(?::[0-9]*)?\z", ""))
     numeric = name.rlike(r"\A(?:[0-9.]+\z|\[)")
-    compound = F.substring_index(name, ".", -2).isin(*compound_suffixes)
-
-    def last_labels(count: int) -> Column:
-        return F.call_function("substring_index", name, F.lit("."), -count - compound.cast("int"))
-
-    return hosts.withColumns(
-        {
-            "domain": F.when(numeric, name).otherwise(last_labels(2)),
-            "suffix": F.when(numeric, "").otherwise(last_labels(1)),
-            "web": F.lit(""),
-        }
-    )
+    ancestors = {
+        "domain": F.when(numeric, name).otherwise(F.expr("substring_index(name, '.', -n_labels - 1)")),
+        "suffix": F.when(numeric, "").otherwise(F.expr("substring_index(name, '.', -n_labels)")),
+        "web": F.lit(""),
+    }
+    return hosts.withColumn("n_labels", suffix_length(name, suffixes)).withColumns(ancestors).drop("name", "n_labels")
 
 
 def _host() -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 from gapledger.llm.production import URL_RULES
-from gapledger.llm.url_filter import content_outcomes, filter_urls, host_reputation
+from gapledger.llm.public_suffixes import read_suffixes
+from gapledger.llm.url_filter import Reputation, content_outcomes, filter_urls, host_reputation
 from tests.llm.corpus import in_any_order, prose, runs_python
 
 
@@ -58,6 +59,25 @@ def test_reputation_needs_evidence_and_passes_down_a_domain(spread_spark):
     assert {row.host: row.verdict for row in result} == cases
 
 
+def test_a_suffix_list_decides_where_domains_begin(spark, tmp_path):
+    rules = "// a comment\n\ntest\nsites.cloud.test a remark\n*.wild.test\n!city.wild.test\nbücher.test\n"
+    (tmp_path / "suffixes.dat").write_text(rules, encoding="utf-8")
+    cases = {
+        "www.cloud.test": ("cloud.test", "test"),
+        "www.shop.sites.cloud.test.:80": ("shop.sites.cloud.test", "sites.cloud.test"),
+        "a.b.c.wild.test": ("b.c.wild.test", "c.wild.test"),
+        "www.city.wild.test": ("city.wild.test", "wild.test"),
+        "a.b.bücher.test": ("b.bücher.test", "bücher.test"),
+        "a.b.xn--bcher-kva.test": ("b.xn--bcher-kva.test", "xn--bcher-kva.test"),
+        "a.b.unlisted": ("b.unlisted", "unlisted"),
+        "192.0.2.1": ("192.0.2.1", ""),
+        "": ("", ""),
+    }
+    labelled = spark.createDataFrame([(host, False) for host in cases], "host string, bad boolean")
+    result = host_reputation(labelled, Reputation(suffixes=read_suffixes(tmp_path / "suffixes.dat")))
+    assert {row.host: (row.domain, row.suffix) for row in result.collect()} == cases
+
+
 def test_shrinking_beats_raw_shares_and_the_bound_holds(spark):
     chance = np.random.default_rng(1)
     domains = chance.beta(2, 4, 60).repeat(10)
