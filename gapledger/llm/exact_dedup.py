@@ -4,6 +4,7 @@ Texts are equal if they are identical once A-Z are lower-cased. Files of documen
 into a log of digests, and from there into keyed state on RocksDB that never expires. For each digest the
 state holds a count, the largest `doc_id` and that row's locator: its file and its position there. It holds
 no text. A digest that is hit again is not trusted: the bytes behind the locators are fetched and compared.
+The outcome is kept beside the state, so each hit is compared once, however often the table grows.
 
 Copies are merged inside each task before they reach the state, and a large group's bytes are compared in
 many lanes, so one text may make up any share of the corpus.
@@ -21,10 +22,10 @@ from pyspark.sql.types import StructType
 
 from gapledger.llm.sieve import sift
 from gapledger.llm.texts import lower_ascii
-from gapledger.operators.skew import balanced_join
+from gapledger.operators.skew import balanced_join, lookup_join
 from gapledger.sources.loads import ANY_FILE_AGE
 from gapledger.storage.location import Location
-from gapledger.storage.workspace import scratch_folder, stored, written
+from gapledger.storage.workspace import read_folders, scratch_folder, stored, written
 
 LOCATOR = ["file", "position"]
 
@@ -32,6 +33,7 @@ _SIGHTING = "doc_id long, text_sha256 binary, file string, position long"
 _KEEPER = "max(struct(doc_id, file, position)) AS keeper"
 _TEXTS_PER_LANE = 32
 _MAX_LANES = 8192
+_MAX_NAMED_FILES = 2000
 _STATE_SETTINGS = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "rocksdb.boundedMemoryUsage": "true",
@@ -46,7 +48,8 @@ class CopyRegister:
 
     Attributes:
         table: A Parquet file, or a folder that gains files. Files must stay as they are once they are there.
-        folder: Where the log and the state live. With the same folder, a later update reads only new files.
+        folder: Where the log, the state and the outcomes of comparisons live. With the same folder, a later
+            call reads the new files, and one earlier text for each digest that they hit.
         key_bytes: How much of the SHA-256 keys the state. Less saves space and never changes a result.
         bytes_per_batch: How much input one micro-batch takes, which is the most that a stop can lose.
     """
@@ -75,10 +78,10 @@ class CopyRegister:
         sightings = self.table.spark.read.schema(_SIGHTING).parquet((self.folder / "sightings").path)
         sightings = sightings.select("*", self._key())
         rows = stored(balanced_join(sightings, self._entries(), ["digest"]))
-        texts = self._fetch(rows.where("group_size > 1"))
-        collisions = stored(_digests_of_unequal_texts(texts))
+        self._compare_new_hits(rows)
+        collisions = self._recorded("collisions", "digest binary")
         if not collisions.isEmpty():
-            regrouped = _grouped_by_bytes(texts.join(collisions, "digest", "left_semi"))
+            regrouped = _grouped_by_bytes(self._fetch(stored(rows.join(collisions, "digest", "left_semi"))))
             rows = rows.join(collisions, "digest", "left_anti").unionByName(regrouped)
         return rows.selectExpr(
             "doc_id",
@@ -101,10 +104,32 @@ class CopyRegister:
         state = self.table.spark.read.format("statestore").load((self.folder / "state").path)
         return state.select("key.*", "value.*").toDF("digest", "keeper", "group_size")
 
+    def _compare_new_hits(self, rows: DataFrame) -> None:
+        """Compare the hits in files not yet covered, and record those files and the collisions all or nothing."""
+        records, covered = self.folder / "comparisons", self._recorded("files", "file string")
+        files = stored(rows.select("file").distinct().join(covered, "file", "left_anti"))
+        if files.isEmpty():
+            return
+        n_records, hits = records.last_number(), rows.where("group_size > 1")
+        texts = self._fetch(stored(_with_witnesses(hits, covered)) if n_records else hits)
+
+        def record(draft: Location) -> None:
+            files.write.parquet((draft / "files").path)
+            _digests_of_unequal_texts(texts).write.parquet((draft / "collisions").path)
+
+        records.publish(str(n_records + 1), record)
+
+    def _recorded(self, part: str, schema: str) -> DataFrame:
+        records = self.folder / "comparisons"
+        return read_folders(self.table.spark, schema, [records / name / part for name in records.names()])
+
     def _fetch(self, hits: DataFrame) -> DataFrame:
-        """The hits, each with the `text` that its locator points to."""
-        table = self.table.spark.read.schema(self._schema()).parquet(self.table.path)
-        texts, _ = sift(table.select("text", *_locator()), hits.select(LOCATOR))
+        """The hits, each with the `text` that its locator points to. If they lie in few files, no other is read."""
+        table = self.table.spark.read.schema(self._schema()).parquet(self.table.path).select("text", *_locator())
+        files = [row["file"] for row in hits.select("file").distinct().limit(_MAX_NAMED_FILES + 1).collect()]
+        if len(files) <= _MAX_NAMED_FILES:
+            table = table.where(F.col("file").isin(files))
+        texts, _ = sift(table, hits.select(LOCATOR))
         fetched = stored(hits.join(texts, LOCATOR))
         if missing := hits.count() - fetched.count():
             raise FileNotFoundError(f"{missing} registered rows are no longer in {self.table.path}")
@@ -143,6 +168,20 @@ def _locator() -> list[Column]:
     return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("position")]
 
 
+def _with_witnesses(hits: DataFrame, covered: DataFrame) -> DataFrame:
+    """The hits outside the `covered` files, and the former keepers of their digests, as groups of their own.
+
+    A former keeper stands for all earlier rows, since it was found equal to them or the collision is on record.
+    """
+    hits = lookup_join(hits, covered.withColumn("earlier", F.lit(True)), ["file"])
+    groups = hits.groupBy("digest").agg(
+        F.expr("max(struct(doc_id, file, position)) FILTER (WHERE earlier) AS witness"),
+        F.expr("count_if(earlier IS NULL) AS group_size"),
+    )
+    hits = balanced_join(hits.drop("group_size"), stored(groups.where("group_size > 0")), ["digest"])
+    return hits.where("earlier IS NULL OR (witness.file = file AND witness.position = position)")
+
+
 def _digests_of_unequal_texts(texts: DataFrame) -> DataFrame:
     """Compare every hit with its keeper, whose text is copied to as many lanes as its group needs."""
     n_lanes = f"least(group_size DIV {_TEXTS_PER_LANE} + 1, {_MAX_LANES})"

@@ -61,6 +61,28 @@ def test_the_state_outlives_a_run_and_takes_only_new_files(spark, tmp_path, fold
     assert (folder / "state").matching("state/0/*/SSTs/*.sst")
 
 
+def test_a_later_call_reads_only_the_files_that_new_rows_hit(spark, tmp_path, folder):
+    table, hit, other, new = tmp_path / "the docs", [(1, "a"), (7, "A")], [(2, "a"), (3, "b"), (4, "B")], [(5, "a")]
+    write_file(table / "hit.parquet", hit)
+    write_file(table / "other.parquet", other)
+    find_exact_copies(spark, str(table), folder.path)
+    # Corrupted on purpose, so that reading it again would fail.
+    (table / "other.parquet").write_bytes(b"not a Parquet file")
+    assert_right(find_exact_copies(spark, str(table), folder.path), hit + other)
+    write_file(table / "recent.parquet", new)
+    assert_right(find_exact_copies(spark, str(table), folder.path), hit + other + new)
+    assert (folder / "comparisons").names() == ["1", "2"]
+
+
+def test_collisions_between_calls_are_found_and_remembered(spread_spark, tmp_path, folder):
+    rows = [(number * 37 % 401, f"{'text' if number % 3 else 'TEXT'} {number % 280}") for number in range(400)]
+    register = CopyRegister(Location(spread_spark, str(tmp_path / "docs")), folder, key_bytes=1)
+    for end in (200, 400):
+        write_file(tmp_path / "docs" / f"{end}.parquet", rows[end - 200 : end])
+        register.update()
+        assert_right(register.verdicts(), rows[:end])
+
+
 def test_a_locator_that_points_nowhere_is_an_error(spark, tmp_path, folder):
     write_file(tmp_path / "docs.parquet", [(1, "a"), (2, "a")])
     register = CopyRegister(Location(spark, str(tmp_path / "docs.parquet")), folder)
