@@ -25,6 +25,7 @@ _URL = r"://([^/?#]*)([^?#]*)"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>"
 _LEVELS = ("host", "domain", "suffix", "web")
 _USUAL_STRENGTH, _MIN_STRENGTH, _MAX_STRENGTH = 10.0, 1.0, 200.0
+_MIN_SHAPE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,10 @@ class Reputation:
     confidence: float = 0.95
     suffixes: Sequence[str] = COMMON_SUFFIXES
 
+    def __post_init__(self) -> None:
+        if not 0.5 <= self.confidence < 1:
+            raise ValueError("confidence must be at least 0.5 and below 1")
+
 
 def filter_urls(
     pages: DataFrame, outcomes: DataFrame, rules: Sequence[UrlRule] = (), reputation: Reputation = Reputation()
@@ -82,7 +87,7 @@ def filter_urls(
 
 
 def content_outcomes(pages: DataFrame) -> DataFrame:
-    """Label each `url` by its `html`: `bad` if the visible text is thin, symbol spam, shouted or stuttered.
+    """Label each `url` by its `html`: `bad` if the visible text is thin, symbol spam or stuttered.
 
     This stands in where no one has rated the pages. A page without HTML has no outcome.
     """
@@ -116,9 +121,28 @@ def host_reputation(labelled: DataFrame, reputation: Reputation = Reputation())
     for counts, parent, strength in reversed(levels):
         priors = stored(posterior.selectExpr(*parent, "bad_share AS prior", "variance AS prior_variance"))
         posterior = _updated(lookup_join(counts, priors, parent), strength)
-    bound = F.col("bad_share") - NormalDist().inv_cdf(reputation.confidence) * F.sqrt("variance")
-    bound = F.greatest(bound, F.lit(0.0)).alias("bad_share_bound")
-    return posterior.select(*_LEVELS[:-1], "n", "n_bad", "bad_share", bound)
+    firmness = F.expr("try_divide(bad_share * (1 - bad_share), variance) - 1")
+    shapes = {"alpha": firmness * F.col("bad_share"), "beta": firmness * (1 - F.col("bad_share"))}
+    posterior = posterior.withColumns({name: F.greatest(shape, F.lit(_MIN_SHAPE)) for name, shape in shapes.items()})
+    bound = beta_lower_bound(F.col("alpha"), F.col("beta"), reputation.confidence)
+    bound = F.when(F.expr("variance > 0 AND bad_share < 1"), bound).otherwise(F.col("bad_share"))
+    return posterior.select(*_LEVELS[:-1], "n", "n_bad", "bad_share", bound.alias("bad_share_bound"))
+
+
+def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """The share that a beta distribution exceeds with `confidence`, which must be at least a half.
+
+    The cube root of the odds is nearly a ratio of two normal variables (Paulson, "An Approximate Normalization
+    of the Analysis of Variance Distribution", 1942), so the bound is the root of a quadratic. Unlike the mean
+    less some standard deviations, it follows the skew that a host with few pages has.
+    """
+    z = NormalDist().inv_cdf(confidence)
+    bad_variance, good_variance = 1 / (9 * alpha), 1 / (9 * beta)
+    bad_mean, good_mean = 1 - bad_variance, 1 - good_variance
+    above = bad_mean**2 - z**2 * bad_variance
+    below = bad_mean * good_mean + z * F.sqrt(above * good_variance + good_mean**2 * bad_variance)
+    bound = alpha * above**3 / (alpha * above**3 + beta * F.greatest(below, F.lit(0.0)) ** 3)
+    return F.when((bad_mean > 0) & (above > 0), bound).otherwise(0.0)
 
 
 def _updated(counts: DataFrame, strength: float) -> DataFrame:

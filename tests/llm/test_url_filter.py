@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
+import pytest
 
 from gapledger.llm.production import URL_RULES
 from gapledger.llm.public_suffixes import read_suffixes
-from gapledger.llm.url_filter import Reputation, content_outcomes, filter_urls, host_reputation
+from gapledger.llm.url_filter import Reputation, beta_lower_bound, content_outcomes, filter_urls, host_reputation
 from tests.llm.corpus import in_any_order, prose, runs_python
 
 
@@ -90,6 +93,22 @@ def test_shrinking_beats_raw_shares_and_the_bound_holds(spark):
     assert 0.9 < (result.bad_share_bound <= truth).mean() < 0.995
 
 
+@pytest.mark.parametrize("confidence", [0.9, 0.95, 0.99])
+def test_the_bound_is_the_quantile_of_skewed_posteriors_too(spark, confidence):
+    shapes = list(product([1.0, 2.0, 5.0, 40.0, 1e6], [0.5, 1.0, 3.0, 40.0, 1e6])) + [(0.001, 5.0), (50.0, 0.001)]
+    table = spark.createDataFrame(shapes, "alpha double, beta double")
+    bounds = [bound for (bound,) in table.select(beta_lower_bound(table.alpha, table.beta, confidence)).collect()]
+    draws = np.random.default_rng(1).beta(*np.transpose(shapes), size=(200_000, len(shapes)))
+    assert bounds == pytest.approx(np.quantile(draws, 1 - confidence, axis=0), abs=0.015)
+
+
+@pytest.mark.parametrize("bad", [False, True])
+def test_hosts_whose_pages_are_all_alike_get_a_bound(spark, bad):
+    hosts = spark.range(200_000).selectExpr("concat('h', id % 50000, '.d', id % 500, '.test') AS host", f"{bad} AS bad")
+    extremes = host_reputation(hosts).selectExpr("min(bad_share_bound)", "max(bad_share_bound)").first()
+    assert list(extremes) == pytest.approx([float(bad)] * 2, abs=0.01)
+
+
 def test_pages_are_labelled_by_their_visible_text(spark):
     text = prose(1, 80)
     # All but the first two are spoilt on purpose.
