@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 from xxhash import xxh32_intdigest
@@ -21,6 +21,7 @@ from gapledger.llm.weak_supervision import sigmoid
 # one collision cannot pass for it, and the stems let an unseen inflection share in what was learnt.
 _STEMS = (None, None, 6, 4)
 _WORD = re.compile(r"\w+")
+_PIECE = re.compile(r"(?s).{1,65536}\S*")
 _WORDS_PER_STEP = 1 << 16
 
 
@@ -50,7 +51,7 @@ class HashedTexts:
     @classmethod
     def of(cls, texts: Iterable[str], n_buckets: int) -> HashedTexts:
         numbers = defaultdict(count().__next__)
-        numbered = [np.fromiter(map(numbers.__getitem__, _WORD.findall(text.lower())), np.int32) for text in texts]
+        numbered = [np.fromiter(map(numbers.__getitem__, _words(text)), np.int32) for text in texts]
         hashes = (xxh32_intdigest(word[:size].encode(), seed) for word in numbers for seed, size in enumerate(_STEMS))
         return cls(numbered, (np.fromiter(hashes, np.uint32) % n_buckets).reshape(-1, len(_STEMS)))
 
@@ -128,6 +129,11 @@ class ConvNet:
         return responses
 
 
+def _words(text: str) -> Iterator[str]:
+    """The lower-cased words, found piece by piece, so that a long text never has them all in memory at once."""
+    return chain.from_iterable(_WORD.findall(piece[0].lower()) for piece in _PIECE.finditer(text))
+
+
 def _evidence(examples: HashedTexts, labels: np.ndarray, n_buckets: int) -> np.ndarray:
     """A head start for the embeddings: each row's log count ratio, where that is too high to be chance.
 

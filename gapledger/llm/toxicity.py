@@ -1,17 +1,18 @@
 """Score texts for toxicity with a convolutional network, and choose a threshold for each language.
 
 A score depends on the text alone. The language only decides from which score on a text is flagged, since
-the network is seldom equally sure in all of them.
+the network is seldom equally sure in all of them. It is far surer of the texts that it was trained on than of
+new ones, so for the thresholds those are scored by networks that were trained without them.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gapledger.llm.conv_net import ConvNet, Design, HashedTexts
@@ -20,7 +21,9 @@ from gapledger.operators.frames import stacked
 from gapledger.operators.skew import balanced_join, lookup_join
 from gapledger.storage.workspace import stored
 
+_FOLDS = 3
 _SCORE_STEPS = 200
+_UNSEEN = "text_hash long, unseen double"
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,44 @@ class Sample:
     bytes_per_class: int = 24 << 20
 
 
+@dataclass(frozen=True)
+class _Examples:
+    """A drawn `Sample`, as rows of `text_hash`, `text` and `toxic`, and the numbers of all labels."""
+
+    rows: list[Row]
+    n_clean: int
+    n_toxic: int
+
+    @classmethod
+    def draw(cls, docs: DataFrame, labels: DataFrame, sample: Sample) -> _Examples:
+        labels = stored(_one_label_each(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+        classes, order = ("NOT toxic", "toxic"), F.xxhash64("doc_id")
+        chosen = stacked(labels.where(kind).orderBy(order).limit(sample.rows_per_class) for kind in classes)
+        texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        texts = stored(texts.select(_text_hash(), whole_text().alias("text"), "toxic").distinct())
+        rows = [row for kind in classes for row in _fetch(texts.where(kind), sample)]
+        return cls(rows, *labels.selectExpr(*(f"count_if({kind})" for kind in classes)).first())
+
+    def fit(self, design: Design) -> ConvNet:
+        toxic = np.array([row["toxic"] for row in self.rows], int)
+        if 0 < toxic.sum() < len(toxic):
+            net = ConvNet.train(HashedTexts.of((row["text"] for row in self.rows), design.n_buckets), toxic, design)
+            net.offset += math.log(self.n_toxic / self.n_clean * (1 - toxic).sum() / toxic.sum())
+        else:
+            net = ConvNet(design)
+            net.output[:], net.offset[:] = 0, math.log((self.n_toxic + 0.5) / (self.n_clean + 1))
+        return net
+
+    def unseen_scores(self, design: Design) -> dict[int, float]:
+        """By `text_hash`, each text's score from a network that was trained on the other folds."""
+        scores = {}
+        for fold in range(_FOLDS):
+            held = {row["text_hash"]: row["text"] for row in self.rows if row["text_hash"] % _FOLDS == fold}
+            others = replace(self, rows=[row for row in self.rows if row["text_hash"] not in held])
+            scores.update(zip(held, others.fit(design).scores(held.values()).tolist()))
+        return scores
+
+
 def train_classifier(
     docs: DataFrame, labels: DataFrame, sample: Sample = Sample(), design: Design = Design()
 ) -> ConvNet:
@@ -43,31 +84,17 @@ def train_classifier(
     output is shifted from the sample's share of toxic texts to that of all labels. With fewer than two
     classes there is nothing to learn, and every text scores the smoothed share, a third without labels.
     """
-    labels = stored(_one_label_each(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-    n_clean, n_toxic = labels.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first()
-    classes = ("NOT toxic", "toxic")
-    chosen = stacked(labels.where(kind).orderBy(F.xxhash64("doc_id")).limit(sample.rows_per_class) for kind in classes)
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = stored(texts.select("toxic", F.xxhash64("text").alias("draw"), "text").distinct())
-    clean, toxic = (_fetch(texts.where(kind), sample) for kind in classes)
-    if clean and toxic:
-        examples = HashedTexts.of(clean + toxic, design.n_buckets)
-        net = ConvNet.train(examples, np.repeat([0, 1], [len(clean), len(toxic)]), design)
-        net.offset += math.log(n_toxic / n_clean * len(clean) / len(toxic))
-    else:
-        net = ConvNet(design)
-        net.output[:], net.offset[:] = 0, math.log((n_toxic + 0.5) / (n_clean + 1))
-    return net
+    return _Examples.draw(docs, labels, sample).fit(design)
 
 
 def score_texts(docs: DataFrame, net: ConvNet) -> DataFrame:
-    """Give every row its `doc_id`, its `lang` and a `score` from 0 to 1.
+    """Give every row its `doc_id`, its `lang`, its `text_hash` and a `score` from 0 to 1.
 
     A null text is empty, and scores what a text without any telling word would at least. Texts are read
     whole. Each row is scored alone, also if it is repeated or has no ID. No rows give none, and other
     columns are not read. The network travels with the tasks; its `Design` fixes its size.
     """
-    carry = ["doc_id", "lang"]
+    carry = ["doc_id", "lang", _text_hash()]
     return map_batches(docs, whole_text(), lambda texts: [net.scores(texts.to_pylist())], "score double", carry)
 
 
@@ -99,9 +126,12 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, min_examples: int
 
 def flag_toxic(docs: DataFrame, labels: DataFrame, sample: Sample = Sample(), design: Design = Design()) -> DataFrame:
     """Train, score every row and add its language's `threshold`, else 0.5, and whether it is `flagged`."""
-    scores = stored(score_texts(docs, train_classifier(docs, labels, sample, design)))
+    examples = _Examples.draw(docs, labels, sample)
+    unseen = docs.sparkSession.createDataFrame(list(examples.unseen_scores(design).items()), _UNSEEN)
+    scores = stored(score_texts(docs, examples.fit(design)))
+    as_if_new = scores.join(F.broadcast(unseen), "text_hash", "left").withColumn("score", F.coalesce("unseen", "score"))
     language = F.expr("coalesce(concat('=', lang), '') AS language")
-    thresholds = stored(language_thresholds(scores, labels).select(language, "threshold"))
+    thresholds = stored(language_thresholds(as_if_new, labels).select(language, "threshold"))
     return (
         lookup_join(scores.select("*", language), thresholds, ["language"])
         .selectExpr("doc_id", "lang", "score", "coalesce(threshold, 0.5) AS threshold")
@@ -114,10 +144,14 @@ def _one_label_each(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
 
 
-def _fetch(texts: DataFrame, sample: Sample) -> list[str]:
-    """The first texts by `draw` that fit the sample. Their sizes are fetched first, to bound the texts."""
+def _text_hash() -> Column:
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
+def _fetch(texts: DataFrame, sample: Sample) -> list[Row]:
+    """The first rows by `text_hash` that fit the sample. Their sizes are fetched first, to bound the texts."""
     texts = texts.where(F.octet_length("text") <= sample.bytes_per_class)
-    sizes = texts.select("draw", F.octet_length("text")).orderBy("draw").limit(sample.rows_per_class).collect()
+    sizes = texts.select("text_hash", F.octet_length("text")).orderBy("text_hash").take(sample.rows_per_class)
     used = accumulate(size for _, size in sizes)
-    last = max((draw for (draw, _), total in zip(sizes, used) if total <= sample.bytes_per_class), default=None)
-    return [text for _, text in sorted(texts.where(F.col("draw") <= F.lit(last)).select("draw", "text").collect())]
+    last = max((key for (key, _), total in zip(sizes, used) if total <= sample.bytes_per_class), default=None)
+    return sorted(texts.where(F.col("text_hash") <= F.lit(last)).collect())

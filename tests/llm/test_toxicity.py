@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
 
+from gapledger.llm import toxicity
 from gapledger.llm.conv_net import ConvNet, Design, HashedTexts
 from gapledger.llm.toxicity import Sample, flag_toxic, language_thresholds, train_classifier
 from tests.llm.corpus import documents, in_any_order, prose, with_odd_rows
@@ -42,6 +44,13 @@ def test_wide_filters_learn_word_order():
     assert ((net.scores(texts[700:]) >= 0.5) == labels[700:]).mean() > 0.95
 
 
+def test_a_long_text_keeps_every_word():
+    text = f"{prose(1, 30_000)} {'x' * 70_000} {'ΟΔΟΣ.Σ ' * 20_000}"
+    numbers = {}
+    expected = [numbers.setdefault(word, len(numbers)) for word in re.findall(r"\w+", text.lower())]
+    assert HashedTexts.of([text], 512).texts[0].tolist() == expected
+
+
 def test_gradients_equal_finite_differences():
     texts, labels = ["one two three four", "five", "", "six one"], np.array([1, 0, 1, 1])
     net, hashed = ConvNet(Design(n_buckets=512, filters_per_width=2)), HashedTexts.of(texts, 512)
@@ -82,6 +91,17 @@ def test_each_language_gets_the_threshold_that_suits_its_scores(spark):
     assert dict(thresholds.collect()) == {"timid": 0.3, "eager": 0.705, None: 0.5}
 
 
+def test_thresholds_are_not_chosen_on_scores_that_were_learnt_by_heart(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(toxicity, "language_thresholds", lambda *both: given.extend(both) or language_thresholds(*both))
+    # The labels have nothing to do with the texts, each of which is there under two IDs.
+    docs = documents(spark, ((key, prose(key % 200, 30)) for key in range(400)))
+    result = flag_toxic(docs, labels_of(spark, ((key, key % 2) for key in range(400))), design=SMALL)
+    right = "avg(int(int(score >= 0.5) = doc_id % 2))"
+    assert result.selectExpr(right).first()[0] > 0.95
+    assert given[0].count() == 400 and given[0].selectExpr(right).first()[0] < 0.65
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_without_both_classes_nothing_is_flagged(spark, labels):
     result = flag_toxic(documents(spark, enumerate(["a", "b", None])), labels_of(spark, labels), design=SMALL).collect()
