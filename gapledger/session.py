@@ -15,6 +15,12 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage, which is slow for wide tables in the long form.
+    "spark.sql.ui.explainMode": "simple",
+    # No session adds classes of its own, so generated code needs no class loader for each session.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregation of a task takes at least one page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
 }
 
 
