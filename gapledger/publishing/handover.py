@@ -1,12 +1,14 @@
 """One CSV file per group, fit to send to a partner: its own columns, readable headers and a grand total.
 
-Groups with the same blocks have the same columns, so there are at most seven layouts and as many writes,
-however many groups there are. A file is written by one task, which sorts on disk if the group is large.
+Groups with the same blocks have the same columns, so there are at most seven layouts, however many groups there
+are. A file is written by one task, which sorts on disk if the group is large. In a mounted folder the tasks open
+the files themselves, so the driver neither moves nor lists them; elsewhere Spark's CSV writer and reader do it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,13 +18,15 @@ from pyspark.sql import types as T
 from gapledger.functions.headers import TOTAL_LABEL, readable
 from gapledger.functions.labels import folder_name
 from gapledger.operators.frames import stacked
-from gapledger.operators.report import own_columns, with_blocks
+from gapledger.operators.report import REPORT_COLUMNS, is_shown, own_columns, with_blocks
+from gapledger.publishing import handover_files
 from gapledger.sources.csv_files import read_csv, write_csv
 from gapledger.spec import DAY, FEEDS, GAP_NAMES, GROUP, METRICS, typed
 from gapledger.storage.location import Location
 from gapledger.storage.workspace import read_folders, side_by_side, written
 
 _FOLDER = "group_folder"
+_MIN_FILES_PER_TASK, _MAX_FILES_PER_TASK = 100, 10_000
 _FIGURES = (*METRICS, *GAP_NAMES)
 _CHECK_SCHEMA = f"""
     {typed(GROUP, "STRING")}, col_num INT, header_text STRING, n_filled BIGINT, first_text STRING,
@@ -38,8 +42,12 @@ def write_group_files(report: DataFrame, absent_counts: Collection[str], folder:
         }
     )
     index = rows.where("row_type = 'total'").select(*GROUP, "layout", _FOLDER, own_columns().alias("columns"))
+    index = written(index, (folder / "index").path)
+    if root := folder.mounted_path():
+        _write_lines(rows, root)
+        return
     steps = []
-    for layout, columns in _layouts(written(index, (folder / "index").path)):
+    for layout, columns, _ in _layouts(index):
         in_order = rows.where(F.col("layout") == layout).repartition(_FOLDER).sortWithinPartitions(_FOLDER, "row_pos")
         cells = in_order.select(_FOLDER, *(_cell(column).alias(readable(column)) for column in columns))
         steps.append(partial(write_csv, cells, (folder / layout).path, [_FOLDER]))
@@ -53,29 +61,96 @@ def control_totals(folder: Location) -> DataFrame:
     any other its total and the sum of the absolute values of its detail cells.
     """
     index = folder.spark.read.parquet((folder / "index").path)
-    checks = [_checked(folder / layout, columns) for layout, columns in _layouts(index)]
-    if not checks:
-        return read_folders(folder.spark, _CHECK_SCHEMA, [])
-    return stacked(checks).join(index, _FOLDER).select(*GROUP, F.inline("checks"))
+    checks = []
+    for layout, columns, n_files in _layouts(index):
+        files = index.where(F.col("layout") == layout)
+        checks.append(_checked(files, _tallies(folder, layout, files, n_files, columns), columns))
+    return stacked(checks) if checks else read_folders(folder.spark, _CHECK_SCHEMA, [])
 
 
-def _layouts(index: DataFrame) -> list[tuple[str, list[str]]]:
-    return index.select("layout", "columns").distinct().collect()
+def _layouts(index: DataFrame) -> list[tuple[str, list[str], int]]:
+    return index.groupBy("layout", "columns").count().orderBy(F.desc("count")).collect()
+
+
+def _path() -> Column:
+    return F.expr(f"concat(layout, '/{_FOLDER}=', {_FOLDER}, '/report.csv')")
+
+
+def _write_lines(rows: DataFrame, root: str) -> None:
+    """A report is stored in order, so only the groups that a batch or a task cuts through need a shuffle."""
+
+    def own(cell: Callable[[str], Column | str]) -> list[Column]:
+        return [F.when(F.expr(is_shown(column)), cell(column)) for column in REPORT_COLUMNS]
+
+    is_first, line_end = F.col("row_pos") == 1, F.lit("\n")
+    # With `array_compact` in it, Spark does not put this projection into one method, too long for the JVM to compile.
+    header = F.concat(F.array_join(F.array_compact(F.array(*own(readable))), ","), line_end)
+    lines = rows.select(
+        *GROUP,
+        "row_pos",
+        F.expr("row_type = 'total' AS is_total"),
+        F.when(is_first, _path()).alias("path"),
+        F.concat(F.when(is_first, header).otherwise(""), F.concat_ws(",", *own(_csv_cell)), line_end).alias("line"),
+    )
+    schema = lines.schema.toNullable()
+    others = lines.mapInArrow(partial(handover_files.write_whole_groups, root), schema)
+    in_order = others.repartition(*GROUP).sortWithinPartitions(*GROUP, "row_pos")
+    nothing = in_order.mapInArrow(partial(handover_files.write_sorted_groups, root), schema)
+    nothing.write.format("noop").mode("append").save()
 
 
 def _cell(column: str) -> Column:
     if column == DAY:
         return F.expr(f"coalesce(string({DAY}), '{TOTAL_LABEL}')")
     if column in _FIGURES:
-        return F.expr(f"if({column} % 1 = 0 AND abs({column}) < 1e15, string(bigint({column})), string({column}))")
+        is_whole = f"{column} = rint({column}) AND abs({column}) < 1e15"
+        return F.expr(f"if({is_whole}, string(bigint({column})), string({column}))")
     return F.col(column)
 
 
-def _checked(files: Location, columns: Sequence[str]) -> DataFrame:
+def _csv_cell(column: str) -> Column:
+    cell = _cell(column)
+    if column != DAY and column not in _FIGURES:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        cell = F.when(cell.rlike(r'[",\r\n]'), quoted).otherwise(cell)
+    return F.coalesce(cell, F.lit(""))
+
+
+def _texts_and_figures(columns: Sequence[str]) -> list[list[str]]:
+    return [[name for name in columns if (name in _FIGURES) == numeric] for numeric in (False, True)]
+
+
+def _tallies(folder: Location, layout: str, files: DataFrame, n_files: int, columns: Sequence[str]) -> DataFrame:
+    """Stretches of each file's rows in the order of `line`: their outer rows, and their details' counts and sums."""
+    texts, figures = _texts_and_figures(columns)
+    types = {name: "DOUBLE" if name in figures else "STRING" for name in columns}
+    if root := folder.mounted_path():
+        schema = f"""{_FOLDER} STRING, line BIGINT, top STRUCT<{typed(texts, "STRING")}>,
+            bottom STRUCT<{", ".join(map(" ".join, types.items()))}>"""
+        schema += "".join([*(f", n_{name} BIGINT" for name in columns), *(f", sum_{name} DOUBLE" for name in figures)])
+        cores = folder.spark.sparkContext.defaultParallelism
+        n_tasks = max(math.ceil(n_files / _MAX_FILES_PER_TASK), min(math.ceil(n_files / _MIN_FILES_PER_TASK), cores))
+        paths = files.select(_FOLDER, _path().alias("path")).repartition(n_tasks, _FOLDER)
+        return paths.mapInArrow(partial(handover_files.tallies, root, columns, figures), schema)
+
     schema = T.StructType([T.StructField(name, T.StringType()) for name in (*map(readable, columns), _FOLDER)])
-    rows = read_csv(files.spark, files.path, schema).toDF(*columns, _FOLDER)
-    texts, figures = ([name for name in columns if (name in _FIGURES) == numeric] for numeric in (False, True))
-    of_details = f"FILTER (WHERE {DAY} <> '{TOTAL_LABEL}')"
+    is_detail = f"{DAY} <> '{TOTAL_LABEL}'"
+    return (
+        read_csv(folder.spark, (folder / layout).path, schema)
+        .toDF(*columns, _FOLDER)
+        .selectExpr(
+            _FOLDER,
+            "monotonically_increasing_id() AS line",
+            f"struct({', '.join(texts)}) AS top",
+            f"struct({', '.join(columns)}) AS bottom",
+            *(f"bigint({is_detail} AND {name} IS NOT NULL) AS n_{name}" for name in columns),
+            *(f"if({is_detail}, abs(double({name})), 0) AS sum_{name}" for name in figures),
+        )
+    )
+
+
+def _checked(files: DataFrame, tallies: DataFrame, columns: Sequence[str]) -> DataFrame:
+    texts, figures = _texts_and_figures(columns)
 
     def check(number: int, name: str) -> str:
         text = (f"top.{name}", f"bottom.{name}") if name in texts else ("string(NULL)",) * 2
@@ -84,13 +159,13 @@ def _checked(files: Location, columns: Sequence[str]) -> DataFrame:
             {text[0]} AS first_text, {text[1]} AS total_text, {figure[0]} AS total_number, {figure[1]} AS abs_sum)"""
 
     return (
-        rows.withColumn("line", F.monotonically_increasing_id())
-        .groupBy(_FOLDER)
+        tallies.groupBy(_FOLDER)
         .agg(
-            F.min_by(F.struct(*texts), "line").alias("top"),
-            F.max_by(F.struct(*columns), "line").alias("bottom"),
-            *(F.expr(f"count({name}) {of_details} AS n_{name}") for name in columns),
-            *(F.expr(f"coalesce(sum(abs(double({name}))) {of_details}, 0) AS sum_{name}") for name in figures),
+            F.min_by("top", "line").alias("top"),
+            F.max_by("bottom", "line").alias("bottom"),
+            *(F.expr(f"coalesce(sum(n_{name}), 0) AS n_{name}") for name in columns),
+            *(F.expr(f"coalesce(sum(sum_{name}), 0) AS sum_{name}") for name in figures),
         )
-        .selectExpr(_FOLDER, f"array({', '.join(check(*column) for column in enumerate(columns, 1))}) AS checks")
+        .join(files, _FOLDER)
+        .selectExpr(*GROUP, f"inline(array({', '.join(check(*column) for column in enumerate(columns, 1))}))")
     )

@@ -44,6 +44,12 @@ class Location:
         """The path with its special characters escaped, for readers that take every path as a glob pattern."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows this entry; None on a file system such as HDFS or S3."""
+        file_system, path = self._resolve()
+        uri = file_system.makeQualified(path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
