@@ -33,7 +33,7 @@ def workbook_report_files(spark: SparkSession, source: str, output: str | None =
     and the summary. It is for people who sent a spreadsheet and expect one in return.
     """
     results = reconcile_workbooks(spark, source, output, xlsx_reports=True)
-    return read_books(results.folder.parent / "reports")
+    return read_books(results.folder.parent / "reports", results.ledger().where("accepted"))
 
 
 def workbook_alias_reconcile(

@@ -5,10 +5,14 @@ Spark lays out and sorts the rows of all reports together; a task then only pack
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from functools import partial
+from itertools import groupby, pairwise
 from operator import itemgetter
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +27,7 @@ from gapledger.sources import xlsx
 from gapledger.sources.workbooks import FILE_SCHEMA
 from gapledger.spec import DAY, STUDIO
 from gapledger.storage.location import Location
+from gapledger.storage.task_files import write_file
 
 _WARNINGS, _GROUPS, _SUMMARY = range(3)
 _SHEET = ("workbook_id", "section", "sheet_name", "sheet_level")
@@ -30,6 +35,9 @@ _CELL_SCHEMA = """
     workbook_id BIGINT, sheet_num INT, row_num INT, col_num INT, sheet_name STRING, cell_text STRING,
     cell_number DOUBLE"""
 _LINE_END = "\n"
+_BOOK_SCHEMA = "workbook_id BIGINT, content BINARY"
+_BOOKS_PER_TASK = 1_000
+_CELLS_PER_BATCH = 100_000
 
 
 def write_books(
@@ -37,38 +45,45 @@ def write_books(
 ) -> None:
     """Write `workbook_id=<ID>/report_<stamp>.xlsx` for each accepted `workbook_id`.
 
-    Spark has no writer for binary files, so its text writer takes each file as one line. The line's end is
-    the archive's comment. That way a file is committed like any other output, on any file system.
+    In a mounted folder each task saves its own files. Elsewhere Spark's text writer takes each file as one line,
+    whose end is the archive's comment, and the driver then gives the files their names.
     """
     sheets = [*_group_rows(report), *_summary_rows(summary, accepted), *(_warning_rows(warnings) if warnings else ())]
-    n_tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = stacked(sheets).repartition(n_tasks, "workbook_id").sortWithinPartitions(*_SHEET, "row_pos", "row_key")
-    books = rows.select(*_SHEET, "cells").mapInArrow(_packed, "workbook_id BIGINT, content BINARY")
-    lines = books.selectExpr("workbook_id", "string(content)")
+    rows = stacked(sheets).repartition(_task_count(accepted), "workbook_id")
+    rows = rows.sortWithinPartitions(*_SHEET, "row_pos", "row_key").select(*_SHEET, "cells")
+    if root := folder.mounted_path():
+        rows.mapInArrow(partial(_saved, root, stamp), _BOOK_SCHEMA).write.format("noop").mode("append").save()
+        folder.make_folder()
+        return
+    lines = rows.mapInArrow(_as_lines, _BOOK_SCHEMA).selectExpr("workbook_id", "string(content)")
     lines.write.partitionBy("workbook_id").text(folder.path, compression="none", lineSep=_LINE_END)
     for file in folder.matching("*/part-*"):
         file.move_to(file.parent / f"report_{stamp}.xlsx")
 
 
-def read_books(folder: Location) -> DataFrame:
-    """Every filled cell below the headers of every report in the folder, as `cell_text` or as `cell_number`."""
+def read_books(folder: Location, accepted: DataFrame) -> DataFrame:
+    """Every filled cell below the headers of each `accepted` workbook's report, as `cell_text` or `cell_number`."""
     schema = T.StructType.fromDDL(_CELL_SCHEMA)
-    row_type = pa.struct(to_arrow_schema(schema))
+    cell_schema, root = to_arrow_schema(schema), folder.mounted_path()
 
     def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_pylist()):
-            for sheet_num, (name, rows) in enumerate(xlsx.read_values(file["content"]), 1):
-                cells = [
-                    (file["workbook_id"], sheet_num, row_num, col_num, name, *_text_and_number(value))
-                    for row_num, row in rows
-                    for col_num, value in row.items()
-                    if row_num > 1
-                ]
-                yield pa.RecordBatch.from_struct_array(pa.array(cells, row_type))
+            if root:
+                (path,) = Path(root, f"workbook_id={file['workbook_id']}").glob("*.xlsx")
+                file["content"] = path.read_bytes()
+            yield from _cells(file["workbook_id"], file["content"], cell_schema)
 
-    files = folder.spark.read.load(folder.path, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
-    workbook_id = "bigint(regexp_extract(path, '=([^/=]+)/[^/]+$')) AS workbook_id"
-    return files.selectExpr(workbook_id, "content").mapInArrow(unpacked, schema)
+    if root:
+        files = accepted.select("workbook_id").repartition(_task_count(accepted), "workbook_id")
+    else:
+        files = folder.spark.read.load(folder.path, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
+        files = files.selectExpr("bigint(regexp_extract(path, '=([^/=]+)/[^/]+$')) AS workbook_id", "content")
+    return files.mapInArrow(unpacked, schema)
+
+
+def _task_count(books: DataFrame) -> int:
+    n_books, cores = books.count(), books.sparkSession.sparkContext.defaultParallelism
+    return max(min(n_books, cores * math.ceil(n_books / cores / _BOOKS_PER_TASK)), 1)
 
 
 def _warning_rows(warnings: DataFrame) -> list[DataFrame]:
@@ -114,16 +129,56 @@ def _sheet_rows(
     ]
 
 
-def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def values(row: dict) -> list[xlsx_writer.Cell]:
-        return [cell["text"] or (cell["number"] if cell["flag"] is None else cell["flag"]) for cell in row["cells"]]
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple[int, str, str | None, list[xlsx_writer.Cell]]]:
+    """Each row's workbook, sheet name, sheet level and plain values."""
+    cells = batch["cells"].flatten()
+    values = np.full(len(cells), None, object)
+    for kind in cells.flatten():
+        values[kind.is_valid().to_numpy(zero_copy_only=False)] = kind.drop_null().to_numpy(zero_copy_only=False)
+    values, offsets = values.tolist(), batch["cells"].offsets.to_numpy()
+    rows = (values[start:end] for start, end in pairwise((offsets - offsets[0]).tolist()))
+    return zip(*(batch[name].to_pylist() for name in ("workbook_id", "sheet_name", "sheet_level")), rows)
+
+
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    rows = (row for batch in filter(len, batches) for row in _rows(batch))
+    for workbook_id, book in groupby(rows, itemgetter(0)):
+        sheets = ((name, map(itemgetter(3), sheet)) for (name, _), sheet in groupby(book, itemgetter(1, 2)))
+        yield workbook_id, xlsx_writer.pack(sheets, _LINE_END.encode())
+
+
+def _saved(root: str, stamp: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for workbook_id, content in _packed(batches):
+        write_file(f"{root}/workbook_id={workbook_id}/report_{stamp}.xlsx", [content])
+    yield from ()
+
 
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for workbook_id, book in groupby(rows, itemgetter("workbook_id")):
-        sheets = groupby(book, itemgetter("sheet_name", "sheet_level"))
-        content = xlsx_writer.pack(((name, map(values, sheet)) for (name, _), sheet in sheets), _LINE_END.encode())
+def _as_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for workbook_id, content in _packed(batches):
         yield pa.record_batch({"workbook_id": [workbook_id], "content": [content[: -len(_LINE_END)]]})
 
 
-def _text_and_number(value: str | float) -> tuple[str | None, float | None]:
-    return (value, None) if isinstance(value, str) else (None, value)
+def _cells(workbook_id: int, content: bytes, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    places, col_nums, values = [], [], []
+    for sheet_num, (name, rows) in enumerate(xlsx.read_values(content), 1):
+        for row_num, row in rows:
+            if row_num > 1:
+                places.append((workbook_id, sheet_num, row_num, name, len(row)))
+                col_nums += row
+                values += row.values()
+            if len(values) >= _CELLS_PER_BATCH:
+                yield _cell_batch(places, col_nums, values, schema)
+                places, col_nums, values = [], [], []
+    if places:
+        yield _cell_batch(places, col_nums, values, schema)
+
+
+def _cell_batch(
+    places: Sequence[tuple], col_nums: Sequence[int], values: Sequence[str | float], schema: pa.Schema
+) -> pa.RecordBatch:
+    *of_rows, sizes = zip(*places)
+    row_of_cell = np.repeat(np.arange(len(sizes)), sizes)
+    *position, names = (pa.array(column).take(row_of_cell) for column in of_rows)
+    texts = [value if isinstance(value, str) else None for value in values]
+    numbers = [value if text is None else None for value, text in zip(values, texts)]
+    return pa.record_batch([*position, col_nums, names, texts, numbers], schema=schema)
