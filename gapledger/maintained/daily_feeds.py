@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapledger.functions.cells import to_day
 from gapledger.functions.figures import gross_columns, sums
 from gapledger.functions.periods import PERIOD_START
 from gapledger.operators.corrections import SERVER_DAY_SCHEMA, corrected_days, feed_days, restated
@@ -41,28 +44,36 @@ class FeedDaily:
     def add_load(self, raw: DataFrame) -> None:
         """Add those of the raw feed rows that are new."""
         fresh = self.new_rows(raw)
-        if not fresh.isEmpty():
-            days = (
-                usable_rows(fresh, self._feed)
-                .groupBy(self._feed.id_column, DAY, F.expr("array(trunc(date(received_at), 'month')) AS months"))
-                .agg(
-                    F.expr("count(*) AS n_rows"),
-                    *sums(self._feed.counts),
-                    F.expr("max(received_at) AS last_received_at"),
-                )
+        month = "trunc(date(received_at), 'month')"
+        n_months = len(fresh.selectExpr(month).distinct().take(2))
+        if n_months:
+            # Collecting sets is far slower than summing, and a load usually has a single month.
+            months = f"array(max({month}))" if n_months == 1 else f"flatten(collect_set(array({month})))"
+            rows = usable_rows(fresh, self._feed)
+            days = rows.groupBy(self._feed.id_column, DAY).agg(
+                F.expr("count(*) AS n_rows"),
+                *sums(self._feed.counts),
+                F.expr(f"{months} AS months"),
+                F.expr("max(received_at) AS last_received_at"),
             )
-            self._table.merge(days, self._added, logs={_TAKEN: receipt(fresh, "row_ord")})
+            dates = fresh.select(DAY).distinct().select(to_day(DAY, fresh.schema[DAY].dataType).alias(DAY))
+            logs = {_TAKEN: receipt(fresh, "row_ord")}
+            self._table.rewrite(partial(self._added, days), dates, logs=logs, rebalance=False)
 
     def read(self) -> DataFrame:
         """The days, with `n_loads`: in how many calendar months their rows arrived."""
         days = self._table.read().withColumn("months", F.expr("bigint(size(months))"))
         return days.withColumnRenamed("months", "n_loads")
 
-    def _added(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self._feed.id_column, DAY).agg(
-            *sums(["n_rows", *self._feed.counts]),
-            F.expr("array_distinct(flatten(collect_list(months))) AS months"),
-            F.expr("max(last_received_at) AS last_received_at"),
+    def _added(self, days: DataFrame, known: DataFrame) -> DataFrame:
+        """The join takes over the shuffle that summed the new days, so each side is moved only once."""
+        key, counts = [self._feed.id_column, DAY], ["n_rows", *self._feed.counts]
+        both = known.alias("old").join(days.alias("new"), key, "full")
+        return both.selectExpr(
+            *key,
+            *(f"coalesce(old.{name} + new.{name}, old.{name}, new.{name}) AS {name}" for name in counts),
+            "coalesce(array_union(old.months, new.months), old.months, new.months) AS months",
+            "greatest(old.last_received_at, CAST(new.last_received_at AS TIMESTAMP_NTZ)) AS last_received_at",
         )
 
 

@@ -5,11 +5,13 @@ A job notes what it takes in a *receipt*: the rows' whole-number keys, as bitmap
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapledger.functions.cells import DATE_TYPES
 from gapledger.operators.skew import bridge_join
 from gapledger.sources.tables import InputError
 from gapledger.storage.location import Location
@@ -22,6 +24,9 @@ ANY_FILE_AGE = {"maxFileAge": "100000d"}
 
 _LOAD = "load"
 
+# A load often comes from a few files, and only whole row groups can be shared out among the tasks that read it.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2 << 20}
+
 
 def receipt(rows: DataFrame, key: str) -> DataFrame:
     """The keys of the rows, in a 64th of the space where they run on without gaps."""
@@ -57,7 +62,9 @@ def not_yet_taken(rows: DataFrame, key: str, receipts: DataFrame) -> DataFrame:
 
 def monthly_loads(rows: DataFrame, time_column: str) -> dict[str, DataFrame]:
     """The rows of each calendar month, by names such as `2026-01`, oldest first."""
-    return _loads(rows, F.expr(f"left(string({time_column}), 7)"))
+    is_typed = isinstance(rows.schema[time_column].dataType, DATE_TYPES)
+    month = f"trunc(date({time_column}), 'month')" if is_typed else f"left(string({time_column}), 7)"
+    return {re.sub(r"(?<=-\d\d)-01\Z", "", name): load for name, load in _loads(rows, F.expr(month)).items()}
 
 
 def equal_loads(rows: DataFrame, time_column: str, n_loads: int) -> dict[str, DataFrame]:
@@ -81,7 +88,8 @@ def by_equal_shares(rows: DataFrame, time_column: str, n_loads: int) -> Column:
 
 def land(rows: DataFrame, load_name: Column, folder: Location, columns: Sequence[Column | str] = ("*",)) -> None:
     """Write each load to a subfolder of its own, in one pass. The names sort oldest first."""
-    rows.select(*columns, load_name.alias(_LOAD)).write.partitionBy(_LOAD).parquet(folder.path)
+    loads = rows.select(*columns, load_name.alias(_LOAD))
+    loads.write.partitionBy(_LOAD).options(**_SMALL_ROW_GROUPS).parquet(folder.path)
 
 
 def _loads(rows: DataFrame, load_name: Column) -> dict[str, DataFrame]:

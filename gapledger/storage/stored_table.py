@@ -89,6 +89,8 @@ class StoredTable:
         load: Load | None = None,
         logs: Mapping[str, DataFrame] | None = None,
         notes: Mapping[str, int] | None = None,
+        *,
+        rebalance: bool = True,
     ) -> None:
         """Replace some partitions by what `revise` makes of their rows.
 
@@ -97,6 +99,8 @@ class StoredTable:
             load: Makes a repeat of this call do nothing. A revision that is harmless to repeat needs none.
             logs: Rows to append to side tables, which take effect together with the load.
             notes: Numbers to keep for later loads.
+            rebalance: Shuffle the rows by partition, for the fewest files. A revision that ends in a shuffle by
+                key is evenly spread already and can do without; each task then writes a file per partition.
         """
         if self.has(load):
             return
@@ -104,7 +108,7 @@ class StoredTable:
         touched = self._touched(version, touching)
         stored = self._read(self.schema, touched.values())
         rows = revise(stored).to(stored.schema).withColumn(_PART, self._part())
-        if self.partition:
+        if self.partition and rebalance:
             rows = rows.hint("rebalance", _PART)
 
         home, logs = f"data/{uuid.uuid4().hex}", logs or {}
@@ -143,7 +147,8 @@ class StoredTable:
     def _touched(self, version: _Version, touching: DataFrame | None) -> dict[str, str]:
         if touching is None or not self.partition or not version.partitions:
             return version.partitions
-        values = {value for (value,) in touching.select(self._part()).distinct().collect()}
+        parts = touching.selectExpr(f"{self.partition} AS {_PART}").distinct()
+        values = {value for (value,) in parts.select(F.col(_PART).cast("string")).collect()}
         return {value: folder for value, folder in version.partitions.items() if value in values}
 
     def _append(self, version: _Version, name: str, rows: DataFrame, target: str) -> list[str]:
