@@ -97,15 +97,19 @@ def reconcile_with_trackers(spark: SparkSession, source: str, output: str | None
     return written(summaries, output, partition_by="tracker_folder").drop("tracker_folder")
 
 
-def reconcile_csv_exports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def reconcile_csv_exports(
+    spark: SparkSession, source: str, output: str | None = None, *, gzip: bool = True
+) -> DataFrame:
     """Hand over inputs and results as CSV files, and return the total rows as read back from them.
 
     The inputs are copied to `exports` under their export headers, and the run under `runs` is made from those
-    files, so a partner can check it against exactly what it was given.
+    files, so a partner can check it against exactly what it was given. As text they take several times the space
+    of the tables, so all files are `.csv.gz` unless `gzip` is turned off.
     """
     folder = output_folder(spark, output)
-    export_csv(spark, source, folder / "exports")
-    run = reconcile(spark, (folder / "exports").path, (folder / "runs").path, delivery=Delivery("csv"))
+    export_csv(spark, source, folder / "exports", gzip=gzip)
+    delivery = Delivery("csv.gz" if gzip else "csv")
+    run = reconcile(spark, (folder / "exports").path, (folder / "runs").path, delivery=delivery)
     totals = run.read("report").where("row_type = 'total'")
     return totals.selectExpr(*GROUP, "server_id", *METRICS, *GAP_NAMES)
 

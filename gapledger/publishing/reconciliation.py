@@ -31,7 +31,7 @@ from gapledger.operators.report import Reports, columns_of, group_report, in_gro
 from gapledger.publishing.handover import write_group_files
 from gapledger.sources.tables import Days, Inputs
 from gapledger.spec import BUYER, DAY, FEEDS, GROUP, MAIN_GAP, STUDIO, Feed
-from gapledger.storage.runs import Run
+from gapledger.storage.runs import CSV_FORMATS, Run
 from gapledger.storage.workspace import checkpointed, output_folder, side_by_side
 
 _GROUP_FOLDER = "group_folder"
@@ -45,7 +45,7 @@ class Delivery:
     """How the report, the summary and the warnings are delivered.
 
     Attributes:
-        file_format: `parquet` or `csv`.
+        file_format: `parquet`, `csv`, or `csv.gz` for compressed CSV files.
         list_creatives: Whether report rows list their creatives. The list is one cell, so turn this off
             if a placement has millions of them, and use the `slice_members` table instead.
         folder_per_group: Give each group's report a folder of its own, to hand it out as files. This suits
@@ -59,8 +59,8 @@ class Delivery:
     handover_files: bool = False
 
     def __post_init__(self) -> None:
-        if self.file_format not in ("parquet", "csv"):
-            raise ValueError(f"reports are delivered as parquet or csv, not as '{self.file_format}'")
+        if self.file_format not in ("parquet", *CSV_FORMATS):
+            raise ValueError(f"reports are delivered as parquet, csv or csv.gz, not as '{self.file_format}'")
 
 
 def reconcile(

@@ -29,10 +29,15 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Tasks cannot share a compressed file, so each is kept small.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 1_000_000}
 
-def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
+
+def write_csv(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error", *, gzip: bool = False
+) -> None:
     """Write CSV files, each with a header line, to a new folder or, in the mode `append`, to any."""
-    frame.write.partitionBy(*partition_by).options(**_DIALECT).csv(path, mode)
+    frame.write.partitionBy(*partition_by).options(**_DIALECT, **(_GZIP if gzip else {})).csv(path, mode)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:

@@ -184,7 +184,7 @@ def conform_feed(
     return table.selectExpr(*carried, f"{date_cell} AS {DAY}", id_cell, *count_cells)
 
 
-def export_csv(spark: SparkSession, source: str, target: Location) -> None:
+def export_csv(spark: SparkSession, source: str, target: Location, *, gzip: bool = False) -> None:
     """Copy the folder's mapping and feeds, cell for cell, to CSV folders with the export headers."""
     id_headers = {feed.id_column: feed.id_header for feed in FEEDS}
     exports = {"Mapping": read_table(spark, source, *_MAPPING_NAMES).withColumnsRenamed(id_headers)}
@@ -192,7 +192,7 @@ def export_csv(spark: SparkSession, source: str, target: Location) -> None:
         if (table := find_table(spark, source, *_names(feed))) is not None:
             headers = {DAY: DATE_HEADER, **id_headers, **feed.count_headers}
             exports[feed.name.title()] = table.withColumnsRenamed(headers)
-    side_by_side(spark, *(partial(write_csv, rows, (target / name).path) for name, rows in exports.items()))
+    side_by_side(spark, *(partial(write_csv, rows, (target / name).path, gzip=gzip) for name, rows in exports.items()))
 
 
 def _find_parts(spark: SparkSession, source: str, names: Sequence[str]) -> dict[str, DataFrame]:

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from gapledger.sources.csv_files import read_csv, write_csv
 from gapledger.storage.location import Location
 
+CSV_FORMATS = ("csv", "csv.gz")
+
 _STAMP_FORMAT = "%Y%m%d_%H%M%S"
 _STAMP = re.compile(r"\d{8}_\d{6}")
 _SETTINGS = "_settings.json"
@@ -116,8 +118,8 @@ def write_output(
     frame: DataFrame, folder: Location, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
     """Write a table with a note of its format and schema, so that reading it never guesses a type."""
-    if file_format == "csv":
-        write_csv(frame, folder.path, partition_by)
+    if file_format in CSV_FORMATS:
+        write_csv(frame, folder.path, partition_by, gzip=file_format == "csv.gz")
     else:
         frame.write.partitionBy(*partition_by).format(file_format).save(folder.path)
     (folder / _LAYOUT).write_text(json.dumps({"format": file_format, "schema": frame.schema.jsonValue()}))
@@ -128,7 +130,7 @@ def read_output(folder: Location, *alike: Location) -> DataFrame:
     layout = json.loads((folder / _LAYOUT).read_text())
     schema = T.StructType.fromJson(layout["schema"])
     paths = [location.path for location in (folder, *alike)]
-    if layout["format"] == "csv":
+    if layout["format"] in CSV_FORMATS:
         return read_csv(folder.spark, paths, schema)
     return folder.spark.read.load(paths, layout["format"], schema)
 
