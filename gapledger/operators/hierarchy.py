@@ -122,8 +122,12 @@ class Hierarchy:
         return balanced_join(users, contents, pool, how) if self.hot_ids.lanes else users.join(contents, pool, how)
 
     def route(self, bridge: DataFrame, figures: DataFrame, id_column: str, *, also_on: Sequence[str] = ()) -> DataFrame:
-        """Join figures to a table of a few rows per mapping row, which is broadcast if the mapping is small."""
-        return self.join(F.broadcast(bridge) if self.small else bridge, figures, id_column, also_on=also_on)
+        """Join figures to a table of a few rows per mapping row, which is broadcast if the mapping is small.
+
+        Otherwise each task looks the figures up in its share of that table, so they are never sorted.
+        """
+        bridge, key = F.broadcast(bridge) if self.small else bridge, [*self.scope, id_column]
+        return self.hot_ids.join(bridge, figures, key, also_on=also_on, hashed=not self.small)
 
     def members(self) -> DataFrame:
         """One row per slice and creative in it; a slice without creatives has one row with a null."""

@@ -15,6 +15,7 @@ from gapledger.storage.workspace import stored
 ROWS_PER_LANE_SETTING = "spark.gapledger.skew.rowsPerLane"
 _ROWS_PER_LANE = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_MAX_HASHED_BYTES = 64 << 20
 _BYTES_PER_FIELD = 8
 
 # Only the largest keys are salted. Any other one holds under a 500th of the rows and is joined as usual.
@@ -31,9 +32,11 @@ class HotKeys:
 
     Attributes:
         lanes: The number of lanes by the hash of the key's columns.
+        n_bytes: The size of the table in which the keys were counted, if it was measured.
     """
 
     lanes: Mapping[int, int]
+    n_bytes: int = 0
 
     @classmethod
     def find(cls, frame: DataFrame, key: Sequence[str]) -> HotKeys:
@@ -44,23 +47,42 @@ class HotKeys:
         return cls({key_hash: math.ceil(size / rows_per_lane) for key_hash, size in largest})
 
     def join(
-        self, many: DataFrame, few: DataFrame, key: Sequence[str], *, also_on: Sequence[str] = (), how: str = "inner"
+        self,
+        many: DataFrame,
+        few: DataFrame,
+        key: Sequence[str],
+        *,
+        also_on: Sequence[str] = (),
+        how: str = "inner",
+        hashed: bool = False,
     ) -> DataFrame:
         """`many.join(few, [*key, *also_on], how)`, for an inner, left, semi or anti join.
 
         Each row of `many` takes the lane that its content hashes to, so a retried task makes the same
         choice, and the rows of `few` are copied to every lane of their key.
+
+        With `hashed`, each task holds its share of `many` in memory and neither side is sorted. `many` must then
+        be no larger than the measured table, whose size tells how many tasks keep that share small.
         """
+
+        def held(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+            if not (hashed and self.n_bytes):
+                return rows
+            n_tasks = math.ceil(self.n_bytes / _MAX_HASHED_BYTES)
+            if n_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+                rows = rows.repartition(n_tasks, *columns)
+            return rows.hint("shuffle_hash")
+
         on = [*key, *also_on]
         if not self.lanes:
-            return many.join(few, on, how)
+            return held(many, on).join(few, on, how)
         key_hash = f"xxhash64({', '.join(key)})"
         hot = ", ".join(f"{value}L" for value in self.lanes)
         by_hash = f"map_from_arrays(array({hot}), array({', '.join(map(str, self.lanes.values()))}))"
         lanes = F.expr(f"if({key_hash} IN ({hot}), {by_hash}[{key_hash}], 1)")
         spread = many.withColumn("_lane", F.pmod(F.xxhash64(*many.columns), lanes).cast("int"))
         copied = few.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return spread.join(copied, [*on, "_lane"], how).drop("_lane")
+        return held(spread, [*on, "_lane"]).join(copied, [*on, "_lane"], how).drop("_lane")
 
 
 def balanced_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -103,7 +125,7 @@ def measure(frame: DataFrame, key: Sequence[str]) -> tuple[bool, HotKeys]:
     (_, _, n_bytes), *hot = largest.collect() or [(None, 0, 0)]
     if limit > 0 and n_bytes <= limit:
         return True, HotKeys({})
-    return False, HotKeys({key_hash: math.ceil(size / rows_per_lane) for key_hash, size, _ in hot})
+    return False, HotKeys({key_hash: math.ceil(size / rows_per_lane) for key_hash, size, _ in hot}, n_bytes)
 
 
 def task_count(frame: DataFrame) -> int:
