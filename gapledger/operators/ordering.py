@@ -62,6 +62,24 @@ class Sequences:
         """Keep some rows. Later functions see only these, which are stored so that all share the work."""
         return replace(self, rows=checkpointed(self.rows.where(condition)))
 
+    def locate(self, others: DataFrame) -> DataFrame:
+        """Give rows that each have the group and order of one of these rows the number of its range.
+
+        Only the first key of each range is fetched. Each row bisects those, which needs no shuffle.
+        """
+        key = F.struct(*self.group, self.order)
+        firsts = self.rows.groupBy(RANGE).agg(F.min(key).alias("key"))
+        found = sorted(firsts.collect())
+        if len(found) < 2:
+            return others.withColumn(RANGE, F.lit(found[0][RANGE] if found else 0))
+        key_type = firsts.schema["key"].dataType.toNullable()
+        keys = F.array(*(F.struct(*map(F.lit, first)).cast(key_type) for _, first in found))
+        others, place = others.withColumns({"_key": key, RANGE: F.lit(0)}), F.col(RANGE)
+        for power in reversed(range((len(found) - 1).bit_length())):
+            further = place + 2**power
+            others = others.withColumn(RANGE, F.when(F.col("_key") >= F.get(keys, further), further).otherwise(place))
+        return others.withColumn(RANGE, F.get(F.lit([number for number, _ in found]), place)).drop("_key")
+
     def with_sum_before(self, name: str, column: str) -> Sequences:
         """Add the sum of `column` over the group's earlier rows, 0 on its first."""
         earlier = (Window.unboundedPreceding, -1)

@@ -120,7 +120,7 @@ class Reports:
             slices, groups = (rows.join(absent_counts, list(hierarchy.scope)) for rows in (slices, groups))
 
         slice_key, from_head = [*hierarchy.group_key, "pool_id"], ["rows_before", "creative_ids", "absent_counts"]
-        details = self.slice_days.where(_IS_LISTED).join(self.slice_totals.rows.select(*slice_key, RANGE), slice_key)
+        details = self.slice_totals.locate(self.slice_days.where(_IS_LISTED))
         rows = stacked(
             [
                 details.selectExpr("*", "'detail' AS row_type", "true AS shown"),
