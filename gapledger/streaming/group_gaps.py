@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from gapledger.operators.hierarchy import Hierarchy
 from gapledger.spec import DAY, FEEDS, GROUP, LEADS, gaps_between, typed
 from gapledger.storage.location import Location
 from gapledger.storage.stored_table import Load, StoredTable
-from gapledger.storage.workspace import checkpointed
+from gapledger.storage.workspace import stored
 from gapledger.streaming.base import StreamJob, feed_schema
 
 _GAPS = gaps_between(LEADS)
@@ -44,13 +45,14 @@ class GroupGapStream(StreamJob):
         return lead_rows({feed: streams[feed.name].drop("received_at") for feed in FEEDS})
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        id_days = checkpointed(batch.groupBy("feed", "feed_id", DAY).agg(F.expr("sum(lead) AS lead")))
+        id_days = stored(batch.groupBy("feed", "feed_id", DAY).agg(F.expr("sum(lead) AS lead")))
         days = Alignment.of_leads(self._hierarchy, id_days).per_group().select(*GROUP, DAY, *LEADS)
-        self._days.merge(days.withColumns(gap_columns(_GAPS)), _added, load)
+        self._days.rewrite(partial(_added, days), id_days, load, rebalance=False)
 
     def read(self) -> DataFrame:
         return self._days.read()
 
 
-def _added(days: DataFrame) -> DataFrame:
-    return days.groupBy(*GROUP, DAY).agg(*sums(LEADS)).withColumns(gap_columns(_GAPS))
+def _added(days: DataFrame, known: DataFrame) -> DataFrame:
+    both = known.select(days.columns).union(days)
+    return both.groupBy(*GROUP, DAY).agg(*sums(LEADS)).withColumns(gap_columns(_GAPS))
