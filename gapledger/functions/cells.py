@@ -87,13 +87,15 @@ def to_day_as(column: str, date_format: str) -> Column:
     if sorted(field[0] for field in fields) != ["M", "d", "y"] or not set(fields) <= set(_DATE_FIELDS):
         raise ValueError(f"'{date_format}' must have a year, a month and a day out of {', '.join(_DATE_FIELDS)}")
     pattern = "".join(f"({_DATE_FIELDS[piece]})" if piece in fields else re.escape(piece) for piece in pieces)
-    parts = {}
-    for group, field in enumerate(fields, 1):
-        part = F.regexp_extract(F.col(column).cast("string"), rf"\A{_PADDING}{pattern}{_END_OF_DAY}", group)
-        if field.startswith("MMM"):
-            part = F.array_position(F.lit([month[:3] for month in _MONTHS]), F.lower(part.substr(1, 3)))
-        parts[field[0]] = part
-    return F.concat_ws("-", parts["y"], parts["M"], parts["d"]).try_cast("date")
+    text, pattern = F.col(column).cast("string"), rf"\A{_PADDING}{pattern}{_END_OF_DAY}"
+    year, month, day = ([field[0] for field in fields].index(letter) + 1 for letter in "yMd")
+    if fields[month - 1].startswith("MMM"):
+        parts = F.regexp_replace(text, rf"{pattern}(?s:.*)", f"${year}-${month}-${day}")
+        number = F.array_position(F.lit([name[:3] for name in _MONTHS]), F.lower(parts.substr(6, 3)))
+        year_first = F.concat_ws("-", parts.substr(1, 4), number, F.substring_index(parts, "-", -1))
+    else:
+        year_first = F.regexp_replace(text, rf"{pattern}(?s:.*)", f"${year}-${month}-${day}")
+    return F.when(text.rlike(pattern), year_first.try_cast("date"))
 
 
 def to_number(column: str, data_type: T.DataType = _TEXT) -> Column:

@@ -57,11 +57,12 @@ def daily(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def daily_with_rescues(raw: DataFrame, feed: Feed, days: Days) -> DataFrame:
     """One row per ID and day, with `n_rescued`: how many of its rows needed one of the further date formats."""
-    marked = raw.withColumn("rescued", to_day(DAY, raw.schema[DAY].dataType).isNull())
+    marked = with_computed_once(raw, {"plain_day": to_day(DAY, raw.schema[DAY].dataType)})
+    marked = with_computed_once(marked, {DAY: F.coalesce("plain_day", days.further_day())})
     return (
-        usable_rows(days.select(marked), feed)
+        usable_rows(Days(days.first_day, days.last_day).select(marked), feed)
         .groupBy(feed.id_column, DAY)
-        .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(rescued) AS n_rescued"), *sums(feed.counts))
+        .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(plain_day IS NULL) AS n_rescued"), *sums(feed.counts))
     )
 
 

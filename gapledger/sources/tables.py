@@ -52,10 +52,14 @@ class Days:
     last_day: str | None = None
     date_formats: Sequence[str] = ()
 
+    def further_day(self) -> Column:
+        """The day in a raw date cell by the first of the further formats that fits; null if none does."""
+        return F.coalesce(*(to_day_as(DAY, form) for form in self.date_formats), F.expr("date(NULL)"))
+
     def select(self, raw: DataFrame) -> DataFrame:
         """The raw feed rows of the range, with the standard spelling in date cells that needed a further format."""
         if self.date_formats and not isinstance(raw.schema[DAY].dataType, DATE_TYPES):
-            further = F.when(to_day(DAY).isNull(), F.coalesce(*(to_day_as(DAY, form) for form in self.date_formats)))
+            further = F.when(to_day(DAY).isNull(), self.further_day())
             raw = raw.withColumn(DAY, F.coalesce(further.cast("string"), F.col(DAY).cast("string")))
         if self.first_day or self.last_day:
             first, last = map(date.fromisoformat, (self.first_day or "0001-01-01", self.last_day or "9999-12-31"))
