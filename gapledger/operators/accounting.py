@@ -14,7 +14,7 @@ from gapledger.operators.frames import stacked
 from gapledger.operators.hierarchy import Hierarchy
 from gapledger.operators.mapping import links, mentions
 from gapledger.operators.mapping_audit import FEED_ID, pool_uses
-from gapledger.operators.skew import HotKeys, balanced_join, bridge_join
+from gapledger.operators.skew import HotKeys, balanced_join, bridge_join, fits_broadcast, task_count
 from gapledger.operators.trends import HAS_BOTH_SIDES
 from gapledger.spec import BUYER, DAY, GROUP, SERVER, STUDIO, Feed, gaps_between
 from gapledger.storage.workspace import checkpointed, stored
@@ -69,7 +69,10 @@ def placement_gaps(slice_totals: DataFrame) -> DataFrame:
 
 
 def network_gaps(mapping: DataFrame, feeds: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Each pair of feeds per day, over all IDs that a mapping row links to the other side, each taken once."""
+    """Each pair of feeds per day, over all IDs that a mapping row links to the other side, each taken once.
+
+    The number of tasks follows the number of feed rows, so what one task holds does not grow with the feeds.
+    """
     sides = ", ".join(
         f"""struct('{base.name}' AS base_feed, '{other.name}' AS other_feed, '{side.name}' AS feed,
                    {side.id_column} AS feed_id, {partner.id_column} AS partner_id)"""
@@ -77,9 +80,16 @@ def network_gaps(mapping: DataFrame, feeds: Mapping[Feed, DataFrame]) -> DataFra
         for side, partner in ((base, other), (other, base))
     )
     linked = checkpointed(mapping.selectExpr(f"inline(array({sides}))").dropna().drop("partner_id").distinct())
-    days = lead_rows(feeds).groupBy(*FEED_ID, DAY).agg(F.expr("sum(lead) AS lead"))
+    n_tasks = task_count(stacked(raw.select(F.lit(0).alias("row")) for raw in (linked, *feeds.values())))
+    rows = lead_rows(feeds).select(*FEED_ID, DAY, "lead").repartition(n_tasks, *FEED_ID, DAY)
+    days = rows.groupBy(*FEED_ID, DAY).agg(F.expr("sum(lead) AS lead"))
+    if fits_broadcast(linked):
+        linked = F.broadcast(linked)
+    else:
+        # An ID has one row per day and at most two links, so no key is hot.
+        days, linked = days.repartition(n_tasks, *FEED_ID), linked.repartition(n_tasks, *FEED_ID).hint("shuffle_hash")
     return (
-        bridge_join(linked, days, ["feed", "feed_id"])
+        days.join(linked, list(FEED_ID))
         .groupBy("base_feed", "other_feed", DAY)
         .agg(
             F.expr("count_if(feed = base_feed) AS n_base_ids"),
